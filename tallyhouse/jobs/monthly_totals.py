@@ -1,0 +1,80 @@
+"""Monthly sales totals that are kept current by merging in only what each delivery adds."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.exact import MONEY
+from tallyhouse.operators.ranking import summary_running_total
+from tallyhouse.operators.shop_facts import (
+    delivered_order_months,
+    monthly_item_totals,
+    order_item_totals,
+)
+from tallyhouse.session import run_together
+from tallyhouse.sources.schemas import DATE, LONG, TEXT, schema_of
+from tallyhouse.storage.keyed import KeyedTable
+from tallyhouse.storage.table import StoredTable
+
+AMOUNT = DecimalType(21, 2)
+ORDER_MONTHS = schema_of(order_id=TEXT, month=DATE, copies=LONG)
+ITEM_TOTALS = schema_of(order_id=TEXT, item_rows=LONG, gross=AMOUNT, freight=AMOUNT)
+MONTH_TOTALS = f"month date, item_rows bigint, added_rows bigint, gross {MONEY}, freight {MONEY}"
+
+
+class MonthlyTotals:
+    """Stored totals over all pairs of a delivered order row and an item row of that order.
+
+    New orders can match old items and the reverse, so a per-order summary of each delivery is
+    kept. A delivery adds the pairs of its orders with all items, and of older orders with its
+    items. Its own summaries are stored first; when they are small, Spark broadcasts them, and the
+    history is scanned but not shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._orders = StoredTable(spark, f"{folder}/order_months", ORDER_MONTHS)
+        self._items = StoredTable(spark, f"{folder}/item_totals", ITEM_TOTALS)
+        self._months = KeyedTable(spark, f"{folder}/months", MONTH_TOTALS, ["month"])
+
+    def merge(self, orders: DataFrame, items: DataFrame, step: int) -> bool:
+        """Add delivery number ``step``, counted from 0. Returns False if it was added before."""
+        if step < self._months.next_step():
+            return False
+        run_together(
+            self._spark,
+            [
+                lambda: self._orders.append(delivered_order_months(orders), step),
+                lambda: self._items.append(order_item_totals(items), step),
+            ],
+        )
+        old_orders, new_orders = _before_and_at(self._orders, step)
+        old_items, new_items = _before_and_at(self._items, step)
+        added = monthly_item_totals(new_orders, old_items.union(new_items)).union(
+            monthly_item_totals(old_orders, new_items)
+        )
+        since_first = F.col("item_rows") if step > 0 else F.lit(0)
+        return self._months.merge(added.withColumn("added_rows", since_first), step)
+
+    def read(self, threshold: int = 10) -> DataFrame:
+        """The months with more than ``threshold`` pairs, named as in the monthly mart.
+
+        ``added_orders`` counts the pairs that the deliveries after the first have brought.
+        """
+        months = self._months.read().where(F.col("item_rows") > threshold)
+        return months.select(
+            month_label("month").alias("year_month"),
+            F.col("item_rows").alias("total_orders"),
+            F.col("added_rows").alias("added_orders"),
+            F.col("gross").alias("total_revenue"),
+            F.col("freight").alias("total_freight"),
+            summary_running_total("gross", "month").alias("cumulative_revenue"),
+        )
+
+
+def _before_and_at(table: StoredTable, step: int) -> tuple[DataFrame, DataFrame]:
+    live = table.live_segments()
+    before = [segment for segment in live if segment.last < step]
+    at = [segment for segment in live if segment.first == step]
+    return table.read(before), table.read(at)

@@ -1,0 +1,110 @@
+"""Checks to run on loaded tables before trusting the marts built from them."""
+
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.exact import money
+from tallyhouse.operators.joins import stack, sums
+from tallyhouse.operators.shop_facts import having_values
+from tallyhouse.sources.schemas import INT, TEXT, schema_of
+from tallyhouse.sources.tables import constant_rows
+
+
+class Relation(NamedTuple):
+    """Rows of ``child`` are meant to match one row of ``parent`` on ``key``."""
+
+    child: str
+    parent: str
+    key: str
+
+
+SHOP_RELATIONS = (
+    Relation("order_items", "shop_orders", "order_id"),
+    Relation("order_payments", "shop_orders", "order_id"),
+    Relation("order_reviews", "shop_orders", "order_id"),
+    Relation("order_items", "products", "product_id"),
+    Relation("order_items", "sellers", "seller_id"),
+    Relation("shop_orders", "customers", "customer_id"),
+    Relation("products", "product_category_translation", "product_category_name"),
+)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table, its ``row_count`` and its ``complete_rows``, those without a null."""
+    return stack(
+        rows.selectExpr(
+            "count(*) AS row_count", f"count_if({is_complete(rows.columns)}) AS complete_rows"
+        ).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+    )
+
+
+def is_complete(columns: Iterable[str]) -> str:
+    """The SQL condition that none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def key_audit(
+    tables: Mapping[str, DataFrame], relations: Iterable[Relation] = SHOP_RELATIONS
+) -> DataFrame:
+    """For each relation, the child rows that a join would lose, keep or multiply.
+
+    No join is run: both sides are counted by key, and the pairs follow from those counts.
+    """
+    numbered = list(enumerate(relations))
+    sides = stack(
+        tables[table].selectExpr(f"{number} AS relation", f"{key} AS key", f"{is_child} AS is_child")
+        for number, (child, parent, key) in numbered
+        for table, is_child in ((child, True), (parent, False))
+    )
+    per_key = sides.groupBy("relation", "key").agg(
+        F.expr("count_if(is_child) AS children"),
+        F.expr("if(key IS NULL, NULL, count_if(NOT is_child)) AS parents"),
+    )
+    findings = per_key.groupBy("relation").agg(
+        F.expr("sum(children) AS child_rows"),
+        F.expr("sum(children) FILTER (WHERE key IS NULL) AS null_key_rows"),
+        F.expr("sum(children) FILTER (WHERE parents = 0) AS orphan_rows"),
+        F.expr("sum(children) FILTER (WHERE parents = 1) AS single_match_rows"),
+        F.expr("sum(children) FILTER (WHERE parents > 1) AS multi_match_rows"),
+        F.expr("sum(children * parents) AS joined_rows"),
+    )
+    names = constant_rows(
+        sides.sparkSession,
+        [(number, child, parent) for number, (child, parent, _) in numbered],
+        schema_of(relation=INT, child_table=TEXT, parent_table=TEXT),
+    )
+    return names.join(findings, "relation", "left").drop("relation").fillna(0)
+
+
+def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders whose payments and items do not add up to the same amount, with a ``finding``.
+
+    A missing amount counts as 0, and repeated rows count each time, so a double load shows up.
+    """
+    charged = items.selectExpr(
+        "order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS items_total"
+    )
+    paid = payments.selectExpr("order_id", "coalesce(payment_value, 0) AS paid_total")
+    totals = (
+        having_values(stack([charged, paid]), "order_id")
+        .groupBy("order_id")
+        .agg(*sums("items_total", "paid_total"))
+    )
+    difference = F.zeroifnull("paid_total") - F.zeroifnull("items_total")
+    finding = (
+        F.when(F.isnull("items_total"), "no_items")
+        .when(F.isnull("paid_total"), "no_payments")
+        .when(difference > 0, "overpaid")
+        .otherwise("underpaid")
+    )
+    return totals.where("items_total IS DISTINCT FROM paid_total").select(
+        "order_id",
+        money("items_total").alias("items_total"),
+        money("paid_total").alias("paid_total"),
+        money(difference).alias("difference"),
+        finding.alias("finding"),
+    )

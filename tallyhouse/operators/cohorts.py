@@ -1,0 +1,69 @@
+"""Counts of young men and women in the person register."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import age_in_years, utc_now
+from tallyhouse.operators.ranking import summary_rank, summary_share
+
+# Each cohort's gender code, and its lowest and highest age.
+COHORTS = {"cnt_male": (1, 20, 40), "cnt_female": (0, 18, 30)}
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The persons that a cohort query looks at. ``born`` holds two inclusive dates."""
+
+    regions: Sequence[str]
+    born: tuple[date, date] | None = None
+    married_only: bool = False
+
+    def condition(self) -> Column:
+        """A filter on bare stored columns, so that all of it is pushed into the scan."""
+        condition = F.col("region").isin(*self.regions)
+        if self.born:
+            condition &= F.col("date_birth").between(*self.born)
+        if self.married_only:
+            condition &= F.col("is_marital") == 1
+        return condition
+
+
+# The two standing queries that the register's layouts are tuned for.
+STANDING_QUERIES = {
+    "birth_cohort": Selection(("20", "25", "43", "59"), born=(date(2000, 1, 1), date(2000, 1, 31))),
+    "married_cohort": Selection(("80",), married_only=True),
+}
+
+
+def cohorts_by_region(
+    persons: DataFrame, selection: Selection, as_of: date | None = None
+) -> DataFrame:
+    """``cnt_male`` and ``cnt_female`` for each region with a selected person.
+
+    Ages are taken at ``as_of``, by default today. Repeated rows count each time.
+    """
+    return persons.where(selection.condition()).groupBy("region").agg(*_cohort_counts(as_of))
+
+
+def cohort_overview(persons: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The cohorts of every region and marital status, ranked among those of the same status."""
+    groups = persons.groupBy("region", "is_marital").agg(
+        F.count("*").alias("persons"), *_cohort_counts(as_of)
+    )
+    return groups.withColumn("cohort", F.expr("cnt_male + cnt_female")).select(
+        *groups.columns,
+        summary_rank("cohort", "is_marital").alias("cohort_rank"),
+        summary_share("cohort", "is_marital").alias("cohort_share_percent"),
+    )
+
+
+def _cohort_counts(as_of: date | None) -> list[Column]:
+    age = age_in_years("date_birth", as_of or utc_now())
+    return [
+        F.count_if((F.col("gender") == gender) & age.between(youngest, oldest)).alias(name)
+        for name, (gender, youngest, oldest) in COHORTS.items()
+    ]

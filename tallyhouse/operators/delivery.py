@@ -1,0 +1,87 @@
+"""Delivery reports. Throughout this module a positive number of days means late."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import days_between
+from tallyhouse.functions.exact import percent, ratio
+from tallyhouse.operators.joins import collapse, skew_join, weighted_sums
+from tallyhouse.operators.ranking import summary_rank
+from tallyhouse.operators.shop_facts import (
+    DELIVERED_AT,
+    IS_LATE,
+    PROMISED_FOR,
+    PURCHASED_AT,
+    delivered,
+)
+
+
+def route_lateness(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    threshold: int = 10,
+) -> DataFrame:
+    """Routes from seller state to customer state, ranked by their share of late shipments.
+
+    A shipment is one delivery of one order over one route, however many items or repeated rows it
+    has. Routes with ``threshold`` shipments or fewer are left out.
+    """
+    customer_states = customers.select("customer_id", "customer_state").distinct()
+    seller_states = sellers.select("seller_id", "seller_state").distinct()
+    arrivals = (
+        skew_join(delivered(orders, DELIVERED_AT, PROMISED_FOR), customer_states, "customer_id")
+        .select("order_id", "customer_state", DELIVERED_AT, PROMISED_FOR)
+        .distinct()
+    )
+    origins = (
+        skew_join(items, seller_states, "seller_id").select("order_id", "seller_state").distinct()
+    )
+    routes = (
+        arrivals.join(origins, "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_if(F.expr(IS_LATE)).alias("late_shipments"),
+            F.sum(days_between(DELIVERED_AT, PROMISED_FOR)).alias("days_late"),
+        )
+    )
+    return routes.where(F.col("shipments") > threshold).select(
+        "seller_state",
+        "customer_state",
+        "shipments",
+        "late_shipments",
+        percent("late_shipments", "shipments").alias("late_percentage"),
+        ratio("days_late", "shipments").alias("avg_days_late"),
+        summary_rank(F.try_divide("late_shipments", "shipments")).alias("lateness_rank"),
+    )
+
+
+def delivery_day_quantiles(
+    orders: DataFrame, customers: DataFrame, threshold: int = 10
+) -> DataFrame:
+    """The median and the 90th percentile of days from purchase to delivery, by customer state.
+
+    Whole days take few distinct values, so a histogram is as small as a quantile sketch would
+    be, and it is exact. States with ``threshold`` orders or fewer are left out.
+    """
+    days = days_between(DELIVERED_AT, PURCHASED_AT).alias("days")
+    waits = collapse(delivered(orders, PURCHASED_AT, DELIVERED_AT), "customer_id", days, name="orders")
+    histogram = (
+        waits.join(collapse(customers, "customer_id", "customer_state"), "customer_id")
+        .groupBy("customer_state", "days")
+        .agg(*weighted_sums("copies", "orders"))
+    )
+    state = Window.partitionBy("customer_state")
+    covered = F.sum("orders").over(state.orderBy("days")) / F.sum("orders").over(state)
+    return (
+        histogram.withColumn("covered", covered)
+        .groupBy("customer_state")
+        .agg(
+            F.expr("sum(orders) AS total_orders"),
+            F.expr("min(days) FILTER (WHERE covered >= 0.5) AS p50_days"),
+            F.expr("min(days) FILTER (WHERE covered >= 0.9) AS p90_days"),
+        )
+        .where(F.col("total_orders") > threshold)
+    )

@@ -1,0 +1,47 @@
+"""Summaries of the event table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import start_of_day
+from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.operators.joins import sums
+
+# A row that is sent again adds to the row count and the total, but not to the distinct events.
+MEASURES = {
+    "row_count": "count(*)",
+    "unique_uuids": "count(DISTINCT uuid_col)",
+    "total_int": "sum(int_col)",
+    "first_dt": "min(dt_col)",
+    "last_dt": "max(dt_col)",
+}
+
+
+def measures(*names: str) -> list[Column]:
+    """The named aggregates of :data:`MEASURES`."""
+    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
+
+
+def bucket_summary(events: DataFrame) -> DataFrame:
+    """The exact number of distinct events and the sum of values in each bucket.
+
+    Spark shuffles a distinct count on bucket and UUID together, so a huge bucket is spread out.
+    """
+    return events.groupBy("str_col").agg(*measures("unique_uuids", "total_int"))
+
+
+def daily_totals(events: DataFrame, *more: Column) -> DataFrame:
+    """Rows, the sum of values and any ``more`` aggregates by event day and bucket."""
+    days = events.groupBy(start_of_day("dt_col").alias("day_start"), "str_col")
+    return days.agg(*measures("row_count", "total_int"), *more)
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """:func:`daily_totals` with a fixed-size sketch of each day's UUIDs, ``uuid_sketch``."""
+    return daily_totals(events, distinct_sketch("uuid_col").alias("uuid_sketch"))
+
+
+def estimate_bucket_summary(sketches: DataFrame) -> DataFrame:
+    """Combine any choice of :func:`daily_sketches` by bucket, without reading an event."""
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("uuid_sketch")).alias("approx_uuids")
+    return sketches.groupBy("str_col").agg(*sums("row_count", "total_int"), distinct)

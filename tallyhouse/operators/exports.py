@@ -1,0 +1,154 @@
+"""Typing, profiling and validating shop exports.
+
+An export is a DataFrame of lines: ``target``, the table that a line loads into; ``line_no``;
+``line_text``; and ``file_id``, which rises with arrival. Lines of other targets are ignored.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from tallyhouse.functions.fields import is_bad_field, typed_field
+from tallyhouse.operators.joins import collapse, skew_join
+from tallyhouse.sources.delimited import Dialect, raw_records, typed_columns, typed_rows
+from tallyhouse.sources.schemas import DOUBLE, INT, SHOP_SCHEMAS, TEXT, schema_of
+from tallyhouse.sources.tables import constant_rows
+
+Schemas = Mapping[str, StructType]
+
+
+def typed_table(
+    lines: DataFrame, target: str, dialect: Dialect = "raw", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The typed rows of one shop table. A bad value becomes null, and no record is lost."""
+    own = lines.where(F.col("target") == target)
+    return typed_rows(own, SHOP_SCHEMAS[target], dialect, keep=keep)
+
+
+def column_profile(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
+    """Rows, nulls, empty strings and exact distinct values for every column of every table.
+
+    All tables are profiled in one scan. Each field is typed and written back in one form, so
+    that equal numbers count once, and equal values are merged before the shuffle.
+    """
+    columns = constant_rows(
+        lines.sparkSession,
+        [
+            (target, position, column.name, column.dataType.simpleString())
+            for target, schema in schemas.items()
+            for position, column in enumerate(schema)
+        ],
+        schema_of(target=TEXT, position=INT, column_name=TEXT, type_name=TEXT),
+    )
+    data_types = dict.fromkeys(column.dataType for schema in schemas.values() for column in schema)
+    by_type = " ".join(
+        f"WHEN '{data_type.simpleString()}' THEN {_canonical_text('field', data_type)}"
+        for data_type in data_types
+    )
+    # The broadcast side is the list of declared columns, which does not grow with the data.
+    values = raw_records(lines).join(F.broadcast(columns), "target").selectExpr(
+        "target",
+        "position",
+        "get(fields, position) AS field",
+        f"CASE type_name {by_type} END AS value",
+    )
+    found = (
+        collapse(values, "target", "position", "value")
+        .groupBy("target", "position")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("sum(copies) FILTER (WHERE value = '') AS empty_count"),
+            F.expr("count(value) AS distinct_count"),
+        )
+    )
+    profile = columns.join(found, ["target", "position"], "left").drop("position", "type_name")
+    return profile.withColumnRenamed("target", "table_name").fillna(0)
+
+
+def _canonical_text(field: str, data_type: DataType) -> str:
+    value = typed_field(field, data_type)
+    # Adding zero turns -0.0 into 0.0.
+    return f"string({value} + 0D)" if data_type == DOUBLE else f"string({value})"
+
+
+def accepted_rows(lines: DataFrame, target: str, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
+    """The typed rows of the lines of one table that :func:`rejected_lines` finds no fault in."""
+    checked = _check_lines(lines, {target: schemas[target]})
+    return typed_columns(checked.where("reason IS NULL"), schemas[target])
+
+
+def rejected_lines(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
+    """The faulty data lines in the raw dialect, each with the first ``reason`` that applies.
+
+    ``blank`` is an empty line, ``field_count`` one with too few or too many fields, and
+    ``bad_value`` one with a field that is not of its type; ``bad_column`` names the leftmost.
+    """
+    checked = _check_lines(lines, schemas).where("reason IS NOT NULL")
+    return checked.selectExpr(
+        *lines.columns, "reason", "if(reason = 'bad_value', bad_column, NULL) AS bad_column"
+    )
+
+
+def _check_lines(lines: DataFrame, schemas: Schemas) -> DataFrame:
+    def by_target(expression) -> str:
+        cases = (f"WHEN '{target}' THEN {expression(schema)}" for target, schema in schemas.items())
+        return f"CASE target {' '.join(cases)} END"
+
+    return raw_records(lines.where(F.col("target").isin(*schemas))).selectExpr(
+        "*",
+        f"{by_target(_first_bad_column)} AS bad_column",
+        f"""CASE
+            WHEN line_text = '' THEN 'blank'
+            WHEN size(fields) != {by_target(len)} THEN 'field_count'
+            WHEN bad_column IS NOT NULL THEN 'bad_value'
+        END AS reason""",
+    )
+
+
+def _first_bad_column(schema: StructType) -> str:
+    checks = " ".join(
+        f"WHEN {is_bad_field(f'get(fields, {position})', column.dataType)} THEN '{column.name}'"
+        for position, column in enumerate(schema)
+        if column.dataType != TEXT
+    )
+    return f"CASE {checks} END" if checks else "string(NULL)"
+
+
+def zip_centres(points: DataFrame) -> DataFrame:
+    """The mean position of each zip prefix, over the geolocation points that lie on the globe."""
+    usable = points.where(
+        "geolocation_zip_code_prefix != '' "
+        "AND abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180"
+    )
+    return usable.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).agg(
+        F.expr("count(*) AS point_count"),
+        F.expr("avg(geolocation_lat) AS mean_lat"),
+        F.expr("avg(geolocation_lng) AS mean_lng"),
+    )
+
+
+def latest_changes(lines: DataFrame, target: str, key: str) -> DataFrame:
+    """For each key of a table, the typed row that the export sent last.
+
+    Lines without a key or with the wrong number of fields change nothing.
+    """
+    schema = SHOP_SCHEMAS[target]
+    records = raw_records(lines.where(F.col("target") == target))
+    whole = records.where(F.size("fields") == len(schema))
+    sent = typed_columns(whole, schema, keep=["file_id", "line_no"]).where(F.col(key) != "")
+    last = F.max_by(F.struct(*schema.names), F.struct("file_id", "line_no"))
+    return sent.groupBy(key).agg(last.alias("last")).select("last.*")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Replace all stored rows of each changed key by its one new row, and add the new keys.
+
+    ``row_source`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    """
+    kept = skew_join(stored.select(changes.columns), changes.select(key), key, "left_anti")
+    known = stored.select(key).distinct().withColumn("row_source", F.lit("updated"))
+    changed = changes.join(known, key, "left").fillna({"row_source": "inserted"})
+    return kept.withColumn("row_source", F.lit("kept")).unionByName(changed)

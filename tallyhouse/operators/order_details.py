@@ -1,0 +1,47 @@
+"""The joined rows behind the marts, as one wide table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.shop_facts import purchase_month
+
+
+def item_details(
+    items: DataFrame,
+    orders: DataFrame,
+    reviews: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    translations: DataFrame,
+) -> DataFrame:
+    """Each item of a known order, with the order's month, both states, category and reviews.
+
+    Nothing is deduplicated: an item appears once for each combination of rows that match it, and
+    the columns of a side without a match are null.
+    """
+    source, english = "product_category_name", "product_category_name_english"
+    categories = skew_join(products, translations, source, "left").select(
+        "product_id", F.coalesce(english, source).alias("category_name")
+    )
+    described_items = skew_join(items, categories, "product_id", "left")
+    described_items = skew_join(described_items, sellers, "seller_id", "left")
+    described_orders = skew_join(orders, reviews, "order_id", "left")
+    described_orders = skew_join(described_orders, customers, "customer_id", "left")
+    return skew_join(described_items, described_orders, "order_id").select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "price",
+        "freight_value",
+        "order_status",
+        month_label(purchase_month()).alias("purchase_month"),
+        "customer_state",
+        "seller_state",
+        "category_name",
+        "review_id",
+        "review_score",
+    )

@@ -1,0 +1,108 @@
+"""Reports on a query log, which has a row for the start and for the end of each statement."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.exact import money, percent, ratio
+from tallyhouse.operators.ranking import latest_rows, summary_running_total
+
+RUN_TAGS = ("query_name", "layout")
+# Times are in whole seconds, so they need tie-breakers to say which run is the latest.
+RECENCY = ("event_time", "query_id", "query_duration_ms")
+
+
+def finished(log: DataFrame) -> DataFrame:
+    """The entries of statements that ran to their end."""
+    return log.where("entry_type = 'QueryFinish'")
+
+
+def tagged_runs(log: DataFrame) -> DataFrame:
+    """The finished statements that name both their query and the layout they ran on."""
+    return finished(log).where("query_name != '' AND layout != ''")
+
+
+def latest_finished(log: DataFrame, top: int = 5) -> DataFrame:
+    """The most recently finished statements, with their duration and memory."""
+    order = [F.desc(column) for column in (*RECENCY, "memory_usage", "query_text")]
+    entries = finished(log).select(
+        "query_id", "event_time", "query_text", "query_duration_ms", "memory_usage"
+    )
+    position = F.row_number().over(Window.orderBy(order))
+    return entries.orderBy(order).limit(top).select(position.alias("position"), "*")
+
+
+def latest_by_table(
+    log: DataFrame, tables: Sequence[str], database: str = "default", top: int = 5
+) -> DataFrame:
+    """For each table, the latest finished statements that have ``FROM <database>.<table>``.
+
+    This is a plain ``LIKE`` on the text. An underscore matches any character, and a name also
+    matches the longer names that start with it. :func:`compare_layouts` goes by exact tags.
+    """
+    text = F.col("query_text")
+    named = [F.when(text.like(f"%FROM {database}.{table}%"), table) for table in tables]
+    figures = ("query_id", "event_time", "query_duration_ms", "read_rows", "read_bytes")
+    mentions = (
+        finished(log)
+        .select(F.explode(F.array(named)).alias("table_name"), *figures)
+        .where("table_name IS NOT NULL")
+    )
+    latest = latest_rows(mentions, ["table_name"], (*RECENCY, "read_rows", "read_bytes"), top)
+    return latest.select("table_name", "position", *figures)
+
+
+def compare_layouts(log: DataFrame, baseline: str, last_runs: int = 5) -> DataFrame:
+    """The mean time of each query's latest runs on each layout, against the ``baseline`` layout.
+
+    A negative ``change_percent`` means faster than the baseline.
+    """
+    timings = (
+        latest_rows(tagged_runs(log), RUN_TAGS, RECENCY, last_runs)
+        .groupBy(*RUN_TAGS)
+        .agg(F.expr("int(count(*)) AS runs"), F.sum(money("query_duration_ms")).alias("total_ms"))
+    )
+    baselines = timings.where(F.col("layout") == baseline).selectExpr(
+        "query_name", "runs AS base_runs", "total_ms AS base_ms"
+    )
+    change = percent(F.expr("total_ms * base_runs - base_ms * runs"), F.expr("base_ms * runs"))
+    return timings.join(baselines, "query_name", "left").select(
+        *RUN_TAGS,
+        "runs",
+        ratio("total_ms", "runs").alias("mean_ms"),
+        ratio("base_ms", "base_runs").alias("baseline_ms"),
+        change.alias("change_percent"),
+    )
+
+
+def daily_load(log: DataFrame) -> DataFrame:
+    """Runs that finished, failed or never ended, by the day they began, with time and bytes."""
+    runs = log.groupBy("query_id").agg(
+        F.expr("date(min(event_time)) AS log_date"),
+        F.expr("any(entry_type = 'QueryFinish') AS finished"),
+        F.expr("any(entry_type IN ('ExceptionWhileProcessing', 'ExceptionBeforeStart')) AS raised"),
+        F.expr("max(query_duration_ms) AS duration_ms"),
+        F.expr("max(read_bytes) AS read_bytes"),
+    )
+    days = runs.groupBy("log_date").agg(
+        F.expr("count_if(finished) AS finished_runs"),
+        F.expr("count_if(raised AND NOT finished) AS failed_runs"),
+        F.expr("count_if(NOT raised AND NOT finished) AS unfinished_runs"),
+        F.expr("sum(duration_ms) AS total_duration_ms"),
+        F.expr("sum(read_bytes) AS total_read_bytes"),
+    )
+    to_date = summary_running_total("total_read_bytes", "log_date")
+    return days.withColumn("cumulative_read_bytes", to_date)
+
+
+def duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Median and tail durations of each query on each layout, from mergeable sketches.
+
+    Each is a duration that occurred, whose rank is off by about ``1 / accuracy`` of the runs.
+    """
+    quantiles = F.percentile_approx("query_duration_ms", [0.5, 0.95, 0.99], accuracy)
+    groups = finished(log).groupBy(*RUN_TAGS)
+    return groups.agg(
+        F.expr("count(*) AS runs"), F.expr("max(query_duration_ms) AS max_ms"), quantiles.alias("q")
+    ).selectExpr(*RUN_TAGS, "runs", "max_ms", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms")

@@ -1,0 +1,142 @@
+"""Sales reports beyond the marts: order values, leading sellers and buyers."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label, month_number
+from tallyhouse.functions.exact import money, percent, ratio
+from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.operators.joins import collapse, skew_join, sums, weighted_sums
+from tallyhouse.operators.ranking import rank_all, top_ranked
+from tallyhouse.operators.shop_facts import (
+    PURCHASED_AT,
+    delivered,
+    having_values,
+    order_item_totals,
+    purchase_month,
+    sold,
+)
+from tallyhouse.storage.scratch import materialize
+
+
+def order_value_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Mean value of a delivered order by month, with growth on the month and the year before.
+
+    Unlike in the monthly mart, an order counts once, in the month of its earliest purchase time,
+    identical item rows count once, and a missing amount counts as 0.
+    """
+    order_months = (
+        delivered(orders, PURCHASED_AT)
+        .groupBy("order_id")
+        .agg(F.min(purchase_month()).alias("month"))
+    )
+    order_values = (
+        items.distinct()
+        .groupBy("order_id")
+        .agg(F.expr("sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS revenue"))
+    )
+    months = (
+        order_months.join(order_values, "order_id")
+        .groupBy("month")
+        .agg(F.count("*").alias("order_count"), *sums("revenue"))
+    )
+    return months.select(
+        month_label("month").alias("year_month"),
+        "order_count",
+        money("revenue").alias("total_revenue"),
+        ratio("revenue", "order_count").alias("avg_order_value"),
+        _revenue_growth(months_back=1).alias("month_growth_percent"),
+        _revenue_growth(months_back=12).alias("year_growth_percent"),
+    ).orderBy("year_month")
+
+
+def _revenue_growth(months_back: int) -> Column:
+    """Growth on an earlier calendar month. ``lag`` would step over months without sales."""
+    that_month = Window.orderBy(month_number("month")).rangeBetween(-months_back, -months_back)
+    earlier = F.sum("revenue").over(that_month)
+    return percent(F.col("revenue") - earlier, earlier)
+
+
+def leading_sellers(
+    sellers: DataFrame, items: DataFrame, orders: DataFrame, top: int = 3
+) -> DataFrame:
+    """The sellers that rank up to ``top`` by sales in each state, with their share of the state.
+
+    A seller listed in several states competes in each of them with all of its sales.
+    """
+    sold_orders = sold(orders).select("order_id").distinct()
+    per_seller = (
+        skew_join(having_values(items, "price"), sold_orders, "order_id", "left_semi")
+        .groupBy("seller_id")
+        .agg(F.sum("price").alias("sales"))
+    )
+    located = sellers.select("seller_id", "seller_state").distinct().join(per_seller, "seller_id")
+    return top_ranked(located, "seller_state", "sales", top).select(
+        "seller_state",
+        "seller_id",
+        money("sales").alias("sales_value"),
+        F.col("rank").alias("state_rank"),
+        percent("sales", "group_total").alias("state_share_percent"),
+    )
+
+
+def buyer_concentration(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Every buyer ranked by delivered revenue, with the running total and share down the list."""
+    buyers = materialize(_buyer_revenue(orders, customers, items), "buyers")
+    return rank_all(buyers, "revenue").select(
+        *buyers.columns,
+        F.col("rank").alias("revenue_rank"),
+        money("running_total").alias("cumulative_revenue"),
+        percent("running_total", "grand_total", places=4).alias("cumulative_share_percent"),
+    )
+
+
+def _buyer_revenue(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """``customer_unique_id``, the buyer's distinct orders and their revenue.
+
+    Orders are summed by customer id before they meet the persons recorded under it. That would
+    count an order twice if it names two ids of one person, so such orders are kept apart.
+    """
+    placed = collapse(delivered(orders, "order_id", "customer_id"), "order_id", "customer_id")
+    ownership = placed.groupBy("order_id").agg(F.expr("count(*) > 1 AS is_shared"))
+    values = having_values(order_item_totals(items), "gross").select("order_id", "gross")
+    per_customer = (
+        skew_join(placed, ownership.join(values, "order_id"), "order_id")
+        .groupBy("customer_id", F.expr("if(is_shared, order_id, NULL) AS shared_order"))
+        .agg(F.count("*").alias("orders"), *weighted_sums("copies", "gross"))
+    )
+    persons = collapse(
+        having_values(customers, "customer_unique_id"), "customer_id", "customer_unique_id"
+    )
+    return (
+        skew_join(per_customer, persons, "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.expr(
+                "sum(if(shared_order IS NULL, orders, 0)) + count(DISTINCT shared_order)"
+            ).alias("order_count"),
+            money(F.expr("sum(gross * copies)")).alias("revenue"),
+        )
+    )
+
+
+def estimate_state_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Estimated distinct buyers of each state, per month and from the first month to date.
+
+    Monthly sketches are merged down the months, so no buyer is read again for a later month.
+    """
+    purchases = collapse(delivered(orders, PURCHASED_AT), "customer_id", purchase_month())
+    months = (
+        having_values(customers, "customer_unique_id")
+        .join(purchases, "customer_id")
+        .groupBy("customer_state", "month")
+        .agg(F.sum("copies").alias("order_rows"), distinct_sketch("customer_unique_id").alias("ids"))
+    )
+    to_date = F.hll_union_agg("ids").over(Window.partitionBy("customer_state").orderBy("month"))
+    return months.select(
+        F.col("customer_state").alias("state"),
+        month_label("month").alias("year_month"),
+        "order_rows",
+        F.hll_sketch_estimate("ids").alias("approx_customers"),
+        F.hll_sketch_estimate(to_date).alias("approx_customers_to_date"),
+    )

@@ -1,0 +1,138 @@
+"""Reports on reviews: their scores by category and by lateness, and the words in them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import days_between
+from tallyhouse.functions.exact import percent, ratio
+from tallyhouse.functions.words import contains_term, words_of
+from tallyhouse.operators.joins import sums
+from tallyhouse.operators.ranking import summary_rank, top_ranked
+from tallyhouse.operators.shop_facts import (
+    DELIVERED_AT,
+    PROMISED_FOR,
+    delivered,
+    order_categories,
+)
+from tallyhouse.operators.words import count_words
+
+MESSAGE = "review_comment_message"
+
+
+def validly_scored(reviews: DataFrame) -> DataFrame:
+    """The reviews whose score is on the scale from 1 to 5."""
+    return reviews.where(F.col("review_score").between(1, 5))
+
+
+def by_category(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    reviews: DataFrame,
+    threshold: int = 10,
+) -> DataFrame:
+    """Categories ranked by mean score, with each delivered order counted once per category.
+
+    An order's score is that of its last answered review, and the lowest of them on a tie.
+    Categories with ``threshold`` orders or fewer are left out.
+    """
+    last_then_lowest = F.struct("review_answer_timestamp", -F.col("review_score"))
+    scores = (
+        validly_scored(reviews)
+        .groupBy("order_id")
+        .agg(F.max_by("review_score", last_then_lowest).alias("score"))
+    )
+    scored_orders = delivered(orders).select("order_id").distinct().join(scores, "order_id", "left")
+    categories = (
+        order_categories(items, products)
+        .join(scored_orders, "order_id")
+        .groupBy("category_name")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("count(score) AS reviewed_orders"),
+            F.expr("sum(score) AS score_sum"),
+            F.expr("count_if(score = 1) AS lowest_scores"),
+        )
+    )
+    return categories.where(F.col("order_count") > threshold).select(
+        "category_name",
+        "order_count",
+        "reviewed_orders",
+        ratio("score_sum", "reviewed_orders").alias("avg_review_score"),
+        percent("lowest_scores", "reviewed_orders").alias("low_score_percentage"),
+        summary_rank(F.try_divide("score_sum", "reviewed_orders")).alias("satisfaction_rank"),
+    )
+
+
+def by_days_late(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review scores by the days that an order came after its promised day, negative if early.
+
+    An order with several deliveries on record counts once, with the worst. Identical review rows
+    count once.
+    """
+    lateness = (
+        delivered(orders, "order_id", DELIVERED_AT, PROMISED_FOR)
+        .groupBy("order_id")
+        .agg(F.max(days_between(DELIVERED_AT, PROMISED_FOR)).alias("days_late"))
+    )
+    scores = (
+        validly_scored(reviews)
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS scores"),
+            F.expr("sum(review_score) AS score_sum"),
+            F.expr("count_if(review_score = 1) AS lowest_scores"),
+        )
+    )
+    return (
+        lateness.join(scores, "order_id", "left")
+        .groupBy("days_late")
+        .agg(F.count("*").alias("order_count"), *sums("scores", "score_sum", "lowest_scores"))
+        .select(
+            "days_late",
+            "order_count",
+            F.zeroifnull("scores").alias("review_count"),
+            ratio("score_sum", "scores").alias("avg_review_score"),
+            percent("lowest_scores", "scores").alias("low_score_percentage"),
+        )
+    )
+
+
+def frequent_words_by_score(reviews: DataFrame, top: int = 50) -> DataFrame:
+    """The words that rank up to ``top`` in the comments of each score, with their share."""
+    counts = count_words(validly_scored(reviews), MESSAGE, within=["review_score"])
+    return top_ranked(counts, "review_score", "cnt", top).select(
+        "review_score",
+        "word",
+        "cnt",
+        F.col("rank").alias("word_rank"),
+        percent("cnt", "group_total").alias("share_percent"),
+    )
+
+
+def term_mentions_by_category(
+    reviews: DataFrame, items: DataFrame, products: DataFrame, term: str
+) -> DataFrame:
+    """How many reviews of each category use a word that contains ``term``, and how often.
+
+    Identical review rows count once, and a review counts once for each category in its order.
+    """
+    matches = F.array_size(F.filter(words_of(MESSAGE), lambda word: contains_term(word, term)))
+    per_order = (
+        reviews.distinct()
+        .select("order_id", F.zeroifnull(matches).alias("matches"))
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS review_count"),
+            F.expr("count_if(matches > 0) AS mentioning_reviews"),
+            F.expr("sum(matches) AS term_total"),
+        )
+    )
+    return (
+        order_categories(items, products)
+        .join(per_order, "order_id")
+        .groupBy("category_name")
+        .agg(*sums("review_count", "mentioning_reviews", "term_total"))
+        .withColumn("mention_percentage", percent("mentioning_reviews", "review_count"))
+    )

@@ -1,0 +1,82 @@
+"""Definitions and per-order summaries that several shop reports share."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.joins import collapse, skew_join, weighted_sums
+
+PURCHASED_AT = "order_purchase_timestamp"
+DELIVERED_AT = "order_delivered_customer_date"
+PROMISED_FOR = "order_estimated_delivery_date"
+
+# A promise is stored as midnight, so an order that arrives during the promised day is late.
+IS_LATE = f"{DELIVERED_AT} > {PROMISED_FOR}"
+
+# The statuses in which an order counts as a sale for its seller.
+SOLD_STATUSES = ("delivered", "shipped")
+
+
+def having_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of ``columns`` is null. Unlike ``dropna``, it reaches the scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true")
+
+
+def delivered(orders: DataFrame, *required: str) -> DataFrame:
+    """The order rows whose status is exactly ``delivered`` and that have the required values."""
+    return having_values(orders.where("order_status = 'delivered'"), *required)
+
+
+def sold(orders: DataFrame) -> DataFrame:
+    """The order rows that have left the seller."""
+    return orders.where(F.col("order_status").isin(*SOLD_STATUSES))
+
+
+def purchase_month() -> Column:
+    """The first day of the month of purchase, named ``month``."""
+    return month_start(PURCHASED_AT).alias("month")
+
+
+def delivered_order_months(orders: DataFrame) -> DataFrame:
+    """Delivered orders as ``order_id``, ``month`` and the ``copies`` of that pair."""
+    return collapse(delivered(orders, "order_id", PURCHASED_AT), "order_id", purchase_month())
+
+
+def order_item_totals(items: DataFrame) -> DataFrame:
+    """One row per order: ``item_rows``, ``gross``, ``gross_rows`` and ``freight``.
+
+    Gross is price plus freight, over the ``gross_rows`` that have both.
+    """
+    return (
+        having_values(items, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS item_rows"),
+            F.expr("sum(price + freight_value) AS gross"),
+            F.expr("count(price + freight_value) AS gross_rows"),
+            F.expr("sum(freight_value) AS freight"),
+        )
+    )
+
+
+def monthly_item_totals(order_months: DataFrame, item_totals: DataFrame) -> DataFrame:
+    """``item_rows``, ``gross`` and ``freight`` by month, over all pairs of order and item rows.
+
+    The arguments come from :func:`delivered_order_months` and :func:`order_item_totals`.
+    """
+    return (
+        order_months.join(item_totals, "order_id")
+        .groupBy("month")
+        .agg(*weighted_sums("copies", "item_rows", "gross", "freight"))
+    )
+
+
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct pairs of ``order_id`` and untranslated ``category_name``."""
+    categories = (
+        having_values(products, "product_category_name")
+        .selectExpr("product_id", "product_category_name AS category_name")
+        .distinct()
+    )
+    bought = having_values(items, "order_id").select("order_id", "product_id")
+    return skew_join(bought, categories, "product_id").drop("product_id").distinct()

@@ -1,0 +1,118 @@
+"""Reports on stored tables: their files, their sizes and their data-skipping metadata."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.exact import percent
+from tallyhouse.operators.joins import stack, sums
+from tallyhouse.storage.table import Segment, StoredTable, live_among
+
+# A Parquet file starts with a 4-byte magic number, and ends with a length and the same number.
+FRAMING_BYTES = 12
+
+
+def files_by_state(tables: Mapping[str, StoredTable]) -> DataFrame:
+    """Data files and rows of each table: ``active`` 1 for live files, 0 for superseded ones."""
+    states = []
+    for name, table in tables.items():
+        segments = table.segments()
+        live = live_among(segments)
+        superseded = [segment for segment in segments if segment not in live]
+        states += [_count_state(name, table, 1, live), _count_state(name, table, 0, superseded)]
+    return stack(states).orderBy("table_name", F.desc("active"))
+
+
+def _count_state(name: str, table: StoredTable, active: int, segments: Sequence[Segment]) -> DataFrame:
+    files, rows = table.list_files(segments), table.read(segments).selectExpr("true AS is_row")
+    return stack([files, rows]).agg(
+        F.lit(name).alias("table_name"),
+        F.lit(active).cast("smallint").alias("active"),
+        F.count("path").alias("file_count"),
+        F.count("is_row").alias("row_count"),
+    )
+
+
+def write_summary(tables: Mapping[str, StoredTable], **totals: str) -> DataFrame:
+    """For each table: its live rows, the sums named in ``totals``, and its writes and files.
+
+    ``totals`` maps output names to the columns to sum. Writes and files without rows don't count.
+    """
+    summaries = []
+    for name, table in tables.items():
+        per_file = (
+            table.read()
+            .groupBy(F.col("_metadata.file_path").alias("path"))
+            .agg(F.expr("count(*) AS row_count"), *(F.sum(totals[as_]).alias(as_) for as_ in totals))
+        )
+        summaries.append(
+            per_file.agg(
+                F.lit(name).alias("table_name"),
+                *(F.expr(f"coalesce(sum({as_}), 0) AS {as_}") for as_ in ("row_count", *totals)),
+                F.expr("count(DISTINCT split_part(path, '/', -2)) AS write_count"),
+                F.expr("count(*) AS file_count"),
+            )
+        )
+    return stack(summaries)
+
+
+def table_sizes(footers: DataFrame) -> DataFrame:
+    """Rows, files, bytes on disk and bytes before compression for each table in ``footers``.
+
+    Parquet measures the uncompressed size after dictionary and delta encoding.
+    """
+    return footers.groupBy("table_name").agg(
+        *sums("row_count"),
+        F.count("*").alias("file_count"),
+        F.sum("file_bytes").alias("bytes_on_disk"),
+        F.sum(_chunk_total("uncompressed_bytes")).alias("uncompressed_bytes"),
+    )
+
+
+def with_savings(sizes: DataFrame, baseline: str, copies: Sequence[str]) -> DataFrame:
+    """Add ``saving_percent`` against ``baseline`` for the tables that are ``copies`` of it."""
+    name, size = F.col("table_name"), F.col("bytes_on_disk")
+    baseline_size = F.max(F.when(name == baseline, size)).over(Window.partitionBy())
+    saving = F.when(name.isin(baseline, *copies), percent(baseline_size - size, baseline_size))
+    return sizes.withColumn("saving_percent", saving)
+
+
+def column_sizes(footers: DataFrame) -> DataFrame:
+    """Values and bytes of each column of each table, next to the size of the whole table."""
+    columns = (
+        footers.select("table_name", F.inline("chunks"))
+        .groupBy("table_name", "column_name")
+        .agg(*sums("value_count", "compressed_bytes", "uncompressed_bytes"))
+    )
+    tables = footers.groupBy("table_name").agg(F.sum("file_bytes").alias("table_bytes"))
+    return columns.join(tables, "table_name")
+
+
+def index_footprint(footers: DataFrame, column: str, column_type: str) -> DataFrame:
+    """Blocks and metadata bytes of each table, with the range that they record for ``column``.
+
+    ``index_bytes`` is all of a file that is not column data: the footer, with each block's value
+    ranges, and the page indexes, with each page's.
+    """
+    ranges = F.filter("chunks", lambda chunk: chunk["column_name"] == column)
+    lowest, highest = (ranges[end].cast(f"array<{column_type}>") for end in ("lowest", "highest"))
+    metadata_bytes = F.col("file_bytes") - _chunk_total("compressed_bytes") - FRAMING_BYTES
+    return footers.groupBy("table_name").agg(
+        *sums("row_count"),
+        F.min(F.array_min(lowest)).alias("lowest"),
+        F.max(F.array_max(highest)).alias("highest"),
+        F.count("*").alias("file_count"),
+        *sums("block_count"),
+        F.sum(metadata_bytes).alias("index_bytes"),
+    )
+
+
+def file_codecs(footers: DataFrame, column: str) -> DataFrame:
+    """The compression ``codec`` that each ``data_file`` records for ``column``."""
+    chunks = F.filter("chunks", lambda chunk: chunk["column_name"] == column)
+    return footers.select("data_file", F.get(chunks, 0)["codec"].alias("codec"))
+
+
+def _chunk_total(size: str) -> Column:
+    return F.expr(f"aggregate(chunks.{size}, 0L, (total, size) -> total + size)")
