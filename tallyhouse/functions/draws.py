@@ -23,19 +23,16 @@ def normal(row_no: Column | str, seed: int, name: str, mean: float, deviation: f
 
 
 def uuid_v4(row_no: Column | str, seed: int, name: str) -> Column:
-    """A lower-case version-4 UUID that no other row number gets.
-
-    xxHash64 maps 64-bit numbers one to one, and all 16 digits of the first hash are kept.
-    """
-    unique, filler = (_hex_digits(row_no, seed, f"{name}.{part}") for part in ("a", "b"))
-    variant = F.translate(F.substring(filler, 4, 1), "0123456789abcdef", "89ab" * 4)
+    """A lower-case version-4 UUID: 122 drawn bits, the version digit and the variant."""
+    digits = F.md5(F.concat_ws(":", F.lit(f"{seed}:{name}"), row_no))
+    variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
     return F.concat_ws(
         "-",
-        F.substring(unique, 1, 8),
-        F.substring(unique, 9, 4),
-        F.concat(F.lit("4"), F.substring(filler, 1, 3)),
-        F.concat(variant, F.substring(filler, 5, 3)),
-        F.concat(F.substring(unique, 13, 4), F.substring(filler, 8, 8)),
+        F.substring(digits, 1, 8),
+        F.substring(digits, 9, 4),
+        F.concat(F.lit("4"), F.substring(digits, 14, 3)),
+        F.concat(variant, F.substring(digits, 18, 3)),
+        F.substring(digits, 21, 12),
     )
 
 
@@ -46,7 +43,3 @@ def _bits(row_no: Column | str, seed: int, name: str) -> Column:
 def _unit_interval(row_no: Column | str, seed: int, name: str) -> Column:
     """A uniform double above 0 and up to 1."""
     return (F.shiftrightunsigned(_bits(row_no, seed, name), 11) + 1) / float(2**53)
-
-
-def _hex_digits(row_no: Column | str, seed: int, name: str) -> Column:
-    return F.lower(F.lpad(F.hex(_bits(row_no, seed, name)), 16, "0"))

@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic for report figures."""
+"""Exact decimal arithmetic for report figures. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 
-def money(amount: Column | str) -> Column:
+def money(amount: str) -> Column:
     """Widen an amount to the one decimal type that reports use for money."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    return F.expr(_widened(amount))
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
+def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """Divide counts or amounts exactly, rounding halves away from zero; null for a zero divisor.
 
     Spark rounds a wide decimal quotient to six places, so rounding it again can be off by one
@@ -21,11 +21,15 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -
     if not 0 <= places <= 5:
         raise ValueError(f"places must be from 0 to 5, not {places}")
     shift = 10 ** (places + 1)
-    dividend, divisor = money(numerator) * shift, money(denominator)
-    divisible = dividend - F.try_mod(dividend, divisor)
-    return F.try_divide(divisible, divisor * shift).cast(f"decimal(38,{places})")
+    dividend, divisor = f"{_widened(numerator)} * {shift}", _widened(denominator)
+    divisible = f"{dividend} - try_mod({dividend}, {divisor})"
+    return F.expr(f"CAST(try_divide({divisible}, {divisor} * {shift}) AS decimal(38,{places}))")
 
 
-def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
+def percent(part: str, whole: str, places: int = 2) -> Column:
     """``part`` as an exact percentage of ``whole``, rounded like :func:`ratio`."""
-    return ratio(money(part) * 100, whole, places)
+    return ratio(f"{_widened(part)} * 100", whole, places)
+
+
+def _widened(amount: str) -> str:
+    return f"CAST({amount} AS {MONEY})"

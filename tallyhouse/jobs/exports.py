@@ -23,10 +23,8 @@ def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = 500_
     part_keys = ["target", "file_id", "part"]
     known = lines.where(F.col("target").isin(*SHOP_SCHEMAS))
     parted = known.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
-    declared = " ".join(
-        f"WHEN '{target}' THEN '{','.join(schema.names)}'" for target, schema in SHOP_SCHEMAS.items()
-    )
-    header = f"coalesce(max(line_text) FILTER (WHERE line_no = 1), CASE target {declared} END)"
+    declared = exports.by_target(SHOP_SCHEMAS, lambda schema: f"'{','.join(schema.names)}'")
+    header = f"coalesce(max(line_text) FILTER (WHERE line_no = 1), {declared})"
     headers = parted.groupBy(part_keys).agg(F.expr(header).alias("line_text"))
     (
         stack([headers, parted.where("line_no != 1")])

@@ -23,18 +23,22 @@ BY_BIRTH = "person_data"
 BY_REGION = "person_data_opt"
 COMPRESSED = "person_data_codec"
 
+
+def tuned_layout(codec: str) -> Layout:
+    """The register sorted by birth date, with delta-encoded dates and a dictionary of regions."""
+    encoding = parquet_encoding(
+        codec,
+        zstd_level=3,
+        delta_columns=["date_birth", "dt_create"],
+        dictionary_columns=["region"],
+    )
+    return Layout(("date_birth",), encoding)
+
+
 LAYOUTS = {
     BY_BIRTH: Layout(("date_birth",)),
     BY_REGION: Layout(("region", "date_birth")),
-    COMPRESSED: Layout(
-        ("date_birth",),
-        parquet_encoding(
-            "zstd",
-            zstd_level=3,
-            delta_columns=["date_birth", "dt_create"],
-            dictionary_columns=["region"],
-        ),
-    ),
+    COMPRESSED: tuned_layout("zstd"),
 }
 
 CURRENT_UTC_SECOND = "timestampadd(SECOND, unix_timestamp(), TIMESTAMP_NTZ '1970-01-01')"
@@ -50,6 +54,11 @@ def create_register(spark: SparkSession, name: str, load_time: datetime | None =
     catalog.create_sorted_table(spark, name, PERSONS, sort_keys, {"dt_create": default})
 
 
+def with_load_time(persons: DataFrame, load_time: datetime) -> DataFrame:
+    """Add ``dt_create`` to persons that are bound for a table without a default for it."""
+    return persons.withColumn("dt_create", F.expr(timestamp_sql(load_time)))
+
+
 def fill_register(
     spark: SparkSession, name: str, rows: int, seed: int, load_time: datetime | None = None
 ) -> None:
@@ -63,11 +72,15 @@ def fill_register(
     require_row_count(spark.table(name), rows, name)
 
 
-def store_layouts(persons: DataFrame, folder: str, *names: str) -> dict[str, StoredTable]:
-    """Store the register in the named layouts, by default all, each in a subfolder of its name."""
-    names = names or tuple(LAYOUTS)
-    writes = [partial(StoredTable.of, persons, f"{folder}/{name}", LAYOUTS[name]) for name in names]
-    return dict(zip(names, run_together(persons.sparkSession, writes), strict=True))
+def store_layouts(
+    persons: DataFrame, folder: str, layouts: Mapping[str, Layout] = LAYOUTS
+) -> dict[str, StoredTable]:
+    """Store the register in several layouts at once, each in a subfolder of the layout's name."""
+    writes = [
+        partial(StoredTable.of, persons, f"{folder}/{name}", layout)
+        for name, layout in layouts.items()
+    ]
+    return dict(zip(layouts, run_together(persons.sparkSession, writes), strict=True))
 
 
 def benchmark_layouts(

@@ -11,12 +11,15 @@ from tallyhouse.sources.tables import constant_rows
 from tallyhouse.sources.text import read_counts, write_value
 
 
-def write_term_totals(spark: SparkSession, counts_path: str, outputs: Mapping[str, str]) -> DataFrame:
+def write_term_totals(
+    spark: SparkSession, counts_path: str, outputs: Mapping[str, str]
+) -> DataFrame:
     """Write each term's total as a one-line text file, and return ``term`` and ``total``.
 
     ``outputs`` maps the terms to their paths. A path that exists is refused.
     """
     totals = term_totals(read_counts(spark, counts_path), list(outputs))
     found = totals.collect()
-    run_together(spark, [partial(write_value, spark, total, outputs[term]) for term, total in found])
+    writes = [partial(write_value, spark, total, outputs[term]) for term, total in found]
+    run_together(spark, writes)
     return constant_rows(spark, found, totals.schema)

@@ -4,15 +4,17 @@ A score is modelled as the overall mean plus a seller effect plus a category eff
 are fitted in turns, and shrunk towards 0 so that a few reviews cannot make an extreme score.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join, stack, sums
 from tallyhouse.operators.satisfaction import validly_scored
 from tallyhouse.operators.shop_facts import having_values
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.sources.tables import constant_rows
+from tallyhouse.storage.scratch import cached, materialize
 
-MAX_BROADCAST_CATEGORIES = 100_000
+# Up to this many category effects are carried between iterations in the plan, more in a table.
+MAX_INLINE_CATEGORIES = 20_000
 
 
 def adjust_scores(
@@ -25,7 +27,7 @@ def adjust_scores(
     """One row per seller and per category, with its plain and its adjusted mean score.
 
     ``shrinkage`` is the number of average reviews that everyone is taken to have in addition.
-    The cells are shuffled by seller once, and every iteration reuses that shuffle.
+    The cells are shuffled by seller once; after that an iteration moves only category totals.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
@@ -33,26 +35,24 @@ def adjust_scores(
     mean, category_count = cells.selectExpr(
         "coalesce(sum(score_sum) / sum(observations), 0D)", "count(DISTINCT category)"
     ).first()
-    cells = cells.withColumn("excess", F.col("score_sum") - mean * F.col("observations"))
-    by_seller = cells.repartition("seller")
-    seller = Window.partitionBy("seller")
-
-    def unexplained(other_effect: str):
-        return F.expr(f"sum(excess - observations * {other_effect})")
-
-    weight = F.sum("observations")
-    seller_effect = unexplained("category_effect").over(seller) / (weight.over(seller) + shrinkage)
-    category_effect = (unexplained("seller_effect") / (weight + shrinkage)).alias("category_effect")
+    by_seller = (
+        cells.withColumn("excess", F.col("score_sum") - mean * F.col("observations"))
+        .repartition("seller")
+        .sortWithinPartitions("seller")
+    )
+    seller_effect = _effect("category_effect", shrinkage, window="OVER (PARTITION BY seller)")
+    category_effect = _effect("seller_effect", shrinkage)
 
     fitted = by_seller.withColumn("category_effect", F.lit(0.0))
     fitted = fitted.withColumn("seller_effect", seller_effect)
-    for _ in range(iterations - 1):
-        effects = fitted.groupBy("category").agg(category_effect)
-        if category_count <= MAX_BROADCAST_CATEGORIES:
-            effects = F.broadcast(effects)
-        else:
-            effects = materialize(effects, "category_effects")
-        fitted = by_seller.join(effects, "category").withColumn("seller_effect", seller_effect)
+    with cached(by_seller):
+        for _ in range(iterations - 1):
+            effects = fitted.groupBy("category").agg(category_effect.alias("category_effect"))
+            if category_count <= MAX_INLINE_CATEGORIES:
+                effects = constant_rows(cells.sparkSession, effects.collect(), effects.schema)
+            else:
+                effects = materialize(effects, "category_effects")
+            fitted = by_seller.join(effects, "category").withColumn("seller_effect", seller_effect)
 
     last_effects = {"seller": F.max("seller_effect"), "category": category_effect}
     return stack(
@@ -65,6 +65,12 @@ def adjust_scores(
     )
 
 
+def _effect(other_effect: str, shrinkage: float, window: str = "") -> Column:
+    """The shrunk mean of what the overall mean and the other side's effect leave unexplained."""
+    unexplained = f"sum(excess - observations * {other_effect}) {window}"
+    return F.expr(f"{unexplained} / (sum(observations) {window} + {shrinkage}D)")
+
+
 def _cells(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each seller and category, the count and sum of its orders' distinct scores."""
     categories = having_values(products, "product_category_name").selectExpr(

@@ -1,7 +1,5 @@
 """A yes-or-no classifier over text ``tokens``, shared by the delivery and review models."""
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,37 +9,34 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.sources.schemas import INT, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
-from tallyhouse.storage.scratch import materialize
 
 # Sums over partitions vary in their last bits; rounding makes a refit give the same figures.
 PROBABILITY_PLACES = 6
 
-
-@dataclass(frozen=True)
-class Training:
-    """Settings of a fit. Tokens are hashed into ``features`` slots, which bounds the model size."""
-
-    penalty: float
-    features: int = 2**18
-    iterations: int = 25
+# Tokens are hashed into about one slot per example, within these bounds on the model's size.
+MIN_FEATURES = 2**15
+MAX_FEATURES = 2**20
 
 
-def train(examples: DataFrame, label: str, model_path: str, training: Training) -> None:
+def train(
+    examples: DataFrame, label: str, model_path: str, penalty: float = 5.0, iterations: int = 15
+) -> None:
     """Fit a logistic regression of ``label`` on ``tokens``, and store it at a new path.
 
     ``penalty`` is the precision of a normal prior on each weight, so it fades as examples grow.
+    The examples are read several times; materialize them first if they are costly to compute.
     """
-    stored = materialize(examples.select("tokens", F.col(label).alias("label")), "examples")
     # One blank example of each outcome keeps the fit defined when an outcome never occurs.
     prior = constant_rows(
         examples.sparkSession, [([], 0), ([], 1)], schema_of(tokens=ArrayType(TEXT), label=INT)
     )
+    labelled = prior.union(examples.select("tokens", label))
+    count = labelled.count()
+    features = min(MAX_FEATURES, max(MIN_FEATURES, 2 ** count.bit_length()))
     regression = LogisticRegression(
-        regParam=training.penalty / (stored.count() + 2),
-        maxIter=training.iterations,
-        standardization=False,
+        regParam=penalty / count, maxIter=iterations, standardization=False
     )
-    regression.fit(_hashed(stored.union(prior), training.features)).save(model_path)
+    regression.fit(_hashed(labelled, features)).save(model_path)
 
 
 def score(rows: DataFrame, model_path: str, output: str) -> DataFrame:
@@ -49,7 +44,8 @@ def score(rows: DataFrame, model_path: str, output: str) -> DataFrame:
     model = LogisticRegressionModel.load(model_path)
     probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_PLACES)
     kept = [column for column in rows.columns if column != "tokens"]
-    return model.transform(_hashed(rows, model.numFeatures)).select(*kept, probability.alias(output))
+    scored = model.transform(_hashed(rows, model.numFeatures))
+    return scored.select(*kept, probability.alias(output))
 
 
 def _hashed(rows: DataFrame, features: int) -> DataFrame:

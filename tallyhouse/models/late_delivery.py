@@ -16,8 +16,7 @@ from tallyhouse.operators.shop_facts import (
     delivered,
     having_values,
 )
-
-TRAINING = classifier.Training(penalty=4.0)
+from tallyhouse.storage.scratch import materialize
 
 # What is known at purchase. Approval, carrier and delivery times must never appear here.
 FEATURES = {
@@ -74,8 +73,8 @@ def backtest(
 ) -> DataFrame:
     """Train on the deliveries bought before ``cutoff``, store the model and score the others."""
     arrived = delivered(orders, PURCHASED_AT, DELIVERED_AT, PROMISED_FOR)
-    examples = order_features(arrived, items, customers, sellers)
+    examples = materialize(order_features(arrived, items, customers, sellers), "order_features")
     is_past = F.expr(f"purchased_at < {timestamp_sql(cutoff)}")
-    classifier.train(examples.where(is_past), "is_late", model_path, TRAINING)
+    classifier.train(examples.where(is_past), "is_late", model_path)
     later = examples.where(~is_past).drop("purchased_at")
     return classifier.score(later, model_path, "late_probability")

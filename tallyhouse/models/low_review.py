@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp_sql
 from tallyhouse.models import classifier
 from tallyhouse.operators.satisfaction import MESSAGE, validly_scored
-
-TRAINING = classifier.Training(penalty=4.0)
+from tallyhouse.storage.scratch import materialize
 
 
 def comment_tokens(message: Column | str) -> Column:
@@ -19,12 +18,15 @@ def comment_tokens(message: Column | str) -> Column:
 
 def backtest(reviews: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Train on the comments written before ``cutoff``, store the model and score the others."""
-    examples = (
-        validly_scored(reviews)
-        .where(F.col(MESSAGE) != "")
-        .withColumns({"is_low": F.expr("int(review_score = 1)"), "tokens": comment_tokens(MESSAGE)})
+    comments = validly_scored(reviews).where(F.col(MESSAGE) != "")
+    examples = comments.select(
+        "review_id",
+        "order_id",
+        F.expr("int(review_score = 1) AS is_low"),
+        comment_tokens(MESSAGE).alias("tokens"),
+        F.expr(f"review_creation_date < {timestamp_sql(cutoff)} AS is_past"),
     )
-    is_past = F.expr(f"review_creation_date < {timestamp_sql(cutoff)}")
-    classifier.train(examples.where(is_past), "is_low", model_path, TRAINING)
-    later = examples.where(~is_past).select("review_id", "order_id", "is_low", "tokens")
+    examples = materialize(examples, "comment_tokens")
+    classifier.train(examples.where("is_past"), "is_low", model_path)
+    later = examples.where("NOT is_past").drop("is_past")
     return classifier.score(later, model_path, "low_probability")

@@ -44,7 +44,7 @@ def category_trends(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     return totals.select(
         "category_name",
         months.cast("int").alias("months"),
-        money(revenue).alias("total_revenue"),
+        money("price").alias("total_revenue"),
         slope.alias("monthly_slope"),
         month_label(F.add_months("last_month", 1)).alias("forecast_month"),
         (revenue / months + slope * (months + 1) / 2).alias("forecast_revenue"),

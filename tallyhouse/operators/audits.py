@@ -34,12 +34,15 @@ SHOP_RELATIONS = (
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table, its ``row_count`` and its ``complete_rows``, those without a null."""
-    return stack(
-        rows.selectExpr(
-            "count(*) AS row_count", f"count_if({is_complete(rows.columns)}) AS complete_rows"
-        ).select(F.lit(name).alias("table_name"), "*")
+    flags = stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{is_complete(rows.columns)} AS is_complete")
         for name, rows in tables.items()
     )
+    names = constant_rows(flags.sparkSession, zip(tables), schema_of(table_name=TEXT))
+    per_table = stack([names, flags]).groupBy("table_name")
+    return per_table.agg(
+        F.expr("count(is_complete) AS row_count"), F.expr("count_if(is_complete) AS complete_rows")
+    )
 
 
 def is_complete(columns: Iterable[str]) -> str:
@@ -56,9 +59,9 @@ def key_audit(
     """
     numbered = list(enumerate(relations))
     sides = stack(
-        tables[table].selectExpr(f"{number} AS relation", f"{key} AS key", f"{is_child} AS is_child")
+        tables[name].selectExpr(f"{number} AS relation", f"{key} AS key", f"{is_child} AS is_child")
         for number, (child, parent, key) in numbered
-        for table, is_child in ((child, True), (parent, False))
+        for name, is_child in ((child, True), (parent, False))
     )
     per_key = sides.groupBy("relation", "key").agg(
         F.expr("count_if(is_child) AS children"),
@@ -94,7 +97,7 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(*sums("items_total", "paid_total"))
     )
-    difference = F.zeroifnull("paid_total") - F.zeroifnull("items_total")
+    difference = money("coalesce(paid_total, 0) - coalesce(items_total, 0)")
     finding = (
         F.when(F.isnull("items_total"), "no_items")
         .when(F.isnull("paid_total"), "no_payments")
@@ -105,6 +108,6 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
         "order_id",
         money("items_total").alias("items_total"),
         money("paid_total").alias("paid_total"),
-        money(difference).alias("difference"),
+        difference.alias("difference"),
         finding.alias("finding"),
     )

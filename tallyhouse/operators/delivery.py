@@ -54,7 +54,7 @@ def route_lateness(
         "late_shipments",
         percent("late_shipments", "shipments").alias("late_percentage"),
         ratio("days_late", "shipments").alias("avg_days_late"),
-        summary_rank(F.try_divide("late_shipments", "shipments")).alias("lateness_rank"),
+        summary_rank("late_shipments / shipments").alias("lateness_rank"),
     )
 
 
@@ -67,7 +67,8 @@ def delivery_day_quantiles(
     be, and it is exact. States with ``threshold`` orders or fewer are left out.
     """
     days = days_between(DELIVERED_AT, PURCHASED_AT).alias("days")
-    waits = collapse(delivered(orders, PURCHASED_AT, DELIVERED_AT), "customer_id", days, name="orders")
+    arrived = delivered(orders, PURCHASED_AT, DELIVERED_AT)
+    waits = collapse(arrived, "customer_id", days, name="orders")
     histogram = (
         waits.join(collapse(customers, "customer_id", "customer_state"), "customer_id")
         .groupBy("customer_state", "days")

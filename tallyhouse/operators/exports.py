@@ -4,15 +4,21 @@ An export is a DataFrame of lines: ``target``, the table that a line loads into;
 ``line_text``; and ``file_id``, which rises with arrival. Lines of other targets are ignored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.functions.fields import is_bad_field, typed_field
-from tallyhouse.operators.joins import collapse, skew_join
-from tallyhouse.sources.delimited import Dialect, raw_records, typed_columns, typed_rows
+from tallyhouse.operators.joins import collapse, skew_join, stack
+from tallyhouse.sources.delimited import (
+    Dialect,
+    quoted_records,
+    raw_records,
+    typed_columns,
+    typed_rows,
+)
 from tallyhouse.sources.schemas import DOUBLE, INT, SHOP_SCHEMAS, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
 
@@ -27,6 +33,25 @@ def typed_table(
     return typed_rows(own, SHOP_SCHEMAS[target], dialect, keep=keep)
 
 
+def compare_dialects(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
+    """What ignoring quotes costs: each table's records, and its misshapen ones, in both dialects.
+
+    A record is misshapen if it has more or fewer fields than its table has columns.
+    """
+    known = lines.where(F.col("target").isin(*schemas))
+    quoted = quoted_records(known.withColumn("file", F.struct("target", "file_id")), "file")
+    records = stack(
+        [
+            raw_records(known).selectExpr("target", "'raw' AS dialect", "fields"),
+            quoted.selectExpr("file.target", "'quoted' AS dialect", "fields"),
+        ]
+    )
+    return records.groupBy(F.col("target").alias("table_name"), "dialect").agg(
+        F.expr("count(*) AS records"),
+        F.expr(f"count_if(size(fields) != {by_target(schemas, len)}) AS misshapen_records"),
+    )
+
+
 def column_profile(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
     """Rows, nulls, empty strings and exact distinct values for every column of every table.
 
@@ -93,21 +118,23 @@ def rejected_lines(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFra
 
 
 def _check_lines(lines: DataFrame, schemas: Schemas) -> DataFrame:
-    def by_target(expression) -> str:
-        cases = (f"WHEN '{target}' THEN {expression(schema)}" for target, schema in schemas.items())
-        return f"CASE target {' '.join(cases)} END"
-
     return raw_records(lines.where(F.col("target").isin(*schemas))).selectExpr(
         "*",
-        f"{by_target(_first_bad_column)} AS bad_column",
+        f"{by_target(schemas, _first_bad_column)} AS bad_column",
         f"""CASE
             WHEN line_text = '' THEN 'blank'
-            WHEN size(fields) != {by_target(len)} THEN 'field_count'
+            WHEN size(fields) != {by_target(schemas, len)} THEN 'field_count'
             WHEN bad_column IS NOT NULL THEN 'bad_value'
         END AS reason""",
     )
 
 
+def by_target(schemas: Schemas, expression: Callable[[StructType], object]) -> str:
+    """SQL that picks, for each line, the expression made from the schema of its table."""
+    cases = (f"WHEN '{target}' THEN {expression(schema)}" for target, schema in schemas.items())
+    return f"CASE target {' '.join(cases)} END"
+
+
 def _first_bad_column(schema: StructType) -> str:
     checks = " ".join(
         f"WHEN {is_bad_field(f'get(fields, {position})', column.dataType)} THEN '{column.name}'"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, month_label
-from tallyhouse.functions.exact import money, percent, ratio
+from tallyhouse.functions.exact import MONEY, money, percent, ratio
 from tallyhouse.operators.joins import collapse, skew_join, stack, sums, weighted_sums
 from tallyhouse.operators.ranking import (
     rank_all,
@@ -53,7 +53,7 @@ def monthly_sales(orders: DataFrame, items: DataFrame, threshold: int = 10) -> D
             ratio("gross", "item_rows").alias("avg_order_value"),
             money("freight").alias("total_freight"),
             summary_share("gross").alias("revenue_percentage"),
-            money(summary_running_total("gross", "month")).alias("cumulative_revenue"),
+            summary_running_total("gross", "month").cast(MONEY).alias("cumulative_revenue"),
         )
         .orderBy("year_month")
     )
@@ -138,9 +138,9 @@ def seller_performance(
         "seller_state",
         "orders_handled",
         F.expr("items * copies").alias("total_items_sold"),
-        money(F.expr("sales * copies")).alias("total_sales_value"),
+        money("sales * copies").alias("total_sales_value"),
         ratio("sales", "prices").alias("avg_item_price"),
-        money(F.expr("freight * copies")).alias("total_freight_earned"),
+        money("freight * copies").alias("total_freight_earned"),
     )
     return (
         rank_all(materialize(active, "sellers"), "total_sales_value")
@@ -230,7 +230,7 @@ def category_performance(
         .groupBy("category_name")
         .agg(*weighted_sums("copies", *item_measures, *review_measures))
     )
-    mean_score = F.try_divide("score_sum", "scores")
+    mean_score = "try_divide(score_sum, scores)"
     return (
         categories.where(F.col("items") > threshold)
         .select(
@@ -346,10 +346,18 @@ def digest(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def first_rows(spark: SparkSession, name: str, top: int = 10) -> DataFrame:
-    """Read the first rows of the mart published as ``name``: by period, then highest measure."""
+def first_rows(
+    spark: SparkSession, name: str, top: int = 10, database: str | None = None
+) -> DataFrame:
+    """The first rows of a published mart, by period and then by highest measure.
+
+    The mart is read from ``database``, or else from the session's view of that name.
+    """
     mart = MARTS[name]
-    rows = spark.sql(f"SELECT *, {mart.label} AS label, {mart.measure} AS measure FROM {name}")
+    rows = spark.sql(
+        f"SELECT *, {mart.label} AS label, {mart.measure} AS measure FROM IDENTIFIER(:mart)",
+        args={"mart": f"{database}.{name}" if database else name},
+    )
     order = [F.desc("measure"), F.asc_nulls_last("label")]
     if mart.period:
         order.insert(0, F.asc(mart.period))

@@ -66,7 +66,7 @@ def compare_layouts(log: DataFrame, baseline: str, last_runs: int = 5) -> DataFr
     baselines = timings.where(F.col("layout") == baseline).selectExpr(
         "query_name", "runs AS base_runs", "total_ms AS base_ms"
     )
-    change = percent(F.expr("total_ms * base_runs - base_ms * runs"), F.expr("base_ms * runs"))
+    change = percent("total_ms * base_runs - base_ms * runs", "base_ms * runs")
     return timings.join(baselines, "query_name", "left").select(
         *RUN_TAGS,
         "runs",

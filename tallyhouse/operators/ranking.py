@@ -18,21 +18,27 @@ from tallyhouse.storage.scratch import materialize
 # than 100,000 bands, and a band holds a small part of the distinct values.
 BANDS_PER_LOG_UNIT = 512
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def summary_rank(value: Column | str, *within: str, nulls_first: bool = False) -> Column:
+
+def summary_rank(value: str, *within: str, nulls_first: bool = False) -> Column:
     """Rank by descending value, from 1. Ties share a rank and leave a gap after it."""
-    order = F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)
-    return F.rank().over(Window.partitionBy(*within).orderBy(order)).cast("long")
+    order = f"ORDER BY {value} DESC NULLS {'FIRST' if nulls_first else 'LAST'}"
+    return F.expr(f"bigint(rank() OVER ({_partition_by(within)} {order}))")
 
 
 def summary_share(value: str, *within: str) -> Column:
     """A value as a percentage of its total; null if the total is 0."""
-    return percent(value, F.sum(value).over(Window.partitionBy(*within)))
+    return percent(value, f"sum({value}) OVER ({_partition_by(within)})")
 
 
 def summary_running_total(value: str, order: str) -> Column:
     """The sum of a value over the rows up to and including this one's ``order``."""
-    return F.sum(value).over(Window.orderBy(order))
+    return F.expr(f"sum({value}) OVER (ORDER BY {order})")
+
+
+def _partition_by(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
 
 def prefix_sums(
@@ -40,27 +46,26 @@ def prefix_sums(
     measures: Sequence[str],
     *,
     band: Column,
-    order: Column | str,
+    order: str,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<measure>_before``, the sum over all earlier rows, and ``<measure>_total``.
 
-    Rows are ordered by ``band`` and then by ``order``, separately for each group of ``within``.
+    Rows are ordered by ``band``, then by the SQL sort list ``order``, in each group of ``within``.
     Each band is summed by its own task, and only one subtotal per band is brought together. The
     caller picks a band that is never null and that cuts the rows into pieces of modest size.
     """
     keys = [*within, "_band"]
     banded = rows.withColumn("_band", band)
-    group = Window.partitionBy(*within)
-    earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_bands = f"{_partition_by(within)} ORDER BY _band {EARLIER_ROWS}"
+    earlier_rows = f"{_partition_by(keys)} ORDER BY {order} {EARLIER_ROWS}"
 
     band_columns, row_columns = {}, {}
     for measure in measures:
-        total, before = F.sum(measure), f"{measure}_before"
-        band_columns[before] = F.zeroifnull(total.over(earlier_bands))
-        band_columns[f"{measure}_total"] = total.over(group)
-        row_columns[before] = F.col(before) + F.zeroifnull(total.over(earlier_rows))
+        total, before = f"sum({measure})", f"{measure}_before"
+        band_columns[before] = F.expr(f"coalesce({total} OVER ({earlier_bands}), 0)")
+        band_columns[f"{measure}_total"] = F.expr(f"{total} OVER ({_partition_by(within)})")
+        row_columns[before] = F.expr(f"{before} + coalesce({total} OVER ({earlier_rows}), 0)")
 
     offsets = banded.groupBy(keys).agg(*sums(*measures)).withColumns(band_columns).drop(*measures)
     return banded.join(offsets, keys).withColumns(row_columns).drop("_band")
@@ -78,7 +83,7 @@ def rank_all(rows: DataFrame, value: str) -> DataFrame:
         f"coalesce(-signum({value}) * floor(log1p(abs({value})) * {BANDS_PER_LOG_UNIT}), "
         "double('inf'))"
     )
-    ranked = prefix_sums(levels, ["ties", "mass"], band=band, order=F.desc(value)).selectExpr(
+    ranked = prefix_sums(levels, ["ties", "mass"], band=band, order=f"{value} DESC").selectExpr(
         value,
         "ties_before + 1 AS rank",
         "mass_before + mass AS running_total",
@@ -93,13 +98,15 @@ def top_ranked(rows: DataFrame, group: str, value: str, top: int) -> DataFrame:
     Adds ``rank`` and ``group_total``, the sum of the value over the whole group. Spark applies a
     rank limit in each task before the shuffle, so a huge group sends only its leaders on.
     """
-    leaders = rows.withColumn("rank", F.rank().over(Window.partitionBy(group).orderBy(F.desc(value))))
-    leaders = leaders.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("long"))
+    rank = F.rank().over(Window.partitionBy(group).orderBy(F.desc(value)))
+    leaders = rows.withColumn("rank", rank).where(F.col("rank") <= top)
     totals = rows.groupBy(group).agg(F.sum(value).alias("group_total"))
-    return null_safe_join(leaders, totals, group)
+    return null_safe_join(leaders, totals, group).withColumn("rank", F.expr("bigint(rank)"))
 
 
-def latest_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str], top: int) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], top: int
+) -> DataFrame:
     """The ``top`` rows of each group by descending ``order``, numbered from 1 in ``position``.
 
     As in :func:`top_ranked`, every task keeps only its own best rows before the shuffle.
@@ -113,5 +120,5 @@ def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample, so the slices are stored to keep them from changing.
     sliced = materialize(sliced, "slices").withColumn("_rows", F.lit(1))
-    numbered = prefix_sums(sliced, ["_rows"], band=F.col("_slice"), order=F.struct(*order))
+    numbered = prefix_sums(sliced, ["_rows"], band=F.col("_slice"), order=", ".join(order))
     return numbered.select(*rows.columns, F.col("_rows_before").alias("position"))

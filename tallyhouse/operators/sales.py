@@ -39,6 +39,7 @@ def order_value_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
         order_months.join(order_values, "order_id")
         .groupBy("month")
         .agg(F.count("*").alias("order_count"), *sums("revenue"))
+        .withColumn("month_no", month_number("month"))
     )
     return months.select(
         month_label("month").alias("year_month"),
@@ -52,9 +53,9 @@ def order_value_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _revenue_growth(months_back: int) -> Column:
     """Growth on an earlier calendar month. ``lag`` would step over months without sales."""
-    that_month = Window.orderBy(month_number("month")).rangeBetween(-months_back, -months_back)
-    earlier = F.sum("revenue").over(that_month)
-    return percent(F.col("revenue") - earlier, earlier)
+    that_month = f"RANGE BETWEEN {months_back} PRECEDING AND {months_back} PRECEDING"
+    earlier = f"sum(revenue) OVER (ORDER BY month_no {that_month})"
+    return percent(f"revenue - {earlier}", earlier)
 
 
 def leading_sellers(
@@ -115,7 +116,7 @@ def _buyer_revenue(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
             F.expr(
                 "sum(if(shared_order IS NULL, orders, 0)) + count(DISTINCT shared_order)"
             ).alias("order_count"),
-            money(F.expr("sum(gross * copies)")).alias("revenue"),
+            money("sum(gross * copies)").alias("revenue"),
         )
     )
 
@@ -130,7 +131,10 @@ def estimate_state_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         having_values(customers, "customer_unique_id")
         .join(purchases, "customer_id")
         .groupBy("customer_state", "month")
-        .agg(F.sum("copies").alias("order_rows"), distinct_sketch("customer_unique_id").alias("ids"))
+        .agg(
+            F.sum("copies").alias("order_rows"),
+            distinct_sketch("customer_unique_id").alias("ids"),
+        )
     )
     to_date = F.hll_union_agg("ids").over(Window.partitionBy("customer_state").orderBy("month"))
     return months.select(

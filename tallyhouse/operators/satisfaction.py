@@ -60,7 +60,7 @@ def by_category(
         "reviewed_orders",
         ratio("score_sum", "reviewed_orders").alias("avg_review_score"),
         percent("lowest_scores", "reviewed_orders").alias("low_score_percentage"),
-        summary_rank(F.try_divide("score_sum", "reviewed_orders")).alias("satisfaction_rank"),
+        summary_rank("try_divide(score_sum, reviewed_orders)").alias("satisfaction_rank"),
     )
 
 

@@ -1,6 +1,6 @@
 """Judging a sort key for the person register without rewriting it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cohorts import Selection
 from tallyhouse.operators.joins import collapse, stack
 from tallyhouse.operators.ranking import prefix_sums
+from tallyhouse.sources.schemas import TEXT, schema_of
+from tallyhouse.sources.tables import constant_rows
 
-CANDIDATE_KEYS = {
-    "date_birth": ("date_birth", "region"),
-    "region,date_birth": ("region", "date_birth"),
-}
+KEY_COLUMNS = ("region", "date_birth")
+# Each candidate sort key and its leading column. The other column breaks the ties.
+CANDIDATE_KEYS = {"date_birth": "date_birth", "region,date_birth": "region"}
 
 
 def blocks_to_read(
@@ -23,38 +24,70 @@ def blocks_to_read(
     The register is never sorted. It is counted by region and birth date, and the place of each
     such cell in the sorted table follows from the running total of those counts.
     """
-    cells = collapse(persons, "region", "date_birth", name="persons")
-    return stack(
-        _count_reads(_blocks(cells, *columns, block_rows), sort_key, queries)
-        for sort_key, columns in CANDIDATE_KEYS.items()
+    blocks = _blocks(_placed_cells(persons), block_rows)
+    verdicts = [
+        F.struct(F.lit(name).alias("query_name"), _may_hold(selection).alias("is_read"))
+        for name, selection in queries.items()
+    ]
+    every_choice = constant_rows(
+        persons.sparkSession,
+        [(sort_key, name) for sort_key in CANDIDATE_KEYS for name in queries],
+        schema_of(sort_key=TEXT, query_name=TEXT),
+    )
+    return (
+        stack([every_choice, blocks.select("*", F.inline(F.array(verdicts)))])
+        .groupBy("sort_key", "query_name")
+        .agg(
+            F.expr("sum(blocks) AS total_blocks"),
+            F.expr("sum(blocks) FILTER (WHERE is_read) AS blocks_read"),
+            F.expr("sum(persons) FILTER (WHERE is_read) AS rows_read"),
+        )
+        .fillna(0)
     )
 
 
-def _blocks(cells: DataFrame, leading: str, trailing: str, block_rows: int) -> DataFrame:
-    """The value ranges of the sorted table's blocks.
+def _placed_cells(persons: DataFrame) -> DataFrame:
+    """Each cell once per ``sort_key``, with its ``persons`` and the ``persons_before`` it."""
+    cells = collapse(persons, *KEY_COLUMNS, name="persons")
+    cells = cells.withColumn("sort_key", F.explode(F.lit(list(CANDIDATE_KEYS))))
+    leading_value = [
+        F.when(F.col("sort_key") == sort_key, F.col(column))
+        for sort_key, column in CANDIDATE_KEYS.items()
+    ]
+    return prefix_sums(
+        cells,
+        ["persons"],
+        within=["sort_key"],
+        band=F.struct(leading_value),
+        order=", ".join(KEY_COLUMNS),
+    )
+
+
+def _blocks(cells: DataFrame, block_rows: int) -> DataFrame:
+    """The value ranges of the sorted tables' blocks.
 
     A cell is cut into three pieces at most: its part of its first block, its part of its last
     block, and all the blocks in between, which are alike and so share one row.
     """
-    placed = prefix_sums(cells, ["persons"], band=F.col(leading), order=trailing).selectExpr(
-        "region",
-        "date_birth",
+    spans = cells.selectExpr(
+        "sort_key",
+        *KEY_COLUMNS,
         "persons_before AS start",
         "start + persons AS stop",
         f"start DIV {block_rows} AS first_block",
         f"(stop - 1) DIV {block_rows} AS last_block",
         "last_block - first_block - 1 AS inner_blocks",
     )
-    pieces = placed.selectExpr(
-        "region",
-        "date_birth",
+    pieces = spans.selectExpr(
+        "sort_key",
+        *KEY_COLUMNS,
         f"""stack(3,
             first_block, 1L, least(stop, (first_block + 1) * {block_rows}) - start,
             first_block + 1, inner_blocks, inner_blocks * {block_rows},
             last_block, 1L, if(last_block > first_block, stop - last_block * {block_rows}, 0L)
         ) AS (block, blocks, persons)""",
     ).where("persons > 0")
-    return pieces.groupBy("block").agg(
+    return pieces.groupBy("sort_key", "block").agg(
         F.expr("max(blocks) AS blocks"),
         F.expr("sum(persons) AS persons"),
         F.expr("min(region) AS min_region"),
@@ -64,34 +97,11 @@ def _blocks(cells: DataFrame, leading: str, trailing: str, block_rows: int) -> D
     )
 
 
-def _count_reads(blocks: DataFrame, sort_key: str, queries: Mapping[str, Selection]) -> DataFrame:
-    def total(measure: str, condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col(measure))))
-
-    reads = []
-    for name, selection in queries.items():
-        must_read = _may_hold(selection)
-        reads.append(
-            F.struct(
-                F.lit(sort_key).alias("sort_key"),
-                F.lit(name).alias("query_name"),
-                total("blocks", F.lit(True)).alias("total_blocks"),
-                total("blocks", must_read).alias("blocks_read"),
-                total("persons", must_read).alias("rows_read"),
-            )
-        )
-    return blocks.agg(F.array(reads).alias("reads")).select(F.inline("reads"))
-
-
 def _may_hold(selection: Selection) -> Column:
     """Whether a block's ranges leave room for a selected person."""
-    condition = _spans_any_region(selection.regions)
+    lowest, highest = F.col("min_region"), F.col("max_region")
+    condition = F.exists(F.lit(list(selection.regions)), lambda each: each.between(lowest, highest))
     if selection.born:
         earliest, latest = selection.born
         condition &= (F.col("min_birth") <= latest) & (F.col("max_birth") >= earliest)
     return condition
-
-
-def _spans_any_region(regions: Iterable[str]) -> Column:
-    lowest, highest = F.col("min_region"), F.col("max_region")
-    return F.exists(F.lit(list(regions)), lambda region: region.between(lowest, highest))

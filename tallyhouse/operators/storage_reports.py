@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import percent
 from tallyhouse.operators.joins import stack, sums
-from tallyhouse.storage.table import Segment, StoredTable, live_among
+from tallyhouse.storage.table import Segment, StoredTable, live_among, segment_of
 
 # A Parquet file starts with a 4-byte magic number, and ends with a length and the same number.
 FRAMING_BYTES = 12
@@ -24,7 +24,9 @@ def files_by_state(tables: Mapping[str, StoredTable]) -> DataFrame:
     return stack(states).orderBy("table_name", F.desc("active"))
 
 
-def _count_state(name: str, table: StoredTable, active: int, segments: Sequence[Segment]) -> DataFrame:
+def _count_state(
+    name: str, table: StoredTable, active: int, segments: Sequence[Segment]
+) -> DataFrame:
     files, rows = table.list_files(segments), table.read(segments).selectExpr("true AS is_row")
     return stack([files, rows]).agg(
         F.lit(name).alias("table_name"),
@@ -39,22 +41,19 @@ def write_summary(tables: Mapping[str, StoredTable], **totals: str) -> DataFrame
 
     ``totals`` maps output names to the columns to sum. Writes and files without rows don't count.
     """
-    summaries = []
-    for name, table in tables.items():
-        per_file = (
-            table.read()
-            .groupBy(F.col("_metadata.file_path").alias("path"))
-            .agg(F.expr("count(*) AS row_count"), *(F.sum(totals[as_]).alias(as_) for as_ in totals))
-        )
-        summaries.append(
-            per_file.agg(
-                F.lit(name).alias("table_name"),
-                *(F.expr(f"coalesce(sum({as_}), 0) AS {as_}") for as_ in ("row_count", *totals)),
-                F.expr("count(DISTINCT split_part(path, '/', -2)) AS write_count"),
-                F.expr("count(*) AS file_count"),
-            )
+    summed = [F.sum(column).alias(total) for total, column in totals.items()]
+    return stack(
+        table.read()
+        .groupBy(F.col("_metadata.file_path").alias("path"))
+        .agg(F.count("*").alias("row_count"), *summed)
+        .agg(
+            F.lit(name).alias("table_name"),
+            *sums("row_count", *totals),
+            F.count_distinct(segment_of("path")).alias("write_count"),
+            F.count("*").alias("file_count"),
         )
-    return stack(summaries)
+        for name, table in tables.items()
+    ).fillna(0)
 
 
 def table_sizes(footers: DataFrame) -> DataFrame:
@@ -74,8 +73,10 @@ def with_savings(sizes: DataFrame, baseline: str, copies: Sequence[str]) -> Data
     """Add ``saving_percent`` against ``baseline`` for the tables that are ``copies`` of it."""
     name, size = F.col("table_name"), F.col("bytes_on_disk")
     baseline_size = F.max(F.when(name == baseline, size)).over(Window.partitionBy())
-    saving = F.when(name.isin(baseline, *copies), percent(baseline_size - size, baseline_size))
-    return sizes.withColumn("saving_percent", saving)
+    saving = F.when(name.isin(baseline, *copies), percent("baseline - bytes_on_disk", "baseline"))
+    return sizes.withColumn("baseline", baseline_size).select(
+        *sizes.columns, saving.alias("saving_percent")
+    )
 
 
 def column_sizes(footers: DataFrame) -> DataFrame:

@@ -69,7 +69,10 @@ def frequent_words(texts: DataFrame, column: str, one_in: int = 1000) -> DataFra
     partial = (
         split_words(texts, column)
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(word, {room}) AS sketch"), F.expr("count(*) AS words"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(word, {room}) AS sketch"),
+            F.expr("count(*) AS words"),
+        )
     )
     # Grouping by a constant gives no row for a corpus without words, where there is no sketch.
     merged = partial.groupBy(F.lit(True)).agg(

@@ -75,7 +75,8 @@ def event_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         return [DirectIngest(tables["direct"]), BufferedIngest(tables["buffered"], waiting)]
 
     replay.deliver(0)
-    run_together(spark, [partial(stop_before_recording, job, replay.stream) for job in new_ingests()])
+    stops = [partial(stop_before_recording, ingest, replay.stream) for ingest in new_ingests()]
+    run_together(spark, stops)
     play(new_ingests(), replay)
 
     stored = stack(
@@ -88,7 +89,8 @@ def event_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_compact_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table while its stream goes on appending, and total the live rows by value."""
     feed = _feed(spark, data_dir)
-    replay = Replay(feed, F.when(_half(feed) == 1, 2).otherwise(delivery_by("batch_id", deliveries=2)))
+    first_or_second = delivery_by("batch_id", deliveries=2)
+    replay = Replay(feed, F.when(_half(feed) == 0, first_or_second).otherwise(2))
     ingest = DirectIngest(_new_table(spark))
     for early_delivery in (0, 1):
         replay.deliver(early_delivery)

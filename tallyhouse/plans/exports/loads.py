@@ -1,7 +1,5 @@
 """Loading the export into tables, and merging it into tables that exist."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +10,16 @@ from tallyhouse.operators.exports import typed_table
 from tallyhouse.operators.joins import sums
 from tallyhouse.operators.marts import MARTS, digest
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.storage.catalog import publish_view
 from tallyhouse.storage.scratch import scratch_folder, unique_name
 from tallyhouse.storage.table import StoredTable
 
-log = logging.getLogger(__name__)
-
 
 def shop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export's files into nine typed tables, and count each table's rows."""
+    """Load the export's files into nine typed tables, publish a preview of each and count it."""
     warehouse = _loaded_warehouse(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        for name, preview in warehouse.previews().items():
-            log.info("first rows of %s: %s", name, preview.collect())
+    for name, preview in warehouse.previews(rows=5).items():
+        publish_view(preview, f"{name}_preview")
     return warehouse.row_counts()
 
 

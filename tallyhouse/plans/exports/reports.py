@@ -17,6 +17,11 @@ def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.column_profile(read_table(spark, data_dir, "csv_lines"))
 
 
+def csv_dialect_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each table, and the misshapen ones, with quotes ignored and honoured."""
+    return exports.compare_dialects(read_table(spark, data_dir, "csv_lines"))
+
+
 def csv_geolocation_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean position of each zip prefix."""
     lines = read_table(spark, data_dir, "csv_lines")

@@ -87,13 +87,23 @@ def index_footprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.withColumnsRenamed({"lowest": "min_birth", "highest": "max_birth"})
 
 
+def person_codec_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes of each register column with default settings, tuned LZ4 and tuned Zstandard."""
+    tuned = {codec: register.tuned_layout(codec) for codec in ("lz4_raw", "zstd")}
+    layouts = {"default": LAYOUTS[BY_BIRTH], **tuned}
+    folder = scratch_folder(spark, "register")
+    footers = read_footers(register.store_layouts(_persons(spark, data_dir), folder, layouts))
+    return storage_reports.column_sizes(footers).withColumnRenamed("table_name", "encoding")
+
+
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_data")
 
 
-def _stored(spark: SparkSession, data_dir: str, *layouts: str) -> dict[str, StoredTable]:
+def _stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, StoredTable]:
+    layouts = {name: LAYOUTS[name] for name in names or LAYOUTS}
     folder = scratch_folder(spark, "register")
-    return register.store_layouts(_persons(spark, data_dir), folder, *layouts)
+    return register.store_layouts(_persons(spark, data_dir), folder, layouts)
 
 
 def _copy(spark: SparkSession, data_dir: str, layout: str) -> StoredTable:

@@ -13,7 +13,8 @@ SELECT purchase_month, customer_state,
            AS avg_delivery_delay_days,
        count(*) FILTER (is_late) AS delayed_orders_count,
        count(*) AS total_orders,
-       ((delayed_orders_count * 100000 // total_orders) * 0.001)::DECIMAL(38, 2) AS delay_percentage,
+       ((delayed_orders_count * 100000 // total_orders) * 0.001)::DECIMAL(38, 2)
+           AS delay_percentage,
        ['Early', 'On Time', 'Delayed'][sign(sum(days_early)) + 2] AS delivery_status
 FROM deliveries
 WHERE days_taken IS NOT NULL AND days_early IS NOT NULL

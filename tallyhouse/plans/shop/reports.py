@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import audits, delivery, sales, satisfaction
+from tallyhouse.operators import audits, delivery, marts, sales, satisfaction
 from tallyhouse.sources.tables import read_table, read_tables
 
 # The stem of the words with which the shop's customers complain of a delay.
@@ -31,6 +31,12 @@ def state_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.estimate_state_buyers(*read_tables(spark, data_dir, "shop_orders", "customers"))
 
 
+def delivery_performance_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery mart with a positive delay, and the label ``Delayed``, meaning late."""
+    tables = read_tables(spark, data_dir, "shop_orders", "customers")
+    return marts.delivery_times(*tables, correct_sign=True)
+
+
 def delivery_route_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes from seller state to customer state, ranked by their share of late shipments."""
     tables = read_tables(spark, data_dir, "shop_orders", "order_items", "sellers", "customers")
@@ -66,12 +72,21 @@ def review_term_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.term_mentions_by_category(*tables, term=DELAY_TERM)
 
 
+def shop_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and the complete rows of each typed shop table."""
+    return audits.row_counts(_related_tables(spark, data_dir))
+
+
 def shop_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each join between shop tables would lose or multiply."""
-    names = {name for child, parent, _ in audits.SHOP_RELATIONS for name in (child, parent)}
-    return audits.key_audit({name: read_table(spark, data_dir, name) for name in names})
+    return audits.key_audit(_related_tables(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments and items do not add up to the same amount."""
     return audits.payment_mismatches(*read_tables(spark, data_dir, "order_items", "order_payments"))
+
+
+def _related_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = {name for child, parent, _ in audits.SHOP_RELATIONS for name in (child, parent)}
+    return {name: read_table(spark, data_dir, name) for name in sorted(names)}

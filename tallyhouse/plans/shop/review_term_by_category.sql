@@ -1,7 +1,7 @@
 WITH mentions AS (
     SELECT order_id,
-           len(regexp_extract_all(lower(coalesce(review_comment_message, '')), 'tardun[^ \t\n\r\f]*'))
-               AS matches
+           lower(coalesce(review_comment_message, '')) AS message,
+           len(regexp_extract_all(message, 'tardun[^ \t\n\r\f]*')) AS matches
     FROM (SELECT DISTINCT * FROM order_reviews)
 )
 SELECT category_name,

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,15 +91,18 @@ def _statements(events: DataFrame) -> DataFrame:
 
 
 def _tag(name: str) -> str:
-    return f"coalesce(regexp_extract(tags, '(?:^|,){name}=([^,]*)'), '')"
+    return f"coalesce(try_url_decode(regexp_extract(tags, '(?:^|,){name}=([^,]*)')), '')"
 
 
 @contextmanager
-def tagged(spark: SparkSession, text: str, query_name: str = "", layout: str = "") -> Iterator[None]:
+def tagged(
+    spark: SparkSession, text: str, query_name: str = "", layout: str = ""
+) -> Iterator[None]:
     """Give this thread's statements the text and tags under which they appear in the query log."""
     context = spark.sparkContext
     earlier_text = context.getLocalProperty("spark.job.description")
-    tags = (f"query_name={query_name}", f"layout={layout}")
+    # Spark refuses a comma in a job tag, so the values are percent-encoded.
+    tags = (f"query_name={quote(query_name)}", f"layout={quote(layout)}")
     context.setJobDescription(text)
     for tag in tags:
         context.addJobTag(tag)

@@ -3,6 +3,7 @@
 import re
 import sys
 from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -25,7 +26,6 @@ CHUNK = schema_of(
     lowest=TEXT,
     highest=TEXT,
     codec=TEXT,
-    encodings=ArrayType(TEXT),
 )
 FOOTER = schema_of(
     table_name=TEXT,
@@ -64,8 +64,8 @@ def _describe_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _describe_file(path: str) -> dict:
-    # Hadoop and Arrow spell local and S3 paths differently.
-    location = re.sub(r"^s3[an]:", "s3:", path.removeprefix("file:"))
+    # Arrow takes an encoded URI, and knows S3 under another scheme than Hadoop does.
+    location = quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@")
     file_system, inner_path = pyarrow.fs.FileSystem.from_uri(location)
     footer = pq.read_metadata(inner_path, filesystem=file_system)
     blocks = [footer.row_group(number) for number in range(footer.num_row_groups)]
@@ -87,5 +87,4 @@ def _describe_chunk(chunk: pq.ColumnChunkMetaData) -> dict:
         "lowest": str(chunk.statistics.min) if has_range else None,
         "highest": str(chunk.statistics.max) if has_range else None,
         "codec": chunk.compression,
-        "encodings": list(chunk.encodings),
     }

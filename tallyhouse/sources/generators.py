@@ -43,7 +43,7 @@ def generate_events(numbered: DataFrame, seed: int, as_of: datetime) -> DataFram
     within_limits = [
         F.when(draw <= limit * BUCKET_UNIT, bucket) for bucket, limit in BUCKET_LIMITS.items()
     ]
-    return numbered.select("row_no", draws.uniform_uint32("row_no", seed, "event").alias("draw")).select(
+    return numbered.withColumn("draw", draws.uniform_uint32("row_no", seed, "event")).select(
         "row_no",
         "draw",
         (draw % EVENT_VALUES + 1).alias("int_col"),

@@ -1,6 +1,7 @@
 """Reading the input tables from a folder that holds one ``<name>.parquet`` per table."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
+from tallyhouse.storage import files
+
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,13 +25,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a table of only a few files over all cores, ahead of heavy work on each row.
+    """Share out a small table of few files over all cores, ahead of heavy work on each row.
 
-    A scan cannot split a row group, so a table of few files may keep few cores busy. Tables
-    with at least a file per core are returned as they are, without a shuffle.
+    A scan cannot split a row group, so such a table may keep only one core busy. A table with a
+    file or a full row group for every core is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(files.total_bytes(spark, unquote(path)) for path in paths)
+    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -32,15 +32,20 @@ def write_lines(texts: DataFrame, path: str, replace: bool = False) -> str:
     spark = texts.sparkSession
     if not replace and files.exists(spark, path):
         raise FileExistsError(f"{path} exists already")
-    line = F.col("line")
-    # Readers drop one byte order mark at the start of a file, so one that is data is doubled.
-    opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
-    mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    lines = texts.toDF("line").where(line.isNotNull()).select(F.concat(mark, line).alias("line"))
-    written = StoredTable.of(lines, path, PLAIN_TEXT)
+    lines = texts.toDF("line").where("line IS NOT NULL")
+    written = StoredTable.of(_protect_leading_mark(lines), path, PLAIN_TEXT)
     return written.folder(written.live_segments()[0])
 
 
+def _protect_leading_mark(lines: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark that opens a file, so one that is data there is doubled."""
+    opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
+    mark = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    # Without the generator, Spark would number constant rows before it divides them into files.
+    in_tasks = lines.selectExpr("explode(array(line)) AS line")
+    return in_tasks.select(F.concat_ws("", mark, "line").alias("line"))
+
+
 def write_counts(counts: DataFrame, path: str, replace: bool = False) -> str:
     """Write ``word`` and ``cnt`` as lines with a tab between them."""
     return write_lines(counts.select(F.concat_ws("\t", "word", "cnt")), path, replace)

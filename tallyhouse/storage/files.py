@@ -33,9 +33,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The total length of the files under a folder."""
-    file_system, target = _resolve(spark, folder)
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files under a folder."""
+    file_system, target = _resolve(spark, path)
     return file_system.getContentSummary(target).getLength()
 
 

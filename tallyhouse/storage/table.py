@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage import files
@@ -108,7 +109,7 @@ class StoredTable:
 
     def stored_bytes(self, segments: Sequence[Segment]) -> int:
         """The size of some segments on disk."""
-        return sum(files.folder_bytes(self.spark, self.folder(segment)) for segment in segments)
+        return sum(files.total_bytes(self.spark, self.folder(segment)) for segment in segments)
 
     def list_files(self, segments: Sequence[Segment]) -> DataFrame:
         """The ``path`` and ``length`` of each data file in some segments. No file is opened."""
@@ -202,3 +203,8 @@ def live_among(segments: Sequence[Segment]) -> list[Segment]:
         if not live or segment.first > live[-1].last:
             live.append(segment)
     return live
+
+
+def segment_of(path: str) -> Column:
+    """The name of the segment that holds the data file in the column ``path``."""
+    return F.regexp_extract(path, r".*/(\d{10}-\d{10}-\d{4,}-\w+)/", 1)

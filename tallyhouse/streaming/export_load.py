@@ -15,9 +15,9 @@ from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
 from tallyhouse.storage import files
+from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import StoredTable
-from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.replay import watch_folder
+from tallyhouse.streaming.job import StreamJob, watch_folder
 
 AUDIT = schema_of(source_file=TEXT, target=TEXT, row_count=LONG, complete_rows=LONG)
 
@@ -68,8 +68,7 @@ class ExportLoad(StreamJob):
         """Write the tables, then the audit. A restart writes only those that are still missing."""
         if step < self.audit.next_step():
             return
-        scan = delimited.with_scan_order(batch).persist()
-        try:
+        with cached(delimited.with_scan_order(batch)) as scan:
             splits = delimited.describe_splits(scan)
             landed = self._with_target(splits.select("source_file"))
             targets = [row.target for row in landed.select("target").distinct().collect()]
@@ -77,8 +76,6 @@ class ExportLoad(StreamJob):
             loads = [partial(self._load_table, lines, target, step) for target in targets]
             no_rows = landed.selectExpr("*", "0 AS row_count", "0 AS complete_rows")
             counted = stack([no_rows, *run_together(self.spark, loads)])
-        finally:
-            scan.unpersist()
         per_file = counted.groupBy("source_file", "target").agg(*sums("row_count", "complete_rows"))
         self.audit.append(per_file, step)
 

@@ -99,7 +99,7 @@ class BufferedIngest(StreamJob):
             [(segment.name, number) for number, segment in enumerate(flushes, start=1)],
             schema_of(_segment=TEXT, flush_no=LONG),
         )
-        segment = F.expr("split_part(_metadata.file_path, '/', -2)")
+        segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         rows = self.target.read(flushes).withColumn("_segment", segment)
         return rows.join(numbers, "_segment", "left").drop("_segment")
 

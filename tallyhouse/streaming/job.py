@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.storage import files
 
@@ -31,6 +32,22 @@ LOCAL_DISK_SETTINGS = {
 _starting = threading.Lock()
 
 
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    **options: str | int,
+) -> DataFrame:
+    """A stream of the files that land anywhere under a folder, read with a declared schema.
+
+    Spark by default passes over files that are a week older than the newest it has seen. Here a
+    file is read however old it is.
+    """
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(folder)
+
+
 class StreamJob(ABC):
     """A streaming query whose micro-batches are stored under their batch id, the *step*.
 
@@ -71,10 +88,16 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
         )
-        local = LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.folder) else {}
-        with _starting, _defaults(self.spark, STATE_SETTINGS | local):
+        with _starting, _defaults(self.spark, self._settings()):
             return writer.start()
 
+    def _settings(self) -> dict[str, str]:
+        if not files.is_local(self.spark, self.folder):
+            return STATE_SETTINGS
+        # Each shuffle partition is a state store, and Spark's 200 are far too many for one machine.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return STATE_SETTINGS | LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+
 
 def catch_up(jobs: Sequence[StreamJob], *streams: DataFrame, interval: str | None = None) -> None:
     """Run jobs side by side over the same input until all stop. If one fails, all are stopped."""

@@ -2,34 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.sources.text import BYTE_ORDER_MARK
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.streaming.job import StreamJob, catch_up
+from tallyhouse.streaming.job import StreamJob, catch_up, watch_folder
 
 DELIVERIES = 3
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    **options: str | int,
-) -> DataFrame:
-    """A stream of the files that land anywhere under a folder, read with a declared schema.
-
-    Spark by default passes over files that are a week older than the newest it has seen. Here a
-    file is read however old it is.
-    """
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(folder)
-
-
 def delivery_by(*columns: Column | str, deliveries: int = DELIVERIES) -> Column:
     """Scatter rows over the deliveries, keeping together those that agree in ``columns``."""
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))

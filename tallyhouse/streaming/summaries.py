@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import collapse, skew_join, stack, sums, weighte
 from tallyhouse.operators.ranking import latest_rows, summary_rank
 from tallyhouse.operators.shop_facts import PURCHASED_AT, delivered
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import cached, materialize
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -43,12 +43,14 @@ class Summary(StreamJob):
         """The summary as it stands."""
         return self.table.read()
 
-    def apply(self, batch: DataFrame, step: int) -> bool:
-        """Upsert one micro-batch; by default it holds the new totals of the changed keys."""
-        return self.table.upsert(batch, step)
+    def apply(self, batch: DataFrame, step: int) -> None:
+        """Upsert one new micro-batch; by default it holds the new totals of the changed keys."""
+        self.table.upsert(batch, step)
 
     def store(self, batch: DataFrame, step: int) -> None:
-        if not self.apply(batch, step):
+        if step >= self.table.next_step():
+            self.apply(batch, step)
+        else:
             # The table has this step already, but Spark's state moves on only if the batch is run.
             batch.write.format("noop").mode("append").save()
 
@@ -83,17 +85,17 @@ class BucketSummary(Summary):
         new_uuids = first_sightings(stream, "str_col", "uuid_col")
         return stack([stream.select("str_col", "int_col"), new_uuids])
 
-    def apply(self, batch: DataFrame, step: int) -> bool:
+    def apply(self, batch: DataFrame, step: int) -> None:
         added = batch.groupBy("str_col").agg(
             F.expr("count(int_col) AS row_count"),
             F.expr("count(uuid_col) AS unique_uuids"),
             F.expr("sum(int_col) AS total_int"),
         )
-        return self.table.merge(added, step)
+        self.table.merge(added, step)
 
 
 class StateSales(Summary):
-    """Delivered revenue by customer state, from a stream of items and fixed orders and customers."""
+    """Delivered revenue by state, from a stream of items and fixed orders and customers."""
 
     columns = f"state string, item_rows bigint, total_orders bigint, total_revenue {MONEY}"
     keys = ("state",)
@@ -114,18 +116,18 @@ class StateSales(Summary):
         )
         return stack([items, first_sightings(stream, "order_id").withColumn("is_new", F.lit(1))])
 
-    def apply(self, batch: DataFrame, step: int) -> bool:
-        added = (
-            batch.groupBy("order_id")
-            .agg(*sums("item_rows", "total_revenue", "is_new"))
-            .join(self._order_states, "order_id")
-            .groupBy("state")
-            .agg(
+    def apply(self, batch: DataFrame, step: int) -> None:
+        per_order = batch.groupBy("order_id").agg(*sums("item_rows", "total_revenue", "is_new"))
+        with cached(per_order):
+            # Run first, so that an empty join cannot skip the state update, and so that Spark
+            # knows when a batch is small enough to spare the order table a shuffle.
+            per_order.count()
+            states = self._order_states.join(per_order, "order_id").groupBy("state")
+            added = states.agg(
                 F.expr("count(is_new) AS total_orders"),
                 *weighted_sums("copies", "item_rows", "total_revenue"),
             )
-        )
-        return self.table.merge(added, step)
+            self.table.merge(added, step)
 
     def read(self) -> DataFrame:
         """The states with their ``revenue_rank``, which any arrival can change for all of them."""
@@ -146,7 +148,7 @@ class LatestRunTimes(Summary):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return query_log.tagged_runs(stream).select(*self.keys, *query_log.RECENCY)
 
-    def apply(self, batch: DataFrame, step: int) -> bool:
+    def apply(self, batch: DataFrame, step: int) -> None:
         counts = collapse(batch, *self.keys, name="total_runs")
         contenders = latest_rows(batch, self.keys, query_log.RECENCY, self.last_runs).select(
             *self.keys, F.array(F.struct(*query_log.RECENCY)).alias("latest")
@@ -154,18 +156,16 @@ class LatestRunTimes(Summary):
         # At most the stored runs and as many contenders are collected for a pair.
         newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
         latest = F.slice(newest_first, 1, self.last_runs)
-        return self.table.merge(stack([counts, contenders]), step, latest=latest)
+        self.table.merge(stack([counts, contenders]), step, latest=latest)
 
     def read(self) -> DataFrame:
-        total_ms = F.expr(
-            f"aggregate(latest.query_duration_ms, CAST(0 AS {MONEY}), (total, ms) -> total + ms)"
-        )
+        total_ms = f"aggregate(latest.query_duration_ms, 0::{MONEY}, (total, ms) -> total + ms)"
         return self.table.read().select(
             *self.keys,
             "total_runs",
             F.size("latest").alias("recent_runs"),
             F.expr("latest[0].event_time AS last_finished"),
-            ratio(total_ms, F.size("latest")).alias("mean_ms"),
+            ratio(total_ms, "size(latest)").alias("mean_ms"),
         )
 
 
