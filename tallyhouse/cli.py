@@ -13,10 +13,11 @@ from tallyhouse.jobs import register
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
 from tallyhouse.jobs.term_totals import write_term_totals
 from tallyhouse.jobs.warehouse import refresh_shop
-from tallyhouse.operators import storage_reports, words
-from tallyhouse.operators.cohorts import Selection, cohorts_by_region
-from tallyhouse.operators.marts import MARTS, first_rows
+from tallyhouse.operators import words
 from tallyhouse.plans.registry import all_plans
+from tallyhouse.reports import table_files
+from tallyhouse.reports.cohorts import Selection, cohorts_by_region
+from tallyhouse.reports.shop.marts import MARTS, first_rows
 from tallyhouse.session import build_session
 from tallyhouse.sources import event_log, generators, text
 from tallyhouse.sources.footers import read_footers
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(plan)}")
         return
     try:
-        options.command(build_session(options.cores), options)
+        options.command(build_session(options.cores, dict(options.conf)), options)
     except (FileExistsError, FileNotFoundError, argparse.ArgumentError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
@@ -124,7 +125,7 @@ def _compact(spark: SparkSession, options: Options) -> None:
     """Merge a stored table's files into one sorted run."""
     table = StoredTable.open(spark, options.table, _layout(options))
     table.compact(options.files, options.from_step)
-    _show(storage_reports.files_by_state({options.table: table}), options)
+    _show(table_files.files_by_state({options.table: table}), options)
 
 
 def _copy(spark: SparkSession, options: Options) -> None:
@@ -136,9 +137,9 @@ def _inspect(spark: SparkSession, options: Options) -> None:
     """Report the files, sizes and column sizes of stored tables."""
     tables = {path: StoredTable.open(spark, path) for path in options.tables}
     footers = read_footers(tables)
-    _show(storage_reports.files_by_state(tables), options)
-    _show(storage_reports.table_sizes(footers), options)
-    _show(storage_reports.column_sizes(footers).orderBy("column_name", "table_name"), options)
+    _show(table_files.files_by_state(tables), options)
+    _show(table_files.table_sizes(footers), options)
+    _show(table_files.column_sizes(footers).orderBy("column_name", "table_name"), options)
 
 
 def _cohorts(spark: SparkSession, options: Options) -> None:
@@ -173,6 +174,14 @@ def _layout(options: Options) -> Layout:
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this many local threads")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting; may be repeated",
+    )
     parser.add_argument("--show", type=int, default=40, help="rows to print of each result")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made plans.").set_defaults(command=None)

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import exports
 from tallyhouse.operators.joins import stack
+from tallyhouse.reports.shop import exports
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import SHOP_SCHEMAS
 from tallyhouse.storage.scratch import materialize
@@ -15,14 +15,15 @@ from tallyhouse.storage.table import RowCountMismatch, StoredTable
 
 
 def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
-    """Write an export as text files, in ``target=<table>/file_id=<id>/part=<n>`` subfolders.
+    """Write an export as text files, in ``target=<table>/file=<file_id>_<part>`` subfolders.
 
     A long file is written in parts, so that it is not left to one task. Each part starts with a
     header, and a cut can fall inside a quoted record, so read the parts in the raw dialect.
     """
-    part_keys = ["target", "file_id", "part"]
+    part_keys = ["target", "file"]
     known = lines.where(F.col("target").isin(*SHOP_SCHEMAS))
-    parted = known.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
+    file = f"concat_ws('_', file_id, line_no DIV {lines_per_part}) AS file"
+    parted = known.selectExpr("target", file, "line_no", "line_text")
     declared = exports.by_target(SHOP_SCHEMAS, lambda schema: f"'{','.join(schema.names)}'")
     header = f"coalesce(max(line_text) FILTER (WHERE line_no = 1), {declared})"
     headers = parted.groupBy(part_keys).agg(F.expr(header).alias("line_text"))

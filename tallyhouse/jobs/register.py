@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_sql, utc_now
-from tallyhouse.operators import query_log
-from tallyhouse.operators.cohorts import COHORTS, STANDING_QUERIES, Selection, cohorts_by_region
+from tallyhouse.reports import query_log
+from tallyhouse.reports.cohorts import COHORTS, STANDING_QUERIES, Selection, cohorts_by_region
 from tallyhouse.session import run_together
 from tallyhouse.sources import event_log, generators
 from tallyhouse.sources.schemas import LONG, PERSONS, TEXT, schema_of
@@ -92,8 +92,8 @@ def benchmark_layouts(
 ) -> DataFrame:
     """Run each cohort query on each table, and report its answer, mean time and mean rows read.
 
-    The runs take turns, so that warming up favours no layout, and are measured by Spark's event
-    log. Raises an error if two runs of a query give different answers.
+    Each query first runs once unmeasured, so that compiling it is charged to no layout. The runs
+    then take turns and are measured by Spark's event log. Raises an error if any answer differs.
     """
     as_of = as_of or utc_now()
     log_folder = scratch_folder(spark, "event_log")
@@ -102,14 +102,14 @@ def benchmark_layouts(
         for name, selection in queries.items()
         for layout, table in tables.items()
     }
-    answers = {}
+    first_layout = next(iter(tables))
+    answers = {name: _run_afresh(plans[name, first_layout]) for name in queries}
     with event_log.recording(spark, log_folder):
         for _ in range(runs):
             for (name, layout), plan in plans.items():
                 with event_log.tagged(spark, f"{name} on {layout}", name, layout):
-                    # A new DataFrame for each run, or Spark would reuse the last run's shuffle.
-                    answer = sorted(plan.select("*").collect())
-                if answers.setdefault(name, answer) != answer:
+                    answer = _run_afresh(plan)
+                if answer != answers[name]:
                     raise RuntimeError(f"{name} gives another answer on {layout}: {answer}")
 
     totals = constant_rows(
@@ -130,3 +130,8 @@ def benchmark_layouts(
             F.expr("avg(read_rows) AS mean_read_rows"),
         )
     )
+
+
+def _run_afresh(query: DataFrame) -> list[Row]:
+    """Collect a copy of the query; the same DataFrame would reuse its last run's shuffle."""
+    return sorted(query.select("*").collect())

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import audits
-from tallyhouse.operators.marts import MARTS
+from tallyhouse.reports.shop import audits
+from tallyhouse.reports.shop.marts import MARTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.schemas import SHOP_SCHEMAS

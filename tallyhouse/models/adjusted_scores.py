@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join, stack, sums
-from tallyhouse.operators.satisfaction import validly_scored
-from tallyhouse.operators.shop_facts import having_values
+from tallyhouse.reports.shop.facts import having_values
+from tallyhouse.reports.shop.satisfaction import validly_scored
 from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage.scratch import cached, materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_between, timestamp_sql
 from tallyhouse.models import classifier
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.shop_facts import (
+from tallyhouse.reports.shop.facts import (
     DELIVERED_AT,
     IS_LATE,
     PROMISED_FOR,

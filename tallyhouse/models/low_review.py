@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_sql
 from tallyhouse.models import classifier
-from tallyhouse.operators.satisfaction import MESSAGE, validly_scored
+from tallyhouse.reports.shop.satisfaction import MESSAGE, validly_scored
 from tallyhouse.storage.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.exact import money
 from tallyhouse.operators.joins import collapse, skew_join, weighted_sums
-from tallyhouse.operators.shop_facts import delivered_order_months, having_values
+from tallyhouse.reports.shop.facts import delivered_order_months, having_values
 
 
 def category_trends(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Marts, reports and their building blocks, as functions from DataFrames to a DataFrame."""
+"""General building blocks that hold up under size and skew: joins, ranks and word counts."""

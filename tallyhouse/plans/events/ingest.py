@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
-from tallyhouse.operators.events import measures
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.storage_reports import write_summary
+from tallyhouse.reports.events import measures
+from tallyhouse.reports.table_files import write_summary
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import EVENT_FEED
 from tallyhouse.sources.tables import read_table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import events
+from tallyhouse.reports import events
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import StoredTable

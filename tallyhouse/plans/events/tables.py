@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.event_table import EVENT_LAYOUT, fill_event_table
-from tallyhouse.operators import storage_reports
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans import AS_OF, SEED
+from tallyhouse.reports import table_files
 from tallyhouse.session import run_together
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.schemas import EVENT_FEED
@@ -17,8 +17,8 @@ from tallyhouse.storage.catalog import scratch_database
 from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.storage.table import StoredTable
 
-# The batches that one file holds after direct and after buffered ingest.
-BATCHES_PER_FILE = {"merge_small": 1, "merge_large": 20}
+# Direct ingest leaves a file per batch, and buffered ingest one for about this many batches.
+BATCHES_PER_FLUSH = 20
 
 
 def event_table_generate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,21 +31,24 @@ def event_table_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_files_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact two tables of small files, and count their live and superseded files and rows."""
     feed = read_table(spark, data_dir, "event_feed")
-    batches = materialize(number_rows(feed.select("batch_id").distinct(), "batch_id"), "batches")
-    numbered = feed.join(batches, "batch_id")
 
-    def store_and_compact(batches_per_file: int) -> StoredTable:
+    def compacted(rows: DataFrame, file_no: str) -> StoredTable:
         table = StoredTable(spark, scratch_folder(spark, "events"), EVENT_FEED, EVENT_LAYOUT)
-        table.append_files(numbered, F.expr(f"position DIV {batches_per_file}"))
+        table.append_files(rows, F.expr(file_no))
         table.compact()
         return table
 
-    tables = run_together(spark, [partial(store_and_compact, n) for n in BATCHES_PER_FILE.values()])
-    return storage_reports.files_by_state(dict(zip(BATCHES_PER_FILE, tables, strict=True)))
+    def from_flushes() -> StoredTable:
+        batches = number_rows(feed.select("batch_id").distinct(), "batch_id")
+        numbered = feed.join(materialize(batches, "batches"), "batch_id")
+        return compacted(numbered, f"position DIV {BATCHES_PER_FLUSH}")
+
+    small, large = run_together(spark, [partial(compacted, feed, "batch_id"), from_flushes])
+    return table_files.files_by_state({"merge_small": small, "merge_large": large})
 
 
 def column_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compressed and uncompressed bytes of each column of the stored event table."""
     events = read_table(spark, data_dir, "event_feed").drop("batch_id")
     table = StoredTable.of(events, scratch_folder(spark, "events"), EVENT_LAYOUT)
-    return storage_reports.column_sizes(read_footers({"events": table})).drop("table_name")
+    return table_files.column_sizes(read_footers({"events": table})).drop("table_name")

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.exports import load_with_quarantine, upsert_export, write_export_files
-from tallyhouse.jobs.monthly_totals import MonthlyTotals
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
-from tallyhouse.operators.exports import typed_table
 from tallyhouse.operators.joins import sums
-from tallyhouse.operators.marts import MARTS, digest
+from tallyhouse.reports.shop.exports import typed_table
+from tallyhouse.reports.shop.marts import MARTS, digest
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.catalog import publish_view
 from tallyhouse.storage.scratch import scratch_folder, unique_name
 from tallyhouse.storage.table import StoredTable
+from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
 
 def shop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def shop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export's files into their tables, and return the audit row of each file."""
-    file_id = F.regexp_extract("source_file", r".*/file_id=(-?[0-9]+)/", 1).cast("long")
+    file_id = F.regexp_extract("source_file", r".*/file=(-?[0-9]+)_", 1).cast("long")
     parts = _loaded_warehouse(spark, data_dir).table(AUDIT_TABLE)
     files = parts.groupBy(file_id.alias("file_id"), "target")
     return files.agg(*sums("row_count", "complete_rows"))

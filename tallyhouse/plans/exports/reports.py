@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import exports
+from tallyhouse.reports.shop import exports
 from tallyhouse.sources.tables import read_table
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cohorts import STANDING_QUERIES, cohort_overview, cohorts_by_region
 from tallyhouse.plans import AS_OF
+from tallyhouse.reports.cohorts import STANDING_QUERIES, cohort_overview, cohorts_by_region
 from tallyhouse.sources.tables import read_table
 
 

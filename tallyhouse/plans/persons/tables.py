@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import register
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
 from tallyhouse.jobs.register import BY_BIRTH, BY_REGION, COMPRESSED, LAYOUTS
-from tallyhouse.operators import skipping, storage_reports
-from tallyhouse.operators.cohorts import STANDING_QUERIES
 from tallyhouse.plans import AS_OF, SEED
+from tallyhouse.reports import skipping, table_files
+from tallyhouse.reports.cohorts import STANDING_QUERIES
 from tallyhouse.session import run_together
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.tables import read_table, spread
@@ -51,7 +51,7 @@ def person_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_recompress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the register with Zstandard and delta encoding, and return the copy's rows."""
     copy = _copy(spark, data_dir, COMPRESSED)
-    codecs = storage_reports.file_codecs(read_footers({COMPRESSED: copy}), "id")
+    codecs = table_files.file_codecs(read_footers({COMPRESSED: copy}), "id")
     rows = with_file_position(copy.read())
     return rows.join(materialize(codecs, "codecs"), "data_file").select(*rows.columns, "codec")
 
@@ -76,14 +76,14 @@ def table_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: _stored(spark, data_dir),
         ],
     )
-    sizes = storage_reports.table_sizes(read_footers({"event_table": event_table, **layouts}))
-    return storage_reports.with_savings(sizes, baseline=BY_BIRTH, copies=[BY_REGION, COMPRESSED])
+    sizes = table_files.table_sizes(read_footers({"event_table": event_table, **layouts}))
+    return table_files.with_savings(sizes, baseline=BY_BIRTH, copies=[BY_REGION, COMPRESSED])
 
 
 def index_footprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-skipping metadata that the register carries under each sort key."""
     footers = read_footers(_stored(spark, data_dir, BY_BIRTH, BY_REGION))
-    footprint = storage_reports.index_footprint(footers, "date_birth", "date")
+    footprint = table_files.index_footprint(footers, "date_birth", "date")
     return footprint.withColumnsRenamed({"lowest": "min_birth", "highest": "max_birth"})
 
 
@@ -93,7 +93,7 @@ def person_codec_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = {"default": LAYOUTS[BY_BIRTH], **tuned}
     folder = scratch_folder(spark, "register")
     footers = read_footers(register.store_layouts(_persons(spark, data_dir), folder, layouts))
-    return storage_reports.column_sizes(footers).withColumnRenamed("table_name", "encoding")
+    return table_files.column_sizes(footers).withColumnRenamed("table_name", "encoding")
 
 
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.register import BY_BIRTH, LAYOUTS
-from tallyhouse.operators import query_log
+from tallyhouse.reports import query_log
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.streaming.replay import Replay, delivery_by, play

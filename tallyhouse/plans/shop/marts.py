@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.marts import MARTS, first_rows
-from tallyhouse.operators.order_details import item_details
+from tallyhouse.reports.shop.marts import MARTS, first_rows
+from tallyhouse.reports.shop.order_details import item_details
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.catalog import publish_view

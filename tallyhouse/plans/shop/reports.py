@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import audits, delivery, marts, sales, satisfaction
+from tallyhouse.reports.shop import audits, delivery, marts, sales, satisfaction
 from tallyhouse.sources.tables import read_table, read_tables
 
 # The stem of the words with which the shop's customers complain of a delay.

@@ -23,13 +23,16 @@ class Selection:
     married_only: bool = False
 
     def condition(self) -> Column:
-        """A filter on bare stored columns, so that all of it is pushed into the scan."""
-        condition = F.col("region").isin(*self.regions)
+        """A filter on bare stored columns, so that all of it is pushed into the scan.
+
+        The region is tested last, because decoding text costs more than the other tests.
+        """
+        condition = F.lit(True)
         if self.born:
             condition &= F.col("date_birth").between(*self.born)
         if self.married_only:
             condition &= F.col("is_marital") == 1
-        return condition
+        return condition & F.col("region").isin(*self.regions)
 
 
 # The two standing queries that the register's layouts are tuned for.

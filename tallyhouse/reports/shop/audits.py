@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money
 from tallyhouse.operators.joins import stack, sums
-from tallyhouse.operators.shop_facts import having_values
+from tallyhouse.reports.shop.facts import having_values
 from tallyhouse.sources.schemas import INT, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
 

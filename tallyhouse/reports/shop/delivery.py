@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.exact import percent, ratio
 from tallyhouse.operators.joins import collapse, skew_join, weighted_sums
 from tallyhouse.operators.ranking import summary_rank
-from tallyhouse.operators.shop_facts import (
+from tallyhouse.reports.shop.facts import (
     DELIVERED_AT,
     IS_LATE,
     PROMISED_FOR,

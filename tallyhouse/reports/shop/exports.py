@@ -173,9 +173,11 @@ def latest_changes(lines: DataFrame, target: str, key: str) -> DataFrame:
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace all stored rows of each changed key by its one new row, and add the new keys.
 
-    ``row_source`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``row_source`` says whether a row was ``kept``, ``updated`` or ``inserted``. When the changes
+    are small enough for Spark to broadcast, the stored table is not shuffled.
     """
     kept = skew_join(stored.select(changes.columns), changes.select(key), key, "left_anti")
-    known = stored.select(key).distinct().withColumn("row_source", F.lit("updated"))
+    replaced = skew_join(stored.select(key), changes.select(key), key, "left_semi")
+    known = replaced.distinct().withColumn("row_source", F.lit("updated"))
     changed = changes.join(known, key, "left").fillna({"row_source": "inserted"})
     return kept.withColumn("row_source", F.lit("kept")).unionByName(changed)

@@ -21,7 +21,7 @@ from tallyhouse.operators.ranking import (
     summary_running_total,
     summary_share,
 )
-from tallyhouse.operators.shop_facts import (
+from tallyhouse.reports.shop.facts import (
     DELIVERED_AT,
     IS_LATE,
     PROMISED_FOR,

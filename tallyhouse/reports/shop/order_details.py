@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.shop_facts import purchase_month
+from tallyhouse.reports.shop.facts import purchase_month
 
 
 def item_details(

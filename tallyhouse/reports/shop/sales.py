@@ -8,7 +8,7 @@ from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.joins import collapse, skew_join, sums, weighted_sums
 from tallyhouse.operators.ranking import rank_all, top_ranked
-from tallyhouse.operators.shop_facts import (
+from tallyhouse.reports.shop.facts import (
     PURCHASED_AT,
     delivered,
     having_values,

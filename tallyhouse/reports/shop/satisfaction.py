@@ -8,13 +8,8 @@ from tallyhouse.functions.exact import percent, ratio
 from tallyhouse.functions.words import contains_term, words_of
 from tallyhouse.operators.joins import sums
 from tallyhouse.operators.ranking import summary_rank, top_ranked
-from tallyhouse.operators.shop_facts import (
-    DELIVERED_AT,
-    PROMISED_FOR,
-    delivered,
-    order_categories,
-)
 from tallyhouse.operators.words import count_words
+from tallyhouse.reports.shop.facts import DELIVERED_AT, PROMISED_FOR, delivered, order_categories
 
 MESSAGE = "review_comment_message"
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cohorts import Selection
 from tallyhouse.operators.joins import collapse, stack
 from tallyhouse.operators.ranking import prefix_sums
+from tallyhouse.reports.cohorts import Selection
 from tallyhouse.sources.schemas import TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
 

@@ -81,13 +81,16 @@ def with_savings(sizes: DataFrame, baseline: str, copies: Sequence[str]) -> Data
 
 def column_sizes(footers: DataFrame) -> DataFrame:
     """Values and bytes of each column of each table, next to the size of the whole table."""
-    columns = (
-        footers.select("table_name", F.inline("chunks"))
+    chunks = footers.selectExpr("table_name", "file_bytes", "posexplode(chunks) AS (place, chunk)")
+    once_per_file = "sum(file_bytes) FILTER (WHERE place = 0)"
+    return (
+        chunks.select("*", "chunk.*")
         .groupBy("table_name", "column_name")
-        .agg(*sums("value_count", "compressed_bytes", "uncompressed_bytes"))
+        .agg(
+            *sums("value_count", "compressed_bytes", "uncompressed_bytes"),
+            F.expr(f"sum({once_per_file}) OVER (PARTITION BY table_name) AS table_bytes"),
+        )
     )
-    tables = footers.groupBy("table_name").agg(F.sum("file_bytes").alias("table_bytes"))
-    return columns.join(tables, "table_name")
 
 
 def index_footprint(footers: DataFrame, column: str, column_type: str) -> DataFrame:

@@ -38,10 +38,13 @@ def read_delimited(
     schema: StructType,
     dialect: Dialect = "raw",
     separator: str = ",",
+    header: bool = True,
 ) -> DataFrame:
     """Read the delimited files at ``path`` with a declared schema."""
     scan = materialize(with_scan_order(with_splits(spark.read.text(path))), "lines")
     lines = number_lines(scan, describe_splits(scan))
+    if not header:
+        lines = lines.withColumn("line_no", F.col("line_no") + 1)
     return typed_rows(lines, schema, dialect, separator=separator, file_column="source_file")
 
 

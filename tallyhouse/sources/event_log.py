@@ -1,4 +1,4 @@
-"""Spark's own event logs as a query log table, for the reports in ``operators.query_log``."""
+"""Spark's own event logs as a query log table, for the reports in ``reports.query_log``."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -70,10 +70,13 @@ def _describe_file(path: str) -> dict:
     footer = pq.read_metadata(inner_path, filesystem=file_system)
     blocks = [footer.row_group(number) for number in range(footer.num_row_groups)]
     chunks = [block.column(number) for block in blocks for number in range(block.num_columns)]
+    # A file without rows has no blocks, but its columns should still be reported.
+    nothing = {"value_count": 0, "compressed_bytes": 0, "uncompressed_bytes": 0}
+    empty_columns = [{"column_name": name, **nothing} for name in footer.schema.names]
     return {
         "row_count": footer.num_rows,
         "block_count": len(blocks),
-        "chunks": [_describe_chunk(chunk) for chunk in chunks],
+        "chunks": [_describe_chunk(chunk) for chunk in chunks] or empty_columns,
     }
 
 

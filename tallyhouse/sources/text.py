@@ -19,7 +19,7 @@ ROWS_PER_PARTITION = 2**33
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line`` of a text file, folder or glob, or of a :func:`write_lines` folder."""
     written = StoredTable(spark, path, LINES, PLAIN_TEXT)
-    live = written.live_segments()
+    live = written.live_segments() if files.is_folder(spark, path) else []
     return written.read(live) if live else spark.read.schema(LINES).text(path)
 
 

@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, rather than a file, a pattern or nothing."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isDirectory(target)
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on the operating system's own file system."""
     return _resolve(spark, path)[0].getUri().getScheme() == "file"

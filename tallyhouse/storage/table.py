@@ -155,7 +155,9 @@ class StoredTable:
         if file_count is None:
             fitting = self.layout.files_for(self.stored_bytes(old))
             file_count = max(1, min(fitting, self.file_count(old) - 1))
-        self._rewrite(self.read(old), Segment.in_place_of(old), file_count)
+        rows = self.read(old)
+        ordered = self.layout.sort_as_one_run(rows, file_count)
+        self._write(ordered, Segment.in_place_of(old), expected_rows=rows.count())
 
     def condense(self, old: Sequence[Segment], reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Replace consecutive live segments by what ``reduce`` keeps of their rows."""
@@ -168,17 +170,20 @@ class StoredTable:
         self._write(self.layout.sort_as_one_run(source.read(segments), file_count), merged)
 
     def copy_to(self, path: str, layout: Layout) -> "StoredTable":
-        """Copy the table under another sort key or encoding, in place of any earlier copy."""
+        """Copy the table under another sort key or encoding, in place of any earlier copy.
+
+        A table of one segment that keeps its sort key is encoded anew without a shuffle.
+        """
         live = self.live_segments()
+        rows = self.read(live)
+        if len(live) == 1 and layout.sort_keys == self.layout.sort_keys:
+            ordered = layout.sort_each_file(rows)
+        else:
+            ordered = layout.sort_as_one_run(rows, layout.files_for(self.stored_bytes(live)))
         copy = StoredTable(self.spark, path, self.schema, layout)
-        file_count = layout.files_for(self.stored_bytes(live))
-        copy._rewrite(self.read(live), Segment(0, copy.next_step()), file_count)
+        copy._write(ordered, Segment(0, copy.next_step()), expected_rows=rows.count())
         return copy
 
-    def _rewrite(self, stored: DataFrame, segment: Segment, file_count: int) -> None:
-        """Write stored rows again, and switch to the new files only if no row went missing."""
-        self._write(self.layout.sort_as_one_run(stored, file_count), segment, stored.count())
-
     def _write(
         self,
         rows: DataFrame,
@@ -186,6 +191,7 @@ class StoredTable:
         expected_rows: int | None = None,
         subfolders: Sequence[str] | None = None,
     ) -> None:
+        """Write a segment and commit it, but only if it holds the ``expected_rows``."""
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
         writer.save(self.folder(segment), partitionBy=subfolders)
         if expected_rows is not None:
@@ -207,4 +213,6 @@ def live_among(segments: Sequence[Segment]) -> list[Segment]:
 
 def segment_of(path: str) -> Column:
     """The name of the segment that holds the data file in the column ``path``."""
-    return F.regexp_extract(path, r".*/(\d{10}-\d{10}-\d{4,}-\w+)/", 1)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
+    return F.when(parent.startswith("file_no="), grandparent).otherwise(parent)

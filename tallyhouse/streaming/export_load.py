@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.operators.audits import is_complete
 from tallyhouse.operators.joins import stack, sums
+from tallyhouse.reports.shop.audits import is_complete
 from tallyhouse.session import run_together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import Dialect

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
-from tallyhouse.storage.table import Segment, StoredTable
+from tallyhouse.storage.table import Segment, StoredTable, segment_of
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -99,8 +98,7 @@ class BufferedIngest(StreamJob):
             [(segment.name, number) for number, segment in enumerate(flushes, start=1)],
             schema_of(_segment=TEXT, flush_no=LONG),
         )
-        segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        rows = self.target.read(flushes).withColumn("_segment", segment)
+        rows = self.target.read(flushes).withColumn("_segment", segment_of("_metadata.file_path"))
         return rows.join(numbers, "_segment", "left").drop("_segment")
 
     def _waiting_after(self, flushed: Sequence[Segment]) -> list[Segment]:

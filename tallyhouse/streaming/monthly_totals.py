@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.exact import MONEY
 from tallyhouse.operators.ranking import summary_running_total
-from tallyhouse.operators.shop_facts import (
+from tallyhouse.reports.shop.facts import (
     delivered_order_months,
     monthly_item_totals,
     order_item_totals,

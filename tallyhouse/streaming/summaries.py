@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import MONEY, ratio
-from tallyhouse.jobs.monthly_totals import MonthlyTotals
-from tallyhouse.operators import events, query_log, words
+from tallyhouse.operators import words
 from tallyhouse.operators.joins import collapse, skew_join, stack, sums, weighted_sums
 from tallyhouse.operators.ranking import latest_rows, summary_rank
-from tallyhouse.operators.shop_facts import PURCHASED_AT, delivered
+from tallyhouse.reports import events, query_log
+from tallyhouse.reports.shop.facts import PURCHASED_AT, delivered
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.scratch import cached, materialize
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
 
 def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:

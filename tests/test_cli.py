@@ -15,7 +15,7 @@ from tallyhouse.storage.table import StoredTable
 @pytest.fixture
 def run(spark, tmp_path, capsys, monkeypatch):
     """Run a command, in which ``@`` stands for a temporary folder, and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
     def run_command(command: str) -> str:
         cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])

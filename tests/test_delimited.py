@@ -9,9 +9,9 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.operators.exports import typed_table
 from tallyhouse.plans.exports.loads import csv_reviews_quoted
 from tallyhouse.plans.exports.reports import csv_dialect_comparison
+from tallyhouse.reports.shop.exports import typed_table
 from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import read_delimited
 from tallyhouse.sources.schemas import INT, SHOP_SCHEMAS, TEXT, schema_of
@@ -46,6 +46,12 @@ def test_only_the_first_line_is_a_header(spark, tmp_path, dialect, expected):
     assert_same_rows(read_delimited(spark, str(tmp_path), SCHEMA, dialect), expected)
 
 
+def test_a_file_without_a_header_keeps_its_first_line(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("a\t1\tx\n")
+    rows = read_delimited(spark, str(tmp_path), SCHEMA, separator="\t", header=False)
+    assert_same_rows(rows, [("a", 1, "x")])
+
+
 def test_records_stay_whole_across_splits_and_bands(spark, tmp_path, configure, monkeypatch):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     monkeypatch.setattr(delimited, "LINES_PER_BAND", 5)

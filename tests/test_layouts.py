@@ -8,10 +8,10 @@ import pytest
 
 from tallyhouse.jobs import register
 from tallyhouse.jobs.register import BY_BIRTH, BY_REGION, COMPRESSED
-from tallyhouse.operators import storage_reports
 from tallyhouse.plans import AS_OF, expected_sql
 from tallyhouse.plans.events import tables as event_plans
 from tallyhouse.plans.persons import tables as person_plans
+from tallyhouse.reports import table_files
 from tallyhouse.sources import generators
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.schemas import EVENTS, PERSONS
@@ -76,7 +76,7 @@ def test_reported_sizes_are_those_of_the_files(layouts):
         on_disk = sum(path.stat().st_size for path in paths)
         uncompressed = sum(block["total_byte_size"] for block in blocks)
         expected.append((name, 300_000, len(paths), on_disk, uncompressed))
-    assert_same_rows(storage_reports.table_sizes(read_footers(layouts)), expected)
+    assert_same_rows(table_files.table_sizes(read_footers(layouts)), expected)
 
 
 def test_each_sort_key_spares_its_own_query_most_of_the_table(spark, layouts):
@@ -134,6 +134,15 @@ def test_column_sizes_fit_within_their_table(spark, messy_dir):
     assert 0 < sum(row.compressed_bytes for row in columns) < columns[0].table_bytes
 
 
+def test_empty_tables_are_reported_with_zeros(spark, empty_dir):
+    columns = event_plans.column_size_report(spark, empty_dir).drop("table_bytes")
+    assert_same_rows(columns, [(name, 0, 0, 0) for name in EVENTS.names])
+    footprints = person_plans.index_footprint_report(spark, empty_dir).collect()
+    assert [row[1:4] for row in footprints] == [(0, None, None)] * 2
+    sizes = person_plans.table_size_report(spark, empty_dir).collect()
+    assert [row.row_count for row in sizes] == [0] * 4
+
+
 def test_codec_comparison_measures_every_column_three_ways(spark, sample_dir):
     rows = person_plans.person_codec_comparison(spark, sample_dir).collect()
     sizes = {(row.encoding, row.column_name): row.compressed_bytes for row in rows}

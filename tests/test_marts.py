@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators import marts, sales
 from tallyhouse.plans.shop import marts as mart_plans
+from tallyhouse.reports.shop import marts, sales
 from tests.support.checks import tuples
 from tests.support.rows import item, order, table
 

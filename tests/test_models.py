@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import adjusted_scores, late_delivery
 from tallyhouse.models.segments import segment_sellers
-from tallyhouse.operators.shop_facts import DELIVERED_AT
 from tallyhouse.plans.shop import models as plans
+from tallyhouse.reports.shop.facts import DELIVERED_AT
 from tallyhouse.sources.tables import read_tables
 from tests.support.checks import assert_same_rows, query
 from tests.support.rows import item, table

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import marts, sales
 from tallyhouse.operators.joins import collapse, skew_join
 from tallyhouse.plans.registry import all_plans
+from tallyhouse.reports.shop import marts, sales
 from tallyhouse.sources.event_log import read_query_log, recording
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.layout import Layout

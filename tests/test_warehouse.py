@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs.exports import load_with_quarantine, upsert_export, write_export_files
-from tallyhouse.jobs.monthly_totals import MonthlyTotals
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
-from tallyhouse.operators import exports
+from tallyhouse.reports.shop import exports
 from tallyhouse.storage.scratch import unique_name
 from tallyhouse.storage.table import RowCountMismatch, StoredTable
+from tallyhouse.streaming.monthly_totals import MonthlyTotals
 from tests.support.checks import assert_same_rows, tuples
 from tests.support.rows import export_file, item, order, table
 
