@@ -22,6 +22,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources import event_log, generators, text
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.schemas import EVENT_FEED, EVENTS
+from tallyhouse.storage.catalog import publish_view
 from tallyhouse.storage.layout import Layout, parquet_encoding
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming import job as streaming
@@ -30,6 +31,14 @@ from tallyhouse.streaming.ingest import BufferedIngest, DirectIngest, FlushLimit
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
+# Mistakes in what was asked for, which need a message rather than a traceback.
+USAGE_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    argparse.ArgumentError,
+    streaming.CheckpointMismatch,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
@@ -41,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.command(build_session(options.cores, dict(options.conf)), options)
-    except (FileExistsError, FileNotFoundError, argparse.ArgumentError) as problem:
+    except USAGE_ERRORS as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -72,6 +81,13 @@ def _shop(spark: SparkSession, options: Options) -> None:
             _show(preview, options)
 
 
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a Spark SQL statement over stored tables."""
+    for name, path in options.table:
+        publish_view(StoredTable.open(spark, path).read(), name)
+    _show(spark.sql(options.statement), options)
+
+
 def _word_count(spark: SparkSession, options: Options) -> None:
     """Count the words of text files into tab-separated files."""
     counts = words.count_words(text.read_lines(spark, options.input), "line")
@@ -107,7 +123,7 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     def table(path: str) -> StoredTable:
         return StoredTable(spark, path, EVENT_FEED, EVENT_LAYOUT)
 
-    jobs: list[streaming.StreamJob] = []
+    jobs: list[DirectIngest | BufferedIngest] = []
     if options.direct:
         jobs.append(DirectIngest(table(options.direct)))
     if options.buffered:
@@ -119,6 +135,7 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         spark, options.landing, EVENT_FEED, maxFilesPerTrigger=options.max_files
     )
     streaming.run(jobs, stream, interval=options.interval)
+    _show(table_files.write_summary({job.folder: job.target for job in jobs}), options)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -205,6 +222,9 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--alias", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"))
     sub.add_argument("--preview", action="store_true", help="print the first rows of everything")
 
+    sub = add(_sql, "statement")
+    sub.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
+
     for sub in (add(_word_count, "input", "output"), add(_search, "input", "term", "output")):
         sub.add_argument("--replace", action="store_true", help="do not refuse an existing output")
     add(_term_total, "counts", "term", "output")

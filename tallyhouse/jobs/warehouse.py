@@ -28,7 +28,8 @@ class ShopWarehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.folder = catalog.create_database(spark, database, location)
+        catalog.create_database(spark, database, location)
+        self.folder = catalog.database_folder(spark, database)
 
     def load(
         self,

@@ -14,15 +14,15 @@ from tallyhouse.storage.table import StoredTable
 SORT_KEYS_PROPERTY = "tallyhouse.sort_keys"
 
 
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create a database if it is missing, and return its folder.
-
-    Without a ``location``, the folder lies in the session's warehouse.
-    """
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database if it is missing: at ``location``, or else in the session's warehouse."""
     where = f"LOCATION {_location(spark, location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {where}")
-    description = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())
-    return description["Location"]
+
+
+def database_folder(spark: SparkSession, name: str) -> str:
+    """Where a database keeps its tables."""
+    return dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())["Location"]
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -39,10 +39,12 @@ def create_sorted_table(
     sort_keys: Sequence[str],
     defaults: Mapping[str, str] | None = None,
 ) -> None:
-    """Create a Parquet table if it is missing. :func:`insert` keeps to its sort keys.
+    """Create a Parquet table, and its database, if missing. :func:`insert` keeps it sorted.
 
     ``defaults`` maps columns to the SQL expressions that fill them when an insert does not.
     """
+    if database := name.rpartition(".")[0]:
+        create_database(spark, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({_columns(schema, defaults or {})}) "
         f"USING parquet TBLPROPERTIES ('{SORT_KEYS_PROPERTY}' = {_literal(','.join(sort_keys))})"

@@ -17,6 +17,9 @@ class _StoppedAfterStoring(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return self._job.prepare(*streams)
 
+    def next_step(self) -> int:
+        return self._job.next_step()
+
     def store(self, batch: DataFrame, step: int) -> None:
         self._job.store(batch, step)
         self.stopped = True

@@ -64,9 +64,12 @@ class ExportLoad(StreamJob):
         lines = self._with_target(delimited.with_splits(stream))
         return lines.where(F.col("target").isin(*self.tables))
 
+    def next_step(self) -> int:
+        return self.audit.next_step()
+
     def store(self, batch: DataFrame, step: int) -> None:
         """Write the tables, then the audit. A restart writes only those that are still missing."""
-        if step < self.audit.next_step():
+        if step < self.next_step():
             return
         with cached(delimited.with_scan_order(batch)) as scan:
             splits = delimited.describe_splits(scan)

@@ -23,6 +23,9 @@ class DirectIngest(StreamJob):
     def store(self, batch: DataFrame, step: int) -> None:
         self.target.append(batch, step)
 
+    def next_step(self) -> int:
+        return self.target.next_step()
+
 
 @dataclass(frozen=True)
 class FlushLimits:
@@ -73,6 +76,9 @@ class BufferedIngest(StreamJob):
         self._buffer.append(batch, step)
         self._flush(only_if_due=True)
 
+    def next_step(self) -> int:
+        return max(self._buffer.next_step(), self.target.next_step())
+
     def on_idle(self) -> None:
         """Apply the age limits even when the feed has gone quiet."""
         self._flush(only_if_due=True)

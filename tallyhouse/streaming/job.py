@@ -32,6 +32,10 @@ LOCAL_DISK_SETTINGS = {
 _starting = threading.Lock()
 
 
+class CheckpointMismatch(RuntimeError):
+    """A streaming job's tables and its checkpoint disagree about how far it has come."""
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -54,7 +58,7 @@ class StreamJob(ABC):
     Spark records a batch as done only after :meth:`store` has returned, and after a restart it
     offers an unrecorded batch again with the same rows and step. Stored tables ignore a step that
     they already hold, so each row is stored exactly once. The checkpoint lies in the job's own
-    ``folder``, since steps mean nothing without it.
+    ``folder``, since steps mean nothing without it, and nothing else may append to its tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -70,6 +74,10 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, step: int) -> None:
         """Store one micro-batch. Storing a step for the second time must change nothing."""
 
+    @abstractmethod
+    def next_step(self) -> int:
+        """The step after the last one that is stored in full."""
+
     def on_idle(self) -> None:
         """Called regularly by :func:`catch_up`, whether or not rows arrive."""
         return
@@ -80,6 +88,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the query. Without an ``interval``, it stops when it has caught up."""
+        self._require_matching_checkpoint()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -91,6 +100,20 @@ class StreamJob(ABC):
         with _starting, _defaults(self.spark, self._settings()):
             return writer.start()
 
+    def _require_matching_checkpoint(self) -> None:
+        """Refuse to start where new batches would be taken for ones that were stored before."""
+        done, begun = (self._batches_in(log) for log in ("commits", "offsets"))
+        stored = self.next_step()
+        if not done <= stored <= begun:
+            raise CheckpointMismatch(
+                f"{self.folder} holds {stored} steps, but its checkpoint has recorded {done}: "
+                "something else has written to it, or a part of it was lost"
+            )
+
+    def _batches_in(self, log: str) -> int:
+        names = files.list_names(self.spark, f"{self.folder}/_checkpoint/{log}")
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
     def _settings(self) -> dict[str, str]:
         if not files.is_local(self.spark, self.folder):
             return STATE_SETTINGS

@@ -38,9 +38,13 @@ class MonthlyTotals:
         self._items = StoredTable(spark, f"{folder}/item_totals", ITEM_TOTALS)
         self._months = KeyedTable(spark, f"{folder}/months", MONTH_TOTALS, ["month"])
 
+    def next_step(self) -> int:
+        """The number after that of the last delivery merged."""
+        return self._months.next_step()
+
     def merge(self, orders: DataFrame, items: DataFrame, step: int) -> bool:
-        """Add delivery number ``step``, counted from 0. Returns False if it was added before."""
-        if step < self._months.next_step():
+        """Add a delivery. They are numbered in order from 0. Returns False for a repeat."""
+        if step < self.next_step():
             return False
         run_together(
             self._spark,

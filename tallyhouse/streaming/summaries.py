@@ -48,8 +48,11 @@ class Summary(StreamJob):
         """Upsert one new micro-batch; by default it holds the new totals of the changed keys."""
         self.table.upsert(batch, step)
 
+    def next_step(self) -> int:
+        return self.table.next_step()
+
     def store(self, batch: DataFrame, step: int) -> None:
-        if step >= self.table.next_step():
+        if step >= self.next_step():
             self.apply(batch, step)
         else:
             # The table has this step already, but Spark's state moves on only if the batch is run.
@@ -189,5 +192,8 @@ class MonthlySales(StreamJob):
             ]
         )
 
+    def next_step(self) -> int:
+        return self.totals.next_step()
+
     def store(self, batch: DataFrame, step: int) -> None:
         self.totals.merge(batch.where("is_item IS NULL"), batch.where("is_item"), step)

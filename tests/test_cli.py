@@ -1,5 +1,6 @@
 """The command line, following the walk-throughs in the README."""
 
+import shlex
 import shutil
 
 import pytest
@@ -18,7 +19,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
     def run_command(command: str) -> str:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+        cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(command)])
         return capsys.readouterr().out
 
     return run_command
@@ -52,6 +53,7 @@ def test_from_export_files_to_marts(run, tmp_path):
 def test_generating_copying_and_measuring_a_register(run, spark, tmp_path):
     run("generate persons @people --rows 5000")
     run("copy @people @by_region --sort-by region date_birth --codec zstd --delta date_birth")
+    assert "|5000 " in run("sql 'SELECT count(*) FROM persons' --table persons @by_region")
     assert "|date_birth |5000" in run("inspect @people @by_region")
     assert run("benchmark @people @by_region --runs 1").count("_cohort") == 4
     with recording(spark, str(tmp_path / "events")):

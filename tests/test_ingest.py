@@ -14,7 +14,7 @@ from tallyhouse.sources.schemas import EVENT_FEED, LONG, schema_of
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.ingest import BufferedIngest, DirectIngest, FlushLimits
-from tallyhouse.streaming.job import STATE_SETTINGS, catch_up, watch_folder
+from tallyhouse.streaming.job import STATE_SETTINGS, CheckpointMismatch, catch_up, watch_folder
 from tests.support.checks import assert_same_rows, assert_sorted_files, query
 
 NUMBERS = schema_of(id=LONG)
@@ -121,6 +121,24 @@ def test_a_file_is_read_however_old_it_is(spark, target, landing):
     assert target.read().count() == 4
 
 
+@pytest.mark.parametrize("ingest", [DirectIngest, BufferedIngest])
+def test_a_stream_refuses_a_table_that_something_else_wrote_to(spark, target, landing, ingest):
+    target.append(spark.range(5))
+    with pytest.raises(CheckpointMismatch):
+        ingest(target).start(watch_folder(spark, str(landing), NUMBERS))
+
+
+def test_direct_ingest_cannot_take_over_while_rows_are_waiting(spark, target, landing):
+    stream, buffered = watch_folder(spark, str(landing), NUMBERS), BufferedIngest(target, NEVER)
+    catch_up([buffered], stream)
+    with pytest.raises(CheckpointMismatch):
+        catch_up([DirectIngest(target)], stream)
+
+    buffered.finish()
+    catch_up([DirectIngest(target)], stream)
+    assert target.read().count() == 3
+
+
 def test_a_failing_job_stops_its_neighbour_and_leaves_the_session_clean(spark, target, landing):
     class Failing(DirectIngest):
         def store(self, batch, step):

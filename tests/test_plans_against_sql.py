@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans import expected_sql, has_expected_sql
@@ -9,11 +11,28 @@ from tests.support.checks import assert_same_rows, query
 PLANS = {name: plan for name, plan in all_plans().items() if has_expected_sql(name)}
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The rows of the selected plans. They run side by side, as they may in one application."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            name: pool.submit(lambda plan: plan(spark, data_dir).collect(), plan)
+            for name, plan in PLANS.items()
+            if name in selected
+        }
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_returns_what_its_sql_states(spark, data_dir, empty_dir, name):
-    result = PLANS[name](spark, data_dir)
-    expected = query(data_dir, expected_sql(name))
+def test_plan_returns_what_its_sql_states(results, data_dir, empty_dir, name):
+    rows, expected = results[name].result(), query(data_dir, expected_sql(name))
 
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     if data_dir != empty_dir:
-        assert result.columns == list(expected[0].asDict())
+        assert list(rows[0].asDict()) == list(expected[0].asDict())
