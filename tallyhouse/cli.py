@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import utc_now
@@ -33,6 +35,7 @@ Command = Callable[[SparkSession, Options], None]
 
 # Mistakes in what was asked for, which need a message rather than a traceback.
 USAGE_ERRORS = (
+    AnalysisException,
     FileExistsError,
     FileNotFoundError,
     argparse.ArgumentError,
@@ -48,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in sorted(all_plans().items()):
             print(f"{name:34}{inspect.getdoc(plan)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO if options.verbose else logging.WARNING)
     try:
         options.command(build_session(options.cores, dict(options.conf)), options)
     except USAGE_ERRORS as problem:
@@ -159,6 +164,13 @@ def _inspect(spark: SparkSession, options: Options) -> None:
     _show(table_files.column_sizes(footers).orderBy("column_name", "table_name"), options)
 
 
+def _obsolete(spark: SparkSession, options: Options) -> None:
+    """Print the paths that a stored table no longer needs, for a retention job to remove."""
+    table = StoredTable.open(spark, options.table)
+    for path in table.paths(table.superseded_segments()) + BufferedIngest(table).flushed_paths():
+        print(path)
+
+
 def _cohorts(spark: SparkSession, options: Options) -> None:
     """Count young men and women by region in a stored register."""
     selection = Selection(options.regions, options.born, options.married)
@@ -199,6 +211,7 @@ def _build_parser() -> argparse.ArgumentParser:
         metavar=("KEY", "VALUE"),
         help="a Spark setting; may be repeated",
     )
+    parser.add_argument("--verbose", action="store_true", help="log every commit and flush")
     parser.add_argument("--show", type=int, default=40, help="rows to print of each result")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made plans.").set_defaults(command=None)
@@ -253,6 +266,7 @@ def _build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--delta", nargs="+", default=[], metavar="COLUMN")
 
     add(_inspect).add_argument("tables", nargs="+")
+    add(_obsolete, "table")
 
     sub = add(_cohorts, "table")
     sub.add_argument("--regions", nargs="+", required=True)

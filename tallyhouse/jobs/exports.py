@@ -1,4 +1,4 @@
-"""Jobs on an export held as a table of lines: write it out, load it strictly, or upsert it."""
+"""Jobs on an export held as a table of lines: write it out, load it strictly, or merge it."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import stack
 from tallyhouse.reports.shop import exports
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import SHOP_SCHEMAS
+from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import RowCountMismatch, StoredTable
+from tallyhouse.streaming.monthly_totals import MonthlyTotals
+
+EXPORT_FILES = schema_of(file_id=LONG, target=TEXT)
+SALES_TABLES = ("shop_orders", "order_items")
 
 
 def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
@@ -88,3 +92,24 @@ def upsert_export(table: StoredTable, lines: DataFrame, target: str, key: str) -
     """
     changes = materialize(exports.latest_changes(lines, target, key), "changes")
     table.replace(exports.apply_changes(table.read(), changes, key))
+
+
+def merge_export(totals: MonthlyTotals, lines: DataFrame) -> None:
+    """Merge the orders and items of an export's new files into the monthly totals.
+
+    The files of a step are listed before they are merged. A run that stops midway is therefore
+    completed by the next with the same files, and a file that is offered again is passed over.
+    """
+    listed = StoredTable(lines.sparkSession, f"{totals.folder}/merged_files", EXPORT_FILES)
+    offered = lines.where(F.col("target").isin(*SALES_TABLES))
+
+    def merge_listed(step: int) -> None:
+        new_lines = offered.join(listed.read_step(step), EXPORT_FILES.names, "left_semi")
+        totals.merge(*(exports.typed_table(new_lines, name) for name in SALES_TABLES), step)
+
+    if listed.next_step() > totals.next_step():
+        merge_listed(totals.next_step())
+    step = totals.next_step()
+    files = offered.select(EXPORT_FILES.names).distinct()
+    listed.append(files.join(listed.read(), EXPORT_FILES.names, "left_anti"), step)
+    merge_listed(step)

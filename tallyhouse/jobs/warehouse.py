@@ -1,5 +1,6 @@
 """The shop warehouse from end to end: export files, typed tables, load audit and marts."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -15,6 +16,8 @@ from tallyhouse.storage.table import RowCountMismatch, StoredTable
 from tallyhouse.streaming.export_load import ExportLoad
 from tallyhouse.streaming.job import run
 
+log = logging.getLogger(__name__)
+
 AUDIT_TABLE = "load_audit"
 
 
@@ -88,6 +91,7 @@ def refresh_shop(
     """Load new export files, audit the tables and publish the marts. Safe to run again."""
     warehouse = ShopWarehouse(spark, database, location)
     warehouse.load(input_folder, **load_options)
-    warehouse.verify()
+    row_counts = warehouse.verify()
+    log.info("rows in %s: %s", database, row_counts)
     warehouse.publish_marts()
     return warehouse

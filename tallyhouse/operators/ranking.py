@@ -74,9 +74,10 @@ def prefix_sums(
 def rank_all(rows: DataFrame, value: str) -> DataFrame:
     """Rank any number of rows by descending ``value``, nulls last, without a global window.
 
-    Adds ``rank``; ``running_total``, the sum of all values at least as high as this one; and
-    ``grand_total``. The work is done on the distinct values, so a value that most rows share
-    costs one row. ``rows`` is read twice; materialize it first if it is costly to compute.
+    Adds ``rank``; ``running_total``, the sum of all values at least as high as this one;
+    ``grand_total``; and ``running_percent``, the one as a share of the other, to four places.
+    The work is done on the distinct values, so a value that most rows share costs one row.
+    ``rows`` is read twice; materialize it first if it is costly to compute.
     """
     levels = collapse(rows, value, name="ties").withColumn("mass", F.expr(f"ties * {value}"))
     band = F.expr(
@@ -89,7 +90,8 @@ def rank_all(rows: DataFrame, value: str) -> DataFrame:
         "mass_before + mass AS running_total",
         "mass_total AS grand_total",
     )
-    return null_safe_join(rows, ranked, value)
+    running_percent = percent("running_total", "grand_total", places=4)
+    return null_safe_join(rows, ranked.withColumn("running_percent", running_percent), value)
 
 
 def top_ranked(rows: DataFrame, group: str, value: str, top: int) -> DataFrame:

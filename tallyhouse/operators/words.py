@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import percent
 from tallyhouse.functions.words import contains_term, lines_of, words_of
 from tallyhouse.operators.joins import collapse
 from tallyhouse.operators.ranking import rank_all
@@ -53,7 +52,7 @@ def rank_vocabulary(counts: DataFrame) -> DataFrame:
         "cnt",
         F.col("rank").alias("frequency_rank"),
         F.col("running_total").alias("cumulative_cnt"),
-        percent("running_total", "grand_total", places=4).alias("coverage_percent"),
+        F.col("running_percent").alias("coverage_percent"),
     )
 
 

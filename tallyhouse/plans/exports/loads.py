@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.exports import load_with_quarantine, upsert_export, write_export_files
+from tallyhouse.jobs.exports import (
+    load_with_quarantine,
+    merge_export,
+    upsert_export,
+    write_export_files,
+)
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
 from tallyhouse.operators.joins import sums
 from tallyhouse.reports.shop.exports import typed_table
@@ -72,7 +77,7 @@ def monthly_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, items, lines = read_tables(spark, data_dir, "shop_orders", "order_items", "csv_lines")
     totals = MonthlyTotals(spark, scratch_folder(spark, "monthly_totals"))
     totals.merge(orders, items, step=0)
-    totals.merge(typed_table(lines, "shop_orders"), typed_table(lines, "order_items"), step=1)
+    merge_export(totals, lines)
     return totals.read().drop("total_freight")
 
 

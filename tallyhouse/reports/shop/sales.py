@@ -88,7 +88,7 @@ def buyer_concentration(orders: DataFrame, customers: DataFrame, items: DataFram
         *buyers.columns,
         F.col("rank").alias("revenue_rank"),
         money("running_total").alias("cumulative_revenue"),
-        percent("running_total", "grand_total", places=4).alias("cumulative_share_percent"),
+        F.col("running_percent").alias("cumulative_share_percent"),
     )
 
 

@@ -12,6 +12,7 @@ A table takes one appending writer and one compacting writer at a time. Nothing
 superseded segments stay for the readers that are still using them.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage import files
 from tallyhouse.storage.layout import Layout
 
+log = logging.getLogger(__name__)
+
 UNSORTED = Layout()
 
 
@@ -95,6 +98,12 @@ class StoredTable:
         """The segments that make up the table now, in step order."""
         return live_among(self.segments())
 
+    def superseded_segments(self) -> list[Segment]:
+        """The segments that a compaction or replacement has retired."""
+        segments = self.segments()
+        live = set(live_among(segments))
+        return [segment for segment in segments if segment not in live]
+
     def next_step(self) -> int:
         """The step after the last one stored."""
         return max((segment.last + 1 for segment in self.segments()), default=0)
@@ -103,6 +112,10 @@ class StoredTable:
         """Where a segment's files are."""
         return f"{self.path}/{segment.name}"
 
+    def paths(self, segments: Sequence[Segment]) -> list[str]:
+        """All that some segments keep on disk, in the order in which to remove it."""
+        return [path for each in segments for path in (self._marker(each), self.folder(each))]
+
     def committed_at(self, segment: Segment) -> float:
         """When a segment became visible, in seconds since the epoch."""
         return files.modified_at(self.spark, self._marker(segment))
@@ -127,11 +140,16 @@ class StoredTable:
         reader = self.spark.read.format(self.layout.file_format).schema(self.schema)
         return reader.load([self.folder(segment) for segment in chosen], recursiveFileLookup=True)
 
+    def read_step(self, step: int) -> DataFrame:
+        """The rows that were appended under one step."""
+        return self.read([each for each in self.live_segments() if each.first == each.last == step])
+
     def append(self, rows: DataFrame, step: int | None = None) -> bool:
         """Add rows, sorted within each file. Returns False if ``step`` was stored before."""
         next_step = self.next_step()
         step = next_step if step is None else step
         if step < next_step:
+            log.info("%s holds step %d already", self.path, step)
             return False
         self._write(self.layout.sort_each_file(rows.to(self.schema)), Segment(step, step))
         return True
@@ -197,6 +215,7 @@ class StoredTable:
         if expected_rows is not None:
             require_row_count(self.read([segment]), expected_rows, self.folder(segment))
         files.create_marker(self.spark, self._marker(segment))
+        log.info("committed %s", self.folder(segment))
 
     def _marker(self, segment: Segment) -> str:
         return f"{self.path}/_commits/{segment.name}"
@@ -212,7 +231,10 @@ def live_among(segments: Sequence[Segment]) -> list[Segment]:
 
 
 def segment_of(path: str) -> Column:
-    """The name of the segment that holds the data file in the column ``path``."""
+    """The name of the segment that holds the data file in the column ``path``.
+
+    That is the file's own folder, or the one above for :meth:`StoredTable.append_files`.
+    """
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
     return F.when(parent.startswith("file_no="), grandparent).otherwise(parent)

@@ -90,8 +90,7 @@ class ExportLoad(StreamJob):
             own, schema, self.dialect, keep=["source_file"], file_column="source_file"
         )
         table.append(typed, step)
-        stored = table.read([segment for segment in table.live_segments() if segment.first == step])
-        return stored.selectExpr(
+        return table.read_step(step).selectExpr(
             "source_file",
             f"'{target}' AS target",
             "1 AS row_count",

@@ -1,5 +1,6 @@
 """Streaming small batches into a sorted table, either at once or through a buffer."""
 
+import logging
 import threading
 import time
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage.table import Segment, StoredTable, segment_of
 from tallyhouse.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 class DirectIngest(StreamJob):
     """Appends every arrival as it comes: the lowest delay, at the price of many small files."""
@@ -97,7 +100,10 @@ class BufferedIngest(StreamJob):
         return self._buffer.read(self._waiting_after(self.target.live_segments()))
 
     def read_flushes(self) -> DataFrame:
-        """The flushed rows, each with the ``flush_no`` of the flush that wrote it, from 1."""
+        """The flushed rows, each with the ``flush_no`` of the flush that wrote it, from 1.
+
+        This reads the files as they were flushed, so it needs those that a compaction has retired.
+        """
         flushes = [segment for segment in self.target.segments() if segment.rewrites == 0]
         numbers = constant_rows(
             self.spark,
@@ -107,6 +113,12 @@ class BufferedIngest(StreamJob):
         rows = self.target.read(flushes).withColumn("_segment", segment_of("_metadata.file_path"))
         return rows.join(numbers, "_segment", "left").drop("_segment")
 
+    def flushed_paths(self) -> list[str]:
+        """The part of the buffer that has been flushed, and so is no longer needed."""
+        next_unflushed = self.target.next_step()
+        flushed = [each for each in self._buffer.segments() if each.last < next_unflushed]
+        return self._buffer.paths(flushed)
+
     def _waiting_after(self, flushed: Sequence[Segment]) -> list[Segment]:
         last_flushed = flushed[-1].last if flushed else -1
         return [each for each in self._buffer.live_segments() if each.first > last_flushed]
@@ -121,6 +133,7 @@ class BufferedIngest(StreamJob):
                 return
             age = time.time() - self._buffer.committed_at(waiting[0])
             if not only_if_due or self.limits.reached(age, rows, size):
+                log.info("flushing %d rows of %d bytes after %.0f seconds", rows, size, age)
                 self.target.take_over(self._buffer, waiting)
 
     def _measure(self, arrival: Segment) -> tuple[int, int]:

@@ -33,6 +33,7 @@ class MonthlyTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         self._spark = spark
         self._orders = StoredTable(spark, f"{folder}/order_months", ORDER_MONTHS)
         self._items = StoredTable(spark, f"{folder}/item_totals", ITEM_TOTALS)
@@ -78,7 +79,5 @@ class MonthlyTotals:
 
 
 def _before_and_at(table: StoredTable, step: int) -> tuple[DataFrame, DataFrame]:
-    live = table.live_segments()
-    before = [segment for segment in live if segment.last < step]
-    at = [segment for segment in live if segment.first == step]
-    return table.read(before), table.read(at)
+    before = [segment for segment in table.live_segments() if segment.last < step]
+    return table.read(before), table.read_step(step)

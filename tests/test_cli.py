@@ -2,6 +2,7 @@
 
 import shlex
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +71,9 @@ def test_ingesting_and_compacting_events(run, spark, sample_dir, tmp_path):
     run("ingest @landing --direct @small --buffered @large --max-files 1")
     run("compact @small --sort-by int_col")
     for name in ("small", "large"):
+        obsolete = run(f"obsolete @{name}").splitlines()
         rows = StoredTable.open(spark, str(tmp_path / name)).read()
         assert rows.count() == 2 * read_table(spark, sample_dir, "event_feed").count()
-        assert len(rows.inputFiles()) == 1
+        (live_file,) = rows.inputFiles()
+        assert [Path(path).is_dir() for path in obsolete] == [False, True, False, True]
+        assert not any(path in live_file for path in obsolete)

@@ -1,11 +1,13 @@
 """Every plan whose result SQL can state, against that SQL in DuckDB."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.plans import expected_sql, has_expected_sql
 from tallyhouse.plans.registry import all_plans
+from tallyhouse.sources.event_log import recording
 from tests.support.checks import assert_same_rows, query
 
 PLANS = {name: plan for name, plan in all_plans().items() if has_expected_sql(name)}
@@ -17,11 +19,16 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> dict[str, Future]:
+def event_log_dir(tmp_path_factory, data_dir) -> Path:
+    return tmp_path_factory.mktemp(f"events_{Path(data_dir).name}")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, event_log_dir) -> dict[str, Future]:
     """The rows of the selected plans. They run side by side, as they may in one application."""
     tests = [test for test in request.session.items if test.module is request.module]
-    selected = {test.callspec.params["name"] for test in tests}
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    selected = {test.callspec.params.get("name") for test in tests} & set(PLANS) or set(PLANS)
+    with recording(spark, str(event_log_dir)), ThreadPoolExecutor(max_workers=6) as pool:
         return {
             name: pool.submit(lambda plan: plan(spark, data_dir).collect(), plan)
             for name, plan in PLANS.items()
@@ -36,3 +43,9 @@ def test_plan_returns_what_its_sql_states(results, data_dir, empty_dir, name):
     assert_same_rows(rows, expected)
     if data_dir != empty_dir:
         assert list(rows[0].asDict()) == list(expected[0].asDict())
+
+
+def test_no_step_of_a_plan_pairs_all_rows_or_calls_python_per_row(results, event_log_dir):
+    events = b"".join(log.read_bytes() for log in event_log_dir.rglob("events_*_local*"))
+    nodes = ("Scan parquet", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    assert [node for node in nodes if node.encode() in events] == ["Scan parquet"]

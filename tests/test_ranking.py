@@ -15,7 +15,8 @@ def test_rank_all_handles_ties_signs_nulls_and_huge_values(spark):
     cents = [rng.randrange(-(10**digits), 10**digits) for digits in (1, 3, 6) for _ in range(200)]
     # The last two differ by less than a double can tell.
     known = [Decimal(value).scaleb(-2) for value in (*cents, 10**25, 10**25 + 1)]
-    ranked = rank_all(frame(spark, "value decimal(38,2)", zip([*known, None, None])), "value")
+    values = frame(spark, "value decimal(38,2)", zip([*known, None, None]))
+    ranked = rank_all(values, "value").select("value", "rank", "running_total", "grand_total")
 
     expected = [
         (own, 1 + sum(v > own for v in known), sum(v for v in known if v >= own), sum(known))

@@ -3,9 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.jobs.exports import load_with_quarantine, upsert_export, write_export_files
+from tallyhouse.jobs.exports import (
+    load_with_quarantine,
+    merge_export,
+    upsert_export,
+    write_export_files,
+)
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
 from tallyhouse.reports.shop import exports
+from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.scratch import unique_name
 from tallyhouse.storage.table import RowCountMismatch, StoredTable
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
@@ -136,3 +142,20 @@ def test_a_delivery_meets_old_orders_and_old_items_once(spark, tmp_path):
     assert [merge("a", "b", 0), merge("b", "a", 1), merge("b", "a", 1)] == [True, True, False]
     totals = MonthlyTotals(spark, str(tmp_path)).read(threshold=0)
     assert tuples(totals) == [("2025-03", 4, 3, 44, 4, 44)]
+
+
+def test_an_export_file_is_merged_once_across_a_failure_and_a_repeat(spark, tmp_path, monkeypatch):
+    first = export_file("shop_orders", "o,c,delivered,2025-03-01 10:00:00", file_id=1)
+    first += export_file("order_items", "o,1,p,s,,10.00,1.00", file_id=2)
+    both = first + export_file("order_items", "o,1,p,s,,10.00,1.00", file_id=3)
+    totals = MonthlyTotals(spark, str(tmp_path))
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(KeyedTable, "merge", fail)
+        merge_export(totals, table(spark, "csv_lines", first))
+    for _ in range(2):
+        merge_export(totals, table(spark, "csv_lines", both))
+        assert totals.read(threshold=0).first().total_revenue == 22
