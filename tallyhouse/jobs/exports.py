@@ -1,17 +1,16 @@
 """Jobs on an export held as a table of lines: write it out, load it strictly, or merge it."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.reports.shop import exports
-from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
+from tallyhouse.storage.multi_write import store_all
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import RowCountMismatch, StoredTable
+from tallyhouse.storage.table import UNSORTED, RowCountMismatch, StoredTable
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
 EXPORT_FILES = schema_of(file_id=LONG, target=TEXT)
@@ -54,16 +53,11 @@ def load_with_quarantine(lines: DataFrame, folder: str) -> CheckedLoad:
 
     Raises :class:`RowCountMismatch` unless, for every table, the two add up to its data lines.
     """
-
-    def store_accepted(target: str) -> StoredTable:
-        return StoredTable.of(exports.accepted_rows(lines, target), f"{folder}/{target}")
-
-    def store_rejected() -> StoredTable:
-        return StoredTable.of(exports.rejected_lines(lines), f"{folder}/quarantine")
-
-    writes = [store_rejected, *(partial(store_accepted, target) for target in SHOP_SCHEMAS)]
-    quarantine, *tables = run_together(lines.sparkSession, writes)
-    load = CheckedLoad(dict(zip(SHOP_SCHEMAS, tables, strict=True)), quarantine)
+    outputs = {target: (exports.accepted_rows(lines, target), UNSORTED) for target in SHOP_SCHEMAS}
+    outputs["quarantine"] = (exports.rejected_lines(lines), UNSORTED)
+    tables = store_all(lines.sparkSession, folder, outputs)
+    quarantine = tables.pop("quarantine")
+    load = CheckedLoad(tables, quarantine)
     _require_balance(lines, load)
     return load
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp_sql, utc_now
 from tallyhouse.reports import query_log
 from tallyhouse.reports.cohorts import COHORTS, STANDING_QUERIES, Selection, cohorts_by_region
-from tallyhouse.session import run_together
 from tallyhouse.sources import event_log, generators
 from tallyhouse.sources.schemas import LONG, PERSONS, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage import catalog
 from tallyhouse.storage.layout import Layout, parquet_encoding
+from tallyhouse.storage.multi_write import store_all
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import StoredTable, require_row_count
 
@@ -75,12 +74,9 @@ def fill_register(
 def store_layouts(
     persons: DataFrame, folder: str, layouts: Mapping[str, Layout] = LAYOUTS
 ) -> dict[str, StoredTable]:
-    """Store the register in several layouts at once, each in a subfolder of the layout's name."""
-    writes = [
-        partial(StoredTable.of, persons, f"{folder}/{name}", layout)
-        for name, layout in layouts.items()
-    ]
-    return dict(zip(layouts, run_together(persons.sparkSession, writes), strict=True))
+    """Store the register in several layouts, each in a subfolder of the layout's name."""
+    copies = {name: (persons, layout) for name, layout in layouts.items()}
+    return store_all(persons.sparkSession, folder, copies)
 
 
 def benchmark_layouts(

@@ -54,6 +54,7 @@ def event_buffered_read(spark: SparkSession, data_dir: str) -> DataFrame:
     run([ingest], replay.stream)
     replay.deliver(1)
     catch_up([ingest], replay.stream)
+    replay.close()
 
     views = [
         ingest.target.read().selectExpr("str_col", "true AS flushed"),

@@ -1,5 +1,8 @@
 """Loading the export into tables, and merging it into tables that exist."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tallyhouse.reports.shop.exports import typed_table
 from tallyhouse.reports.shop.marts import MARTS, digest
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.catalog import publish_view
-from tallyhouse.storage.scratch import scratch_folder, unique_name
+from tallyhouse.storage.scratch import TemporaryFolder, scratch_folder, unique_name
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
@@ -38,13 +41,9 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_csv_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole shop job, from files to published marts, and sum up every mart row."""
-    warehouse = refresh_shop(
-        spark,
-        _land_export(spark, data_dir),
-        unique_name("shop"),
-        scratch_folder(spark, "shop"),
-        line_ending="\n",
-    )
+    database, location = unique_name("shop"), scratch_folder(spark, "shop")
+    with _landed_export(spark, data_dir) as landing:
+        warehouse = refresh_shop(spark, landing, database, location, line_ending="\n")
     return digest({name: warehouse.table(name) for name in MARTS})
 
 
@@ -81,13 +80,15 @@ def monthly_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read().drop("total_freight")
 
 
-def _land_export(spark: SparkSession, data_dir: str) -> str:
-    landing = scratch_folder(spark, "export")
-    write_export_files(read_table(spark, data_dir, "csv_lines"), landing)
-    return landing
+@contextmanager
+def _landed_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with TemporaryFolder(spark, "export") as landing:
+        write_export_files(read_table(spark, data_dir, "csv_lines"), landing)
+        yield landing
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> ShopWarehouse:
     warehouse = ShopWarehouse(spark, unique_name("shop"), scratch_folder(spark, "shop"))
-    warehouse.load(_land_export(spark, data_dir), line_ending="\n")
+    with _landed_export(spark, data_dir) as landing:
+        warehouse.load(landing, line_ending="\n")
     return warehouse

@@ -9,12 +9,12 @@ from tallyhouse.jobs.register import BY_BIRTH, BY_REGION, COMPRESSED, LAYOUTS
 from tallyhouse.plans import AS_OF, SEED
 from tallyhouse.reports import skipping, table_files
 from tallyhouse.reports.cohorts import STANDING_QUERIES
-from tallyhouse.session import run_together
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.tables import read_table, spread
 from tallyhouse.storage.catalog import scratch_database
 from tallyhouse.storage.layout import Layout, with_file_position
-from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.storage.multi_write import store_all
+from tallyhouse.storage.scratch import TemporaryFolder, materialize, scratch_folder
 from tallyhouse.storage.table import StoredTable
 
 # A register loaded in small pieces has at least this many files, of at most this many rows.
@@ -58,7 +58,9 @@ def person_recompress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time both cohort queries on three layouts, with their answers and the rows they read."""
-    return register.benchmark_layouts(spark, _stored(spark, data_dir), runs=5, as_of=AS_OF)
+    with TemporaryFolder(spark, "register") as folder:
+        layouts = register.store_layouts(_persons(spark, data_dir), folder)
+        return register.benchmark_layouts(spark, layouts, runs=5, as_of=AS_OF)
 
 
 def sort_key_skipping_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +71,11 @@ def sort_key_skipping_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the event table and the register's layouts, and what each layout saves."""
     events = read_table(spark, data_dir, "event_feed").drop("batch_id")
-    event_table, layouts = run_together(
-        spark,
-        [
-            lambda: StoredTable.of(events, scratch_folder(spark, "events"), EVENT_LAYOUT),
-            lambda: _stored(spark, data_dir),
-        ],
-    )
-    sizes = table_files.table_sizes(read_footers({"event_table": event_table, **layouts}))
+    persons = _persons(spark, data_dir)
+    tables = {name: (persons, layout) for name, layout in LAYOUTS.items()}
+    tables["event_table"] = (events, EVENT_LAYOUT)
+    stored = store_all(spark, scratch_folder(spark, "tables"), tables)
+    sizes = table_files.table_sizes(read_footers(stored))
     return table_files.with_savings(sizes, baseline=BY_BIRTH, copies=[BY_REGION, COMPRESSED])
 
 

@@ -6,7 +6,7 @@ from tallyhouse.jobs.term_totals import write_term_totals
 from tallyhouse.operators import words
 from tallyhouse.sources import text
 from tallyhouse.sources.tables import read_table, spread
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import TemporaryFolder, scratch_folder
 from tallyhouse.streaming.replay import Replay, play
 from tallyhouse.streaming.summaries import WordCounts
 
@@ -16,11 +16,11 @@ SEARCH_TERMS = ("the", "CIÓN", "qzxqzx")
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as text files, and count their words into tab-separated files."""
-    folder = scratch_folder(spark, "word_count")
-    text.write_lines(_texts(spark, data_dir), f"{folder}/texts", replace=True)
-    counts = words.count_words(text.read_lines(spark, f"{folder}/texts"), "line")
-    text.write_counts(counts, f"{folder}/counts")
-    return text.read_counts(spark, f"{folder}/counts")
+    output = scratch_folder(spark, "word_counts")
+    with TemporaryFolder(spark, "texts") as corpus:
+        text.write_lines(_texts(spark, data_dir), corpus, replace=True)
+        text.write_counts(words.count_words(text.read_lines(spark, corpus), "line"), output)
+    return text.read_counts(spark, output)
 
 
 def term_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def read_delimited(
 ) -> DataFrame:
     """Read the delimited files at ``path`` with a declared schema."""
     scan = materialize(with_scan_order(with_splits(spark.read.text(path))), "lines")
-    lines = number_lines(scan, describe_splits(scan))
+    lines = number_lines(scan, materialize(describe_splits(scan), "splits"))
     if not header:
         lines = lines.withColumn("line_no", F.col("line_no") + 1)
     return typed_rows(lines, schema, dialect, separator=separator, file_column="source_file")
@@ -66,17 +66,20 @@ def with_scan_order(scan: DataFrame) -> DataFrame:
 
 
 def describe_splits(scan: DataFrame) -> DataFrame:
-    """One stored row per split, with the ``shift`` that turns its scan order into line numbers."""
+    """One row per split, with the ``shift`` that turns its scan order into line numbers."""
     splits = scan.groupBy("source_file", "split_start").agg(
         F.expr("count(*) AS lines"), F.expr("max(scan_order) AS last_order")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
     shift = (last_line_no - F.col("last_order")).alias("shift")
-    return materialize(splits.select("source_file", "split_start", shift), "splits")
+    return splits.select("source_file", "split_start", shift)
 
 
 def number_lines(scan: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` in its file, from 1, without sorting any file."""
+    """Give each line its ``line_no`` in its file, from 1, without sorting any file.
+
+    Store the ``splits`` first. Spark then sees how small they are, and leaves the lines in place.
+    """
     return (
         scan.join(splits, ["source_file", "split_start"])
         .withColumn("line_no", F.expr("scan_order + shift"))

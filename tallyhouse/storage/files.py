@@ -5,30 +5,30 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path names a folder, rather than a file, a pattern or nothing."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.isDirectory(target)
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on the operating system's own file system."""
-    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+    return resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
@@ -41,37 +41,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files under a folder."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.getContentSummary(target).getLength()
 
 
 def modified_at(spark: SparkSession, path: str) -> float:
     """When a file was last written, in seconds since the epoch."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.getFileStatus(target).getModificationTime() / 1000
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are missing."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     file_system.mkdirs(target)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It has no content to tear, so this is atomic on object stores too."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.create(target, False).close()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new path that is not yet in use."""
-    file_system, old = _resolve(spark, source)
-    new = _resolve(spark, destination)[1]
+    file_system, old = resolve(spark, source)
+    new = resolve(spark, destination)[1]
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot move {source} to {destination}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     target = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage import files
+
 
 def unique_name(prefix: str) -> str:
     """A name for a folder or database that no other run uses."""
@@ -19,13 +21,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
 
 
+class TemporaryFolder:
+    """A new scratch folder for files that no result will read. A ``with`` block removes it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = scratch_folder(spark, purpose)
+        self._file_system, self._folder = files.resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._file_system.delete(self._folder, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Use it for a costly result that several branches of a plan read. Unlike a cache, the table
     survives the loss of executors, and its size is known when Spark chooses how to join it.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return materialize_in(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`materialize`, but into a given folder that does not exist yet."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

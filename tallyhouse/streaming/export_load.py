@@ -15,7 +15,7 @@ from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
 from tallyhouse.storage import files
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import TemporaryFolder, cached, materialize_in
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.job import StreamJob, watch_folder
 
@@ -71,16 +71,17 @@ class ExportLoad(StreamJob):
         """Write the tables, then the audit. A restart writes only those that are still missing."""
         if step < self.next_step():
             return
-        with cached(delimited.with_scan_order(batch)) as scan:
-            splits = delimited.describe_splits(scan)
+        scan = delimited.with_scan_order(batch)
+        with cached(scan), TemporaryFolder(self.spark, "splits") as folder:
+            splits = materialize_in(delimited.describe_splits(scan), folder)
             landed = self._with_target(splits.select("source_file"))
             targets = [row.target for row in landed.select("target").distinct().collect()]
             lines = delimited.number_lines(scan, splits)
             loads = [partial(self._load_table, lines, target, step) for target in targets]
             no_rows = landed.selectExpr("*", "0 AS row_count", "0 AS complete_rows")
             counted = stack([no_rows, *run_together(self.spark, loads)])
-        per_file = counted.groupBy("source_file", "target").agg(*sums("row_count", "complete_rows"))
-        self.audit.append(per_file, step)
+            per_file = counted.groupBy("source_file", "target")
+            self.audit.append(per_file.agg(*sums("row_count", "complete_rows")), step)
 
     def _load_table(self, lines: DataFrame, target: str, step: int) -> DataFrame:
         """Append one table's lines, and return what each stored row adds to the audit."""

@@ -21,8 +21,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk, the default checkpoint writer starts shell processes for every file it renames.
-LOCAL_DISK_SETTINGS = {
+ONE_MACHINE_SETTINGS = {
+    # A RocksDB instance that is still open when the JVM exits can hang it.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # On a local disk, the default checkpoint writer starts shell processes for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -115,11 +117,12 @@ class StreamJob(ABC):
         return max((int(name) + 1 for name in names if name.isdigit()), default=0)
 
     def _settings(self) -> dict[str, str]:
-        if not files.is_local(self.spark, self.folder):
+        context = self.spark.sparkContext
+        if not (context.master.startswith("local") and files.is_local(self.spark, self.folder)):
             return STATE_SETTINGS
         # Each shuffle partition is a state store, and Spark's 200 are far too many for one machine.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return STATE_SETTINGS | LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        return STATE_SETTINGS | ONE_MACHINE_SETTINGS | partitions
 
 
 def catch_up(jobs: Sequence[StreamJob], *streams: DataFrame, interval: str | None = None) -> None:

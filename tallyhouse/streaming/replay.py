@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.text import BYTE_ORDER_MARK
 from tallyhouse.storage import files
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import TemporaryFolder
 from tallyhouse.streaming.job import StreamJob, catch_up, watch_folder
 
 DELIVERIES = 3
@@ -28,8 +28,8 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, file_format: str = "parquet"):
         """``delivery`` gives each row the number of its delivery, from 0."""
         self._spark = rows.sparkSession
-        folder = scratch_folder(self._spark, "replay")
-        self._outbox, self._landing = f"{folder}/outbox", f"{folder}/landing"
+        self._folder = TemporaryFolder(self._spark, "replay")
+        self._outbox, self._landing = f"{self._folder.path}/outbox", f"{self._folder.path}/landing"
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.format(file_format).save(self._outbox)
         files.make_folder(self._spark, self._landing)
@@ -55,12 +55,21 @@ class Replay:
             source = f"{self._outbox}/delivery={number}"
             files.move(self._spark, source, f"{self._landing}/delivery_{number}")
 
+    def close(self) -> None:
+        """Remove this replay's copy of the table."""
+        self._folder.remove()
+
 
 def play(jobs: Sequence[StreamJob], *replays: Replay) -> None:
-    """Land the waiting deliveries in turn, let the jobs catch up after each, and finish them."""
+    """Land the waiting deliveries in turn, and let the jobs catch up after each.
+
+    At the end the jobs are finished and the replays closed.
+    """
     for number in sorted({number for replay in replays for number in replay.waiting()}):
         for replay in replays:
             replay.deliver(number)
         catch_up(jobs, *(replay.stream for replay in replays))
     for job in jobs:
         job.finish()
+    for replay in replays:
+        replay.close()

@@ -15,6 +15,7 @@ from tallyhouse.reports import table_files
 from tallyhouse.sources import generators
 from tallyhouse.sources.footers import read_footers
 from tallyhouse.sources.schemas import EVENTS, PERSONS
+from tallyhouse.storage import multi_write
 from tallyhouse.storage.table import StoredTable
 from tests.support.checks import assert_same_rows, assert_sorted_files, query
 
@@ -67,6 +68,18 @@ def test_tuned_encodings_reach_their_own_table_only(layouts):
         assert "DELTA_BINARY_PACKED" not in default[column].encodings
 
 
+def test_writes_with_different_encodings_never_overlap(spark, monkeypatch):
+    turns = []
+
+    def record_turn(spark, writes):
+        turns.append([write.args[1] for write in writes])
+        return turns[-1]
+
+    monkeypatch.setattr(multi_write, "run_together", record_turn)
+    register.store_layouts(spark.range(0), "in")
+    assert turns == [[f"in/{BY_BIRTH}", f"in/{BY_REGION}"], [f"in/{COMPRESSED}"]]
+
+
 def test_reported_sizes_are_those_of_the_files(layouts):
     expected = []
     for name, table in layouts.items():

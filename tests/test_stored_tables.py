@@ -10,7 +10,7 @@ from tallyhouse.sources.schemas import LONG, schema_of
 from tallyhouse.storage import keyed
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.layout import MEBIBYTE, Layout
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import TemporaryFolder, materialize, materialize_in, scratch_folder
 from tallyhouse.storage.table import RowCountMismatch, Segment, StoredTable, live_among
 from tests.support.checks import assert_same_rows
 from tests.support.rows import frame
@@ -127,7 +127,20 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert [folder.parent for folder in folders] == [shared, shared]
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_temporary_folder_goes_away_alone_even_after_a_failure(spark):
+    kept = materialize(spark.range(3), "kept")
+    with pytest.raises(OSError, match="disk full"), TemporaryFolder(spark, "work") as folder:
+        materialize_in(kept, folder)
+        raise OSError("disk full")
+    assert not Path(folder).exists()
+    assert ids(kept) == [0, 1, 2]
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(scratch_folder(session("local[2]"), "work")).parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+        scratch_folder(session("yarn"), "work")
