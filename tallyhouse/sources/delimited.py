@@ -18,7 +18,7 @@ import re
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,9 @@ Dialect = Literal["raw", "quoted"]
 # A huge file is searched for quotes in pieces of this many lines.
 LINES_PER_BAND = 100_000
 
+# What may stand between the quotes of a field. Possessive, so that long fields need no stack.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+
 
 def read_delimited(
     spark: SparkSession,
@@ -127,28 +130,40 @@ def raw_records(lines: DataFrame, separator: str = ",") -> DataFrame:
 def quoted_records(lines: DataFrame, file_column: str, separator: str = ",") -> DataFrame:
     """The records after the header, as ``file_column`` and ``fields``, in the quoted dialect."""
     stop = re.escape(separator)
-    field = f'("(?:[^"]++|"")*+"|[^{stop}]*+){stop}'
+    field = f'("{QUOTED_TEXT}"|[^{stop}]*+){stop}'
     written = F.regexp_extract_all(F.concat("record", F.lit(separator)), F.lit(field))
 
-    def unquote(text):
+    def unquote(text: Column) -> Column:
         inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
         is_quoted = text.startswith('"') & text.endswith('"')
         return F.nullif(F.when(is_quoted, inner).otherwise(text), F.lit(""))
 
-    records = _join_quoted_lines(lines.where("line_no != 1"), file_column).where("record != ''")
+    marked = lines.where("line_no != 1").withColumn("edges", _is_edge(stop).cast("int"))
+    records = _join_quoted_lines(marked, file_column).where("record != ''")
     return records.select(file_column, F.transform(written, unquote).alias("fields"))
 
 
+def _is_edge(stop: str) -> Column:
+    """Whether a line opens a quoted field that goes on below, or closes one from above.
+
+    Such a line has an odd number of quotes, but so has one with a stray quote, as in ``5" nail``.
+    """
+    whole_field = f'(?:"{QUOTED_TEXT}"|[^"{stop}]*+)'
+    opens = f'(?:{whole_field}{stop})*+"{QUOTED_TEXT}'
+    closes = f'{QUOTED_TEXT}"(?:{stop}{whole_field})*+'
+    line = F.col("line_text")
+    return line.contains('"') & line.rlike(rf"\A(?:{opens}|{closes})\z")
+
+
 def _join_quoted_lines(lines: DataFrame, file_column: str) -> DataFrame:
     """Put the lines of each multi-line record back together, as ``record``.
 
-    Only a line with an odd number of quotes opens or closes such a record. Counting these *edges*
-    down a file thus tells which record a line is in, with no task reading the whole file. Lines
-    after an edge that nothing closes stay apart rather than forming one giant record.
+    Such records begin and end at the lines marked in ``edges``, so counting those down a file
+    tells which record a line is in, with no task reading the whole file. Lines after an edge that
+    nothing closes stay apart rather than forming one giant record.
     """
-    edges = F.expr("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2""")
     counted = prefix_sums(
-        lines.select(file_column, "line_no", "line_text", edges.alias("edges")),
+        lines.select(file_column, "line_no", "line_text", "edges"),
         ["edges"],
         within=[file_column],
         band=F.expr(f"line_no DIV {LINES_PER_BAND}"),

@@ -32,6 +32,8 @@ STATEMENT_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
 STAGE_START = "SparkListenerStageSubmitted"
 TASK_END = "SparkListenerTaskEnd"
 
+EVENT_DELIVERY_MILLIS = 120_000
+
 
 def read_query_log(spark: SparkSession, event_log_dir: str) -> DataFrame:
     """A start row and an end row for each statement in a folder of event logs.
@@ -133,11 +135,11 @@ def recording(spark: SparkSession, event_log_dir: str) -> Iterator[None]:
     )
     writer.start()
     # Events are delivered in the background; waiting keeps the log to the statements in the block.
-    context.listenerBus().waitUntilEmpty()
+    context.listenerBus().waitUntilEmpty(EVENT_DELIVERY_MILLIS)
     context.addSparkListener(writer)
     try:
         yield
-        context.listenerBus().waitUntilEmpty()
+        context.listenerBus().waitUntilEmpty(EVENT_DELIVERY_MILLIS)
     finally:
         context.removeSparkListener(writer)
         writer.stop()

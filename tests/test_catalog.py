@@ -17,6 +17,7 @@ from tallyhouse.sources import generators
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 from tallyhouse.storage import catalog
 from tallyhouse.storage.layout import with_file_position
+from tallyhouse.storage.scratch import unique_name
 from tallyhouse.storage.table import RowCountMismatch
 from tests.support.checks import assert_sorted_files, query, tuples
 from tests.support.rows import frame
@@ -45,6 +46,15 @@ def test_insert_goes_by_position_and_sorts_the_stored_values(spark, name):
         catalog.insert(rows.select("label"), name)
 
 
+def test_a_large_insert_into_a_new_database_is_one_run_of_several_files(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    name = f"{unique_name('new')}.events"
+    fill_event_table(spark, name, 3000, seed=1)
+    rows = with_file_position(spark.table(name)).collect()
+    assert_sorted_files(rows, "int_col", one_run=True)
+    assert len({row.data_file for row in rows}) > 1
+
+
 def test_a_missing_load_time_takes_the_fixed_default(spark, name):
     create_register(spark, name, load_time=AS_OF)
     person = frame(spark, PERSON_COLUMNS, [(1, 80, datetime(2024, 9, 8), 1, 0)])

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from contextlib import suppress
@@ -76,6 +77,29 @@ def test_an_unclosed_quote_swallows_neither_later_lines_nor_other_files(spark):
     assert_same_rows(sellers.select("seller_id", "seller_zip_code_prefix"), expected)
 
 
+def test_stray_quotes_inside_fields_join_no_lines(spark):
+    texts = ['s1,5" nail', "s2,plain", 's3,7" nail', 's4,"two', 'lines"']
+    lines = table(spark, "csv_lines", export_file("sellers", *texts))
+    sellers = typed_table(lines, "sellers", "quoted").select("seller_id", "seller_zip_code_prefix")
+    expected = [("s1", '5" nail'), ("s2", "plain"), ("s3", '7" nail'), ("s4", "two\nlines")]
+    assert_same_rows(sellers, expected)
+
+
+def test_any_mix_of_quotes_commas_and_breaks_survives_a_round_trip(spark):
+    rng = random.Random(3)
+
+    def jumble() -> str:
+        return "".join(rng.choices('"",\n\\ a📦', k=rng.randrange(1, 7)))
+
+    rows, written = [[jumble() for _ in range(4)] for _ in range(2000)], io.StringIO()
+    csv.writer(written, lineterminator="\n").writerows(rows)
+    sound = export_file("sellers", *written.getvalue().split("\n"), file_id=1)
+    noise = export_file("sellers", *"".join(jumble() for _ in range(2000)).split("\n"), file_id=2)
+    lines = table(spark, "csv_lines", sound + noise)
+    read = typed_table(lines, "sellers", "quoted", keep=["file_id"]).collect()
+    assert_same_rows([row[1:] for row in read if row.file_id == 1], rows)
+
+
 def test_an_unknown_dialect_is_refused(spark):
     with pytest.raises(ValueError, match="excel"):
         typed_table(table(spark, "csv_lines", []), "sellers", "excel")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.schemas import LONG, schema_of
 from tallyhouse.storage import keyed
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.layout import MEBIBYTE, Layout
+from tallyhouse.storage.layout import MEBIBYTE, Layout, with_file_position
 from tallyhouse.storage.scratch import TemporaryFolder, materialize, materialize_in, scratch_folder
 from tallyhouse.storage.table import RowCountMismatch, Segment, StoredTable, live_among
-from tests.support.checks import assert_same_rows
+from tests.support.checks import assert_same_rows, assert_sorted_files
 from tests.support.rows import frame
 
 
@@ -46,6 +46,14 @@ def test_compaction_to_one_file_keeps_every_copy_in_order(numbers):
     assert [row.id for row in numbers.read().collect()] == TWICE
 
 
+def test_compaction_to_several_files_is_one_run_even_through_a_hot_key(spark, numbers):
+    numbers.append(spark.range(6000, numPartitions=12).selectExpr("if(id % 2 = 0, 3000, id) id"))
+    numbers.compact(file_count=6)
+    rows = with_file_position(numbers.read()).collect()
+    assert_sorted_files(rows, "id", one_run=True)
+    assert len({row.data_file for row in rows if row.id == 3000}) > 1
+
+
 def test_compaction_can_leave_earlier_steps_alone(spark, numbers):
     first = numbers.live_segments()[0]
     numbers.append(spark.range(99, 100))
