@@ -35,9 +35,10 @@ def adjust_scores(
     mean, category_count = cells.selectExpr(
         "coalesce(sum(score_sum) / sum(observations), 0D)", "count(DISTINCT category)"
     ).first()
+    # Spark does not resize the partitions of a cache, so they follow the stored cells' files.
     by_seller = (
         cells.withColumn("excess", F.col("score_sum") - mean * F.col("observations"))
-        .repartition("seller")
+        .repartition(len(cells.inputFiles()), "seller")
         .sortWithinPartitions("seller")
     )
     seller_effect = _effect("category_effect", shrinkage, window="OVER (PARTITION BY seller)")

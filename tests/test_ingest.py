@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pyarrow as pa
@@ -89,6 +90,32 @@ def test_a_buffer_flushes_at_its_row_limit_and_is_read_through(spark, target):
     assert_same_rows(ingest.read_flushes().groupBy("flush_no").count(), [(1, 300), (2, 200)])
 
 
+def test_a_reader_sees_each_row_once_while_flushes_and_compactions_run(spark, target):
+    ingest, steps = BufferedIngest(target, replace(NEVER, max_rows=20)), 8
+    seen = []
+
+    def deliver():
+        for step in range(steps):
+            ingest.store(spark.range(10 * step, 10 * step + 10), step)
+
+    def until_delivered(action):
+        while not delivery.done():
+            action()
+        action()
+
+    def read():
+        seen.append(sorted(row.id for row in ingest.read().collect()))
+
+    with ThreadPoolExecutor() as pool:
+        delivery = pool.submit(deliver)
+        others = [pool.submit(until_delivered, action) for action in (target.compact, read)]
+    for task in (delivery, *others):
+        task.result()
+
+    assert all(ids == list(range(len(ids) // 10 * 10)) for ids in seen)
+    assert len(seen[-1]) == 10 * steps
+
+
 def test_an_empty_arrival_is_never_a_flush(spark, target):
     ingest = BufferedIngest(target, replace(NEVER, max_seconds=-math.inf))
     ingest.store(spark.range(0), step=0)
