@@ -1,12 +1,9 @@
 """What Parquet files record about themselves, read from their footers on the executors."""
 
-import re
 import sys
 from collections.abc import Iterator, Mapping
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -17,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.task_files import locate
 
 CHUNK = schema_of(
     column_name=TEXT,
@@ -64,9 +62,7 @@ def _describe_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _describe_file(path: str) -> dict:
-    # Arrow takes an encoded URI, and knows S3 under another scheme than Hadoop does.
-    location = quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@")
-    file_system, inner_path = pyarrow.fs.FileSystem.from_uri(location)
+    file_system, inner_path = locate(path)
     footer = pq.read_metadata(inner_path, filesystem=file_system)
     blocks = [footer.row_group(number) for number in range(footer.num_row_groups)]
     chunks = [block.column(number) for block in blocks for number in range(block.num_columns)]
