@@ -1,11 +1,12 @@
 """Scoring texts for toxicity by the clauses that a weighted grammar matches.
 
-A lexicon gives each word a role, and each insulting term a weight. The grammar in ``grammar.py``
-weighs matches by their setting. A clause counts as its strongest match, and a text's score is the
-chance that at least one of its clauses is abusive. Labelled documents adjust the weights of the
-known terms and teach new ones as word stems, which carries the grammar over to other languages.
+A lexicon gives each word a role, and the grammar in ``grammar.py`` weighs matches by their setting.
+A clause counts as its strongest match, and a text's score is the chance that at least one of its
+clauses is abusive. Labelled documents teach the lexicon new terms as word stems, which carries the
+grammar over to other languages, and show which terms also have innocent uses.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Ragged, map_texts, offsets_of, ranges, split_words
 from tallyhouse.llm.corpus import labelled_sample
 from tallyhouse.llm.grammar import Grammar, Role
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import skew_join, sums
 from tallyhouse.storage.scratch import TemporaryFolder, materialize_in
 
 # English cue words by role. Words part at apostrophes, so "I'll" has "ll" and "don't" has "t".
@@ -37,35 +38,48 @@ ENGLISH_INSULTS = (
 )
 MARKS = '.!?;"“”„«»'
 
-# A listed insult has this weight before any labels, and that belief counts as so many documents.
-PRIOR_WEIGHT = 0.8
-PRIOR_DOCUMENTS = 2
-THREAT_WEIGHT = 0.9
+THRESHOLD = 0.3
+
+# The weight of a plain, targeted insult or threat.
+MATCH_WEIGHT = 0.9
+
+# Untargeted uses of a term that lie exactly its spacing apart then score about the threshold.
+SPACING_FACTOR = 0.6
+
+# Every text counts as so many words longer, since one use in a short text tells little of a rate.
+PADDING_WORDS = 100
 
 SHORTEST_STEM, LONGEST_STEM = 4, 10
-THRESHOLD = 0.3
+
+# Spacings are compared in steps of this ratio. A learnt stem is trusted to twice the widest seen.
+SPACING_STEP = 2**0.25
+UNSEEN_STEPS = 8
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Cue words by role, and the weights of insulting whole ``words`` and of word ``stems``."""
+    """Cue words by role, and insulting whole ``words`` and word ``stems``, each with its spacing.
+
+    A term marks a text as abusive when it comes about once per *spacing* words or more often. The
+    spacing of a term that has no innocent use is infinite: once is enough in a text of any length.
+    """
 
     cues: Mapping[Role, str] = field(default_factory=ENGLISH_CUES.copy)
     words: Mapping[str, float] = field(
-        default_factory=lambda: dict.fromkeys(ENGLISH_INSULTS.split(), PRIOR_WEIGHT)
+        default_factory=lambda: dict.fromkeys(ENGLISH_INSULTS.split(), math.inf)
     )
     stems: Mapping[str, float] = field(default_factory=dict)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The role of each word, and its weight if it is an insult. Cue words are never insults."""
-        weights = _values_of(words, self.words)
+        """The role and the spacing of each word. Cue words are never insults."""
+        spacings = _values_of(words, self.words)
         for length in sorted(set(map(len, self.stems)), reverse=True):
             by_stem = _values_of(pc.utf8_slice_codeunits(words, 0, length), self.stems)
-            weights = np.where(weights > 0, weights, by_stem)
+            spacings = np.where(spacings > 0, spacings, by_stem)
         cues = {word: role for role, listed in self.cues.items() for word in listed.split()}
         roles = _values_of(words, cues).astype(np.int8)
-        roles[(roles == Role.OTHER) & (weights > 0)] = Role.INSULT
-        return roles, weights
+        roles[(roles == Role.OTHER) & (spacings > 0)] = Role.INSULT
+        return roles, np.where(roles == Role.INSULT, spacings, math.inf)
 
 
 def toxicity_score(lexicon: Lexicon) -> Column:
@@ -84,7 +98,7 @@ def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarr
     end, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
     ended = pc.replace_substring(pc.binary_join_element_wise(texts, end, nothing), "\n", " . ")
     words, codes = split_words(ended, MARKS)
-    word_roles, word_weights = lexicon.look_up(words)
+    word_roles, spacings = lexicon.look_up(words)
     word_roles[words.index(".").as_py()] = Role.BREAK
     roles = word_roles[codes.values]
 
@@ -93,8 +107,10 @@ def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarr
     starts, lengths = clauses.offsets[chosen], clauses.lengths()[chosen]
     places = ranges(starts, lengths)
 
-    terms = np.where(roles[places] == Role.INSULT, word_weights[codes.values[places]], THREAT_WEIGHT)
-    strongest = np.maximum.reduceat(terms * grammar.weigh(roles[places]), offsets_of(lengths)[:-1])
+    word_counts = codes.lengths() - np.diff(np.searchsorted(clauses.offsets, codes.offsets))
+    dilution = spacings[codes.values[places]] / (word_counts[codes.owners(places)] + PADDING_WORDS)
+    weights = MATCH_WEIGHT * np.minimum(SPACING_FACTOR * dilution, 1) * grammar.weigh(roles[places])
+    strongest = np.maximum.reduceat(weights, offsets_of(lengths)[:-1])
     harmless = np.ones(len(texts))
     np.multiply.at(harmless, codes.owners(starts), 1 - strongest)
     return 1 - harmless
@@ -105,55 +121,71 @@ def learn_lexicon(
     labels: DataFrame,
     seed: Lexicon = Lexicon(),
     max_examples: int = 20_000,
-    min_precision: float = 0.7,
     min_documents: int = 2,
 ) -> Lexicon:
     """Fit a lexicon to at most ``max_examples`` documents with a ``toxic`` label of 0 or 1.
 
-    The weight of a seed word becomes the share of toxic documents among those that use it. Every
-    toxic document without a seed word then names the one of its stems that is most telling over all
-    examples. Stems that ``min_documents`` different texts name are learnt, so words that only happen
-    to stand near abuse are not. Null labels are skipped; without labels the seed words stay as given.
+    A term gets the spacing that best parts the toxic from the clean examples that use it. Every
+    toxic example without a seed word then names the one of its stems that does so best. Stems that
+    ``min_documents`` different texts name are learnt, so words that only happen to stand near abuse
+    are not. Null labels are skipped; without labels, the seed lexicon stays as it is.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
-    texts = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("toxic"))
-    counted = map_texts(_word_counts, "map<string, long>").alias("uses")
+    texts = sample.groupBy("text").agg(F.expr("min(doc_id) doc_id"), F.expr("max(label) toxic"))
+    counted = map_texts(_word_counts, "map<string, long>").alias("counts")
     with TemporaryFolder(docs.sparkSession, "labelled_words") as folder:
         examples = materialize_in(texts.select("doc_id", "toxic", counted), folder)
         listed = F.lit(list(seed.words)).cast("array<string>")
-        examples = examples.withColumn("seeds", F.array_intersect(F.map_keys("uses"), listed))
-
-        words = dict(seed.words)
-        uses = examples.select(F.explode("seeds").alias("word"), "toxic").groupBy("word")
-        for word, toxic, total in uses.agg(F.sum("toxic"), F.count("*")).collect():
-            words[word] = (toxic + PRIOR_DOCUMENTS * words[word]) / (total + PRIOR_DOCUMENTS)
-        stems = _learn_stems(examples, min_precision, min_documents)
-    return replace(seed, words=words, stems={**seed.stems, **stems})
-
-
-def _learn_stems(examples: DataFrame, min_precision: float, min_documents: int) -> dict[str, float]:
-    """Stems with their weights; there are fewer of them than examples."""
-    lengths = f"sequence({SHORTEST_STEM}, least(length(word), {LONGEST_STEM}))"
+        uses = examples.select(
+            "doc_id",
+            "toxic",
+            F.expr("aggregate(map_values(counts), 0L, (total, uses) -> total + uses) AS words"),
+            F.arrays_overlap(F.map_keys("counts"), listed).alias("has_seed"),
+            F.explode("counts").alias("term", "uses"),
+        )
+        fitted = _best_spacings(uses.where(F.array_contains(listed, F.col("term"))), math.inf)
+        words = dict(fitted.select("term", "spacing").collect())
+        stems = _learn_stems(uses.where("toxic = 0 OR NOT has_seed"), min_documents)
+    return replace(seed, words={**seed.words, **words}, stems={**seed.stems, **stems})
+
+
+def _learn_stems(uses: DataFrame, min_documents: int) -> dict[str, float]:
+    """Stems with their spacings; there are fewer of them than examples."""
+    lengths = f"sequence({SHORTEST_STEM}, least(length(term), {LONGEST_STEM}))"
     stems = (
-        examples.where("toxic = 0 OR size(seeds) = 0")
-        .select("doc_id", "toxic", F.explode("uses").alias("word", "uses"))
-        .where(F.length("word") >= SHORTEST_STEM)
+        uses.where(F.length("term") >= SHORTEST_STEM)
         .withColumn("length", F.explode(F.expr(lengths)))
-        .groupBy("doc_id", "toxic", F.expr("left(word, length) AS stem"))
+        .groupBy("doc_id", "toxic", "words", F.expr("left(term, length) AS term"))
         .agg(F.sum("uses").alias("uses"))
     )
-    telling = (
-        stems.groupBy("stem")
-        .agg(F.expr("sum(toxic) AS hits"), F.expr("count(*) AS total"), F.expr("sum(uses) AS uses"))
-        .where(f"hits >= {min_documents} AND hits >= {min_precision} * total")
-        .selectExpr("stem", "hits / (total + 1) AS weight", "2 * hits - total AS margin", "uses")
-    )
-    offered = skew_join(stems.where("toxic = 1").select("doc_id", "stem"), telling, "stem")
-    named = offered.groupBy("doc_id").agg(F.expr("max(struct(margin, uses, stem, weight)) AS best"))
-    votes = named.groupBy("best.stem", "best.weight").count()
+    telling = _best_spacings(stems, UNSEEN_STEPS).where(F.col("margin") >= min_documents)
+    offered = skew_join(stems.where("toxic = 1"), telling, "term")
+    named = offered.groupBy("doc_id").agg(F.expr("max(struct(margin, excess, term, spacing)) best"))
+    votes = named.groupBy("best.term", "best.spacing").count()
     return dict(votes.where(F.col("count") >= min_documents).drop("count").collect())
 
 
+def _best_spacings(uses: DataFrame, unseen_steps: float) -> DataFrame:
+    """Per ``term``, the ``spacing`` within which toxic examples lead clean ones by most.
+
+    That lead is the ``margin``, and ``excess`` is the lead of toxic over clean uses in all examples.
+    The spacing is put halfway to that of the next example, or ``unseen_steps`` on if there is none.
+    """
+    step = F.expr(f"floor(log({SPACING_STEP}, (words + {PADDING_WORDS}) / uses)) AS step")
+    steps = uses.groupBy("term", step).agg(
+        F.expr("sum(2 * toxic - 1) AS lead"), F.expr("sum(uses * (2 * toxic - 1)) AS excess")
+    )
+    widening = "OVER (PARTITION BY term ORDER BY step)"
+    following = f"coalesce(lead(step) {widening}, step + double('{unseen_steps}'))"
+    cuts = steps.selectExpr(
+        "*",
+        f"sum(lead) {widening} AS margin",
+        f"power({SPACING_STEP}, (step + 1 + {following}) / 2) AS spacing",
+    )
+    best = cuts.groupBy("term").agg(F.expr("max(struct(margin, spacing)) AS cut"), *sums("excess"))
+    return best.selectExpr("term", "excess", "cut.margin", "if(cut.margin > 0, cut.spacing, 0) spacing")
+
+
 def _word_counts(texts: pa.Array) -> pa.Array:
     words, codes = split_words(texts)
     owners = np.repeat(np.arange(len(texts)), codes.lengths())

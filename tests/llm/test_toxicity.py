@@ -62,6 +62,13 @@ def test_a_target_and_further_clauses_raise_the_score_but_further_words_do_not()
     assert score("you stupid fool") == score("you stupid")
 
 
+def test_a_term_with_innocent_uses_counts_only_where_it_is_frequent():
+    filler = "and so on. " * 100
+    texts = pa.array([f"{filler} grobl", f"{filler} {'grobl. ' * 6}", f"{filler} idiot"])
+    scores = toxicity.score_texts(texts, Lexicon(stems={"grob": 100}), GRAMMAR)
+    assert (scores >= THRESHOLD).tolist() == [False, True, True]
+
+
 def test_the_composed_machine_equals_its_transducers_run_in_turn():
     draw = random.Random(12)
     for _ in range(500):
