@@ -22,15 +22,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class TemporaryFolder:
-    """A new scratch folder for files that no result will read. A ``with`` block removes it."""
+    """A new scratch folder for working files. A ``with`` block removes it."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.path = scratch_folder(spark, purpose)
         self._file_system, self._folder = files.resolve(spark, self.path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write a table here and return it. Unless removed before, it goes with the application."""
+        stored = materialize_in(rows, self.path)
+        self._file_system.deleteOnExit(self._folder)
+        return stored
+
     def remove(self) -> None:
         """Remove the folder and all that was written to it."""
         self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
     def __enter__(self) -> str:
         return self.path
@@ -43,9 +50,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Use it for a costly result that several branches of a plan read. Unlike a cache, the table
-    survives the loss of executors, and its size is known when Spark chooses how to join it.
+    survives the loss of executors, and its size is known when Spark chooses how to join it. It is
+    removed when the application ends.
     """
-    return materialize_in(rows, scratch_folder(rows.sparkSession, purpose))
+    return TemporaryFolder(rows.sparkSession, purpose).store(rows)
 
 
 def materialize_in(rows: DataFrame, folder: str) -> DataFrame:
