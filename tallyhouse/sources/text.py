@@ -1,15 +1,22 @@
 """Plain UTF-8 text files: lines, tab-separated word counts and single values."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import TEXT, schema_of
 from tallyhouse.storage import files
-from tallyhouse.storage.layout import Layout
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.scratch import unique_name
+
+log = logging.getLogger(__name__)
+
+# An output folder holds this empty file, and otherwise only what Spark's writer puts there.
+OUTPUT_MARKER = "_TALLYHOUSE"
+OUTPUT_NAME = re.compile(rf"{OUTPUT_MARKER}|_SUCCESS|part-\d+-[0-9a-f-]+\.txt|\..*\.crc")
 
 LINES = schema_of(line=TEXT)
-PLAIN_TEXT = Layout(file_format="text")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -17,24 +24,45 @@ ROWS_PER_PARTITION = 2**33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line`` of a text file, folder or glob, or of a :func:`write_lines` folder."""
-    written = StoredTable(spark, path, LINES, PLAIN_TEXT)
-    live = written.live_segments() if files.is_folder(spark, path) else []
-    return written.read(live) if live else spark.read.schema(LINES).text(path)
+    """One row per ``line`` of a text file, folder or glob."""
+    return spark.read.schema(LINES).text(path)
 
 
-def write_lines(texts: DataFrame, path: str, replace: bool = False) -> str:
-    """Write a one-column DataFrame as text, without quoting, and return the files' folder.
+def write_lines(texts: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a one-column DataFrame as a plain folder of text files, without quoting or nulls.
 
-    Nulls are left out. If ``path`` exists, the write is refused unless ``replace`` is set. Each
-    write fills a subfolder of its own, so a failed replacement leaves the earlier lines readable.
+    If ``path`` exists, the write is refused. With ``replace``, it may be an empty folder or an
+    earlier output of this function, but never hold anyone else's files. The earlier output stays
+    readable until the new one is complete, and is then kept beside it under a hidden name.
     """
     spark = texts.sparkSession
-    if not replace and files.exists(spark, path):
+    lines = _protect_leading_mark(texts.toDF("line").where("line IS NOT NULL"))
+    if not files.exists(spark, path):
+        _write_folder(lines, path)
+        return
+    if not replace:
         raise FileExistsError(f"{path} exists already")
-    lines = texts.toDF("line").where("line IS NOT NULL")
-    written = StoredTable.of(_protect_leading_mark(lines), path, PLAIN_TEXT)
-    return written.folder(written.live_segments()[0])
+    if not _is_own_output(spark, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier output")
+
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    new, old = (f"{parent}/.{name}.{unique_name(state)}" for state in ("new", "replaced"))
+    _write_folder(lines, new)
+    files.move(spark, path, old)
+    files.move(spark, new, path)
+    log.info("the earlier output is now %s", old)
+
+
+def _write_folder(lines: DataFrame, path: str) -> None:
+    lines.write.text(path)
+    files.create_marker(lines.sparkSession, f"{path}/{OUTPUT_MARKER}")
+
+
+def _is_own_output(spark: SparkSession, path: str) -> bool:
+    if not files.is_folder(spark, path):
+        return False
+    names = files.list_names(spark, path)
+    return not names or OUTPUT_MARKER in names and all(map(OUTPUT_NAME.fullmatch, names))
 
 
 def _protect_leading_mark(lines: DataFrame) -> DataFrame:
@@ -46,9 +74,9 @@ def _protect_leading_mark(lines: DataFrame) -> DataFrame:
     return in_tasks.select(F.concat_ws("", mark, "line").alias("line"))
 
 
-def write_counts(counts: DataFrame, path: str, replace: bool = False) -> str:
+def write_counts(counts: DataFrame, path: str, replace: bool = False) -> None:
     """Write ``word`` and ``cnt`` as lines with a tab between them."""
-    return write_lines(counts.select(F.concat_ws("\t", "word", "cnt")), path, replace)
+    write_lines(counts.select(F.concat_ws("\t", "word", "cnt")), path, replace)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +85,6 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return fields.selectExpr("fields[0] AS word", "bigint(fields[1]) AS cnt")
 
 
-def write_value(spark: SparkSession, value: object, path: str, replace: bool = False) -> str:
+def write_value(spark: SparkSession, value: object, path: str, replace: bool = False) -> None:
     """Write a single value as a text file of one line."""
-    return write_lines(spark.range(1, numPartitions=1).select(F.lit(str(value))), path, replace)
+    write_lines(spark.range(1, numPartitions=1).select(F.lit(str(value))), path, replace)

@@ -38,10 +38,33 @@ def test_an_existing_folder_is_refused_unless_it_is_to_be_replaced(spark, tmp_pa
     assert tuples(text.read_lines(spark, path)) == [("new",)]
 
 
-def test_replacing_removes_no_file_of_anyone_else(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    text.write_lines(lines(spark, "new"), str(tmp_path), replace=True)
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+def test_any_reader_sees_only_the_lines_that_replaced_the_old(spark, tmp_path):
+    path, counts = str(tmp_path / "out"), frame(spark, "word string, cnt long", [("cat", 3)])
+    for _ in range(3):
+        text.write_counts(counts, path, replace=True)
+        assert tuples(spark.read.text(path)) == [("cat\t3",)]
+        assert tuples(text.read_counts(spark, f"{path}/*")) == [("cat", 3)]
+
+
+def test_a_replacement_may_read_the_old_lines_and_keeps_them_if_it_fails(spark, tmp_path):
+    path = str(tmp_path / "out")
+    text.write_lines(lines(spark, "old"), path)
+    with pytest.raises(Exception, match="disk full"):
+        text.write_lines(spark.range(1).selectExpr("string(raise_error('disk full'))"), path, True)
+    text.write_lines(text.read_lines(spark, path).selectExpr("upper(line)"), path, replace=True)
+    assert tuples(spark.read.text(path)) == [("OLD",)]
+
+
+def test_replacing_is_refused_where_anyone_else_has_files(spark, tmp_path):
+    text.write_lines(lines(spark, "old"), str(tmp_path / "shared"))
+    (tmp_path / "shared" / "notes.txt").write_text("mine")
+    lines(spark, "theirs").write.text(str(tmp_path / "foreign"))
+    before = sorted(tmp_path.rglob("*"))
+    for name in ("shared", "foreign", "shared/notes.txt"):
+        with pytest.raises(FileExistsError):
+            text.write_lines(lines(spark, "new"), str(tmp_path / name), replace=True)
+    assert sorted(tmp_path.rglob("*")) == before
+    assert (tmp_path / "shared" / "notes.txt").read_text() == "mine"
 
 
 def test_a_total_is_read_from_plain_count_files_and_written_once(spark, tmp_path):
