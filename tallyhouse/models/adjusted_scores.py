@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import skew_join, stack, sums
 from tallyhouse.reports.shop.facts import having_values
 from tallyhouse.reports.shop.satisfaction import validly_scored
-from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage.scratch import cached, materialize
 
-# Up to this many category effects are carried between iterations in the plan, more in a table.
-MAX_INLINE_CATEGORIES = 20_000
-
 
 def adjust_scores(
     items: DataFrame,
@@ -32,9 +28,7 @@ def adjust_scores(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     cells = materialize(_cells(items, products, reviews), "score_cells")
-    mean, category_count = cells.selectExpr(
-        "coalesce(sum(score_sum) / sum(observations), 0D)", "count(DISTINCT category)"
-    ).first()
+    (mean,) = cells.selectExpr("coalesce(sum(score_sum) / sum(observations), 0D)").first()
     # Spark does not resize the partitions of a cache, so they follow the stored cells' files.
     by_seller = (
         cells.withColumn("excess", F.col("score_sum") - mean * F.col("observations"))
@@ -49,10 +43,7 @@ def adjust_scores(
     with cached(by_seller):
         for _ in range(iterations - 1):
             effects = fitted.groupBy("category").agg(category_effect.alias("category_effect"))
-            if category_count <= MAX_INLINE_CATEGORIES:
-                effects = constant_rows(cells.sparkSession, effects.collect(), effects.schema)
-            else:
-                effects = materialize(effects, "category_effects")
+            effects = materialize(effects, "category_effects")
             fitted = by_seller.join(effects, "category").withColumn("seller_effect", seller_effect)
 
     last_effects = {"seller": F.max("seller_effect"), "category": category_effect}

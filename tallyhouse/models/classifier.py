@@ -13,17 +13,19 @@ from tallyhouse.sources.tables import constant_rows
 # Sums over partitions vary in their last bits; rounding makes a refit give the same figures.
 PROBABILITY_PLACES = 6
 
-# Tokens are hashed into about one slot per example, within these bounds on the model's size.
-MIN_FEATURES = 2**15
-MAX_FEATURES = 2**20
-
 
 def train(
-    examples: DataFrame, label: str, model_path: str, penalty: float = 5.0, iterations: int = 15
+    examples: DataFrame,
+    label: str,
+    model_path: str,
+    penalty: float = 5.0,
+    iterations: int = 15,
+    features: int = 2**18,
 ) -> None:
     """Fit a logistic regression of ``label`` on ``tokens``, and store it at a new path.
 
     ``penalty`` is the precision of a normal prior on each weight, so it fades as examples grow.
+    Tokens are hashed into ``features`` slots, however many examples there are.
     The examples are read several times; materialize them first if they are costly to compute.
     """
     # One blank example of each outcome keeps the fit defined when an outcome never occurs.
@@ -32,7 +34,6 @@ def train(
     )
     labelled = prior.union(examples.select("tokens", label))
     count = labelled.count()
-    features = min(MAX_FEATURES, max(MIN_FEATURES, 2 ** count.bit_length()))
     regression = LogisticRegression(
         regParam=penalty / count, maxIter=iterations, standardization=False
     )

@@ -93,10 +93,7 @@ def test_adjusted_scores_match_plain_backfitting(spark, data_dir):
     assert_same_rows(plans.seller_adjusted_scores(spark, data_dir), expected_scores(data_dir, 10))
 
 
-def test_adjusted_scores_are_the_same_with_too_many_categories_to_inline(
-    spark, messy_dir, monkeypatch
-):
-    monkeypatch.setattr(adjusted_scores, "MAX_INLINE_CATEGORIES", 0)
+def test_adjusted_scores_follow_the_number_of_iterations(spark, messy_dir):
     tables = read_tables(spark, messy_dir, "order_items", "products", "order_reviews")
     found = adjusted_scores.adjust_scores(*tables, iterations=3)
     assert_same_rows(found, expected_scores(messy_dir, 3))
