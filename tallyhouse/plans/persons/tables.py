@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import register
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
 from tallyhouse.jobs.register import BY_BIRTH, BY_REGION, COMPRESSED, LAYOUTS
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans import AS_OF, SEED
 from tallyhouse.reports import skipping, table_files
 from tallyhouse.reports.cohorts import STANDING_QUERIES
@@ -21,6 +22,8 @@ from tallyhouse.storage.table import StoredTable
 SMALL_FILES = 50
 SMALL_FILE_ROWS = 1_000_000
 
+APPENDS = 3
+
 
 def person_table_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a sorted register with as many random persons as the given one has rows."""
@@ -56,6 +59,28 @@ def person_recompress(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(materialize(codecs, "codecs"), "data_file").select(*rows.columns, "codec")
 
 
+def person_layout_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare two layouts once, append and compact by path alone, and return the stored rows."""
+    persons, folder = _persons(spark, data_dir), scratch_folder(spark, "register")
+    turn = F.pmod(F.xxhash64(*persons.columns), F.lit(APPENDS))
+    tables = {}
+    for name in (BY_REGION, COMPRESSED):
+        path = f"{folder}/{name}"
+        tables[name] = StoredTable.create(spark, path, persons.schema, LAYOUTS[name])
+        for number in range(APPENDS):
+            StoredTable.open(spark, path).append(persons.where(turn == number))
+        StoredTable.open(spark, path).compact()
+
+    rows = stack(
+        with_file_position(table.read()).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    )
+    footers = read_footers({COMPRESSED: tables[COMPRESSED]})
+    codecs = table_files.file_codecs(footers, "id", delta_columns=["date_birth", "dt_create"])
+    described = rows.join(materialize(codecs, "codecs"), "data_file", "left")
+    return described.selectExpr(*rows.columns, "codec", "is_delta AS delta_dates")
+
+
 def cohort_layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time both cohort queries on three layouts, with their answers and the rows they read."""
     with TemporaryFolder(spark, "register") as folder:

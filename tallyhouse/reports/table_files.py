@@ -12,6 +12,8 @@ from tallyhouse.storage.table import Segment, StoredTable, live_among, segment_o
 # A Parquet file starts with a 4-byte magic number, and ends with a length and the same number.
 FRAMING_BYTES = 12
 
+DELTA_ENCODING = "DELTA_BINARY_PACKED"
+
 
 def files_by_state(tables: Mapping[str, StoredTable]) -> DataFrame:
     """Data files and rows of each table: ``active`` 1 for live files, 0 for superseded ones."""
@@ -19,7 +21,7 @@ def files_by_state(tables: Mapping[str, StoredTable]) -> DataFrame:
     for name, table in tables.items():
         segments = table.segments()
         live = live_among(segments)
-        superseded = [segment for segment in segments if segment not in live]
+        superseded = list(set(segments).difference(live))
         states += [_count_state(name, table, 1, live), _count_state(name, table, 0, superseded)]
     return stack(states).orderBy("table_name", F.desc("active"))
 
@@ -112,10 +114,17 @@ def index_footprint(footers: DataFrame, column: str, column_type: str) -> DataFr
     )
 
 
-def file_codecs(footers: DataFrame, column: str) -> DataFrame:
-    """The compression ``codec`` that each ``data_file`` records for ``column``."""
+def file_codecs(footers: DataFrame, column: str, delta_columns: Sequence[str] = ()) -> DataFrame:
+    """The compression ``codec`` that each ``data_file`` records for ``column``.
+
+    ``is_delta`` says whether the file records delta encoding for all of the ``delta_columns``.
+    """
     chunks = F.filter("chunks", lambda chunk: chunk["column_name"] == column)
-    return footers.select("data_file", F.get(chunks, 0)["codec"].alias("codec"))
+    meant = F.filter("chunks", lambda chunk: chunk["column_name"].isin(*delta_columns))
+    is_delta = F.forall(meant["encodings"], lambda used: F.array_contains(used, DELTA_ENCODING))
+    return footers.select(
+        "data_file", F.get(chunks, 0)["codec"].alias("codec"), is_delta.alias("is_delta")
+    )
 
 
 def _chunk_total(size: str) -> Column:

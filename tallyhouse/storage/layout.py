@@ -1,11 +1,13 @@
 """How a table's rows are ordered, divided into files and encoded."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MEBIBYTE = 1024 * 1024
 
@@ -13,6 +15,8 @@ MEBIBYTE = 1024 * 1024
 SMALL_TABLE_FILES = 8
 SMALL_FILE_BYTES = 4 * MEBIBYTE
 
+LAYOUT_KEY = "tallyhouse.layout"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -24,9 +28,19 @@ class Layout:
 
     sort_keys: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
-    file_format: str = "parquet"
     file_bytes: int = 128 * MEBIBYTE
 
+    @classmethod
+    def recorded_in(cls, schema: StructType) -> "Layout":
+        """The layout that :meth:`record_in` left in some files, given the schema read from them."""
+        settings = json.loads(schema[0].metadata.get(LAYOUT_KEY, "{}"))
+        return cls(tuple(settings.pop("sort_keys", ())), **settings)
+
+    def record_in(self, rows: DataFrame) -> DataFrame:
+        """Note this layout on the first column. Spark keeps that in the footer of every file."""
+        first = rows.schema[0]
+        return rows.withMetadata(first.name, first.metadata | {LAYOUT_KEY: json.dumps(asdict(self))})
+
     def sort_each_file(self, rows: DataFrame) -> DataFrame:
         """Order the rows within each file. Needs no shuffle, but the files' key ranges overlap."""
         return rows.sortWithinPartitions(*self.sort_keys) if self.sort_keys else rows

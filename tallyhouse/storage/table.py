@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.storage import files
 from tallyhouse.storage.layout import Layout
@@ -80,14 +80,25 @@ class StoredTable:
         return table
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, layout: Layout = UNSORTED) -> "StoredTable":
-        """Open an existing Parquet table with the schema of its latest write."""
-        unknown = cls(spark, path, StructType(), layout)
+    def create(
+        cls, spark: SparkSession, path: str, schema: StructType, layout: Layout
+    ) -> "StoredTable":
+        """Declare a new table by writing a file without rows, for :meth:`open` to go by."""
+        table = cls(spark, path, schema, layout)
+        if not table.append(table.read([]), step=0):
+            raise FileExistsError(f"there is a table at {path} already")
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """Open an existing table with the schema and layout that its latest files record."""
+        unknown = cls(spark, path, StructType())
         live = unknown.live_segments()
         if not live:
             raise FileNotFoundError(f"no stored table at {path}")
-        latest = spark.read.parquet(unknown.folder(live[-1]), recursiveFileLookup=True)
-        return cls(spark, path, latest.schema, layout)
+        found = spark.read.parquet(unknown.folder(live[-1]), recursiveFileLookup=True).schema
+        schema = StructType([StructField(column.name, column.dataType) for column in found])
+        return cls(spark, path, schema, Layout.recorded_in(found))
 
     def segments(self) -> list[Segment]:
         """Every committed segment, live or superseded, in order of its first step."""
@@ -137,7 +148,7 @@ class StoredTable:
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of the live segments, or of those given. Later writes do not affect them."""
         chosen = self.live_segments() if segments is None else segments
-        reader = self.spark.read.format(self.layout.file_format).schema(self.schema)
+        reader = self.spark.read.format("parquet").schema(self.schema)
         return reader.load([self.folder(segment) for segment in chosen], recursiveFileLookup=True)
 
     def read_step(self, step: int) -> DataFrame:
@@ -146,13 +157,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, step: int | None = None) -> bool:
         """Add rows, sorted within each file. Returns False if ``step`` was stored before."""
-        next_step = self.next_step()
-        step = next_step if step is None else step
-        if step < next_step:
-            log.info("%s holds step %d already", self.path, step)
-            return False
-        self._write(self.layout.sort_each_file(rows.to(self.schema)), Segment(step, step))
-        return True
+        return Appender(self).append(rows, step) is not None
 
     def append_files(self, rows: DataFrame, file_no: Column) -> None:
         """Add rows as exactly one sorted file for each value of ``file_no``."""
@@ -181,23 +186,18 @@ class StoredTable:
         """Replace consecutive live segments by what ``reduce`` keeps of their rows."""
         self._write(self.layout.sort_as_one_run(reduce(self.read(old))), Segment.in_place_of(old))
 
-    def take_over(self, source: "StoredTable", segments: Sequence[Segment]) -> None:
+    def take_over(self, source: "StoredTable", segments: Sequence[Segment]) -> Segment:
         """Append consecutive segments of another table as one sorted run, under their steps."""
         file_count = self.layout.files_for(source.stored_bytes(segments))
         merged = Segment(segments[0].first, segments[-1].last)
         self._write(self.layout.sort_as_one_run(source.read(segments), file_count), merged)
+        return merged
 
     def copy_to(self, path: str, layout: Layout) -> "StoredTable":
-        """Copy the table under another sort key or encoding, in place of any earlier copy.
-
-        A table of one segment that keeps its sort key is encoded anew without a shuffle.
-        """
+        """Copy the table as one sorted run in another layout, in place of any earlier copy."""
         live = self.live_segments()
         rows = self.read(live)
-        if len(live) == 1 and layout.sort_keys == self.layout.sort_keys:
-            ordered = layout.sort_each_file(rows)
-        else:
-            ordered = layout.sort_as_one_run(rows, layout.files_for(self.stored_bytes(live)))
+        ordered = layout.sort_as_one_run(rows, layout.files_for(self.stored_bytes(live)))
         copy = StoredTable(self.spark, path, self.schema, layout)
         copy._write(ordered, Segment(0, copy.next_step()), expected_rows=rows.count())
         return copy
@@ -210,7 +210,7 @@ class StoredTable:
         subfolders: Sequence[str] | None = None,
     ) -> None:
         """Write a segment and commit it, but only if it holds the ``expected_rows``."""
-        writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
+        writer = self.layout.record_in(rows).write.format("parquet").options(**self.layout.options)
         writer.save(self.folder(segment), partitionBy=subfolders)
         if expected_rows is not None:
             require_row_count(self.read([segment]), expected_rows, self.folder(segment))
@@ -221,6 +221,25 @@ class StoredTable:
         return f"{self.path}/_commits/{segment.name}"
 
 
+class Appender:
+    """A table's appending writer. It lists the commits once, and then keeps count by itself."""
+
+    def __init__(self, table: StoredTable):
+        self._table = table
+        self.next_step = table.next_step()
+
+    def append(self, rows: DataFrame, step: int | None = None) -> Segment | None:
+        """Add rows, sorted within each file, unless ``step`` was stored before."""
+        table, step = self._table, self.next_step if step is None else step
+        if step < self.next_step:
+            log.info("%s holds step %d already", table.path, step)
+            return None
+        segment = Segment(step, step)
+        table._write(table.layout.sort_each_file(rows.to(table.schema)), segment)
+        self.next_step = step + 1
+        return segment
+
+
 def live_among(segments: Sequence[Segment]) -> list[Segment]:
     """The segments whose steps no wider or later rewrite holds, in step order."""
     live: list[Segment] = []

@@ -55,6 +55,15 @@ def test_recompression_changes_the_codec_but_no_value(spark, data_dir):
     assert all(row.codec == "ZSTD" for row in rows)
 
 
+def test_appends_and_compaction_keep_each_declared_layout(spark, data_dir):
+    rows = person_plans.person_layout_maintenance(spark, data_dir).collect()
+    for name, recorded in ((BY_REGION, (None, None)), (COMPRESSED, ("ZSTD", True))):
+        own = [row for row in rows if row.table_name == name]
+        assert_same_rows([row[1:7] for row in own], query(data_dir, "FROM person_data"))
+        assert_sorted_files(own, *register.LAYOUTS[name].sort_keys, one_run=True)
+        assert all((row.codec, row.delta_dates) == recorded for row in own)
+
+
 def test_tuned_encodings_reach_their_own_table_only(layouts):
     def chunks(name: str) -> dict:
         block = pq.read_metadata(next(Path(layouts[name].path).rglob("*.parquet"))).row_group(0)

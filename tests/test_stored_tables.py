@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.schemas import LONG, schema_of
 from tallyhouse.storage import keyed
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.layout import MEBIBYTE, Layout, with_file_position
+from tallyhouse.storage.layout import MEBIBYTE, Layout, parquet_encoding, with_file_position
 from tallyhouse.storage.scratch import TemporaryFolder, materialize, materialize_in, scratch_folder
 from tallyhouse.storage.table import RowCountMismatch, Segment, StoredTable, live_among
 from tests.support.checks import assert_same_rows, assert_sorted_files
@@ -100,6 +100,27 @@ def test_copying_again_does_not_double_the_copy(spark, numbers, tmp_path):
     assert numbers.segments() == source_segments
 
 
+def test_a_copy_of_many_unequal_files_is_one_compact_run(spark, numbers, tmp_path):
+    numbers.append(spark.range(40_000).selectExpr("id DIV (1 + id DIV 1000 % 7) AS id"))
+    numbers.compact(file_count=32)
+    assert numbers.file_count(numbers.live_segments()) >= 30
+    layout = Layout(("id",), {"compression": "zstd"}, file_bytes=30_000)
+    rows = with_file_position(numbers.copy_to(str(tmp_path / "copy"), layout).read()).collect()
+    assert_sorted_files(rows, "id", one_run=True)
+    assert 1 < len({row.data_file for row in rows}) < 10
+
+
+def test_a_table_remembers_the_layout_that_it_was_declared_with(spark, tmp_path):
+    layout = Layout(("id",), parquet_encoding(delta_columns=["id"]))
+    declared = StoredTable.create(spark, str(tmp_path), schema_of(id=LONG), layout)
+    StoredTable.open(spark, str(tmp_path)).append(spark.range(10))
+    for _ in range(2):
+        StoredTable.open(spark, str(tmp_path)).compact()
+    assert StoredTable.open(spark, str(tmp_path)) == declared
+    with pytest.raises(FileExistsError):
+        StoredTable.create(spark, str(tmp_path), schema_of(id=LONG), Layout())
+
+
 def test_opening_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable.open(spark, str(tmp_path))
