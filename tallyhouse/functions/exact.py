@@ -8,11 +8,26 @@ MONEY = "decimal(38,2)"
 
 def money(amount: str) -> Column:
     """Widen an amount to the one decimal type that reports use for money."""
-    return F.expr(_widened(amount))
+    return F.expr(money_sql(amount))
 
 
 def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
-    """Divide counts or amounts exactly, rounding halves away from zero; null for a zero divisor.
+    """Divide counts or amounts exactly, rounding halves away from zero; null for a zero divisor."""
+    return F.expr(ratio_sql(numerator, denominator, places))
+
+
+def percent(part: str, whole: str, places: int = 2) -> Column:
+    """``part`` as an exact percentage of ``whole``, rounded like :func:`ratio`."""
+    return F.expr(percent_sql(part, whole, places))
+
+
+def money_sql(amount: str) -> str:
+    """:func:`money` as SQL."""
+    return f"CAST({amount} AS {MONEY})"
+
+
+def ratio_sql(numerator: str, denominator: str, places: int = 2) -> str:
+    """:func:`ratio` as SQL.
 
     Spark rounds a wide decimal quotient to six places, so rounding it again can be off by one
     in the last place. The quotient is therefore cut, not rounded, one place further than asked,
@@ -21,15 +36,11 @@ def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     if not 0 <= places <= 5:
         raise ValueError(f"places must be from 0 to 5, not {places}")
     shift = 10 ** (places + 1)
-    dividend, divisor = f"{_widened(numerator)} * {shift}", _widened(denominator)
+    dividend, divisor = f"{money_sql(numerator)} * {shift}", money_sql(denominator)
     divisible = f"{dividend} - try_mod({dividend}, {divisor})"
-    return F.expr(f"CAST(try_divide({divisible}, {divisor} * {shift}) AS decimal(38,{places}))")
+    return f"CAST(try_divide({divisible}, {divisor} * {shift}) AS decimal(38,{places}))"
 
 
-def percent(part: str, whole: str, places: int = 2) -> Column:
-    """``part`` as an exact percentage of ``whole``, rounded like :func:`ratio`."""
-    return ratio(f"{_widened(part)} * 100", whole, places)
-
-
-def _widened(amount: str) -> str:
-    return f"CAST({amount} AS {MONEY})"
+def percent_sql(part: str, whole: str, places: int = 2) -> str:
+    """:func:`percent` as SQL."""
+    return ratio_sql(f"{money_sql(part)} * 100", whole, places)

@@ -47,6 +47,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     return left.join(right.withColumnRenamed(key, other), matches, how).drop(other)
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, such that the branches of a plan that read them share their shuffles.
+
+    Spark would push each branch's own columns and filters down, and then find no common part to
+    compute once. Nothing is pushed through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, by column name. A column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

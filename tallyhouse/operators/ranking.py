@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import percent
-from tallyhouse.operators.joins import collapse, null_safe_join, sums
+from tallyhouse.operators.joins import collapse, null_safe_join
 from tallyhouse.storage.scratch import materialize
 
 # Values within about 0.2% of each other share a band. Any decimal then falls into one of fewer
@@ -23,8 +23,19 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def summary_rank(value: str, *within: str, nulls_first: bool = False) -> Column:
     """Rank by descending value, from 1. Ties share a rank and leave a gap after it."""
+    return F.expr(rank_sql(value, *within, nulls_first=nulls_first))
+
+
+def rank_sql(value: str, *within: str, nulls_first: bool = False) -> str:
+    """:func:`summary_rank` as SQL."""
     order = f"ORDER BY {value} DESC NULLS {'FIRST' if nulls_first else 'LAST'}"
-    return F.expr(f"bigint(rank() OVER ({_partition_by(within)} {order}))")
+    return f"bigint(rank() OVER ({_partition_by(within)} {order}))"
+
+
+def band_sql(value: str) -> str:
+    """SQL for a value's band. Bands rise as values fall, and nulls are in the last."""
+    band = f"bigint(-signum({value}) * floor(log1p(abs({value})) * {BANDS_PER_LOG_UNIT}))"
+    return f"coalesce({band}, {2**63 - 1})"
 
 
 def summary_share(value: str, *within: str) -> Column:
@@ -48,13 +59,16 @@ def prefix_sums(
     band: Column,
     order: str,
     within: Sequence[str] = (),
+    maxima: bool = False,
 ) -> DataFrame:
     """Add ``<measure>_before``, the sum over all earlier rows, and ``<measure>_total``.
 
     Rows are ordered by ``band``, then by the SQL sort list ``order``, in each group of ``within``.
     Each band is summed by its own task, and only one subtotal per band is brought together. The
     caller picks a band that is never null and that cuts the rows into pieces of modest size.
+    With ``maxima``, the highest value takes the place of the sum; measures must not be negative.
     """
+    fold, combined = ("max", "greatest({}, {})") if maxima else ("sum", "{} + coalesce({}, 0)")
     keys = [*within, "_band"]
     banded = rows.withColumn("_band", band)
     earlier_bands = f"{_partition_by(within)} ORDER BY _band {EARLIER_ROWS}"
@@ -62,12 +76,13 @@ def prefix_sums(
 
     band_columns, row_columns = {}, {}
     for measure in measures:
-        total, before = f"sum({measure})", f"{measure}_before"
+        total, before = f"{fold}({measure})", f"{measure}_before"
         band_columns[before] = F.expr(f"coalesce({total} OVER ({earlier_bands}), 0)")
         band_columns[f"{measure}_total"] = F.expr(f"{total} OVER ({_partition_by(within)})")
-        row_columns[before] = F.expr(f"{before} + coalesce({total} OVER ({earlier_rows}), 0)")
+        row_columns[before] = F.expr(combined.format(before, f"{total} OVER ({earlier_rows})"))
 
-    offsets = banded.groupBy(keys).agg(*sums(*measures)).withColumns(band_columns).drop(*measures)
+    subtotals = [F.expr(f"{fold}({measure}) AS {measure}") for measure in measures]
+    offsets = banded.groupBy(keys).agg(*subtotals).withColumns(band_columns).drop(*measures)
     return banded.join(offsets, keys).withColumns(row_columns).drop("_band")
 
 
@@ -77,13 +92,10 @@ def rank_all(rows: DataFrame, value: str) -> DataFrame:
     Adds ``rank``; ``running_total``, the sum of all values at least as high as this one;
     ``grand_total``; and ``running_percent``, the one as a share of the other, to four places.
     The work is done on the distinct values, so a value that most rows share costs one row.
-    ``rows`` is read twice; materialize it first if it is costly to compute.
+    ``rows`` is read twice; pass it through ``shared`` if it is costly to compute.
     """
     levels = collapse(rows, value, name="ties").withColumn("mass", F.expr(f"ties * {value}"))
-    band = F.expr(
-        f"coalesce(-signum({value}) * floor(log1p(abs({value})) * {BANDS_PER_LOG_UNIT}), "
-        "double('inf'))"
-    )
+    band = F.expr(band_sql(value))
     ranked = prefix_sums(levels, ["ties", "mass"], band=band, order=f"{value} DESC").selectExpr(
         value,
         "ties_before + 1 AS rank",
@@ -124,3 +136,16 @@ def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     sliced = materialize(sliced, "slices").withColumn("_rows", F.lit(1))
     numbered = prefix_sums(sliced, ["_rows"], band=F.col("_slice"), order=", ".join(order))
     return numbered.select(*rows.columns, F.col("_rows_before").alias("position"))
+
+
+def equal_shares(values: DataFrame, column: str, shares: int) -> Column:
+    """Which of a few equal shares of some distinct values a row's ``column`` falls into, from 0.
+
+    Of ``n`` values, the ``i``-th smallest is in share ``floor(shares * i / n)``, exactly.
+    """
+    numbered = number_rows(values, column)
+    count = values.count()
+    firsts = [-(-share * count // shares) for share in range(1, shares)]
+    bounds = dict(numbered.where(F.col("position").isin(firsts)).select("position", column).collect())
+    reached = [(F.col(column) >= bounds[first]).cast("int") for first in firsts if first in bounds]
+    return sum(reached, F.lit(0))

@@ -3,7 +3,7 @@
 The tables have no enforced keys, and the marts treat them as a SQL join would: null keys never
 match, repeated rows multiply, and text compares exactly as written. A group is reported only if
 it is strictly above the mart's ``threshold``, and ranks, shares and running totals are taken over
-the reported groups.
+the reported groups. Building a mart computes nothing; ``mart_sql.py`` has the statements.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,29 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_between, month_label
-from tallyhouse.functions.exact import MONEY, money, percent, ratio
-from tallyhouse.operators.joins import collapse, skew_join, stack, sums, weighted_sums
-from tallyhouse.operators.ranking import (
-    rank_all,
-    summary_rank,
-    summary_running_total,
-    summary_share,
-)
-from tallyhouse.reports.shop.facts import (
-    DELIVERED_AT,
-    IS_LATE,
-    PROMISED_FOR,
-    PURCHASED_AT,
-    delivered,
-    delivered_order_months,
-    having_values,
-    monthly_item_totals,
-    order_item_totals,
-    purchase_month,
-    sold,
-)
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.joins import stack
+from tallyhouse.reports.shop import mart_sql
 
 
 def monthly_sales(orders: DataFrame, items: DataFrame, threshold: int = 10) -> DataFrame:
@@ -43,20 +22,7 @@ def monthly_sales(orders: DataFrame, items: DataFrame, threshold: int = 10) -> D
     Revenue includes freight. ``total_orders`` counts order items rather than distinct orders, so
     ``avg_order_value`` is a mean per item; ``sales.order_value_by_month`` gives it per order.
     """
-    months = monthly_item_totals(delivered_order_months(orders), order_item_totals(items))
-    return (
-        months.where(F.col("item_rows") > threshold)
-        .select(
-            month_label("month").alias("year_month"),
-            F.col("item_rows").alias("total_orders"),
-            money("gross").alias("total_revenue"),
-            ratio("gross", "item_rows").alias("avg_order_value"),
-            money("freight").alias("total_freight"),
-            summary_share("gross").alias("revenue_percentage"),
-            summary_running_total("gross", "month").cast(MONEY).alias("cumulative_revenue"),
-        )
-        .orderBy("year_month")
-    )
+    return _over(mart_sql.monthly_sales(threshold), shop_orders=orders, order_items=items)
 
 
 def state_ranking(
@@ -66,47 +32,8 @@ def state_ranking(
 
     ``total_orders`` counts distinct orders, but ``avg_order_value`` is a mean per item.
     """
-    purchases = skew_join(
-        delivered(orders, "customer_id").select("order_id", "customer_id"),
-        order_item_totals(items).select("order_id", "gross", "gross_rows"),
-        "order_id",
-    )
-    purchases = materialize(purchases, "purchases")
-    # Orders and buyers are counted apart, so that the orders of a customer id are never paired
-    # with all the persons recorded under it.
-    per_order = (
-        skew_join(purchases, collapse(customers, "customer_id", "customer_state"), "customer_id")
-        .groupBy("customer_state", "order_id")
-        .agg(*weighted_sums("copies", "gross", "gross_rows"))
-    )
-    per_buyer = (
-        skew_join(customers, purchases.select("customer_id").distinct(), "customer_id", "left_semi")
-        .select("customer_state", "customer_unique_id")
-        .distinct()
-    )
-    states = (
-        stack([per_order, per_buyer])
-        .groupBy(F.col("customer_state").alias("state"))
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.count("customer_unique_id").alias("unique_customers"),
-            *sums("gross", "gross_rows"),
-        )
-    )
-    return (
-        states.where(F.col("total_orders") > threshold)
-        .select(
-            "state",
-            "total_orders",
-            "unique_customers",
-            money("gross").alias("total_revenue"),
-            ratio("gross", "gross_rows").alias("avg_order_value"),
-            summary_rank("gross").alias("revenue_rank"),
-            summary_rank("unique_customers").alias("customer_rank"),
-            summary_share("gross").alias("revenue_share_percent"),
-        )
-        .orderBy("revenue_rank", "state")
-    )
+    statement = mart_sql.state_ranking(threshold)
+    return _over(statement, shop_orders=orders, customers=customers, order_items=items)
 
 
 def seller_performance(
@@ -116,41 +43,8 @@ def seller_performance(
 
     Sales exclude freight. ``threshold`` applies to the distinct orders of a seller.
     """
-    per_order = items.groupBy("seller_id", "order_id").agg(
-        F.count("order_item_id").alias("items"),
-        F.sum("price").alias("sales"),
-        F.count("price").alias("prices"),
-        F.sum("freight_value").alias("freight"),
-    )
-    per_seller = (
-        skew_join(per_order, collapse(sold(orders), "order_id"), "order_id")
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("orders_handled"),
-            *weighted_sums("copies", "items", "sales", "prices", "freight"),
-        )
-        .where(F.col("orders_handled") > threshold)
-    )
-    addresses = collapse(sellers, "seller_id", "seller_city", "seller_state")
-    active = addresses.join(per_seller, "seller_id").select(
-        "seller_id",
-        "seller_city",
-        "seller_state",
-        "orders_handled",
-        F.expr("items * copies").alias("total_items_sold"),
-        money("sales * copies").alias("total_sales_value"),
-        ratio("sales", "prices").alias("avg_item_price"),
-        money("freight * copies").alias("total_freight_earned"),
-    )
-    return (
-        rank_all(materialize(active, "sellers"), "total_sales_value")
-        .select(
-            *active.columns,
-            F.col("rank").alias("sales_rank"),
-            percent("total_sales_value", "grand_total").alias("market_share_percent"),
-        )
-        .orderBy("sales_rank", "seller_id")
-    )
+    statement = mart_sql.seller_performance(threshold)
+    return _over(statement, sellers=sellers, order_items=items, shop_orders=orders)
 
 
 def delivery_times(
@@ -162,38 +56,8 @@ def delivery_times(
     of delivery. It is positive when orders come *early*, and ``delivery_status`` then reads
     ``Delayed``. Pass ``correct_sign=True`` for a delay and a label that mean what they say.
     """
-    days_early = days_between(PROMISED_FOR, DELIVERED_AT)
-    per_customer = (
-        delivered(orders, PURCHASED_AT, DELIVERED_AT, PROMISED_FOR)
-        .groupBy("customer_id", purchase_month())
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum(days_between(DELIVERED_AT, PURCHASED_AT)).alias("days"),
-            F.sum(-days_early if correct_sign else days_early).alias("delay"),
-            F.count_if(F.expr(IS_LATE)).alias("delayed_orders_count"),
-        )
-    )
-    groups = (
-        per_customer.join(collapse(customers, "customer_id", "customer_state"), "customer_id")
-        .groupBy("month", "customer_state")
-        .agg(*weighted_sums("copies", "total_orders", "days", "delay", "delayed_orders_count"))
-    )
-    delay = F.col("delay")
-    status = F.when(delay > 0, "Delayed").when(delay == 0, "On Time").otherwise("Early")
-    return (
-        groups.where(F.col("total_orders") > threshold)
-        .select(
-            month_label("month").alias("purchase_month"),
-            "customer_state",
-            ratio("days", "total_orders", places=1).alias("avg_delivery_days"),
-            ratio("delay", "total_orders", places=1).alias("avg_delivery_delay_days"),
-            "delayed_orders_count",
-            "total_orders",
-            percent("delayed_orders_count", "total_orders").alias("delay_percentage"),
-            status.alias("delivery_status"),
-        )
-        .orderBy("purchase_month", F.desc("delay_percentage"), "customer_state")
-    )
+    statement = mart_sql.delivery_times(threshold, correct_sign)
+    return _over(statement, shop_orders=orders, customers=customers)
 
 
 def category_performance(
@@ -212,69 +76,25 @@ def category_performance(
     ``satisfaction.by_category`` counts each order once. Categories go by their English name where
     there is one. Those without a score rank last, unless ``unreviewed_first`` is set.
     """
-    item_measures = ("items", "revenue", "prices")
-    review_measures = ("score_sum", "scores", "lowest_scores", "review_ids")
-    sales = items.selectExpr(
-        "order_id", "product_id", "1 AS items", "price AS revenue", "int(price IS NOT NULL) prices"
-    )
-    per_product = (
-        skew_join(sales, _delivered_order_reviews(orders, reviews), "order_id")
-        .groupBy("product_id")
-        .agg(
-            *weighted_sums("copies * coalesce(review_rows, 1)", *item_measures),
-            *weighted_sums("copies", *review_measures),
-        )
-    )
-    categories = (
-        per_product.join(_product_category_names(products, translations), "product_id")
-        .groupBy("category_name")
-        .agg(*weighted_sums("copies", *item_measures, *review_measures))
+    return _over(
+        mart_sql.category_performance(threshold, unreviewed_first),
+        products=products,
+        product_category_translation=translations,
+        order_items=items,
+        order_reviews=reviews,
+        shop_orders=orders,
     )
-    mean_score = "try_divide(score_sum, scores)"
-    return (
-        categories.where(F.col("items") > threshold)
-        .select(
-            "category_name",
-            F.col("items").alias("total_orders"),
-            money("revenue").alias("category_revenue"),
-            ratio("revenue", "prices").alias("avg_item_price"),
-            ratio("score_sum", "scores").alias("avg_review_score"),
-            F.zeroifnull(percent("lowest_scores", "review_ids")).alias("low_score_percentage"),
-            summary_rank("revenue").alias("revenue_rank"),
-            summary_rank(mean_score, nulls_first=unreviewed_first).alias("satisfaction_rank"),
-        )
-        .orderBy("revenue_rank", "category_name")
-    )
-
-
-def _delivered_order_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per delivered order: its ``copies`` and the totals of its reviews, if any."""
-    totals = reviews.groupBy("order_id").agg(
-        F.expr("count(*) AS review_rows"),
-        F.expr("sum(review_score) AS score_sum"),
-        F.expr("count(review_score) AS scores"),
-        F.expr("count_if(review_score = 1) AS lowest_scores"),
-        F.expr("count(review_id) AS review_ids"),
-    )
-    return collapse(delivered(orders), "order_id").join(totals, "order_id", "left")
 
 
-def _product_category_names(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """``product_id``, ``category_name`` and the ``copies`` that a plain join would give."""
-    source, english = "product_category_name", "product_category_name_english"
-    names = collapse(translations, source, english, name="translations")
-    return (
-        skew_join(having_values(products, source), names, source, "left")
-        .groupBy("product_id", F.coalesce(english, source).alias("category_name"))
-        .agg(F.expr("sum(coalesce(translations, 1)) AS copies"))
-    )
+def _over(statement: str, **tables: DataFrame) -> DataFrame:
+    return tables["shop_orders"].sparkSession.sql(statement, **tables)
 
 
 @dataclass(frozen=True)
 class Mart:
     """How a mart is built, and which SQL expressions sum up one of its rows."""
 
-    build: Callable[..., DataFrame]
+    statement: Callable[[], str]
     inputs: tuple[str, ...]
     label: str
     order_count: str
@@ -283,12 +103,12 @@ class Mart:
 
     def over(self, table: Callable[[str], DataFrame]) -> DataFrame:
         """Build the mart, taking each input from ``table`` by its name."""
-        return self.build(*map(table, self.inputs))
+        return _over(self.statement(), **{name: table(name) for name in self.inputs})
 
 
 MARTS = {
     "sales_monthly_analysis": Mart(
-        monthly_sales,
+        mart_sql.monthly_sales,
         inputs=("shop_orders", "order_items"),
         label="year_month",
         order_count="total_orders",
@@ -296,21 +116,21 @@ MARTS = {
         period="year_month",
     ),
     "state_sales_ranking": Mart(
-        state_ranking,
+        mart_sql.state_ranking,
         inputs=("shop_orders", "customers", "order_items"),
         label="state",
         order_count="total_orders",
         measure="total_revenue",
     ),
     "seller_performance_analysis": Mart(
-        seller_performance,
+        mart_sql.seller_performance,
         inputs=("sellers", "order_items", "shop_orders"),
         label="seller_id",
         order_count="orders_handled",
         measure="total_sales_value",
     ),
     "delivery_performance": Mart(
-        delivery_times,
+        mart_sql.delivery_times,
         inputs=("shop_orders", "customers"),
         label="concat_ws(' ', purchase_month, customer_state)",
         order_count="total_orders",
@@ -318,7 +138,7 @@ MARTS = {
         period="purchase_month",
     ),
     "product_category_analysis": Mart(
-        category_performance,
+        mart_sql.category_performance,
         inputs=(
             "products",
             "product_category_translation",

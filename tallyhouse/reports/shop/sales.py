@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.operators.joins import collapse, skew_join, sums, weighted_sums
+from tallyhouse.operators.joins import collapse, shared, skew_join, stack, sums, weighted_sums
 from tallyhouse.operators.ranking import rank_all, top_ranked
 from tallyhouse.reports.shop.facts import (
     PURCHASED_AT,
     delivered,
     having_values,
-    order_item_totals,
     purchase_month,
     sold,
 )
-from tallyhouse.storage.scratch import materialize
 
 
 def order_value_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def leading_sellers(
 
 def buyer_concentration(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Every buyer ranked by delivered revenue, with the running total and share down the list."""
-    buyers = materialize(_buyer_revenue(orders, customers, items), "buyers")
+    buyers = shared(_buyer_revenue(orders, customers, items))
     return rank_all(buyers, "revenue").select(
         *buyers.columns,
         F.col("rank").alias("revenue_rank"),
@@ -98,11 +96,15 @@ def _buyer_revenue(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
     Orders are summed by customer id before they meet the persons recorded under it. That would
     count an order twice if it names two ids of one person, so such orders are kept apart.
     """
-    placed = collapse(delivered(orders, "order_id", "customer_id"), "order_id", "customer_id")
-    ownership = placed.groupBy("order_id").agg(F.expr("count(*) > 1 AS is_shared"))
-    values = having_values(order_item_totals(items), "gross").select("order_id", "gross")
+    placed = delivered(orders, "order_id", "customer_id").select("order_id", "customer_id")
+    values = (
+        stack([placed, items.selectExpr("order_id", "price + freight_value AS gross")])
+        .groupBy("order_id")
+        .agg(F.expr("min(customer_id) <> max(customer_id) AS is_shared"), *sums("gross"))
+    )
     per_customer = (
-        skew_join(placed, ownership.join(values, "order_id"), "order_id")
+        collapse(placed, "order_id", "customer_id")
+        .join(having_values(values, "gross"), "order_id")
         .groupBy("customer_id", F.expr("if(is_shared, order_id, NULL) AS shared_order"))
         .agg(F.count("*").alias("orders"), *weighted_sums("copies", "gross"))
     )

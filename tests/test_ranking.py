@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import number_rows, prefix_sums, rank_all, top_ranked
+from tallyhouse.operators.ranking import equal_shares, number_rows, prefix_sums, rank_all, top_ranked
 from tests.support.checks import assert_same_rows
 from tests.support.rows import frame
 
@@ -43,3 +43,10 @@ def test_number_rows_counts_on_across_partitions(spark, configure):
     keys = [(n % 3, str(n)) for n in range(2000)]
     numbered = number_rows(frame(spark, "major int, minor string", keys), "major", "minor")
     assert_same_rows(numbered, [(*key, position) for position, key in enumerate(sorted(keys))])
+
+
+def test_shares_of_distinct_values_are_exact(spark):
+    for count, shares in ((20_001, 2), (3, 10), (0, 2)):
+        values = spark.range(0, 7 * count, 7)
+        found = values.select("id", equal_shares(values, "id", shares)).collect()
+        assert sorted(found) == [(7 * at, shares * at // count) for at in range(count)]

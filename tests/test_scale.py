@@ -68,6 +68,26 @@ def test_marts_never_spell_out_the_pairs_of_a_hot_key(spark):
     assert sales.buyer_concentration(orders, customers, items).first().revenue == 2 * size**2
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("state_sales_ranking", 10),
+        ("seller_performance_analysis", 11),
+        ("product_category_analysis", 11),
+        ("customer_revenue_concentration", 16),
+    ],
+)
+def test_a_report_is_lazy_and_keeps_to_its_shuffles(spark, sample_dir, configure, name, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    report = PLANS[name](spark, sample_dir)
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    plan = final_plan(report)
+    assert spark.conf.get("spark.checkpoint.dir") not in plan
+    assert len(set(re.findall(r"- Exchange .*\[plan_id=(\d+)\]", plan))) <= shuffles
+
+
 def test_a_sorted_run_spreads_identical_rows_over_files(spark):
     rows = spark.range(120_000, numPartitions=24).selectExpr("if(id % 3 = 0, 417, id % 999) AS key")
     run = Layout(("key",)).sort_as_one_run(rows, files=12)
