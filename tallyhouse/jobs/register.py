@@ -15,7 +15,7 @@ from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage import catalog
 from tallyhouse.storage.layout import Layout, parquet_encoding
 from tallyhouse.storage.multi_write import store_all
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.storage.table import StoredTable, require_row_count
 
 BY_BIRTH = "person_data"
@@ -89,7 +89,8 @@ def benchmark_layouts(
     """Run each cohort query on each table, and report its answer, mean time and mean rows read.
 
     Each query first runs once unmeasured, so that compiling it is charged to no layout. The runs
-    then take turns and are measured by Spark's event log. Raises an error if any answer differs.
+    then take turns and are measured by Spark's event log. Raises an error if any answer differs, or
+    if the log lacks a run or one of its tasks.
     """
     as_of = as_of or utc_now()
     log_folder = scratch_folder(spark, "event_log")
@@ -116,7 +117,10 @@ def benchmark_layouts(
         ],
         schema_of(query_name=TEXT, **dict.fromkeys(COHORTS, LONG)),
     )
-    measured = query_log.tagged_runs(event_log.read_query_log(spark, log_folder))
+    event_log.require_complete(spark, log_folder)
+    measured = materialize(query_log.tagged_runs(event_log.read_query_log(spark, log_folder)), "runs")
+    if (recorded := measured.count()) != runs * len(plans):
+        raise event_log.IncompleteLog(f"{recorded} of {runs * len(plans)} runs were recorded")
     return (
         measured.join(totals, "query_name")
         .groupBy(*query_log.RUN_TAGS, *COHORTS)

@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.register import BY_BIRTH, LAYOUTS
 from tallyhouse.reports import query_log
+from tallyhouse.sources import event_log
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.replay import Replay, delivery_by, play
 from tallyhouse.streaming.summaries import LatestRunTimes
 
 
+def query_log_from_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cluster's event logs as a query log that is sorted by time."""
+    entries = event_log.query_log(read_table(spark, data_dir, "run_log_lines"))
+    folder = scratch_folder(spark, "query_log")
+    return StoredTable.of(entries, folder, Layout(("event_time",))).read()
+
+
 def recent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recently finished statements."""
     return query_log.latest_finished(_log(spark, data_dir), top=5)

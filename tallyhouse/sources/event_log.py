@@ -15,13 +15,19 @@ from tallyhouse.storage import files
 EVENT_FIELDS = """
     Event string,
     executionId bigint,
+    rootExecutionId bigint,
     time bigint,
     description string,
+    physicalPlanDescription string,
+    sparkPlanInfo struct<nodeName: string>,
     jobTags array<string>,
     errorMessage string,
     Properties struct<`spark.sql.execution.id`: string>,
-    `Stage Info` struct<`Stage ID`: int>,
+    `Job ID` int,
+    `Stage IDs` array<int>,
+    `Stage Info` struct<`Stage ID`: int, `Number of Tasks`: int>,
     `Stage ID` int,
+    `Task Info` struct<`Task ID`: bigint>,
     `Task Metrics` struct<
         `Peak Execution Memory`: bigint,
         `Input Metrics`: struct<`Records Read`: bigint, `Bytes Read`: bigint>
@@ -29,35 +35,49 @@ EVENT_FIELDS = """
 """
 STATEMENT_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
 STATEMENT_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
+JOB_START = "SparkListenerJobStart"
 STAGE_START = "SparkListenerStageSubmitted"
 TASK_END = "SparkListenerTaskEnd"
 
+# What Spark logs in place of a statement's text, and how a plan names a table that it scans.
+CALL_SITE = r"\A\S+ at \S+:\d+\z"
+SCANNED_TABLE = r"Scan \w+ spark_catalog\.(\w+\.\w+)"
+
 EVENT_DELIVERY_MILLIS = 120_000
 
 
+class IncompleteLog(RuntimeError):
+    """Events are missing from a log, as when Spark drops them under load."""
+
+
 def read_query_log(spark: SparkSession, event_log_dir: str) -> DataFrame:
-    """A start row and an end row for each statement in a folder of event logs.
+    """:func:`query_log` for a folder of single or rolling event logs, plain or in Zstandard."""
+    return query_log(_log_lines(spark, event_log_dir))
+
 
-    The folder may hold many applications, with single or rolling logs, plain or in Zstandard.
-    ``memory_usage`` is the most execution memory that one task held, and times are in UTC. A
-    statement that is still running has a start row only.
+def query_log(lines: DataFrame) -> DataFrame:
+    """A start row and an end row for each statement in rows of ``log_id`` and ``line_text``.
+
+    Executions that Spark nests in a statement, such as the write of a ``CREATE TABLE AS SELECT``,
+    count towards it. A statement that is still running has a start row only, and one that was
+    refused before it had a plan has the one row ``ExceptionBeforeStart``. Rows and bytes are summed
+    over all task attempts, ``memory_usage`` is the most that one task held, and times are in UTC.
+
+    Spark logs a statement's text only if the client sets it, as :func:`tagged` does. Any other
+    statement gets its call site, followed by ``FROM <database>.<table>`` for each catalog table
+    that it scans. Broken and repeated lines are passed over.
     """
-    events = (
-        spark.read.schema(EVENT_FIELDS)
-        .option("recursiveFileLookup", True)
-        .json(event_log_dir)
-        .where(F.col("Event").isin(STATEMENT_START, STATEMENT_END, STAGE_START, TASK_END))
-    )
-    entries = _statements(events).selectExpr(
+    entries = _statements(_events(lines)).selectExpr(
         # Execution ids restart in every application, so each gets a range of its own.
-        "shiftrightunsigned(xxhash64(application), 2) + execution AS query_id",
-        "coalesce(description, '') AS query_text",
+        "shiftrightunsigned(xxhash64(log_id), 2) + statement AS query_id",
+        "query_text",
         f"{_tag('query_name')} AS query_name",
         f"{_tag('layout')} AS layout",
-        """stack(2,
-            'QueryStart', started, 0L, 0L, 0L, 0L,
+        """stack(3,
+            'ExceptionBeforeStart', if(refused, started, NULL), 0L, 0L, 0L, 0L,
+            'QueryStart', if(refused, NULL, started), 0L, 0L, 0L, 0L,
             if(error != '', 'ExceptionWhileProcessing', 'QueryFinish'),
-            ended, ended - started, memory, records, bytes
+            if(refused, NULL, ended), ended - started, memory, records, bytes
         ) AS (entry_type, millis, query_duration_ms, memory_usage, read_rows, read_bytes)""",
     )
     event_time = F.expr("timestampadd(SECOND, millis DIV 1000, TIMESTAMP_NTZ '1970-01-01')")
@@ -65,14 +85,44 @@ def read_query_log(spark: SparkSession, event_log_dir: str) -> DataFrame:
     return logged.select(QUERY_LOG.names).fillna(0)
 
 
+def require_complete(spark: SparkSession, event_log_dir: str) -> None:
+    """Raise :class:`IncompleteLog` if a stage that began or ran has no record of all its tasks."""
+    stages = _events(_log_lines(spark, event_log_dir)).where(F.col("Event").isin(STAGE_START, TASK_END))
+    counted = stages.groupBy("log_id", F.coalesce("Stage ID", "`Stage Info`.`Stage ID`")).agg(
+        F.expr("max(`Stage Info`.`Number of Tasks`) <= count(`Stage ID`) AS is_complete")
+    )
+    if lacking := counted.where("is_complete IS NOT TRUE").count():
+        raise IncompleteLog(f"{lacking} stages lack records in {event_log_dir}")
+
+
+def _log_lines(spark: SparkSession, event_log_dir: str) -> DataFrame:
+    return spark.read.text(event_log_dir, recursiveFileLookup=True).selectExpr(
+        r"regexp_replace(_metadata.file_name, r'^events_\d+_|\..*$', '') AS log_id",
+        "value AS line_text",
+    )
+
+
+def _events(lines: DataFrame) -> DataFrame:
+    # Behind a generator each line is parsed once, rather than once more for the filter.
+    events = lines.select("log_id", F.inline(F.array(F.from_json("line_text", EVENT_FIELDS))))
+    kinds = (STATEMENT_START, STATEMENT_END, JOB_START, STAGE_START, TASK_END)
+    return events.where(F.col("Event").isin(*kinds))
+
+
 def _statements(events: DataFrame) -> DataFrame:
-    """Roll tasks up into stages and stages into statements, in one scan and without a join."""
+    """Roll tasks up into stages, executions and statements, in one scan and without a join."""
+    owner = "try_cast(Properties.`spark.sql.execution.id` AS bigint)"
     facts = events.selectExpr(
-        r"regexp_replace(_metadata.file_name, r'^events_\d+_|\..*$', '') AS application",
-        "coalesce(`Stage ID`, `Stage Info`.`Stage ID`) AS stage",
-        "executionId AS statement",
-        "coalesce(executionId, bigint(Properties.`spark.sql.execution.id`)) AS execution",
+        "log_id",
+        "`Task Info`.`Task ID` AS task",
+        "explode(coalesce(`Stage IDs`, array(coalesce(`Stage ID`, `Stage Info`.`Stage ID`)))) stage",
+        "executionId AS execution",
+        # A stage belongs to the job that submitted it, or else to the first that lists it.
+        f"if(Event IN ('{JOB_START}', '{STAGE_START}'), struct(`Job ID`, {owner} AS id), NULL) owner",
+        "rootExecutionId AS statement",
         "description",
+        f"array_distinct(regexp_extract_all(physicalPlanDescription, r'{SCANNED_TABLE}')) AS tables",
+        "sparkPlanInfo.nodeName = '' AS refused",
         "array_join(jobTags, ',') AS tags",
         f"if(Event = '{STATEMENT_START}', time, NULL) AS started",
         f"if(Event = '{STATEMENT_END}', time, NULL) AS ended",
@@ -81,15 +131,29 @@ def _statements(events: DataFrame) -> DataFrame:
         "`Task Metrics`.`Input Metrics`.`Records Read` AS records",
         "`Task Metrics`.`Input Metrics`.`Bytes Read` AS bytes",
     )
-    highest = ("description", "tags", "started", "ended", "error", "memory")
-    figures = [*(F.expr(f"max({name}) AS {name}") for name in highest), *sums("records", "bytes")]
-    return (
-        facts.groupBy("application", "stage", "statement")
-        .agg(F.expr("max(execution) AS execution"), *figures)
-        .groupBy("application", "execution")
-        .agg(*figures)
-        .where("started IS NOT NULL")
+    own = ("description", "refused", "tags", "started", "ended", "error")
+    highest = [F.max(name).alias(name) for name in (*own, "statement", "tables", "memory")]
+    first_owner, read = F.min("owner").alias("owner"), ("records", "bytes")
+    once = [F.expr(f"if(task IS NULL, sum({name}), max({name})) AS {name}") for name in read]
+    statements = (
+        facts.groupBy("log_id", "execution", "stage", "task")
+        .agg(first_owner, *highest, *once)
+        .groupBy("log_id", "execution", "stage")
+        .agg(first_owner, *highest, *sums(*read))
+        .groupBy("log_id", F.expr("coalesce(execution, owner.id) AS execution"))
+        .agg(*highest, *sums(*read))
+        .withColumn("statement", F.coalesce("statement", "execution"))
+        .groupBy("log_id", "statement")
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE execution = statement) AS {name}") for name in own),
+            F.expr("sort_array(array_distinct(flatten(collect_set(tables)))) AS tables"),
+            F.expr("max(memory) AS memory"),
+            *sums(*read),
+        )
     )
+    sources = f"if(description RLIKE r'{CALL_SITE}', transform(tables, name -> 'FROM ' || name), NULL)"
+    text = F.expr(f"concat_ws(' ', description, {sources})")
+    return statements.where("started IS NOT NULL").withColumn("query_text", text)
 
 
 def _tag(name: str) -> str:
@@ -136,7 +200,8 @@ def recording(spark: SparkSession, event_log_dir: str) -> Iterator[None]:
     writer.start()
     # Events are delivered in the background; waiting keeps the log to the statements in the block.
     context.listenerBus().waitUntilEmpty(EVENT_DELIVERY_MILLIS)
-    context.addSparkListener(writer)
+    # On a queue of its own, the writer cannot lose events to another listener's backlog.
+    context.listenerBus().addToQueue(writer, "recording")
     try:
         yield
         context.listenerBus().waitUntilEmpty(EVENT_DELIVERY_MILLIS)

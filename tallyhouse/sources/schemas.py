@@ -123,6 +123,9 @@ QUERY_LOG = schema_of(
     layout=TEXT,
 )
 
+# Spark event logs held as a table: one row per physical line.
+RUN_LOG_LINES = schema_of(log_id=LONG, line_no=LONG, line_text=TEXT)
+
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT)
 
 TABLE_SCHEMAS = {
@@ -131,5 +134,6 @@ TABLE_SCHEMAS = {
     "event_feed": EVENT_FEED,
     "person_data": PERSONS,
     "query_log": QUERY_LOG,
+    "run_log_lines": RUN_LOG_LINES,
     "documents": DOCUMENTS,
 }

@@ -8,9 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.functions.dates import utc_now
+from tallyhouse.plans import expected_sql
+from tallyhouse.plans.query_log.reports import query_log_from_event_logs
+from tallyhouse.reports.query_log import latest_by_table
 from tallyhouse.sources import event_log
 from tallyhouse.sources.schemas import QUERY_LOG
-from tests.support.checks import assert_same_rows
+from tallyhouse.storage.catalog import scratch_database
+from tests.support.checks import assert_same_rows, query, tuples
 
 
 def test_recorded_statements_appear_with_outcome_tags_and_rows(spark, tmp_path):
@@ -66,3 +70,46 @@ def test_applications_with_rolled_and_compressed_logs_are_kept_apart(spark, tmp_
     finished = ("QueryFinish", datetime(1970, 1, 1, 0, 0, 3), 2500, 64, 10, 100)
     assert_same_rows(log.select(QUERY_LOG.names[2:8]), [started, started, finished])
     assert log.select("query_id").distinct().count() == 2
+
+
+def test_nested_untagged_and_refused_statements(spark, tmp_path):
+    database = scratch_database(spark)
+    spark.range(1000).write.saveAsTable(f"{database}.numbers")
+    with event_log.recording(spark, str(tmp_path)):
+        with event_log.tagged(spark, "copy"):
+            spark.sql(f"CREATE TABLE {database}.copy USING parquet AS TABLE {database}.numbers")
+        with event_log.tagged(spark, "misspelt"), pytest.raises(PySparkException):
+            spark.sql(f"SELECT di FROM {database}.numbers")
+        spark.sql(f"SELECT sum(id) FROM {database}.copy").collect()
+
+    log = event_log.read_query_log(spark, str(tmp_path))
+    assert_same_rows(
+        log.selectExpr("substring_index(query_text, ' ', 1)", "entry_type", "read_rows"),
+        [
+            ("copy", "QueryStart", 0),
+            ("copy", "QueryFinish", 1000),
+            ("misspelt", "ExceptionBeforeStart", 0),
+            ("collect", "QueryStart", 0),
+            ("collect", "QueryFinish", 1000),
+        ],
+    )
+    found = latest_by_table(log, ["copy", "numbers"], database)
+    assert tuples(found.select("table_name", "read_rows")) == [("copy", 1000)]
+
+
+def test_a_log_that_has_lost_a_task_is_noticed(spark, tmp_path):
+    with event_log.recording(spark, str(tmp_path / "whole")):
+        spark.range(10, numPartitions=2).collect()
+    event_log.require_complete(spark, str(tmp_path / "whole"))
+
+    lines = next(tmp_path.rglob("events_*")).read_text().splitlines()
+    lines.remove(next(line for line in lines if event_log.TASK_END in line))
+    (tmp_path / "lossy").write_text("\n".join(lines))
+    with pytest.raises(event_log.IncompleteLog):
+        event_log.require_complete(spark, str(tmp_path / "lossy"))
+
+
+def test_the_sample_logs_give_the_entries_that_sql_states(spark, sample_root):
+    data_dir = str(sample_root / "sf0.1")
+    entries = query_log_from_event_logs(spark, data_dir).drop("query_id")
+    assert_same_rows(entries, query(data_dir, expected_sql("logged_statements")))
