@@ -1,5 +1,6 @@
 """Jobs on an export held as a table of lines: write it out, load it strictly, or merge it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import stack
 from tallyhouse.reports.shop import exports
 from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
+from tallyhouse.sources.text import BYTE_ORDER_MARK
 from tallyhouse.storage.multi_write import store_all
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import TemporaryFolder, materialize
 from tallyhouse.storage.table import UNSORTED, RowCountMismatch, StoredTable
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
@@ -17,25 +19,36 @@ EXPORT_FILES = schema_of(file_id=LONG, target=TEXT)
 SALES_TABLES = ("shop_orders", "order_items")
 
 
-def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
-    """Write an export as text files, in ``target=<table>/file=<file_id>_<part>`` subfolders.
+def write_export_files(
+    lines: DataFrame,
+    folder: str,
+    names: Mapping[str, str] | None = None,
+    lines_per_part: int = 500_000,
+) -> None:
+    """Add an export's files to a folder, as ``target=<table>/file=<file_id>``.
 
-    A long file is written in parts, so that it is not left to one task. Each part starts with a
-    header, and a cut can fall inside a quoted record, so read the parts in the raw dialect.
+    Each is a folder of parts, which readers take as one file, so a long file is not left to one
+    task. A file without a header gets the declared one. ``names`` gives tables other names.
     """
-    part_keys = ["target", "file"]
-    known = lines.where(F.col("target").isin(*SHOP_SCHEMAS))
-    file = f"concat_ws('_', file_id, line_no DIV {lines_per_part}) AS file"
-    parted = known.selectExpr("target", file, "line_no", "line_text")
+    known = lines.where(F.col("target").isin(*SHOP_SCHEMAS)).withColumnRenamed("file_id", "file")
     declared = exports.by_target(SHOP_SCHEMAS, lambda schema: f"'{','.join(schema.names)}'")
     header = f"coalesce(max(line_text) FILTER (WHERE line_no = 1), {declared})"
-    headers = parted.groupBy(part_keys).agg(F.expr(header).alias("line_text"))
+    headers = known.groupBy("target", "file").agg(F.expr(header).alias("line_text"))
+    part = f"format_string('%08d', greatest(line_no, 0) DIV {lines_per_part}) AS part"
+    # Readers drop a byte order mark that opens a part, so one that is data there is doubled.
+    marked = f"line_no % {lines_per_part} = 0 AND startswith(line_text, '{BYTE_ORDER_MARK}')"
+    text = f"if({marked}, '{BYTE_ORDER_MARK}', '') || line_text AS line_text"
+    parted = stack([headers, known.where("line_no != 1")]).selectExpr(
+        "target", "file", part, "line_no", text
+    )
+    part_keys = ["target", "file", "part"]
     (
-        stack([headers, parted.where("line_no != 1")])
+        (parted.replace(dict(names), subset="target") if names else parted)
         .repartition(*part_keys)
         .sortWithinPartitions(*part_keys, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy(part_keys)
+        .mode("append")
         .text(folder)
     )
 
@@ -53,9 +66,14 @@ def load_with_quarantine(lines: DataFrame, folder: str) -> CheckedLoad:
 
     Raises :class:`RowCountMismatch` unless, for every table, the two add up to its data lines.
     """
-    outputs = {target: (exports.accepted_rows(lines, target), UNSORTED) for target in SHOP_SCHEMAS}
-    outputs["quarantine"] = (exports.rejected_lines(lines), UNSORTED)
-    tables = store_all(lines.sparkSession, folder, outputs)
+    spark, checked = lines.sparkSession, exports.check_lines(lines)
+    with TemporaryFolder(spark, "checked_lines") as sorted_out:
+        # Every line is validated once, and each table then reads only its own subfolders.
+        checked.write.partitionBy("target", "reason").parquet(sorted_out)
+        checked = spark.read.schema(checked.schema).parquet(sorted_out).select(checked.columns)
+        outputs = {name: (exports.accepted_rows(checked, name), UNSORTED) for name in SHOP_SCHEMAS}
+        outputs["quarantine"] = (exports.rejected_lines(checked), UNSORTED)
+        tables = store_all(spark, folder, outputs)
     quarantine = tables.pop("quarantine")
     load = CheckedLoad(tables, quarantine)
     _require_balance(lines, load)

@@ -12,8 +12,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.schemas import SHOP_SCHEMAS
 from tallyhouse.storage import catalog
-from tallyhouse.storage.table import RowCountMismatch, StoredTable
-from tallyhouse.streaming.export_load import ExportLoad
+from tallyhouse.storage.table import RowCountMismatch
+from tallyhouse.streaming.export_load import ExportLoad, ExportTables, unmatched_files
 from tallyhouse.streaming.job import run
 
 log = logging.getLogger(__name__)
@@ -42,13 +42,28 @@ class ShopWarehouse:
         line_ending: str | None = None,
     ) -> None:
         """Append the files that no earlier call has loaded; see :class:`ExportLoad`."""
-        job = ExportLoad(self.spark, input_folder, self.folder, dialect, aliases)
-        run([job], job.watch(line_ending))
-        registrations = [
-            partial(catalog.register_appends, table, f"{self.database}.{name}", "load_no")
-            for name, table in {**job.tables, AUDIT_TABLE: job.audit}.items()
-        ]
-        run_together(self.spark, registrations)
+        tables = ExportTables(self.spark, self.folder, dialect, line_ending)
+        job = ExportLoad(tables, input_folder, aliases)
+        run([job], job.watch())
+        self._register(tables)
+
+    def load_file(
+        self, path: str, table: str, dialect: Dialect = "raw", line_ending: str | None = None
+    ) -> None:
+        """Append one file to one table, unless this method or :meth:`load` has loaded it before."""
+        tables = ExportTables(self.spark, self.folder, dialect, line_ending)
+        tables.load_file(path, table)
+        self._register(tables)
+
+    def start_from(self, rows: Mapping[str, DataFrame]) -> None:
+        """Fill an empty warehouse with tables that are typed already. Later loads add to them."""
+        tables = ExportTables(self.spark, self.folder)
+        tables.start_from(rows)
+        self._register(tables)
+
+    def unmatched_files(self) -> DataFrame:
+        """The files that have landed but are in no table, each with the ``name`` to map."""
+        return unmatched_files(ExportTables(self.spark, self.folder))
 
     def table(self, name: str) -> DataFrame:
         """A shop table with its declared columns, a mart, or the audit of the loaded files."""
@@ -73,12 +88,20 @@ class ShopWarehouse:
         return found
 
     def publish_marts(self) -> None:
-        """Store the five marts and put each in place of its earlier version."""
+        """Define the five marts as views of the database. They follow every later load."""
         run_together(self.spark, [partial(self._publish_mart, name) for name in MARTS])
 
     def _publish_mart(self, name: str) -> None:
-        stored = StoredTable.of(MARTS[name].over(self.table), f"{self.folder}/{name}")
-        catalog.register_snapshot(stored, f"{self.database}.{name}")
+        mart = MARTS[name]
+        inputs = {table: f"{self.database}.{table}" for table in mart.inputs}
+        catalog.define_view(self.spark, f"{self.database}.{name}", mart.statement(), **inputs)
+
+    def _register(self, tables: ExportTables) -> None:
+        registrations = [
+            partial(catalog.register_appends, table, f"{self.database}.{name}", "load_no")
+            for name, table in {**tables.tables, AUDIT_TABLE: tables.audit}.items()
+        ]
+        run_together(self.spark, registrations)
 
 
 def refresh_shop(
@@ -93,5 +116,7 @@ def refresh_shop(
     warehouse.load(input_folder, **load_options)
     row_counts = warehouse.verify()
     log.info("rows in %s: %s", database, row_counts)
+    if unmatched := warehouse.unmatched_files().count():
+        log.warning("%d files under %s match no table, and wait for an alias", unmatched, input_folder)
     warehouse.publish_marts()
     return warehouse

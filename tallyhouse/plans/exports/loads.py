@@ -13,30 +13,73 @@ from tallyhouse.jobs.exports import (
     write_export_files,
 )
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
-from tallyhouse.operators.joins import sums
+from tallyhouse.operators.joins import stack
 from tallyhouse.reports.shop.exports import typed_table
 from tallyhouse.reports.shop.marts import MARTS, digest
+from tallyhouse.sources.schemas import SHOP_SCHEMAS
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.catalog import publish_view
-from tallyhouse.storage.scratch import TemporaryFolder, scratch_folder, unique_name
+from tallyhouse.storage.scratch import TemporaryFolder, materialize, scratch_folder, unique_name
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
 
+FILE_ID = "bigint(substring_index(source_file, '/file=', -1)) AS file_id"
+
 
 def shop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's files into nine typed tables, publish a preview of each and count it."""
-    warehouse = _loaded_warehouse(spark, data_dir)
+    warehouse = _new_warehouse(spark)
+    with _landed_export(spark, data_dir) as landing:
+        warehouse.load(landing, line_ending="\n")
     for name, preview in warehouse.previews(rows=5).items():
         publish_view(preview, f"{name}_preview")
     return warehouse.row_counts()
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the export's files into their tables, and return the audit row of each file."""
-    file_id = F.regexp_extract("source_file", r".*/file=(-?[0-9]+)_", 1).cast("long")
-    parts = _loaded_warehouse(spark, data_dir).table(AUDIT_TABLE)
-    files = parts.groupBy(file_id.alias("file_id"), "target")
-    return files.agg(*sums("row_count", "complete_rows"))
+    """Stream the export's files into their tables in two arrivals, and return the audit."""
+    lines, warehouse = read_table(spark, data_dir, "csv_lines"), _new_warehouse(spark)
+    with TemporaryFolder(spark, "export") as landing:
+        for arrival in range(2):
+            write_export_files(lines.where(f"pmod(hash(file_id), 2) = {arrival}"), landing)
+            warehouse.load(landing, line_ending="\n")
+    return warehouse.table(AUDIT_TABLE).selectExpr(FILE_ID, "target", "row_count", "complete_rows")
+
+
+def csv_named_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load payment files whose names match no table: one by its path, the rest by an alias."""
+    table, name = "order_payments", "card_ledger"
+    lines, warehouse = read_table(spark, data_dir, "csv_lines"), _new_warehouse(spark)
+    (first_file,) = lines.where(F.col("target") == table).agg(F.min("file_id")).first()
+    with TemporaryFolder(spark, "export") as landing:
+        write_export_files(lines, landing, names={table: name})
+        warehouse.load(landing, line_ending="\n")
+        publish_view(warehouse.unmatched_files(), "unmatched_files")
+        if first_file is not None:
+            path = f"{landing}/target={name}/file={first_file}"
+            warehouse.load_file(path, table, line_ending="\n")
+        (named_load,) = warehouse.table(AUDIT_TABLE).agg(F.max("load_no")).first()
+        warehouse.load(landing, aliases={name: table}, line_ending="\n")
+    route = F.when(F.col("load_no") == named_load, "name").otherwise("mapping").alias("loaded_by")
+    stored = spark.table(f"{warehouse.database}.{table}")
+    return stored.select(F.expr(FILE_ID), *SHOP_SCHEMAS[table].names, route)
+
+
+def shop_marts_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the marts once as database views, and read them before and after a later load."""
+    warehouse = _new_warehouse(spark)
+    inputs = {name for mart in MARTS.values() for name in mart.inputs}
+    warehouse.start_from({name: read_table(spark, data_dir, name) for name in inputs})
+    warehouse.publish_marts()
+
+    def read_views(stage: str) -> DataFrame:
+        views = {name: spark.sql(f"SELECT * FROM {warehouse.database}.{name}") for name in MARTS}
+        return digest(views).select(F.lit(stage).alias("stage"), "*")
+
+    before = materialize(read_views("before"), "marts_before")
+    with _landed_export(spark, data_dir) as landing:
+        warehouse.load(landing, line_ending="\n")
+    return stack([before, read_views("after")])
 
 
 def shop_csv_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +130,5 @@ def _landed_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield landing
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> ShopWarehouse:
-    warehouse = ShopWarehouse(spark, unique_name("shop"), scratch_folder(spark, "shop"))
-    with _landed_export(spark, data_dir) as landing:
-        warehouse.load(landing, line_ending="\n")
-    return warehouse
+def _new_warehouse(spark: SparkSession) -> ShopWarehouse:
+    return ShopWarehouse(spark, unique_name("shop"), scratch_folder(spark, "shop"))

@@ -99,26 +99,13 @@ def _canonical_text(field: str, data_type: DataType) -> str:
     return f"string({value} + 0D)" if data_type == DOUBLE else f"string({value})"
 
 
-def accepted_rows(lines: DataFrame, target: str, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
-    """The typed rows of the lines of one table that :func:`rejected_lines` finds no fault in."""
-    checked = _check_lines(lines, {target: schemas[target]})
-    return typed_columns(checked.where("reason IS NULL"), schemas[target])
-
-
-def rejected_lines(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
-    """The faulty data lines in the raw dialect, each with the first ``reason`` that applies.
+def check_lines(lines: DataFrame, schemas: Schemas = SHOP_SCHEMAS) -> DataFrame:
+    """The data lines in the raw dialect, each with the first ``reason`` to reject it, if any.
 
     ``blank`` is an empty line, ``field_count`` one with too few or too many fields, and
     ``bad_value`` one with a field that is not of its type; ``bad_column`` names the leftmost.
     """
-    checked = _check_lines(lines, schemas).where("reason IS NOT NULL")
-    return checked.selectExpr(
-        *lines.columns, "reason", "if(reason = 'bad_value', bad_column, NULL) AS bad_column"
-    )
-
-
-def _check_lines(lines: DataFrame, schemas: Schemas) -> DataFrame:
-    return raw_records(lines.where(F.col("target").isin(*schemas))).selectExpr(
+    checked = raw_records(lines.where(F.col("target").isin(*schemas))).selectExpr(
         "*",
         f"{by_target(schemas, _first_bad_column)} AS bad_column",
         f"""CASE
@@ -127,6 +114,19 @@ def _check_lines(lines: DataFrame, schemas: Schemas) -> DataFrame:
             WHEN bad_column IS NOT NULL THEN 'bad_value'
         END AS reason""",
     )
+    return checked.selectExpr(
+        *lines.columns, "reason", "if(reason = 'bad_value', bad_column, NULL) AS bad_column"
+    )
+
+
+def accepted_rows(checked: DataFrame, target: str) -> DataFrame:
+    """The typed rows of the lines of one table that :func:`check_lines` found no fault in."""
+    return typed_table(checked.where("reason IS NULL"), target)
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines that :func:`check_lines` found a fault in."""
+    return checked.where("reason IS NOT NULL")
 
 
 def by_target(schemas: Schemas, expression: Callable[[StructType], object]) -> str:

@@ -11,18 +11,21 @@ therefore starts from the text reader. There are two dialects:
     A field in double quotes may hold separators, line feeds and doubled quotes. Empty lines
     between records are skipped, and an empty field is null.
 
-In both, line 1 is the header, missing fields are null and surplus fields are dropped.
+In both, line 1 is the header, missing fields are null and surplus fields are dropped. A folder
+named ``file=<anything>`` is one file in parts, which follow one another in the order of their paths.
 """
 
 import re
 from collections.abc import Sequence
-from typing import Literal
+from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.fields import typed_field
+from tallyhouse.operators.joins import shared, stack
 from tallyhouse.operators.ranking import prefix_sums
 from tallyhouse.storage.scratch import materialize
 
@@ -35,6 +38,12 @@ LINES_PER_BAND = 100_000
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
+def source_file(path: str = "_metadata.file_path") -> Column:
+    """The ``source_file`` that a scanned path belongs to, as a URI that all scans spell alike."""
+    spelt_alike = F.regexp_replace(path, "^([a-z0-9]+):///", "$1:/")
+    return F.regexp_replace(spelt_alike, "^(.*/file=[^/]+)/.*", "$1").alias("source_file")
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -44,7 +53,8 @@ def read_delimited(
     header: bool = True,
 ) -> DataFrame:
     """Read the delimited files at ``path`` with a declared schema."""
-    scan = materialize(with_scan_order(with_splits(spark.read.text(path))), "lines")
+    text = spark.read.text(path, recursiveFileLookup=True)
+    scan = materialize(with_scan_order(with_splits(text)), "lines")
     lines = number_lines(scan, materialize(describe_splits(scan), "splits"))
     if not header:
         lines = lines.withColumn("line_no", F.col("line_no") + 1)
@@ -52,9 +62,9 @@ def read_delimited(
 
 
 def with_splits(text_scan: DataFrame) -> DataFrame:
-    """Each ``line_text`` of a batch or streaming scan, with the file and split it came from."""
+    """Each ``line_text`` of a scan, with the physical file, ``part``, and the split it came from."""
     return text_scan.selectExpr(
-        "_metadata.file_path AS source_file",
+        "_metadata.file_path AS part",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
@@ -70,23 +80,23 @@ def with_scan_order(scan: DataFrame) -> DataFrame:
 
 def describe_splits(scan: DataFrame) -> DataFrame:
     """One row per split, with the ``shift`` that turns its scan order into line numbers."""
-    splits = scan.groupBy("source_file", "split_start").agg(
-        F.expr("count(*) AS lines"), F.expr("max(scan_order) AS last_order")
+    splits = scan.groupBy("part", "split_start").agg(
+        source_file("part"), F.expr("count(*) AS lines"), F.expr("max(scan_order) AS last_order")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
-    shift = (last_line_no - F.col("last_order")).alias("shift")
-    return splits.select("source_file", "split_start", shift)
+    in_order = Window.partitionBy("source_file").orderBy("part", "split_start")
+    shift = (F.sum("lines").over(in_order) - F.col("last_order")).alias("shift")
+    return splits.select("source_file", "part", "split_start", shift)
 
 
 def number_lines(scan: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` in its file, from 1, without sorting any file.
+    """Give each line its ``source_file`` and its ``line_no`` there, from 1, without sorting any file.
 
     Store the ``splits`` first. Spark then sees how small they are, and leaves the lines in place.
     """
     return (
-        scan.join(splits, ["source_file", "split_start"])
+        scan.join(splits, ["part", "split_start"])
         .withColumn("line_no", F.expr("scan_order + shift"))
-        .drop("split_start", "scan_order", "shift")
+        .drop("part", "split_start", "scan_order", "shift")
     )
 
 
@@ -104,11 +114,16 @@ def typed_rows(
     The columns to ``keep`` come first. The quoted dialect tells files apart by ``file_column``,
     and can keep only that column, since its records are not lines.
     """
+    require_dialect(dialect)
     if dialect == "raw":
         return typed_columns(raw_records(lines, separator), schema, keep)
-    if dialect == "quoted":
-        return typed_columns(quoted_records(lines, file_column, separator), schema, keep)
-    raise ValueError(f"unknown dialect {dialect!r}")
+    return typed_columns(quoted_records(lines, file_column, separator), schema, keep)
+
+
+def require_dialect(dialect: str) -> None:
+    """Raise an error unless this is one of the dialects."""
+    if dialect not in get_args(Dialect):
+        raise ValueError(f"unknown dialect {dialect!r}")
 
 
 def typed_columns(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -138,45 +153,57 @@ def quoted_records(lines: DataFrame, file_column: str, separator: str = ",") ->
         is_quoted = text.startswith('"') & text.endswith('"')
         return F.nullif(F.when(is_quoted, inner).otherwise(text), F.lit(""))
 
-    marked = lines.where("line_no != 1").withColumn("edges", _is_edge(stop).cast("int"))
-    records = _join_quoted_lines(marked, file_column).where("record != ''")
+    data_lines = lines.where("line_no != 1").select(file_column, "line_no", "line_text")
+    spans = _quoted_spans(data_lines, file_column, stop)
+    records = _join_spans(data_lines, spans, file_column).where("record != ''")
     return records.select(file_column, F.transform(written, unquote).alias("fields"))
 
 
-def _is_edge(stop: str) -> Column:
-    """Whether a line opens a quoted field that goes on below, or closes one from above.
+def _quoted_spans(lines: DataFrame, file_column: str, stop: str) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of every record that has several.
 
-    Such a line has an odd number of quotes, but so has one with a stray quote, as in ``5" nail``.
+    An *edge* is a line that could open a quoted field that goes on below, or close one from above;
+    a stray quote, as in ``5" nail``, does neither. Edges open and close in turn, so counting them
+    tells which does which, with no task reading the whole file. An edge that can do only one of the
+    two sets the count right again, and an opening line that the next edge cannot close stays alone.
     """
     whole_field = f'(?:"{QUOTED_TEXT}"|[^"{stop}]*+)'
-    opens = f'(?:{whole_field}{stop})*+"{QUOTED_TEXT}'
-    closes = f'{QUOTED_TEXT}"(?:{stop}{whole_field})*+'
     line = F.col("line_text")
-    return line.contains('"') & line.rlike(rf"\A(?:{opens}|{closes})\z")
-
+    edges = lines.where(line.contains('"')).select(
+        file_column,
+        "line_no",
+        F.expr(f"line_no DIV {LINES_PER_BAND} AS band"),
+        line.rlike(rf'\A(?:{whole_field}{stop})*+"{QUOTED_TEXT}\z').alias("opens"),
+        line.rlike(rf'\A{QUOTED_TEXT}"(?:{stop}{whole_field})*+\z').alias("closes"),
+        F.lit(1).alias("edges"),
+    )
+    edges = shared(edges.where("opens OR closes").repartition(file_column, "band"))
+    down_the_file = partial(prefix_sums, within=[file_column], band=F.col("band"), order="line_no")
+    # The lowest bit of the latest hint is the parity of the edges that open from there on.
+    hint = F.expr("if(opens AND closes, 0, 2 * line_no + (edges_before + int(closes)) % 2)")
+    hinted = down_the_file(edges, ["edges"]).withColumn("hint", hint)
+    return (
+        down_the_file(hinted, ["hint", "line_no"], maxima=True)
+        .where("closes AND (edges_before + hint_before) % 2 = 1")
+        .selectExpr(file_column, "line_no_before AS first_line", "line_no AS last_line")
+    )
 
-def _join_quoted_lines(lines: DataFrame, file_column: str) -> DataFrame:
-    """Put the lines of each multi-line record back together, as ``record``.
 
-    Such records begin and end at the lines marked in ``edges``, so counting those down a file
-    tells which record a line is in, with no task reading the whole file. Lines after an edge that
-    nothing closes stay apart rather than forming one giant record.
-    """
-    counted = prefix_sums(
-        lines.select(file_column, "line_no", "line_text", "edges"),
-        ["edges"],
-        within=[file_column],
-        band=F.expr(f"line_no DIV {LINES_PER_BAND}"),
-        order="line_no",
+def _join_spans(lines: DataFrame, spans: DataFrame, file_column: str) -> DataFrame:
+    """Each ``record``: the lines of a span put back together, or any other line by itself."""
+    bands = f"sequence(first_line DIV {LINES_PER_BAND}, last_line DIV {LINES_PER_BAND})"
+    starts = spans.selectExpr(
+        file_column, f"explode({bands}) AS band", "first_line AS line_no", "last_line"
     )
-    placed = counted.selectExpr(
-        file_column,
-        "line_no",
-        "line_text",
-        "edges_before DIV 2 AS span",
-        "(edges = 1 OR edges_before % 2 = 1) AND span < edges_total DIV 2 AS in_span",
+    banded = lines.withColumn("band", F.expr(f"line_no DIV {LINES_PER_BAND}"))
+    in_band = Window.partitionBy(file_column, "band").orderBy("line_no")
+    placed = (
+        stack([banded, starts])
+        .withColumn("span", F.max("last_line").over(in_band))
+        .where("last_line IS NULL")
+        .withColumn("in_span", F.expr("coalesce(line_no <= span, false)"))
     )
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    spans = placed.where("in_span").groupBy(file_column, "span")
-    joined = spans.agg(F.expr(rf"array_join({in_order}, '\n') AS record")).drop("span")
+    gathered = placed.where("in_span").groupBy(file_column, "span")
+    joined = gathered.agg(F.expr(rf"array_join({in_order}, '\n') AS record")).drop("span")
     return placed.where("NOT in_span").selectExpr(file_column, "line_text AS record").union(joined)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage import files
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.scratch import scratch_folder, unique_name
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.table import Segment, StoredTable
 
 SORT_KEYS_PROPERTY = "tallyhouse.sort_keys"
 
@@ -83,25 +83,29 @@ def register_appends(table: StoredTable, name: str, step_column: str) -> None:
         f"USING parquet PARTITIONED BY ({_identifier(step_column)} bigint) "
         f"LOCATION {_location(spark, table.path)}"
     )
+    add_steps(table, table.live_segments(), name, step_column)
+
+
+def add_steps(table: StoredTable, segments: Sequence[Segment], name: str, step_column: str) -> None:
+    """Show further segments in an entry that :func:`register_appends` has made."""
     partitions = " ".join(
         f"PARTITION ({_identifier(step_column)} = {segment.first}) "
-        f"LOCATION {_location(spark, table.folder(segment))}"
-        for segment in table.live_segments()
+        f"LOCATION {_location(table.spark, table.folder(segment))}"
+        for segment in segments
     )
     if partitions:
-        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {partitions}")
+        table.spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {partitions}")
 
 
-def register_snapshot(table: StoredTable, name: str) -> None:
-    """Point a catalog table at a stored table that has just been replaced or compacted."""
-    spark = table.spark
-    (segment,) = table.live_segments()
-    location = _location(spark, table.folder(segment))
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {location}")
-    else:
-        columns = _columns(table.schema, {})
-        spark.sql(f"CREATE TABLE {_identifier(name)} ({columns}) USING parquet LOCATION {location}")
+def define_view(spark: SparkSession, name: str, statement: str, **tables: str) -> None:
+    """Keep a statement in the catalog, in place of any earlier one, to be run at every read.
+
+    ``tables`` gives the catalog name for each ``{placeholder}`` in the statement.
+    """
+    select = statement.format(**{key: _identifier(table) for key, table in tables.items()})
+    # Replacing drops the old view first, whereas altering leaves readers no gap.
+    verb = "ALTER" if spark.catalog.tableExists(_identifier(name)) else "CREATE"
+    spark.sql(f"{verb} VIEW {_identifier(name)} AS {select}")
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

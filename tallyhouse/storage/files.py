@@ -1,5 +1,7 @@
 """Folder operations on whichever file system the cluster's Hadoop settings give for a path."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def as_pattern(path: str) -> str:
+    """A glob for Spark's readers that matches this one path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, target = resolve(spark, folder)

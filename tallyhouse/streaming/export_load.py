@@ -1,10 +1,12 @@
-"""Loading shop export files into their typed tables as they land, each file exactly once."""
+"""Loading shop export files into their typed tables, as they land or by name, each exactly once."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,37 +16,45 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
+from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import TemporaryFolder, cached, materialize_in
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.job import StreamJob, watch_folder
 
 AUDIT = schema_of(source_file=TEXT, target=TEXT, row_count=LONG, complete_rows=LONG)
+ARRIVALS = schema_of(source_file=TEXT, name=TEXT, length=LONG)
+CLAIMS = schema_of(source_file=TEXT, target=TEXT, length=LONG, dialect=TEXT, line_ending=TEXT)
+LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # A load is cached while its tables are written, so a backlog is taken in pieces of this size.
 BYTES_PER_CORE = 512 * 1024 * 1024
+FILES_PER_LOAD = 10_000
 
 
-class ExportLoad(StreamJob):
-    """Appends the files under ``landing`` to the nine typed tables under ``folder``.
+class UnknownTable(ValueError):
+    """A file was directed to a table that the shop does not have."""
 
-    The first name below the landing folder picks the table: ``customers.csv``, ``customers/...``
-    or ``target=customers/...``. ``aliases`` maps other names to tables, and all else is ignored.
-    Each row records its ``source_file``, and each file gets a row in the table ``audit``.
+
+class ExportTables:
+    """The nine typed tables under ``folder``, and the ``audit`` with a row per loaded file.
+
+    A load first claims its files, then writes the tables, and last the audit, all under one step. A
+    file is claimed only once, and a load that stopped midway is completed before the next begins.
+    Each row records its ``source_file``. By default a line ends at LF, CR or CR LF.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        landing: str,
         folder: str,
         dialect: Dialect = "raw",
-        aliases: Mapping[str, str] | None = None,
+        line_ending: str | None = None,
     ):
-        super().__init__(spark, folder)
-        self.landing = files.qualified(spark, landing)
-        self.dialect = dialect
-        self.aliases = dict(aliases or {})
+        delimited.require_dialect(dialect)
+        self.spark, self.folder = spark, folder
+        self._reading = (dialect, line_ending)
+        self._claims = StoredTable(spark, f"{folder}/load_claims", CLAIMS)
         self.audit = StoredTable(spark, f"{folder}/load_audit", AUDIT)
         lineage = StructField("source_file", TEXT)
         self.tables = {
@@ -52,54 +62,154 @@ class ExportLoad(StreamJob):
             for name, schema in SHOP_SCHEMAS.items()
         }
 
-    def watch(self, line_ending: str | None = None) -> DataFrame:
-        """The stream to run this job on. By default a line ends at LF, CR or CR LF."""
-        cores = self.spark.sparkContext.defaultParallelism
-        options = {"maxBytesPerTrigger": BYTES_PER_CORE * cores}
-        if line_ending:
-            options["lineSep"] = line_ending
-        return watch_folder(self.spark, self.landing, schema_of(value=TEXT), "text", **options)
+    def load_file(self, path: str, table: str) -> None:
+        """Append one file to one table, whatever its name, unless it was loaded before."""
+        _require_tables(table)
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"no file at {path}")
+        pattern = files.as_pattern(files.qualified(self.spark, path))
+        listing = self.spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+        found = listing.groupBy(delimited.source_file()).agg(*sums("length"))
+        self.load(found.withColumn("target", F.lit(table)))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = self._with_target(delimited.with_splits(stream))
-        return lines.where(F.col("target").isin(*self.tables))
+    def load(self, offered: DataFrame) -> None:
+        """Load the unclaimed ones of some files, given as ``source_file``, ``target``, ``length``."""
+        self._complete_claimed_load()
+        budget = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        while True:
+            new = offered.join(self._claims.read(), "source_file", "left_anti")
+            waiting = new.select(CLAIMS.names[:3]).orderBy("source_file").take(FILES_PER_LOAD + 1)
+            totals = accumulate(file.length for file in waiting[:FILES_PER_LOAD])
+            fitting = max(1, sum(total <= budget for total in totals))
+            if waiting:
+                claims = [Row(*CLAIMS.names)(*file, *self._reading) for file in waiting[:fitting]]
+                self._load_claims(claims, self._claim(claims))
+            if len(waiting) <= fitting:
+                return
 
-    def next_step(self) -> int:
-        return self.audit.next_step()
+    def start_from(self, rows: Mapping[str, DataFrame]) -> None:
+        """Make typed rows that come from no file the first load, unless there has been one."""
+        _require_tables(*rows)
+        if self._claims.next_step() > 0:
+            raise FileExistsError(f"{self.folder} has been loaded into already")
+        no_file = F.lit(None).cast("string")
+        typed = {name: table.withColumn("source_file", no_file) for name, table in rows.items()}
+        self._store(typed, constant_rows(self.spark, [], CLAIMS), step=0)
+        self._claim([])
 
-    def store(self, batch: DataFrame, step: int) -> None:
-        """Write the tables, then the audit. A restart writes only those that are still missing."""
-        if step < self.next_step():
-            return
-        scan = delimited.with_scan_order(batch)
+    def not_loaded(self, listed: DataFrame) -> DataFrame:
+        """Those of some files that were not loaded, or not at their present ``length``."""
+        return listed.join(self._claims.read(), ["source_file", "length"], "left_anti")
+
+    def _claim(self, claims: Sequence[Row]) -> int:
+        step = self._claims.next_step()
+        self._claims.append(constant_rows(self.spark, claims, CLAIMS).coalesce(1), step)
+        return step
+
+    def _complete_claimed_load(self) -> None:
+        step, claimed = self.audit.next_step(), self._claims.next_step()
+        if claimed > step:
+            self._load_claims(self._claims.read_step(step).collect(), step)
+        elif claimed == 0 and any(table.next_step() for table in self.tables.values()):
+            raise RuntimeError(f"the first rows of {self.folder} are incomplete; give them again")
+
+    def _load_claims(self, claims: Sequence[Row], step: int) -> None:
+        paths = [files.as_pattern(unquote(claim.source_file)) for claim in claims]
+        text = self.spark.read.text(paths, lineSep=claims[0].line_ending, recursiveFileLookup=True)
+        scan = delimited.with_scan_order(delimited.with_splits(text))
+        targets = constant_rows(self.spark, claims, CLAIMS).select("source_file", "target")
         with cached(scan), TemporaryFolder(self.spark, "splits") as folder:
-            splits = materialize_in(delimited.describe_splits(scan), folder)
-            landed = self._with_target(splits.select("source_file"))
-            targets = [row.target for row in landed.select("target").distinct().collect()]
-            lines = delimited.number_lines(scan, splits)
-            loads = [partial(self._load_table, lines, target, step) for target in targets]
-            no_rows = landed.selectExpr("*", "0 AS row_count", "0 AS complete_rows")
-            counted = stack([no_rows, *run_together(self.spark, loads)])
-            per_file = counted.groupBy("source_file", "target")
-            self.audit.append(per_file.agg(*sums("row_count", "complete_rows")), step)
-
-    def _load_table(self, lines: DataFrame, target: str, step: int) -> DataFrame:
-        """Append one table's lines, and return what each stored row adds to the audit."""
-        table, schema = self.tables[target], SHOP_SCHEMAS[target]
-        own = lines.where(F.col("target") == target)
-        typed = delimited.typed_rows(
-            own, schema, self.dialect, keep=["source_file"], file_column="source_file"
-        )
-        table.append(typed, step)
+            splits = delimited.describe_splits(scan).join(targets, "source_file")
+            lines = delimited.number_lines(scan, materialize_in(splits, folder))
+            typed = {
+                target: delimited.typed_rows(
+                    lines.where(F.col("target") == target),
+                    SHOP_SCHEMAS[target],
+                    claims[0].dialect,
+                    keep=["source_file"],
+                    file_column="source_file",
+                )
+                for target in {claim.target for claim in claims}
+            }
+            self._store(typed, targets, step)
+
+    def _store(self, typed: Mapping[str, DataFrame], claims: DataFrame, step: int) -> None:
+        """Write the tables, then the audit. A restart writes only those that are still missing."""
+        appends = [partial(self._append, target, rows, step) for target, rows in typed.items()]
+        no_rows = claims.selectExpr("source_file", "target", "0 AS row_count", "0 AS complete_rows")
+        counted = stack([no_rows, *run_together(self.spark, appends)])
+        per_file = counted.groupBy("source_file", "target")
+        self.audit.append(per_file.agg(*sums("row_count", "complete_rows")), step)
+
+    def _append(self, target: str, rows: DataFrame, step: int) -> DataFrame:
+        """Append to one table, and return what each stored row adds to the audit."""
+        table = self.tables[target]
+        table.append(rows, step)
         return table.read_step(step).selectExpr(
             "source_file",
             f"'{target}' AS target",
             "1 AS row_count",
-            f"int({is_complete(schema.names)}) AS complete_rows",
+            f"int({is_complete(SHOP_SCHEMAS[target].names)}) AS complete_rows",
         )
 
-    def _with_target(self, rows: DataFrame) -> DataFrame:
+
+class ExportLoad(StreamJob):
+    """Records every file that lands under ``landing``, and loads those that name a table.
+
+    The first name below the landing folder picks the table: ``customers.csv``, ``customers/...``
+    or ``target=customers/...``. ``aliases`` maps other names to tables. A file that matches nothing
+    stays on record, and is loaded by the first run whose aliases give it a table.
+    """
+
+    def __init__(self, tables: ExportTables, landing: str, aliases: Mapping[str, str] | None = None):
+        super().__init__(tables.spark, tables.folder)
+        self.tables = tables
+        self.landing = files.qualified(self.spark, landing)
+        self.aliases = dict(aliases or {})
+        _require_tables(*self.aliases.values())
+        self._arrivals = _arrivals(tables)
+
+    def watch(self) -> DataFrame:
+        """The stream to run this job on."""
+        return watch_folder(self.spark, self.landing, StructType.fromDDL(LISTING), "binaryFile")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         depth = len(re.split("/+", self.landing.rstrip("/")))
-        name = F.regexp_extract("source_file", rf"^(?:[^/]+/+){{{depth}}}(?:target=)?([^/.]*)", 1)
-        named = rows.withColumn("target", name)
-        return named.replace(self.aliases, subset="target") if self.aliases else named
+        name = F.regexp_extract("path", rf"^(?:[^/]+/+){{{depth}}}(?:target=)?([^/.]*)", 1)
+        return stream.select(delimited.source_file(), name.alias("name"), "length")
+
+    def next_step(self) -> int:
+        return self._arrivals.next_step()
+
+    def on_start(self) -> None:
+        """Load the earlier arrivals that have a table by now."""
+        if self.next_step() > 0:
+            self._load(self._arrivals.read())
+
+    def store(self, batch: DataFrame, step: int) -> None:
+        self._arrivals.append(batch, step)
+        self._load(self._arrivals.read_step(step))
+
+    def _load(self, arrivals: DataFrame) -> None:
+        named = _whole_files(arrivals).withColumnRenamed("name", "target")
+        if self.aliases:
+            named = named.replace(self.aliases, subset="target")
+        self.tables.load(named.where(F.col("target").isin(*SHOP_SCHEMAS)))
+
+
+def unmatched_files(tables: ExportTables) -> DataFrame:
+    """``source_file``, ``length`` and ``name`` of the landed files that no load has taken."""
+    return tables.not_loaded(_whole_files(_arrivals(tables).read()))
+
+
+def _arrivals(tables: ExportTables) -> StoredTable:
+    return StoredTable(tables.spark, f"{tables.folder}/load_arrivals", ARRIVALS)
+
+
+def _whole_files(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("source_file", "name").agg(*sums("length"))
+
+
+def _require_tables(*names: str) -> None:
+    if unknown := sorted(set(names) - set(SHOP_SCHEMAS)):
+        raise UnknownTable(f"no such shop table: {', '.join(unknown)}")

@@ -80,6 +80,10 @@ class StreamJob(ABC):
     def next_step(self) -> int:
         """The step after the last one that is stored in full."""
 
+    def on_start(self) -> None:
+        """Called before the query starts or resumes."""
+        return
+
     def on_idle(self) -> None:
         """Called regularly by :func:`catch_up`, whether or not rows arrive."""
         return
@@ -91,6 +95,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the query. Without an ``interval``, it stops when it has caught up."""
         self._require_matching_checkpoint()
+        self.on_start()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(*streams)

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.exact import MONEY
+from tallyhouse.operators.joins import sums
 from tallyhouse.operators.ranking import summary_running_total
 from tallyhouse.reports.shop.facts import (
     delivered_order_months,
@@ -22,6 +23,9 @@ ORDER_MONTHS = schema_of(order_id=TEXT, month=DATE, copies=LONG)
 ITEM_TOTALS = schema_of(order_id=TEXT, item_rows=LONG, gross=AMOUNT, freight=AMOUNT)
 MONTH_TOTALS = f"month date, item_rows bigint, added_rows bigint, gross {MONEY}, freight {MONEY}"
 
+# This many summaries of equally many deliveries are merged into one.
+MERGE_FACTOR = 4
+
 
 class MonthlyTotals:
     """Stored totals over all pairs of a delivered order row and an item row of that order.
@@ -29,7 +33,8 @@ class MonthlyTotals:
     New orders can match old items and the reverse, so a per-order summary of each delivery is
     kept. A delivery adds the pairs of its orders with all items, and of older orders with its
     items. Its own summaries are stored first; when they are small, Spark broadcasts them, and the
-    history is scanned but not shuffled.
+    history is scanned but not shuffled. Older summaries are merged in tiers, so that their number,
+    and how often an order is rewritten, grow only with the logarithm of the deliveries.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,8 +55,8 @@ class MonthlyTotals:
         run_together(
             self._spark,
             [
-                lambda: self._orders.append(delivered_order_months(orders), step),
-                lambda: self._items.append(order_item_totals(items), step),
+                lambda: _extend(self._orders, delivered_order_months(orders), step),
+                lambda: _extend(self._items, order_item_totals(items), step),
             ],
         )
         old_orders, new_orders = _before_and_at(self._orders, step)
@@ -78,6 +83,18 @@ class MonthlyTotals:
         )
 
 
+def _extend(history: StoredTable, summary: DataFrame, step: int) -> None:
+    """Condense the summaries of the earlier deliveries where that is due, and add a new one."""
+    keys = [name for name in history.schema.names if name in ("order_id", "month")]
+    totals = sums(*(name for name in history.schema.names if name not in keys))
+    while True:
+        latest = [each for each in history.live_segments() if each.last < step][-MERGE_FACTOR:]
+        if len(latest) < MERGE_FACTOR or latest[0].rewrites != latest[-1].rewrites:
+            break
+        history.condense(latest, lambda rows: rows.groupBy(keys).agg(*totals).to(history.schema))
+    history.append(summary, step)
+
+
 def _before_and_at(table: StoredTable, step: int) -> tuple[DataFrame, DataFrame]:
     before = [segment for segment in table.live_segments() if segment.last < step]
     return table.read(before), table.read_step(step)

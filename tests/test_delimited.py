@@ -77,6 +77,22 @@ def test_an_unclosed_quote_swallows_neither_later_lines_nor_other_files(spark):
     assert_same_rows(sellers.select("seller_id", "seller_zip_code_prefix"), expected)
 
 
+def test_two_unclosed_quotes_do_not_pair_up(spark):
+    texts = {2: 's,"open', 300_000: 's,"open too', 300_002: 's,"two', 300_003: 'lines"'}
+    cases = " ".join(f"WHEN {line_no} THEN '{text}'" for line_no, text in texts.items())
+    lines = spark.range(1, 300_004).selectExpr(
+        "1 file_id", "'sellers' target", "id line_no", f"CASE id {cases} ELSE 's,1' END line_text"
+    )
+    zips = typed_table(lines, "sellers", "quoted").groupBy("seller_zip_code_prefix").count()
+    assert_same_rows(zips, [("1", 299_998), ('"open', 1), ('"open too', 1), ("two\nlines", 1)])
+
+
+def test_a_closing_quote_without_an_opening_one_disturbs_no_later_record(spark):
+    lines = table(spark, "csv_lines", export_file("sellers", 's1,5"', 's2,"', '"', "s3,plain"))
+    sellers = typed_table(lines, "sellers", "quoted").select("seller_id", "seller_zip_code_prefix")
+    assert_same_rows(sellers, [("s1", '5"'), ("s2", "\n"), ("s3", "plain")])
+
+
 def test_stray_quotes_inside_fields_join_no_lines(spark):
     texts = ['s1,5" nail', "s2,plain", 's3,7" nail', 's4,"two', 'lines"']
     lines = table(spark, "csv_lines", export_file("sellers", *texts))

@@ -1,5 +1,7 @@
 """Loading and merging exports more than once, and across failures."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,9 +13,12 @@ from tallyhouse.jobs.exports import (
 )
 from tallyhouse.jobs.warehouse import AUDIT_TABLE, ShopWarehouse, refresh_shop
 from tallyhouse.reports.shop import exports
+from tallyhouse.sources.event_log import read_query_log, recording
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.scratch import unique_name
 from tallyhouse.storage.table import RowCountMismatch, StoredTable
+from tallyhouse.streaming import export_load, monthly_totals
 from tallyhouse.streaming.monthly_totals import MonthlyTotals
 from tests.support.checks import assert_same_rows, tuples
 from tests.support.rows import export_file, item, order, table
@@ -94,12 +99,63 @@ def test_a_refresh_puts_new_marts_in_place_of_the_old(spark, inbox):
         assert tuples(months.select("year_month", "total_orders")) == [("2025-03", total)]
 
 
-def test_a_long_file_is_written_in_parts_that_each_have_a_header(spark, tmp_path):
-    lines = table(spark, "csv_lines", export_file("sellers", "a", "", "c", "d"))
-    write_export_files(lines, str(tmp_path / "out"), lines_per_part=4)
-    declared = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
-    parts = [file.read_text() for file in sorted(tmp_path.rglob("part-*"))]
-    assert parts == ["header\na\n\n", f"{declared}\nc\nd\n"]
+def test_a_file_that_matches_no_table_is_reported_and_loaded_once_it_does(inbox, warehouse):
+    inbox.land("orders_2025.csv", "o1", "o2")
+    warehouse.load(inbox.path)
+    assert tuples(warehouse.unmatched_files().select("name")) == [("orders_2025",)]
+    for _ in range(2):
+        warehouse.load(inbox.path, aliases={"orders_2025": "shop_orders"})
+    assert loaded(warehouse) == {"shop_orders": 2}
+    assert warehouse.unmatched_files().isEmpty()
+
+
+def test_a_named_file_is_loaded_alone_and_by_neither_route_again(inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(export_load, "FILES_PER_LOAD", 1)
+    for name in ("a [1], 100%.csv", "b.csv", "c.csv"):
+        inbox.land(f"sellers/{name}", "s1")
+    path = f"{inbox.path}/sellers/a [1], 100%.csv"
+    with pytest.raises(export_load.UnknownTable):
+        warehouse.load_file(path, "merchants")
+    with pytest.raises(FileNotFoundError):
+        warehouse.load_file(f"{path}.missing", "sellers")
+    for _ in range(2):
+        warehouse.load_file(path, "sellers")
+    assert loaded(warehouse) == {"sellers": 1}
+    warehouse.load(inbox.path)
+    warehouse.load_file(f"{inbox.path}/sellers/b.csv", "sellers")
+    assert loaded(warehouse) == {"sellers": 3}
+
+
+def test_another_session_sees_a_later_load_through_the_published_marts(spark, inbox, warehouse):
+    warehouse.start_from({"shop_orders": table(spark, "shop_orders", [order("o")])})
+    warehouse.publish_marts()
+    reader = spark.newSession()
+    statement = f"SELECT total_orders FROM {warehouse.database}.sales_monthly_analysis"
+    assert tuples(reader.sql(statement)) == []
+    inbox.land("order_items.csv", *["o,1,p,s,,10.00,1.00"] * 11)
+    warehouse.load(inbox.path)
+    assert tuples(reader.sql(statement)) == [(11,)]
+
+
+def test_a_long_file_is_written_in_parts_but_loaded_and_audited_as_one(spark, inbox, warehouse):
+    texts = ["s1", 's2,"two', 'lines"', "s3", "\ufeffs4"]
+    lines = table(spark, "csv_lines", export_file("sellers", *texts))
+    write_export_files(lines, inbox.path, lines_per_part=2)
+    assert len(list(Path(inbox.path).rglob("part-*"))) == 4
+    warehouse.load(inbox.path, dialect="quoted")
+    assert_same_rows(
+        warehouse.table("sellers").select("seller_id", "seller_zip_code_prefix"),
+        [("s1", None), ("s2", "two\nlines"), ("s3", None), ("\ufeffs4", None)],
+    )
+    assert tuples(warehouse.table(AUDIT_TABLE).select("target", "row_count")) == [("sellers", 4)]
+
+
+def test_a_checked_load_does_not_read_the_export_once_per_table(spark, sample_dir, tmp_path):
+    lines = read_table(spark, sample_dir, "csv_lines")
+    with recording(spark, str(tmp_path / "log")):
+        load_with_quarantine(lines, str(tmp_path / "tables"))
+    ((rows_read,),) = read_query_log(spark, str(tmp_path / "log")).groupBy().sum("read_rows").collect()
+    assert rows_read <= 4 * lines.count()
 
 
 def test_only_faultless_lines_reach_the_typed_tables(spark, tmp_path, monkeypatch):
@@ -144,6 +200,17 @@ def test_a_delivery_meets_old_orders_and_old_items_once(spark, tmp_path):
     assert tuples(totals) == [("2025-03", 4, 3, 44, 4, 44)]
 
 
+def test_the_history_of_deliveries_is_condensed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_totals, "MERGE_FACTOR", 2)
+    totals, steps = MonthlyTotals(spark, str(tmp_path)), 5
+    orders, items = table(spark, "shop_orders", [order("a")]), table(spark, "order_items", [item("a")])
+    for step in range(steps):
+        totals.merge(orders, items, step)
+    assert totals.read(threshold=0).first().total_orders == steps**2
+    for name in ("order_months", "item_totals"):
+        assert StoredTable.open(spark, f"{tmp_path}/{name}").read().count() == 2
+
+
 def test_an_export_file_is_merged_once_across_a_failure_and_a_repeat(spark, tmp_path, monkeypatch):
     first = export_file("shop_orders", "o,c,delivered,2025-03-01 10:00:00", file_id=1)
     first += export_file("order_items", "o,1,p,s,,10.00,1.00", file_id=2)
