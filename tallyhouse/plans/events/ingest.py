@@ -1,5 +1,7 @@
 """The event feed streamed into sorted tables, directly and through a buffer."""
 
+import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,38 +9,48 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.ranking import equal_shares
 from tallyhouse.reports.events import measures
 from tallyhouse.reports.table_files import write_summary
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import EVENT_FEED
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.schemas import EVENT_FEED, INT, LONG, schema_of
+from tallyhouse.sources.tables import constant_rows, read_table
+from tallyhouse.storage.catalog import scratch_database
 from tallyhouse.storage.layout import with_file_position
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.drill import stop_before_recording
 from tallyhouse.streaming.ingest import BufferedIngest, DirectIngest, FlushLimits
 from tallyhouse.streaming.job import catch_up, run
-from tallyhouse.streaming.replay import Replay, delivery_by, play
+from tallyhouse.streaming.replay import DELIVERIES, Replay, delivery_by, play
+
+# Batches are replayed in arrivals of about this many rows at most, a quarter of a full buffer.
+ARRIVAL_ROWS = 250_000
+
+SQL_DELIVERIES = 10
+BUFFER_READING = schema_of(
+    step=INT, flushed_rows=LONG, visible_rows=LONG, unique_uuids=LONG, total_int=LONG
+)
 
 
 def event_ingest_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arrival at once, and return every stored row with its place in its file."""
     ingest = DirectIngest(_new_table(spark))
-    play([ingest], Replay(_feed(spark, data_dir), delivery_by("batch_id")))
+    play([ingest], _arrivals(spark, data_dir))
     return with_file_position(ingest.target.read())
 
 
 def event_ingest_buffered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect arrivals in a buffer, and return every stored row with the flush that wrote it."""
     ingest = BufferedIngest(_new_table(spark))
-    play([ingest], Replay(_feed(spark, data_dir), delivery_by("batch_id")))
+    play([ingest], _arrivals(spark, data_dir))
     return ingest.read_flushes()
 
 
 def event_ingest_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both kinds of ingest at the same time, and compare their rows, writes and files."""
     direct, buffered = DirectIngest(_new_table(spark)), BufferedIngest(_new_table(spark))
-    play([direct, buffered], Replay(_feed(spark, data_dir), delivery_by("batch_id")))
+    play([direct, buffered], _arrivals(spark, data_dir))
     tables = {"merge_small": direct.target, "merge_large": buffered.target}
     return write_summary(tables, total_int="int_col")
 
@@ -65,10 +77,37 @@ def event_buffered_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(views).groupBy("str_col").agg(*counts, *measures("total_int"))
 
 
+def event_buffer_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a buffered table in SQL before, between and after the flushes of ten deliveries."""
+    feed, database = _feed(spark, data_dir), scratch_database(spark)
+    limits = replace(FlushLimits.out_of_reach(), max_rows=math.ceil(feed.count() / 4))
+    ingest = BufferedIngest(_new_table(spark), limits)
+    ingest.publish(f"{database}.merge_large", f"{database}.buffer_large")
+    readings = []
+
+    def read() -> None:
+        statement = f"""
+            SELECT (SELECT count(*) FROM {database}.merge_large),
+                   count(*), count(DISTINCT uuid_col), coalesce(sum(int_col), 0)
+            FROM {database}.buffer_large"""
+        readings.append((len(readings), *spark.sql(statement).first()))
+
+    read()
+    replay = Replay(feed, _share_of_batches(feed, SQL_DELIVERIES))
+    for number in range(SQL_DELIVERIES):
+        replay.deliver(number)
+        catch_up([ingest], replay.stream)
+        read()
+    ingest.finish()
+    replay.close()
+    read()
+    return constant_rows(spark, readings, BUFFER_READING)
+
+
 def event_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop both kinds of ingest halfway, restart them, and total each stored batch."""
     feed = _feed(spark, data_dir)
-    replay = Replay(feed, _half(feed))
+    replay = Replay(feed, _share_of_batches(feed, 2))
     tables = {"direct": _new_table(spark), "buffered": _new_table(spark)}
 
     def new_ingests() -> list[DirectIngest | BufferedIngest]:
@@ -91,7 +130,8 @@ def event_compact_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     """Compact a table while its stream goes on appending, and total the live rows by value."""
     feed = _feed(spark, data_dir)
     first_or_second = delivery_by("batch_id", deliveries=2)
-    replay = Replay(feed, F.when(_half(feed) == 0, first_or_second).otherwise(2))
+    is_early = _share_of_batches(feed, 2) == 0
+    replay = Replay(feed, F.when(is_early, first_or_second).otherwise(2))
     ingest = DirectIngest(_new_table(spark))
     for early_delivery in (0, 1):
         replay.deliver(early_delivery)
@@ -107,11 +147,15 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_feed")
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> Replay:
+    feed = _feed(spark, data_dir)
+    deliveries = max(DELIVERIES, math.ceil(feed.count() / ARRIVAL_ROWS))
+    return Replay(feed, delivery_by("batch_id", deliveries=deliveries))
+
+
 def _new_table(spark: SparkSession) -> StoredTable:
     return StoredTable(spark, scratch_folder(spark, "events"), EVENT_FEED, EVENT_LAYOUT)
 
 
-def _half(feed: DataFrame) -> Column:
-    """0 for the rows of the earlier half of the batches, and 1 for the others."""
-    (middle,) = feed.select("batch_id").distinct().agg(F.percentile_approx("batch_id", 0.5)).first()
-    return (F.col("batch_id") > F.lit(middle)).cast("int")
+def _share_of_batches(feed: DataFrame, shares: int) -> Column:
+    return equal_shares(feed.select("batch_id").distinct(), "batch_id", shares)

@@ -1,16 +1,22 @@
-"""Streaming small batches into a sorted table, either at once or through a buffer."""
+"""Streaming small batches into a sorted table, either at once or through a buffer.
+
+Both jobs list their table's commits when they start, and from then on keep their position in
+memory, so a batch costs the same however many came before it.
+"""
 
 import logging
 import threading
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
-from tallyhouse.storage.table import Segment, StoredTable, segment_of
+from tallyhouse.storage import catalog
+from tallyhouse.storage.table import Appender, Segment, StoredTable, segment_of
 from tallyhouse.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -22,9 +28,14 @@ class DirectIngest(StreamJob):
     def __init__(self, target: StoredTable):
         super().__init__(target.spark, target.path)
         self.target = target
+        self._appender: Appender | None = None
+
+    def on_start(self) -> None:
+        self._appender = None
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self.target.append(batch, step)
+        self._appender = self._appender or Appender(self.target)
+        self._appender.append(batch, step)
 
     def next_step(self) -> int:
         return self.target.next_step()
@@ -58,6 +69,22 @@ class FlushLimits:
 
 DEFAULT_LIMITS = FlushLimits()
 
+BUFFER_FOLDER = "buffer"
+STEP_COLUMN = "first_step"
+
+
+class _Arrival(NamedTuple):
+    segment: Segment
+    rows: int
+    size: int
+    stored_at: float
+
+
+class _SqlNames(NamedTuple):
+    flushed: str
+    arrivals: str
+    view: str
+
 
 class BufferedIngest(StreamJob):
     """Collects arrivals in a stored buffer and writes them to the target in larger sorted runs.
@@ -71,12 +98,48 @@ class BufferedIngest(StreamJob):
         super().__init__(target.spark, target.path)
         self.target = target
         self.limits = limits
-        self._buffer = StoredTable(target.spark, f"{target.path}/buffer", target.schema)
-        self._sizes: dict[Segment, tuple[int, int]] = {}
-        self._flushing = threading.Lock()
+        self._buffer = StoredTable(target.spark, f"{target.path}/{BUFFER_FOLDER}", target.schema)
+        self._appender: Appender | None = None
+        self._waiting: list[_Arrival] = []
+        self._names: _SqlNames | None = None
+        self._changing = threading.Lock()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BufferedIngest":
+        """The table at ``path`` with its buffer, if it has one, even before the first flush."""
+        try:
+            return cls(StoredTable.open(spark, path))
+        except FileNotFoundError:
+            buffer = StoredTable.open(spark, f"{path}/{BUFFER_FOLDER}")
+            return cls(StoredTable(spark, path, buffer.schema))
+
+    def publish(self, flushed_name: str, buffered_name: str) -> None:
+        """Name the target in the catalog, and a view of its rows together with the waiting ones.
+
+        This job then keeps both current. Every flush and arrival is a partition, by its first step.
+        The view takes flushes below a step and arrivals from there on, and a flush moves that
+        boundary in one change, so no reader sees a row twice or misses one.
+        """
+        names = _SqlNames(flushed_name, f"{buffered_name}_arrivals", buffered_name)
+        with self._changing:
+            catalog.register_appends(self.target, names.flushed, STEP_COLUMN)
+            catalog.register_appends(self._buffer, names.arrivals, STEP_COLUMN)
+            self._names = names
+            self._move_boundary(self.target.next_step())
+
+    def on_start(self) -> None:
+        """Forget the position, and mend the catalog if a stop has left it behind the files."""
+        if self._names and self._appender and not self._is_current():
+            self.publish(self._names.flushed, self._names.view)
+        self._appender = None
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self._buffer.append(batch, step)
+        with self._changing:
+            self._find_position()
+            if segment := self._appender.append(batch, step):
+                if self._names:
+                    catalog.add_steps(self._buffer, [segment], self._names.arrivals, STEP_COLUMN)
+                self._waiting.append(self._measure(segment))
         self._flush(only_if_due=True)
 
     def next_step(self) -> int:
@@ -123,18 +186,45 @@ class BufferedIngest(StreamJob):
         last_flushed = flushed[-1].last if flushed else -1
         return [each for each in self._buffer.live_segments() if each.first > last_flushed]
 
-    def _flush(self, only_if_due: bool) -> None:
-        with self._flushing:
+    def _is_current(self) -> bool:
+        remembered = [arrival.segment for arrival in self._waiting]
+        return remembered == self._waiting_after(self.target.live_segments())
+
+    def _find_position(self) -> None:
+        if self._appender is None:
+            known = {arrival.segment: arrival for arrival in self._waiting}
             waiting = self._waiting_after(self.target.live_segments())
-            self._sizes = {each: self._sizes.get(each) or self._measure(each) for each in waiting}
-            rows = sum(rows for rows, _ in self._sizes.values())
-            size = sum(size for _, size in self._sizes.values())
-            if rows == 0:
-                return
-            age = time.time() - self._buffer.committed_at(waiting[0])
-            if not only_if_due or self.limits.reached(age, rows, size):
-                log.info("flushing %d rows of %d bytes after %.0f seconds", rows, size, age)
-                self.target.take_over(self._buffer, waiting)
+            self._waiting = [known.get(segment) or self._measure(segment) for segment in waiting]
+            self._appender = Appender(self._buffer)
 
-    def _measure(self, arrival: Segment) -> tuple[int, int]:
-        return self._buffer.read([arrival]).count(), self._buffer.stored_bytes([arrival])
+    def _flush(self, only_if_due: bool) -> None:
+        with self._changing:
+            self._find_position()
+            filled = [arrival for arrival in self._waiting if arrival.rows]
+            if not filled:
+                return
+            rows, size = sum(each.rows for each in filled), sum(each.size for each in filled)
+            age = time.time() - filled[0].stored_at
+            if only_if_due and not self.limits.reached(age, rows, size):
+                return
+            log.info("flushing %d rows of %d bytes after %.0f seconds", rows, size, age)
+            flush = self.target.take_over(self._buffer, [each.segment for each in self._waiting])
+            if self._names:
+                catalog.add_steps(self.target, [flush], self._names.flushed, STEP_COLUMN)
+                self._move_boundary(flush.last + 1)
+            self._waiting = []
+
+    def _measure(self, segment: Segment) -> _Arrival:
+        rows, size = self._buffer.read([segment]).count(), self._buffer.stored_bytes([segment])
+        return _Arrival(segment, rows, size, self._buffer.committed_at(segment))
+
+    def _move_boundary(self, step: int) -> None:
+        select = f"SELECT * EXCEPT ({STEP_COLUMN})"
+        catalog.define_view(
+            self.spark,
+            self._names.view,
+            f"{select} FROM {{flushed}} WHERE {STEP_COLUMN} < {step} "
+            f"UNION ALL {select} FROM {{arrivals}} WHERE {STEP_COLUMN} >= {step}",
+            flushed=self._names.flushed,
+            arrivals=self._names.arrivals,
+        )

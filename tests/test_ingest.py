@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.events import ingest as plans
 from tallyhouse.sources.schemas import EVENT_FEED, LONG, schema_of
+from tallyhouse.storage.catalog import scratch_database
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming.ingest import BufferedIngest, DirectIngest, FlushLimits
@@ -116,6 +117,41 @@ def test_a_reader_sees_each_row_once_while_flushes_and_compactions_run(spark, ta
     assert len(seen[-1]) == 10 * steps
 
 
+def test_many_small_batches_are_flushed_by_the_limit_without_listing_commits(
+    spark, target, landing, monkeypatch
+):
+    for number in range(13):
+        pq.write_table(pa.table({"id": [number] * 3}), landing / f"{number}.parquet")
+    direct = DirectIngest(replace(target, path=f"{target.path}-direct"))
+    buffered = BufferedIngest(target, replace(NEVER, max_rows=12))
+    segments, listed = StoredTable.segments, []
+
+    def counting(table):
+        listed.extend(found := segments(table))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "segments", counting)
+        catch_up([direct, buffered], watch_folder(spark, str(landing), NUMBERS, maxFilesPerTrigger=1))
+    assert listed == []
+    assert len(direct.target.segments()) == 14
+    assert_same_rows(buffered.read_flushes().groupBy("flush_no").count(), [(1, 12), (2, 12), (3, 12)])
+    assert buffered.read_waiting().count() == 6
+
+
+def test_published_names_follow_the_buffer_also_after_a_restart(spark, target):
+    database, limits = scratch_database(spark), replace(NEVER, max_rows=20)
+    names = (f"{database}.flushed", f"{database}.buffered")
+    counts = []
+    for steps in ((0,), (0, 1, 2)):
+        ingest = BufferedIngest(target, limits)
+        ingest.publish(*names)
+        for step in steps:
+            ingest.store(spark.range(10), step)
+            counts.append([spark.table(name).count() for name in names])
+    assert counts == [[0, 10], [0, 10], [20, 20], [20, 30]]
+
+
 def test_an_empty_arrival_is_never_a_flush(spark, target):
     ingest = BufferedIngest(target, replace(NEVER, max_seconds=-math.inf))
     ingest.store(spark.range(0), step=0)
