@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import utc_now
 from tallyhouse.jobs import register
 from tallyhouse.jobs.event_table import EVENT_LAYOUT
 from tallyhouse.jobs.term_totals import write_term_totals
-from tallyhouse.jobs.warehouse import refresh_shop
+from tallyhouse.jobs.warehouse import ShopWarehouse, refresh_shop
 from tallyhouse.operators import words
 from tallyhouse.plans.registry import all_plans
 from tallyhouse.reports import table_files
@@ -22,12 +22,14 @@ from tallyhouse.reports.cohorts import Selection, cohorts_by_region
 from tallyhouse.reports.shop.marts import MARTS, first_rows
 from tallyhouse.session import build_session
 from tallyhouse.sources import event_log, generators, text
+from tallyhouse.sources.delimited import read_delimited
 from tallyhouse.sources.footers import read_footers
-from tallyhouse.sources.schemas import EVENT_FEED, EVENTS
+from tallyhouse.sources.schemas import EVENT_FEED, EVENTS, SHOP_SCHEMAS
 from tallyhouse.storage.catalog import publish_view
 from tallyhouse.storage.layout import Layout, parquet_encoding
 from tallyhouse.storage.table import StoredTable
 from tallyhouse.streaming import job as streaming
+from tallyhouse.streaming.export_load import UnknownTable
 from tallyhouse.streaming.ingest import BufferedIngest, DirectIngest, FlushLimits
 
 Options = argparse.Namespace
@@ -38,6 +40,7 @@ USAGE_ERRORS = (
     AnalysisException,
     FileExistsError,
     FileNotFoundError,
+    UnknownTable,
     argparse.ArgumentError,
     streaming.CheckpointMismatch,
 )
@@ -79,6 +82,9 @@ def _shop(spark: SparkSession, options: Options) -> None:
         aliases=dict(options.alias),
     )
     _show(warehouse.row_counts(), options)
+    if not (unmatched := warehouse.unmatched_files()).isEmpty():
+        print("files that match no table")
+        _show(unmatched, options)
     if options.preview:
         marts = {name: first_rows(spark, name, database=options.database) for name in MARTS}
         for name, preview in (warehouse.previews() | marts).items():
@@ -86,17 +92,31 @@ def _shop(spark: SparkSession, options: Options) -> None:
             _show(preview, options)
 
 
+def _load_file(spark: SparkSession, options: Options) -> None:
+    """Append one export file to one table of the shop database, unless it was loaded before."""
+    warehouse = ShopWarehouse(spark, options.database, options.location)
+    warehouse.load_file(options.file, options.table, options.dialect)
+    _show(warehouse.row_counts(), options)
+
+
+def _peek(spark: SparkSession, options: Options) -> None:
+    """Show the rows that an export file would add to a shop table, without loading it."""
+    _show(read_delimited(spark, options.file, SHOP_SCHEMAS[options.table], options.dialect), options)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a Spark SQL statement over stored tables."""
+    """Run a Spark SQL statement over stored tables, including the rows that wait in a buffer."""
     for name, path in options.table:
-        publish_view(StoredTable.open(spark, path).read(), name)
+        publish_view(BufferedIngest.open(spark, path).read(), name)
+    for name, path in options.flushed:
+        publish_view(BufferedIngest.open(spark, path).target.read(), name)
     _show(spark.sql(options.statement), options)
 
 
 def _word_count(spark: SparkSession, options: Options) -> None:
     """Count the words of text files into tab-separated files."""
     counts = words.count_words(text.read_lines(spark, options.input), "line")
-    print(text.write_counts(counts, options.output, options.replace))
+    text.write_counts(counts, options.output, options.replace)
 
 
 def _term_total(spark: SparkSession, options: Options) -> None:
@@ -107,7 +127,7 @@ def _term_total(spark: SparkSession, options: Options) -> None:
 def _search(spark: SparkSession, options: Options) -> None:
     """Write the lines of text files that contain a term in any case."""
     lines = words.matching_lines(text.read_lines(spark, options.input), "line", options.term)
-    print(text.write_lines(lines, options.output, options.replace))
+    text.write_lines(lines, options.output, options.replace)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -144,15 +164,17 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Merge a stored table's files into one sorted run."""
-    table = StoredTable.open(spark, options.table, _layout(options))
+    """Merge a stored table's files into one sorted run, in the layout that the table records."""
+    table = StoredTable.open(spark, options.table)
+    table = replace(table, layout=_changed_layout(table.layout, options))
     table.compact(options.files, options.from_step)
     _show(table_files.files_by_state({options.table: table}), options)
 
 
 def _copy(spark: SparkSession, options: Options) -> None:
     """Copy a stored table under another sort key or encoding."""
-    StoredTable.open(spark, options.table).copy_to(options.target, _layout(options))
+    table = StoredTable.open(spark, options.table)
+    table.copy_to(options.target, _changed_layout(table.layout, options))
 
 
 def _inspect(spark: SparkSession, options: Options) -> None:
@@ -194,10 +216,14 @@ def _show(rows: DataFrame, options: Options) -> None:
     rows.show(options.show, truncate=False)
 
 
-def _layout(options: Options) -> Layout:
-    tuned = options.codec or options.delta
-    encoding = parquet_encoding(options.codec or "snappy", options.zstd_level, options.delta)
-    return Layout(tuple(options.sort_by), encoding if tuned else {})
+def _changed_layout(layout: Layout, options: Options) -> Layout:
+    if options.sort_by:
+        layout = replace(layout, sort_keys=tuple(options.sort_by))
+    if options.codec or options.delta:
+        codec = options.codec or layout.options.get("compression", "snappy")
+        encoding = parquet_encoding(codec, options.zstd_level, options.delta)
+        layout = replace(layout, options={**layout.options, **encoding})
+    return layout
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -229,14 +255,21 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("data", help="folder with one <table>.parquet per input table")
     sub.add_argument("--output", help="write the result to this new Parquet folder")
 
-    sub = add(_shop, "input", "database")
-    sub.add_argument("--location", help="folder of the database, if it has to be created")
-    sub.add_argument("--dialect", choices=["raw", "quoted"], default="raw")
-    sub.add_argument("--alias", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"))
-    sub.add_argument("--preview", action="store_true", help="print the first rows of everything")
+    load_file, peek = add(_load_file, "file", "database"), add(_peek, "file")
+    shop = add(_shop, "input", "database")
+    for sub in (load_file, peek):
+        sub.add_argument("table", choices=sorted(SHOP_SCHEMAS), metavar="table")
+    for sub in (load_file, shop):
+        sub.add_argument("--location", help="folder of the database, if it has to be created")
+    for sub in (load_file, peek, shop):
+        sub.add_argument("--dialect", choices=["raw", "quoted"], default="raw")
+    shop.add_argument("--alias", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"))
+    shop.add_argument("--preview", action="store_true", help="print the first rows of everything")
 
     sub = add(_sql, "statement")
-    sub.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
+    named_path = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "PATH")}
+    sub.add_argument("--table", **named_path)
+    sub.add_argument("--flushed", **named_path, help="a table without its waiting rows")
 
     for sub in (add(_word_count, "input", "output"), add(_search, "input", "term", "output")):
         sub.add_argument("--replace", action="store_true", help="do not refuse an existing output")
@@ -260,7 +293,7 @@ def _build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--files", type=int, help="files to write; by default chosen by size")
     compact.add_argument("--from-step", type=int, default=0, help="leave earlier writes alone")
     for sub in (compact, copy):
-        sub.add_argument("--sort-by", nargs="+", required=True, metavar="COLUMN")
+        sub.add_argument("--sort-by", nargs="+", metavar="COLUMN")
         sub.add_argument("--codec", choices=["snappy", "zstd", "lz4_raw", "gzip"])
         sub.add_argument("--zstd-level", type=int, default=3)
         sub.add_argument("--delta", nargs="+", default=[], metavar="COLUMN")

@@ -1,9 +1,11 @@
 """The command line, following the walk-throughs in the README."""
 
+import re
 import shlex
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
@@ -12,6 +14,7 @@ from tallyhouse.sources.event_log import recording
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.text import read_lines
 from tallyhouse.storage.table import StoredTable
+from tallyhouse.streaming.ingest import BufferedIngest
 
 
 @pytest.fixture
@@ -50,10 +53,18 @@ def test_from_export_files_to_marts(run, tmp_path):
     printed = run("shop @export cli_shop --location @shop --alias orders shop_orders --preview")
     assert "|2025-03|121.00" in printed
 
+    (tmp_path / "extra.txt").write_text("header\ns1,01001,Vale,KQ\n")
+    assert "|Vale " in run("peek @extra.txt sellers")
+    assert re.search(r"sellers +\|1 ", run("load-file @extra.txt cli_shop sellers"))
+
 
 def test_generating_copying_and_measuring_a_register(run, spark, tmp_path):
     run("generate persons @people --rows 5000")
     run("copy @people @by_region --sort-by region date_birth --codec zstd --delta date_birth")
+    run("compact @by_region")
+    (compacted,) = StoredTable.open(spark, str(tmp_path / "by_region")).read().inputFiles()
+    births = pq.read_metadata(compacted).row_group(0).column(2)
+    assert births.compression == "ZSTD" and "DELTA_BINARY_PACKED" in births.encodings
     assert "|5000 " in run("sql 'SELECT count(*) FROM persons' --table persons @by_region")
     assert "|date_birth |5000" in run("inspect @people @by_region")
     assert run("benchmark @people @by_region --runs 1").count("_cohort") == 4
@@ -77,3 +88,11 @@ def test_ingesting_and_compacting_events(run, spark, sample_dir, tmp_path):
         (live_file,) = rows.inputFiles()
         assert [Path(path).is_dir() for path in obsolete] == [False, True, False, True]
         assert not any(path in live_file for path in obsolete)
+
+
+def test_sql_sees_waiting_rows_before_the_first_flush(run, spark, tmp_path):
+    rows = spark.range(7)
+    BufferedIngest(StoredTable(spark, str(tmp_path / "large"), rows.schema)).store(rows, step=0)
+    statement = "SELECT count(*), (SELECT count(*) FROM flushed) FROM buffered"
+    printed = run(f"sql '{statement}' --table buffered @large --flushed flushed @large")
+    assert re.search(r"\|7 +\|0 ", printed)
