@@ -6,8 +6,9 @@ number of lists that hold both; pairs that reach the minimum are verified bit by
 
 Corpus-wide lists would each hold a 256th of all fingerprints. The index is therefore partitioned by
 *anchors*: sets of a few positions, chosen so that any ``8 - d`` positions include one of them. A
-cell holds the fingerprints that agree on an anchor, and tallies their other positions. No pair is
-lost, and a task hands on one link per fingerprint rather than the pairs themselves.
+cell holds the fingerprints that agree on an anchor, and tallies their other positions. A crowded
+cell, such as a large group of near copies makes, is divided further until every part is small. No
+pair is lost, and a task hands on one link per fingerprint rather than the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import chunks, ranges
 from tallyhouse.llm.components import connected_components, merge_roots
 from tallyhouse.llm.corpus import text_or_empty, unused_name
-from tallyhouse.operators.joins import collapse, skew_join
+from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.storage.scratch import materialize
 
 POSITIONS = 8
+ANCHOR_BYTES = 3
 SHINGLE_SEED = 42
 
 # Bounds on what a task holds at once: unpacked shingle hashes, and pairs being tallied.
@@ -37,17 +39,11 @@ PAIRS_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class SimHash:
-    """What counts as a near copy, and how the search is laid out.
-
-    ``anchor_bytes`` and ``block_rows`` never change the result. Three anchor bytes keep cells small
-    up to a few billion distinct fingerprints; take four beyond that. A cell with more than
-    ``block_rows`` fingerprints is cut into blocks, and every two blocks meet in a task of their own.
-    """
+    """What counts as a near copy. ``cell_rows`` bounds a cell, and never changes the result."""
 
     shingle_words: int = 3
     max_distance: int = 3
-    anchor_bytes: int = 3
-    block_rows: int = 256
+    cell_rows: int = 512
 
     def __post_init__(self):
         if not 0 <= self.max_distance < POSITIONS:
@@ -60,7 +56,8 @@ class SimHash:
 
     def anchor_masks(self) -> list[int]:
         """A small family of anchors, found greedily, as signed masks over a fingerprint."""
-        size = min(self.anchor_bytes, self.min_matches)
+        # A pair must share a byte outside the anchor too, or it would meet in no list.
+        size = min(ANCHOR_BYTES, self.min_matches - 1)
         choices = [set(anchor) for anchor in combinations(range(POSITIONS), size)]
         unserved = [set(shared) for shared in combinations(range(POSITIONS), self.min_matches)]
         masks = []
@@ -111,27 +108,46 @@ def fingerprint(shingle_words: int) -> Column:
 
 def link_fingerprints(prints: DataFrame, settings: SimHash) -> DataFrame:
     """Edges between values of ``fingerprint`` that connect exactly what all close pairs connect."""
-    entries = (
-        prints.select("fingerprint")
-        .distinct()
-        .withColumn("anchor", F.explode(F.lit(settings.anchor_masks()).cast("array<long>")))
-        .withColumn("cell", F.expr("xxhash64(anchor, fingerprint & anchor)"))
-    )
-    sizes = collapse(entries, "cell", name="size").where(F.col("size") > settings.block_rows)
-    crowded = sizes.selectExpr("cell", f"ceil(size / {settings.block_rows}) AS blocks")
-    tiles = (
-        skew_join(entries, materialize(crowded, "crowded_cells"), "cell", "left")
-        .withColumn("own", F.expr("pmod(xxhash64(fingerprint), blocks)"))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, blocks - 1), own))"))
-        .withColumn("tile", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
-        .select("tile", "anchor", "fingerprint")
-    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_link_tiles(batch, settings) for batch in _whole_tiles(batches))
+        return (_link_cells(batch, settings) for batch in _whole_cells(batches))
+
+    cells = stack(_small_cells(prints.select("fingerprint").distinct(), settings))
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    return in_order.select("cell", "anchor", "fingerprint").mapInArrow(link, "one long, other long")
+
 
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    return in_order.mapInArrow(link, "fingerprint long, linked long")
+def _small_cells(prints: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
+    """The index entries, level by level. Those of a ``cell`` agree on all bits of their ``mask``."""
+    anchors = F.lit(settings.anchor_masks()).cast("array<long>")
+    entries = prints.withColumn("anchor", F.explode(anchors)).withColumn("mask", F.col("anchor"))
+    while True:
+        entries = entries.withColumn("cell", F.expr("xxhash64(anchor, mask, fingerprint & mask)"))
+        crowded = materialize(_crowded_cells(entries, settings), "crowded_cells")
+        if crowded.isEmpty():
+            yield entries
+            return
+        marked = materialize(skew_join(entries, crowded, "cell", "left"), "cell_entries")
+        yield marked.where("parts IS NULL").drop("parts")
+        divided = marked.withColumn("part", F.explode("parts"))
+        entries = divided.selectExpr("fingerprint", "anchor", "mask | part AS mask").distinct()
+
+
+def _crowded_cells(entries: DataFrame, settings: SimHash) -> DataFrame:
+    """The oversized cells, with the bits that vary in each dealt out into ``parts``.
+
+    There is one part more than a close pair has differing bits, so it agrees on one of them.
+    """
+    count = settings.max_distance + 1
+    cells = entries.groupBy("cell").agg(
+        F.expr("count(*) AS size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    )
+    places = "filter(sequence(0, 63), place -> bit_get(varying, place) = 1)"
+    dealt = f"filter({places}, (place, turn) -> turn % {count} = part)"
+    mask = f"aggregate({dealt}, 0L, (bits, place) -> bits | shiftleft(1L, place))"
+    # In a cell of over 2 ** distance values, enough bits vary to leave no part empty.
+    crowded = cells.where(F.col("size") > max(settings.cell_rows, 2**settings.max_distance))
+    return crowded.selectExpr("cell", f"transform(sequence(0, {count - 1}), part -> {mask}) parts")
 
 
 def _with_group(prints: DataFrame, settings: SimHash) -> DataFrame:
@@ -154,23 +170,23 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by tile anew, so that no tile lies in two of them."""
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by cell anew, so that no cell lies in two of them."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        last_start = pc.index(rows["tile"], rows["tile"][-1]).as_py()
+        last_start = pc.index(rows["cell"], rows["cell"][-1]).as_py()
         unfinished = [rows[last_start:]]
         if last_start:
             yield rows[:last_start]
     yield from unfinished
 
 
-def _link_tiles(batch: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
-    """Link every fingerprint to the smallest one that it reaches within its tile."""
-    tiles, anchors, prints = (column.to_numpy() for column in batch.columns)
+def _link_cells(batch: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
+    """Link every fingerprint to the smallest one that it reaches within its cell."""
+    cells, anchors, prints = (column.to_numpy() for column in batch.columns)
     roots = np.arange(len(prints))
-    for left, right, shared in _tally_shared_bytes(tiles, anchors, prints):
+    for left, right, shared in _tally_shared_bytes(cells, anchors, prints):
         enough = shared >= settings.min_matches
         left, right = left[enough], right[enough]
         differing = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64))
@@ -181,14 +197,14 @@ def _link_tiles(batch: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
 
 
 def _tally_shared_bytes(
-    tiles: np.ndarray, anchors: np.ndarray, prints: np.ndarray
+    cells: np.ndarray, anchors: np.ndarray, prints: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The pairs of rows that meet in a posting list, with the number of bytes that they share."""
     count = len(prints)
     rows, positions = np.nonzero(anchors.view(np.uint8).reshape(count, POSITIONS) == 0)
     per_row = len(rows) // count
     values = prints.view(np.uint8).reshape(count, POSITIONS)[rows, positions]
-    terms = (np.searchsorted(tiles, tiles)[rows] * POSITIONS + positions) * 256 + values
+    terms = (np.searchsorted(cells, cells)[rows] * POSITIONS + positions) * 256 + values
 
     order = np.argsort(terms, kind="stable")
     postings = rows[order]

@@ -61,7 +61,7 @@ def near_copies() -> list[tuple]:
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHash(), SimHash(block_rows=8), SimHash(anchor_bytes=4), SimHash(max_distance=5, anchor_bytes=0)],
+    [SimHash(), SimHash(cell_rows=16), SimHash(max_distance=1), SimHash(max_distance=5)],
 )
 def test_links_connect_what_all_close_pairs_connect(spark, configure, settings):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
@@ -81,6 +81,20 @@ def test_any_guaranteed_set_of_shared_bytes_includes_an_anchor(distance):
         assert any(mask & sum(255 << 8 * at for at in changed) == 0 for mask in masks)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_meeting_in_one_cell(spark):
+    prints = spark.range(2**13).selectExpr("id % 128 + shiftleft(id DIV 128, 30) AS fingerprint")
+    roots = connected_components(simhash.link_fingerprints(prints, SimHash(cell_rows=128)))
+    assert tuples(roots.groupBy("root").count()) == [(0, 2**13 - 1)]
+
+
+def test_a_pair_that_shares_just_the_guaranteed_bytes_is_linked(spark):
+    for distance in (3, 5, 7):
+        apart = sum(1 << 8 * position for position in range(distance))
+        prints = frame(spark, [(0,), (apart,)], "fingerprint long")
+        edges = simhash.link_fingerprints(prints, SimHash(max_distance=distance))
+        assert set(tuples(edges)) == {(apart, 0)}
+
+
 def test_components_of_a_long_path_a_hub_and_odd_edges(spark):
     path = random.Random(6).sample(range(100, 400), 300)
     edges = [*zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(500, 600))]
