@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.storage.scratch import TemporaryFolder, materialize_in
+from tallyhouse.storage.scratch import TemporaryFolder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark, ends = edges.sparkSession, edges.toDF("one", "other").where("one <> other")
     links = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     folder = TemporaryFolder(spark, "links")
-    links = materialize_in(links.distinct(), folder.path)
+    links = folder.store(links.distinct())
     while not _only_stars(links):
         earlier, folder = folder, TemporaryFolder(spark, "links")
-        links = materialize_in(_small_star(_large_star(links)).distinct(), folder.path)
+        links = folder.store(_small_star(_large_star(links)).distinct())
         earlier.remove()
     return links.toDF("node", "root")
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import PerWorker, Ragged, map_texts, ranges, readable_text, split_words
 from tallyhouse.llm.cgk import WalkHash, random_symbols, repetitions_for
 from tallyhouse.operators.joins import stack
-from tallyhouse.storage.scratch import TemporaryFolder, materialize_in
+from tallyhouse.storage.scratch import TemporaryFolder
 
 # A longer item is hashed in equal sections. One of them has no more than its share of the edits,
 # so nothing is lost, and the whole item is verified.
@@ -71,7 +71,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         if number:
             # Storing what is left keeps a task from holding more than one part of the benchmark.
             folders.append(TemporaryFolder(docs.sparkSession, "clean_so_far"))
-            docs = materialize_in(docs, folders[-1].path)
+            docs = folders[-1].store(docs)
         if len(folders) > 1:
             folders.pop(0).remove()
         docs = docs.where(F.size(leaks) == 0)
