@@ -17,7 +17,7 @@ from tallyhouse.llm import decontamination, line_dedup, packing, plans, simhash,
 from tallyhouse.llm.corpus import read, unused_name
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import spread
-from tallyhouse.storage.scratch import TemporaryFolder, materialize_in
+from tallyhouse.storage.scratch import TemporaryFolder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, earlier = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = TemporaryFolder(spark, name)
-        docs = materialize_in(stage(spark, docs, sf_dir), folder.path)
+        docs = folder.store(stage(spark, docs, sf_dir))
         if earlier:
             earlier.remove()
         earlier = folder
