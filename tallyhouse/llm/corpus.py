@@ -35,7 +35,7 @@ def is_held_out() -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``limit`` documents, picked by a hash of the id.
+    """``doc_id``, ``label`` and ``text`` of at most ``limit`` documents, picked by hashed id.
 
     Rows without an id or a label are left out. An id counts once: with its highest label if it has
     several, and with the greatest of its texts.

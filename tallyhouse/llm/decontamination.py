@@ -5,8 +5,8 @@ of an item's size, starting at any word, are hashed as the items are (see ``cgk.
 repetitions to reach a target recall. Every collision is verified by the exact edit distance.
 
 A window within ``k`` edits of an item still has all but ``2 * k`` of the item's word pairs. Windows
-that fall short of this cannot match, and are not hashed. The corpus is never shuffled: the benchmark
-is sent to it, in parts of bounded size.
+that fall short of this cannot match, and are not hashed. The corpus is never shuffled: the
+benchmark is sent to it, in parts of bounded size.
 """
 
 import math
@@ -54,17 +54,22 @@ class LeakSearch:
         return math.floor(round(self.max_edit_rate * words, 9))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """A row per document and leaked item: ``doc_id``, ``item_id``, ``edit_distance``, ``item_words``.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """Each leak's ``doc_id``, ``item_id``, ``edit_distance`` and ``item_words``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Texts that are null or have no word match nothing, on
-    either side. Repeated documents are each reported, repeated benchmark rows once, and null ids
+    ``benchmark`` has ``item_id`` and ``text``. Texts that are null or have no word match nothing,
+    on either side. Repeated documents are each reported, repeated benchmark rows once, and null ids
     are passed on. Other columns are ignored.
     """
-    return stack(docs.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_part(benchmark, search))
+    by_part = _leaks_by_part(benchmark, search)
+    return stack(docs.select("doc_id", F.inline(leaks)) for leaks in by_part)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """The rows that leak no item, unchanged. Each is judged by its own text alone."""
     folders = []
     for number, leaks in enumerate(_leaks_by_part(benchmark, search)):
@@ -106,7 +111,9 @@ def _leaks_by_part(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]
     parts = math.ceil(size / search.part_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
     result = f"array<struct<item_id: {id_type}, edit_distance: long, item_words: long>>"
-    repetitions = repetitions_for(search.recall, MAX_WINDOW_WORDS, search.max_edit_rate, search.seed)
+    repetitions = repetitions_for(
+        search.recall, MAX_WINDOW_WORDS, search.max_edit_rate, search.seed
+    )
     build_index = partial(_ItemIndex, search=search, repetitions=repetitions)
     for part in range(parts):
         chosen = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").distinct()

@@ -32,11 +32,11 @@ TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 class TemplateTree:
     """How lines are parsed, and how widespread a template must be to count as boilerplate.
 
-    ``min_documents`` counts different texts, so exact copies of a document do not erase one another.
-    ``min_similarity`` is the share of the tokens after the leading ones that must agree with the
-    template. One of the ``stretches`` must be free of variable words, as it always is if there are
-    fewer such words than stretches. A broadcast filter of at most ``2 ** sieve_bits`` rows saves
-    work, and never changes the result.
+    ``min_documents`` counts different texts, so exact copies of a document do not erase one
+    another. ``min_similarity`` is the share of the tokens after the leading ones that must agree
+    with the template. One of the ``stretches`` must be free of variable words, as it always is if
+    there are fewer such words than stretches. A broadcast filter of at most ``2 ** sieve_bits``
+    rows saves work, and never changes the result.
     """
 
     min_documents: int = 10
@@ -63,7 +63,8 @@ def drop_recurring_lines(
         .groupBy(F.col("document").alias(key))
         .agg(F.collect_set("line_no").alias(dropped))
     )
-    marked = skew_join(docs.withColumn(key, _document()), materialize(numbers, "lines"), key, "left")
+    keyed = docs.withColumn(key, _document())
+    marked = skew_join(keyed, materialize(numbers, "dropped_lines"), key, "left")
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
@@ -107,9 +108,10 @@ def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """All lines that are in a cluster of ``min_documents`` lines or more, and a few others."""
     line = F.col("line")
     spaced = F.regexp_replace(line, r"\s", " ")
+    with_fields = F.regexp_replace(spaced, TOKEN_WITH_DIGIT, FIELD)
     # A row of bare figures is data, and is compared as it stands.
-    masked = F.when(line.rlike(TOKEN_WITHOUT_DIGIT), F.regexp_replace(spaced, TOKEN_WITH_DIGIT, FIELD))
-    plain = F.when(line.rlike(r"[0-9\t-\r]"), masked.otherwise(spaced)).otherwise(line)
+    masked = F.when(line.rlike(TOKEN_WITHOUT_DIGIT), with_fields).otherwise(spaced)
+    plain = F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line)
     lines = (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))

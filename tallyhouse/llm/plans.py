@@ -1,6 +1,7 @@
 """Ready-made runs of the corpus operators, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
+Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,7 +121,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, and counts and a digest of base kinds."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -156,3 +157,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.toxicity_score(lexicon).alias("score")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+PLANS = (
+    packed_pieces,
+    quality_grades,
+    nearest_embeddings,
+    near_copy_components,
+    shuffled_shards,
+    archived_pages,
+    secret_spans,
+    benchmark_leaks,
+    texts_without_boilerplate,
+    toxicity_scores,
+)

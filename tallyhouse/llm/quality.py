@@ -56,11 +56,12 @@ class QualityModel:
             return pa.array(_features(texts).times(weights, len(texts)))
 
         # The chance of each grade or a higher one; the lowest is certain.
-        at_least = [F.lit(1.0)] + [1 / (1 + F.exp(cut - F.col(score))) for cut in self.thresholds.tolist()]
-        steps = np.diff(self.grades, prepend=0).tolist()
+        above = [1 / (1 + F.exp(cut - F.col(score))) for cut in self.thresholds.tolist()]
+        at_least = [F.lit(1.0), *above]
+        steps = zip(np.diff(self.grades, prepend=0).tolist(), at_least, strict=True)
         tail = [*at_least, F.lit(0.0)][np.searchsorted(self.grades, min_grade)]
         columns = {
-            "expected_grade": sum(step * chance for step, chance in zip(steps, at_least, strict=True)),
+            "expected_grade": sum(step * chance for step, chance in steps),
             "tail_probability": tail,
             "keep": tail >= min_probability,
         }
@@ -137,13 +138,14 @@ def _features(texts: pa.Array) -> _Matrix:
     cells = np.concatenate([owner * FEATURES + columns for columns in families])
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, FEATURES)
+    shares = counts / lengths[rows]
 
     everyone, sizes = np.arange(len(texts)), np.log2(lengths + 1)
     variety = np.bincount(rows, minlength=len(texts)) / (lengths + 1)
     return _Matrix(
         np.concatenate([rows, everyone, everyone], dtype=np.int32),
         np.concatenate([columns, _columns(4, sizes), _columns(5, 10 * variety)], dtype=np.int32),
-        np.concatenate([np.sqrt(counts / lengths[rows]), np.ones(2 * len(texts))], dtype=np.float32),
+        np.concatenate([np.sqrt(shares), np.ones(2 * len(texts))], dtype=np.float32),
     )
 
 
@@ -189,7 +191,8 @@ def _total_loss(
             sums += _block_loss(features, np.searchsorted(grades, block["grades"]), shared.value)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    sums = sum(np.frombuffer(row.sums) for row in blocks.mapInArrow(add_up, "sums binary").collect())
+    per_task = blocks.mapInArrow(add_up, "sums binary").collect()
+    sums = sum(np.frombuffer(row.sums) for row in per_task)
     shared.destroy()
     return sums[0], sums[1:]
 

@@ -157,7 +157,9 @@ def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling. Appending one sum at a time would copy the array as often."""
 
     def double(sums: Column, reach: Column) -> Column:
-        wider = F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
-        return F.when(reach < F.size(sums), wider).otherwise(sums)
+        def widen(own: Column, at: Column) -> Column:
+            return own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+
+        return F.when(reach < F.size(sums), F.transform(sums, widen)).otherwise(sums)
 
     return F.aggregate(F.expr("transform(sequence(0, 30), n -> shiftleft(1, n))"), numbers, double)

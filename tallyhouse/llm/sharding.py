@@ -94,7 +94,8 @@ def _sort_into_parts(
     """Sort the rows, and add the number of each one's partition and its place there."""
     # Ranges are also cut on the partition that a row came from, which spreads a frequent key.
     ranged = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order_by, part)
-    counted = ranged.sortWithinPartitions(*order_by).withColumn(part, F.monotonically_increasing_id())
+    ordered = ranged.sortWithinPartitions(*order_by)
+    counted = ordered.withColumn(part, F.monotonically_increasing_id())
     # Range bounds come from a sample, so the parts are stored to keep them from changing.
     return materialize(counted, "sorted_rows").withColumns(
         {part: F.shiftright(part, ROW_BITS), row: F.col(part) % 2**ROW_BITS}

@@ -96,8 +96,8 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 def fingerprint(shingle_words: int) -> Column:
     """The SimHash of ``text``: the bits that are set in over half of its shingles' XXH64 hashes.
 
-    Words are parted by ASCII white space, and only A to Z are lower-cased. A repeated shingle counts
-    each time. A text with fewer words than a shingle is one shingle.
+    Words are parted by ASCII white space, and only A to Z are lower-cased. A repeated shingle
+    counts each time. A text with fewer words than a shingle is one shingle.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -118,7 +118,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def _small_cells(prints: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
-    """The index entries, level by level. Those of a ``cell`` agree on all bits of their ``mask``."""
+    """The index entries, level by level. Those of a ``cell`` agree under their ``mask``."""
     anchors = F.lit(settings.anchor_masks()).cast("array<long>")
     entries = prints.withColumn("anchor", F.explode(anchors)).withColumn("mask", F.col("anchor"))
     while True:

@@ -94,7 +94,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 
 def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarray:
-    """Score some texts. Only clauses with an insulting or violent word are run through the grammar."""
+    """Score some texts. Only clauses with an insulting or violent word go through the grammar."""
     end, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
     ended = pc.replace_substring(pc.binary_join_element_wise(texts, end, nothing), "\n", " . ")
     words, codes = split_words(ended, MARKS)
@@ -103,7 +103,8 @@ def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarr
     roles = word_roles[codes.values]
 
     clauses = Ragged(roles, np.append(0, np.flatnonzero(roles == Role.BREAK) + 1))
-    chosen = np.unique(clauses.owners(np.flatnonzero((roles == Role.INSULT) | (roles == Role.HARM))))
+    triggers = np.flatnonzero((roles == Role.INSULT) | (roles == Role.HARM))
+    chosen = np.unique(clauses.owners(triggers))
     starts, lengths = clauses.offsets[chosen], clauses.lengths()[chosen]
     places = ranges(starts, lengths)
 
@@ -168,8 +169,9 @@ def _learn_stems(uses: DataFrame, min_documents: int) -> dict[str, float]:
 def _best_spacings(uses: DataFrame, unseen_steps: float) -> DataFrame:
     """Per ``term``, the ``spacing`` within which toxic examples lead clean ones by most.
 
-    That lead is the ``margin``, and ``excess`` is the lead of toxic over clean uses in all examples.
-    The spacing is put halfway to that of the next example, or ``unseen_steps`` on if there is none.
+    That lead is the ``margin``, and ``excess`` is the lead of toxic over clean uses in all
+    examples. The spacing is put halfway to that of the next example, or ``unseen_steps`` on if
+    there is none.
     """
     step = F.expr(f"floor(log({SPACING_STEP}, (words + {PADDING_WORDS}) / uses)) AS step")
     steps = uses.groupBy("term", step).agg(
@@ -183,7 +185,8 @@ def _best_spacings(uses: DataFrame, unseen_steps: float) -> DataFrame:
         f"power({SPACING_STEP}, (step + 1 + {following}) / 2) AS spacing",
     )
     best = cuts.groupBy("term").agg(F.expr("max(struct(margin, spacing)) AS cut"), *sums("excess"))
-    return best.selectExpr("term", "excess", "cut.margin", "if(cut.margin > 0, cut.spacing, 0) spacing")
+    spacing = "if(cut.margin > 0, cut.spacing, 0) AS spacing"
+    return best.selectExpr("term", "excess", "cut.margin", spacing)
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:

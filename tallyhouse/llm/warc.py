@@ -52,8 +52,8 @@ def write_archives(
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into archives in a new folder.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
-    response, and the others are revisits that refer to it. An archive is closed once it holds
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
+    a response, and the others are revisits that refer to it. An archive is closed once it holds
     ``archive_bytes`` of uncompressed records. ``captured_at`` is in UTC.
 
     Null html is an empty payload, a null URL is ``about:blank``, and characters that a URL cannot
@@ -94,13 +94,16 @@ def write_archives(
         accepted.mapInArrow(publish, "name string").write.format("noop").mode("append").save()
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 * MEBIBYTE) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 * MEBIBYTE
+) -> DataFrame:
     """A row per record of the ``.warc.zst`` files that a file, folder or pattern names.
 
-    The columns are ``archive``; the frame's ``offset`` and ``frame_bytes``; the header ``fields`` by
-    lower-case name; the ``payload``; and ``error``. Version, header syntax, mandatory fields,
+    The columns are ``archive``; the frame's ``offset`` and ``frame_bytes``; the header ``fields``
+    by lower-case name; the ``payload``; and ``error``. Version, header syntax, mandatory fields,
     lengths, digests and frame checksums are checked. Whatever fails, or is larger than
-    ``max_record_bytes``, gives a row with an ``error`` and no fields or payload, and reading goes on.
+    ``max_record_bytes``, gives a row with an ``error`` and no fields or payload, and reading goes
+    on.
     """
 
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,8 @@ def test_leaks_at_the_full_edit_distance_reach_the_target_recall(spark):
     rows, distances = [], {}
     for item_id, item in [*enumerate(items)] * 60:
         edits = len(item) // 5 + (len(rows) % 7 == 0) * len(item) // 4
-        text = words(draw, draw.randrange(12)) + edited(draw, item, edits) + words(draw, draw.randrange(3))
+        text = words(draw, draw.randrange(12)) + edited(draw, item, edits)
+        text += words(draw, draw.randrange(3))
         distances[len(rows), item_id] = plain_distance(item, text)
         rows.append((len(rows), " ".join(text)))
     benchmark = frame(spark, [(i, " ".join(item)) for i, item in enumerate(items)], ITEMS)

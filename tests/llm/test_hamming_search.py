@@ -25,13 +25,15 @@ def clustered_codes(words: int) -> list[tuple]:
     draw = random.Random(words)
     centres = [[draw.getrandbits(64) for _ in range(words)] for _ in range(5)]
 
-    def near(centre):
-        return [(word ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4)))) - 2**63 for word in centre]
+    def near(word):
+        return (word ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4)))) - 2**63
 
-    return [(number, near(draw.choice(centres))) for number in range(600)]
+    return [(number, list(map(near, draw.choice(centres)))) for number in range(600)]
 
 
-@pytest.mark.parametrize(("words", "segment_bits", "block_rows"), [(1, 16, 40), (2, 8, 1000), (1, 32, 200)])
+@pytest.mark.parametrize(
+    ("words", "segment_bits", "block_rows"), [(1, 16, 40), (2, 8, 1000), (1, 32, 200)]
+)
 def test_the_nearest_rows_and_their_ties_are_exact(spark, words, segment_bits, block_rows):
     rows = clustered_codes(words)
     rows += [(None, rows[0][1]), (700, None), rows[20], rows[20]]

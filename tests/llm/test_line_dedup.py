@@ -62,7 +62,7 @@ def test_templates_show_their_variable_fields(spark):
 
 def test_the_sample_corpus_loses_its_widespread_lines_and_few_others(spark, sample_dir):
     before = dict(query(sample_dir, "SELECT doc_id, text FROM documents"))
-    after = {row.doc_id: row.text for row in plans.texts_without_boilerplate(spark, sample_dir).collect()}
+    after = dict(tuples(plans.texts_without_boilerplate(spark, sample_dir).drop("lines_dropped")))
     spread = Counter(line for text in set(before.values()) for line in set(text.split("\n")))
     widespread = {line for line, count in spread.items() if count >= 10}
     gone = set(spread) - {line for text in after.values() for line in text.split("\n")}

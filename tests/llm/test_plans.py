@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyhouse.llm import __main__ as command_line
 from tallyhouse.llm import plans
 from tallyhouse.storage.scratch import materialize
 from tests.llm.support import documents, frame, odd_documents, prose, with_clashes
@@ -20,19 +21,6 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
 }
-RUNS = [
-    plans.packed_pieces,
-    plans.quality_grades,
-    plans.nearest_embeddings,
-    plans.near_copy_components,
-    plans.shuffled_shards,
-    plans.archived_pages,
-    plans.secret_spans,
-    plans.benchmark_leaks,
-    plans.texts_without_boilerplate,
-    plans.toxicity_scores,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -43,21 +31,26 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("run", RUNS)
+@pytest.mark.parametrize("run", [*plans.PLANS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, run):
     assert run(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("run", [plans.shuffled_shards, plans.secret_spans, plans.texts_without_boilerplate])
+@pytest.mark.parametrize(
+    "run", [plans.shuffled_shards, plans.secret_spans, plans.texts_without_boilerplate]
+)
 def test_runs_of_built_in_functions_have_no_python_step(spark, sample_root, run):
     plan = final_plan(run(spark, str(sample_root / "sf0.001")))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
-def test_shards_describe_every_document(spark, sample_dir):
-    rows = plans.shuffled_shards(spark, sample_dir).collect()
-    texts = [(i, text.encode()) for i, text in query(sample_dir, "SELECT doc_id, text FROM documents")]
-    assert sorted(row[:3] for row in rows) == sorted((i, len(t) + 16, zlib.crc32(t)) for i, t in texts)
+def test_the_command_line_stores_every_documents_shard(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
+    command_line.main(["shuffled_shards", sample_dir, str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
+    texts = query(sample_dir, "SELECT doc_id, encode(text) FROM documents")
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert sorted(row.slot * 40 + row.shard for row in rows) == list(range(len(texts)))
 
 
@@ -86,7 +79,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         docs, ids = materialize(stage(spark, docs, str(tmp_path)), "stage"), ids - removed
         assert docs.dtypes == types
         assert {row.doc_id for row in docs.collect()} == ids
-    assert {row[:3] for row in docs.collect()} >= {(i, text, len(text)) for i, text in clean.items()}
+    kept = {row[:3] for row in docs.collect()}
+    assert kept >= {(doc_id, text, len(text)) for doc_id, text in clean.items()}
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
     assert packed.count() == docs.count()

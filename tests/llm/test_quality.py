@@ -30,7 +30,8 @@ def model(spark):
     texts, grades = zip(*graded_texts(1, 800), strict=True)
     ratings = [*enumerate(grades), (0, grades[0]), (None, 1), (9003, None), (12345, 9)]
     docs = with_clashes(documents(spark, [*enumerate(texts), *odd_documents()]))
-    return quality.fit_quality_model(docs, with_clashes(frame(spark, ratings, RATINGS)), penalty=0.05)
+    rated = with_clashes(frame(spark, ratings, RATINGS))
+    return quality.fit_quality_model(docs, rated, penalty=0.05)
 
 
 def test_unseen_texts_get_their_grades(spark, model):
@@ -60,7 +61,8 @@ def test_texts_that_tell_nothing_get_the_shares_of_the_ratings(spark):
 @pytest.mark.parametrize(("ratings", "grade"), [([], 0), ([(9000, 4), (9001, 4)], 4)])
 def test_without_two_grades_every_text_gets_the_same(spark, ratings, grade):
     docs = documents(spark, odd_documents())
-    graded = quality.fit_quality_model(docs, frame(spark, ratings, RATINGS)).apply(docs, min_grade=1)
+    fitted = quality.fit_quality_model(docs, frame(spark, ratings, RATINGS))
+    graded = fitted.apply(docs, min_grade=1)
     assert set(tuples(graded.select("expected_grade", "keep"))) == {(grade, grade >= 1)}
 
 
@@ -68,6 +70,7 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     kept = dict(tuples(plans.quality_grades(spark, data_dir).select("doc_id", "keep")))
     labels = query(data_dir, "SELECT doc_id, quality FROM labels")
-    outcomes = Counter((good, kept[i]) for i, good in labels if zlib.crc32(str(i).encode()) % 4 == 2)
+    held_out = [row for row in labels if zlib.crc32(str(row.doc_id).encode()) % 4 == 2]
+    outcomes = Counter((good, kept[doc_id]) for doc_id, good in held_out)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]

@@ -65,7 +65,8 @@ def assert_scanned(found, rows, rules):
 def holds(condition, text) -> bool:
     if isinstance(condition, str):
         return condition in text.lower()
-    return (all if isinstance(condition, AllOf) else any)(holds(part, text) for part in condition.parts)
+    combine = all if isinstance(condition, AllOf) else any
+    return combine(holds(part, text) for part in condition.parts)
 
 
 def mixed_rows() -> list[tuple]:
@@ -93,7 +94,8 @@ def test_queries_ask_for_the_mandatory_trigrams_only():
 @pytest.mark.parametrize("rules", [DEFAULT_RULES, BASE_RULES[2:], ()])
 def test_spans_are_those_of_a_full_scan(spark, rules):
     rows = [*mixed_rows(), *odd_documents(), (8000, " ".join(FRAGMENTS * 2000))]
-    assert_scanned(secret_scan.find_secrets(with_clashes(documents(spark, rows)), rules), rows, rules)
+    docs = with_clashes(documents(spark, rows))
+    assert_scanned(secret_scan.find_secrets(docs, rules), rows, rules)
 
 
 def test_a_full_index_serves_later_rules_and_decides_what_is_verified(spark):
@@ -101,7 +103,8 @@ def test_a_full_index_serves_later_rules_and_decides_what_is_verified(spark):
     docs = documents(spark, rows)
     index = secret_scan.build_index(docs)
     assert_scanned(secret_scan.find_secrets(docs, rules, index), rows, rules)
-    assert_scanned(secret_scan.find_secrets(docs, rules, index.where("trigram <> 'kia'")), rows, rules[:2])
+    without_access = index.where("trigram <> 'kia'")
+    assert_scanned(secret_scan.find_secrets(docs, rules, without_access), rows, rules[:2])
 
 
 def test_the_sample_corpus(spark, sample_dir):

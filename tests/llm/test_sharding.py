@@ -20,7 +20,9 @@ def assert_even_and_gapless(rows, shards):
 def test_every_size_is_permuted(spark):
     sizes = [1, 2, 3, 5, 7, 10, 17, 26, 64, 65, 101, 1025, 4999]
     moved = stack(
-        spark.range(size, numPartitions=1).select(F.lit(size).alias("size"), sharding.permute(F.col("id"), size, 5).alias("to"))
+        spark.range(size, numPartitions=1).select(
+            F.lit(size).alias("size"), sharding.permute(F.col("id"), size, 5).alias("to")
+        )
         for size in sizes
     )
     assert sorted(tuples(moved)) == [(size, number) for size in sizes for number in range(size)]

@@ -36,14 +36,16 @@ def plain_groups(nodes, edges) -> dict:
 
 def groups_of_prints(prints, distance=3) -> dict:
     pairs = combinations(set(prints), 2)
-    return plain_groups(prints, [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance])
+    close = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return plain_groups(prints, close)
 
 
 def plain_components(rows) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = groups_of_prints([value for _, value in prints])
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return [
-        (doc_id, value, min((i for i, v in prints if v in groups[value] and i is not None), default=None))
+        (doc_id, value, min((i for i, other in named if other in groups[value]), default=None))
         for doc_id, value in prints
     ]
 
@@ -107,7 +109,8 @@ def test_components_of_a_long_path_a_hub_and_odd_edges(spark):
 def test_every_row_gets_its_fingerprint_and_component(spark):
     rows = near_copies()
     found = tuples(simhash.find_near_copies(with_clashes(documents(spark, rows))))
-    assert Counter((i, value & ALL_BITS, c) for i, value, c in found) == Counter(plain_components(rows))
+    unsigned = [(doc_id, value & ALL_BITS, component) for doc_id, value, component in found]
+    assert Counter(unsigned) == Counter(plain_components(rows))
 
 
 def test_exactly_one_row_of_each_component_stays(spark):

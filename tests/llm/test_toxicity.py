@@ -70,9 +70,9 @@ def test_a_term_with_innocent_uses_counts_only_where_it_is_frequent():
 
 
 def test_the_composed_machine_equals_its_transducers_run_in_turn():
-    draw = random.Random(12)
+    draw, in_clauses = random.Random(12), [role for role in Role if role is not Role.BREAK]
     for _ in range(500):
-        roles = draw.choices([role for role in Role if role is not Role.BREAK], k=draw.randint(1, 12))
+        roles = draw.choices(in_clauses, k=draw.randint(1, 12))
         tokens = [Token(role) for role in roles]
         for state, step in ABUSE:
             for at, token in enumerate(tokens):
@@ -81,7 +81,8 @@ def test_the_composed_machine_equals_its_transducers_run_in_turn():
 
 
 def test_odd_rows_are_judged_by_their_whole_text(spark):
-    abusive = [(None, "you idiot"), (9005, "you idiot"), (1, f"{prose(random.Random(1), 60_000)} you idiot")]
+    long_text = prose(random.Random(1), 60_000)
+    abusive = [(None, "you idiot"), (9005, "you idiot"), (1, f"{long_text} you idiot")]
     docs = with_clashes(documents(spark, odd_documents() + abusive))
     kept = toxicity.drop_toxic(docs, Lexicon())
     assert kept.columns == docs.columns
@@ -93,11 +94,13 @@ def test_labels_teach_new_stems_and_clear_harmless_words(spark):
     clean = [f"{prose(draw, 30)} take out the trash" for _ in range(60)]
     abusive = [f"{prose(draw, 30)} grobl{prose(draw, 1)}" for _ in range(10)]
     abusive += [f"bystander {text}" for text in abusive[:4]] + ["lone idiot"] * 20
-    labels = [*enumerate([0] * len(clean) + [1] * len(abusive)), (None, 1), (9000, 0), (9003, None), (0, 0)]
+    labels = [*enumerate([0] * len(clean) + [1] * len(abusive))]
+    labels += [(None, 1), (9000, 0), (9003, None), (0, 0)]
     docs = with_clashes(documents(spark, [*enumerate(clean + abusive), *odd_documents()]))
     lexicon = toxicity.learn_lexicon(docs, with_clashes(frame(spark, labels, LABELS)))
     assert list(lexicon.stems) == ["grobl"]
-    scores = toxicity.score_texts(pa.array(["Groblish!", "not groblish", "your trash"]), lexicon, GRAMMAR)
+    texts = pa.array(["Groblish!", "not groblish", "your trash"])
+    scores = toxicity.score_texts(texts, lexicon, GRAMMAR)
     assert (scores >= THRESHOLD).tolist() == [True, False, False]
     assert toxicity.learn_lexicon(docs, frame(spark, [], LABELS)) == Lexicon()
 
@@ -108,7 +111,8 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_root):
     for doc_id, row in rows.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= THRESHOLD)
-    assert not any(rows[row.doc_id].held_out for row in plans.training_labels(spark, data_dir).collect())
+    learnt_from = plans.training_labels(spark, data_dir).collect()
+    assert not any(rows[row.doc_id].held_out for row in learnt_from)
     labels = query(data_dir, "SELECT doc_id, toxic FROM labels")
     outcomes = Counter((toxic, rows[i].predicted) for i, toxic in labels if rows[i].held_out)
     assert outcomes[1, 0] + outcomes[0, 1] <= 0.05 * outcomes[1, 1]

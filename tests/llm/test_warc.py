@@ -25,7 +25,7 @@ RECORD = (
 
 def pages() -> list[tuple]:
     draw = random.Random(14)
-    rows = [(number, f"http://example.com/{number}", f"<p>{prose(draw, 200)}</p>") for number in range(10, 300)]
+    rows = [(n, f"http://example.com/{n}", f"<p>{prose(draw, 200)}</p>") for n in range(10, 300)]
     return rows + [
         (1, None, None),
         (2, "http://example.com/é x\r\nWARC-Type: forged", ""),
@@ -49,7 +49,8 @@ def test_every_page_is_described_as_the_archives_hold_it(spark, tmp_path):
     expected = []
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        first = min((i for i, _, h in rows if (h or "") == (html or "") and i is not None), default=None)
+        alike = {other_id for other_id, _, other in rows if (other or "") == (html or "")}
+        first = min(alike - {None}, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("response", None) if page_id == first else ("revisit", first)
         expected.append((page_id, len(payload), digest, *kind))
@@ -61,7 +62,8 @@ def test_payloads_survive_and_any_frame_decodes_with_the_dictionary_alone(spark,
     table = frame(spark, rows, PAGES).coalesce(1)
     warc.write_archives(table, folder, CAPTURED, min_revisit_bytes=10**9, archive_bytes=300_000)
     records = warc.read_archives(spark, folder).collect()
-    assert Counter(r.payload for r in records) == Counter((html or "").encode() for *_, html in rows)
+    payloads = [(html or "").encode() for *_, html in rows]
+    assert Counter(r.payload for r in records) == Counter(payloads)
     assert {r.fields["warc-type"] for r in records} == {"response"}
     assert len({r.archive for r in records}) > 1
 
@@ -70,7 +72,8 @@ def test_payloads_survive_and_any_frame_decodes_with_the_dictionary_alone(spark,
         magic, length = struct.unpack("<II", archive.read(8))
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(length)))
         archive.seek(record.offset)
-        content = zstandard.ZstdDecompressor(dictionary).decompress(archive.read(record.frame_bytes))
+        compressed = archive.read(record.frame_bytes)
+    content = zstandard.ZstdDecompressor(dictionary).decompress(compressed)
     assert magic == 0x184D2A5D
     assert content.startswith(b"WARC/1.1\r\n") and content.endswith(record.payload + b"\r\n\r\n")
     with pytest.raises(FileExistsError):
@@ -100,7 +103,8 @@ def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
         (tmp_path / f"{number:02}.warc.zst").write_bytes(start + damaged + good + good[:-9])
     (tmp_path / ".unfinished.warc.zst").write_bytes(start)
 
-    rows = sorted(warc.read_archives(spark, str(tmp_path), 10_000).collect(), key=lambda row: row[:2])
+    records = warc.read_archives(spark, str(tmp_path), max_record_bytes=10_000)
+    rows = sorted(records.collect(), key=lambda row: row[:2])
     assert [row.payload for row in rows] == [b"hello", None, b"hello", None] * len(damages)
     assert rows[0].fields["note"] == "folded line"
     for reason, row in zip(damages, rows[1::4], strict=True):
