@@ -101,7 +101,8 @@ def _load_file(spark: SparkSession, options: Options) -> None:
 
 def _peek(spark: SparkSession, options: Options) -> None:
     """Show the rows that an export file would add to a shop table, without loading it."""
-    _show(read_delimited(spark, options.file, SHOP_SCHEMAS[options.table], options.dialect), options)
+    schema = SHOP_SCHEMAS[options.table]
+    _show(read_delimited(spark, options.file, schema, options.dialect), options)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:

@@ -118,7 +118,8 @@ def benchmark_layouts(
         schema_of(query_name=TEXT, **dict.fromkeys(COHORTS, LONG)),
     )
     event_log.require_complete(spark, log_folder)
-    measured = materialize(query_log.tagged_runs(event_log.read_query_log(spark, log_folder)), "runs")
+    entries = event_log.read_query_log(spark, log_folder)
+    measured = materialize(query_log.tagged_runs(entries), "runs")
     if (recorded := measured.count()) != runs * len(plans):
         raise event_log.IncompleteLog(f"{recorded} of {runs * len(plans)} runs were recorded")
     return (

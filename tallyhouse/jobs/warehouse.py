@@ -117,6 +117,6 @@ def refresh_shop(
     row_counts = warehouse.verify()
     log.info("rows in %s: %s", database, row_counts)
     if unmatched := warehouse.unmatched_files().count():
-        log.warning("%d files under %s match no table, and wait for an alias", unmatched, input_folder)
+        log.warning("%d landed files match no table, and wait for an alias", unmatched)
     warehouse.publish_marts()
     return warehouse

@@ -143,9 +143,9 @@ def equal_shares(values: DataFrame, column: str, shares: int) -> Column:
 
     Of ``n`` values, the ``i``-th smallest is in share ``floor(shares * i / n)``, exactly.
     """
-    numbered = number_rows(values, column)
+    numbered = number_rows(values, column).select("position", column)
     count = values.count()
     firsts = [-(-share * count // shares) for share in range(1, shares)]
-    bounds = dict(numbered.where(F.col("position").isin(firsts)).select("position", column).collect())
+    bounds = dict(numbered.where(F.col("position").isin(firsts)).collect())
     reached = [(F.col(column) >= bounds[first]).cast("int") for first in firsts if first in bounds]
     return sum(reached, F.lit(0))

@@ -1,7 +1,7 @@
 """The five shop marts as Spark SQL, so that one definition serves DataFrames and database views.
 
-Each function returns a statement with a ``{placeholder}`` per shop table; ``marts.py`` says what the
-results mean. Tables are collapsed to distinct keys with a number of ``copies`` before they are
+Each function returns a statement with a ``{placeholder}`` per shop table; ``marts.py`` says what
+the results mean. Tables are collapsed to distinct keys with a number of ``copies`` before they are
 joined. A join on ``<=>`` is one that adaptive execution must be able to split; both are explained
 in ``operators/joins.py``.
 """

@@ -12,7 +12,8 @@ therefore starts from the text reader. There are two dialects:
     between records are skipped, and an empty field is null.
 
 In both, line 1 is the header, missing fields are null and surplus fields are dropped. A folder
-named ``file=<anything>`` is one file in parts, which follow one another in the order of their paths.
+named ``file=<anything>`` is one file in parts, which follow one another in the order of their
+paths.
 """
 
 import re
@@ -62,7 +63,7 @@ def read_delimited(
 
 
 def with_splits(text_scan: DataFrame) -> DataFrame:
-    """Each ``line_text`` of a scan, with the physical file, ``part``, and the split it came from."""
+    """Each ``line_text`` of a scan, with the physical file, or ``part``, and its split."""
     return text_scan.selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS split_start",
@@ -89,7 +90,7 @@ def describe_splits(scan: DataFrame) -> DataFrame:
 
 
 def number_lines(scan: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each line its ``source_file`` and its ``line_no`` there, from 1, without sorting any file.
+    """Give each line its ``source_file`` and its ``line_no`` there, from 1, without any sort.
 
     Store the ``splits`` first. Spark then sees how small they are, and leaves the lines in place.
     """

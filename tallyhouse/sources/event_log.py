@@ -39,6 +39,8 @@ JOB_START = "SparkListenerJobStart"
 STAGE_START = "SparkListenerStageSubmitted"
 TASK_END = "SparkListenerTaskEnd"
 
+STAGE = "coalesce(`Stage ID`, `Stage Info`.`Stage ID`)"
+
 # What Spark logs in place of a statement's text, and how a plan names a table that it scans.
 CALL_SITE = r"\A\S+ at \S+:\d+\z"
 SCANNED_TABLE = r"Scan \w+ spark_catalog\.(\w+\.\w+)"
@@ -87,8 +89,9 @@ def query_log(lines: DataFrame) -> DataFrame:
 
 def require_complete(spark: SparkSession, event_log_dir: str) -> None:
     """Raise :class:`IncompleteLog` if a stage that began or ran has no record of all its tasks."""
-    stages = _events(_log_lines(spark, event_log_dir)).where(F.col("Event").isin(STAGE_START, TASK_END))
-    counted = stages.groupBy("log_id", F.coalesce("Stage ID", "`Stage Info`.`Stage ID`")).agg(
+    events = _events(_log_lines(spark, event_log_dir))
+    stages = events.where(F.col("Event").isin(STAGE_START, TASK_END))
+    counted = stages.groupBy("log_id", F.expr(STAGE)).agg(
         F.expr("max(`Stage Info`.`Number of Tasks`) <= count(`Stage ID`) AS is_complete")
     )
     if lacking := counted.where("is_complete IS NOT TRUE").count():
@@ -111,17 +114,18 @@ def _events(lines: DataFrame) -> DataFrame:
 
 def _statements(events: DataFrame) -> DataFrame:
     """Roll tasks up into stages, executions and statements, in one scan and without a join."""
-    owner = "try_cast(Properties.`spark.sql.execution.id` AS bigint)"
+    owner = "struct(`Job ID`, try_cast(Properties.`spark.sql.execution.id` AS bigint) AS id)"
+    scanned = f"regexp_extract_all(physicalPlanDescription, r'{SCANNED_TABLE}')"
     facts = events.selectExpr(
         "log_id",
         "`Task Info`.`Task ID` AS task",
-        "explode(coalesce(`Stage IDs`, array(coalesce(`Stage ID`, `Stage Info`.`Stage ID`)))) stage",
+        f"explode(coalesce(`Stage IDs`, array({STAGE}))) AS stage",
         "executionId AS execution",
         # A stage belongs to the job that submitted it, or else to the first that lists it.
-        f"if(Event IN ('{JOB_START}', '{STAGE_START}'), struct(`Job ID`, {owner} AS id), NULL) owner",
+        f"if(Event IN ('{JOB_START}', '{STAGE_START}'), {owner}, NULL) AS owner",
         "rootExecutionId AS statement",
         "description",
-        f"array_distinct(regexp_extract_all(physicalPlanDescription, r'{SCANNED_TABLE}')) AS tables",
+        f"array_distinct({scanned}) AS tables",
         "sparkPlanInfo.nodeName = '' AS refused",
         "array_join(jobTags, ',') AS tags",
         f"if(Event = '{STATEMENT_START}', time, NULL) AS started",
@@ -135,6 +139,7 @@ def _statements(events: DataFrame) -> DataFrame:
     highest = [F.max(name).alias(name) for name in (*own, "statement", "tables", "memory")]
     first_owner, read = F.min("owner").alias("owner"), ("records", "bytes")
     once = [F.expr(f"if(task IS NULL, sum({name}), max({name})) AS {name}") for name in read]
+    of_root = [F.expr(f"max({name}) FILTER (WHERE execution = statement) {name}") for name in own]
     statements = (
         facts.groupBy("log_id", "execution", "stage", "task")
         .agg(first_owner, *highest, *once)
@@ -145,14 +150,14 @@ def _statements(events: DataFrame) -> DataFrame:
         .withColumn("statement", F.coalesce("statement", "execution"))
         .groupBy("log_id", "statement")
         .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE execution = statement) AS {name}") for name in own),
+            *of_root,
             F.expr("sort_array(array_distinct(flatten(collect_set(tables)))) AS tables"),
             F.expr("max(memory) AS memory"),
             *sums(*read),
         )
     )
-    sources = f"if(description RLIKE r'{CALL_SITE}', transform(tables, name -> 'FROM ' || name), NULL)"
-    text = F.expr(f"concat_ws(' ', description, {sources})")
+    sources = F.expr("transform(tables, name -> 'FROM ' || name)")
+    text = F.concat_ws(" ", "description", F.when(F.col("description").rlike(CALL_SITE), sources))
     return statements.where("started IS NOT NULL").withColumn("query_text", text)
 
 

@@ -38,8 +38,8 @@ class Layout:
 
     def record_in(self, rows: DataFrame) -> DataFrame:
         """Note this layout on the first column. Spark keeps that in the footer of every file."""
-        first = rows.schema[0]
-        return rows.withMetadata(first.name, first.metadata | {LAYOUT_KEY: json.dumps(asdict(self))})
+        first, note = rows.schema[0], {LAYOUT_KEY: json.dumps(asdict(self))}
+        return rows.withMetadata(first.name, first.metadata | note)
 
     def sort_each_file(self, rows: DataFrame) -> DataFrame:
         """Order the rows within each file. Needs no shuffle, but the files' key ranges overlap."""

@@ -73,7 +73,7 @@ class ExportTables:
         self.load(found.withColumn("target", F.lit(table)))
 
     def load(self, offered: DataFrame) -> None:
-        """Load the unclaimed ones of some files, given as ``source_file``, ``target``, ``length``."""
+        """Load the unclaimed files among rows of ``source_file``, ``target`` and ``length``."""
         self._complete_claimed_load()
         budget = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         while True:
@@ -161,7 +161,9 @@ class ExportLoad(StreamJob):
     stays on record, and is loaded by the first run whose aliases give it a table.
     """
 
-    def __init__(self, tables: ExportTables, landing: str, aliases: Mapping[str, str] | None = None):
+    def __init__(
+        self, tables: ExportTables, landing: str, aliases: Mapping[str, str] | None = None
+    ):
         super().__init__(tables.spark, tables.folder)
         self.tables = tables
         self.landing = files.qualified(self.spark, landing)

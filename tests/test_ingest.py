@@ -132,10 +132,12 @@ def test_many_small_batches_are_flushed_by_the_limit_without_listing_commits(
 
     with monkeypatch.context() as patch:
         patch.setattr(StoredTable, "segments", counting)
-        catch_up([direct, buffered], watch_folder(spark, str(landing), NUMBERS, maxFilesPerTrigger=1))
+        one_by_one = watch_folder(spark, str(landing), NUMBERS, maxFilesPerTrigger=1)
+        catch_up([direct, buffered], one_by_one)
     assert listed == []
     assert len(direct.target.segments()) == 14
-    assert_same_rows(buffered.read_flushes().groupBy("flush_no").count(), [(1, 12), (2, 12), (3, 12)])
+    flushes = buffered.read_flushes().groupBy("flush_no").count()
+    assert_same_rows(flushes, [(1, 12), (2, 12), (3, 12)])
     assert buffered.read_waiting().count() == 6
 
 

@@ -5,7 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import equal_shares, number_rows, prefix_sums, rank_all, top_ranked
+from tallyhouse.operators.ranking import (
+    equal_shares,
+    number_rows,
+    prefix_sums,
+    rank_all,
+    top_ranked,
+)
 from tests.support.checks import assert_same_rows
 from tests.support.rows import frame
 

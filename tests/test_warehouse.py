@@ -154,8 +154,8 @@ def test_a_checked_load_does_not_read_the_export_once_per_table(spark, sample_di
     lines = read_table(spark, sample_dir, "csv_lines")
     with recording(spark, str(tmp_path / "log")):
         load_with_quarantine(lines, str(tmp_path / "tables"))
-    ((rows_read,),) = read_query_log(spark, str(tmp_path / "log")).groupBy().sum("read_rows").collect()
-    assert rows_read <= 4 * lines.count()
+    statements = read_query_log(spark, str(tmp_path / "log")).collect()
+    assert sum(statement.read_rows for statement in statements) <= 4 * lines.count()
 
 
 def test_only_faultless_lines_reach_the_typed_tables(spark, tmp_path, monkeypatch):
@@ -203,7 +203,8 @@ def test_a_delivery_meets_old_orders_and_old_items_once(spark, tmp_path):
 def test_the_history_of_deliveries_is_condensed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(monthly_totals, "MERGE_FACTOR", 2)
     totals, steps = MonthlyTotals(spark, str(tmp_path)), 5
-    orders, items = table(spark, "shop_orders", [order("a")]), table(spark, "order_items", [item("a")])
+    orders = table(spark, "shop_orders", [order("a")])
+    items = table(spark, "order_items", [item("a")])
     for step in range(steps):
         totals.merge(orders, items, step)
     assert totals.read(threshold=0).first().total_orders == steps**2
