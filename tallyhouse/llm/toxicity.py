@@ -9,6 +9,7 @@ grammar over to other languages, and show which terms also have innocent uses.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -93,8 +94,39 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     return docs.where(toxicity_score(lexicon) < threshold)
 
 
+def matched_clauses(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """What the scores rest on: ``doc_id``, the words of each matched ``clause``, its ``weight``."""
+    grammar = Grammar()
+
+    def list_clauses(texts: pa.Array) -> pa.Array:
+        found = _weigh_clauses(texts, lexicon, grammar)
+        spelt = pc.binary_join(found.words, pa.scalar(" ", texts.type))
+        entries = pa.StructArray.from_arrays([spelt, found.weights], ["clause", "weight"])
+        offsets = np.searchsorted(found.texts, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    listed = map_texts(list_clauses, "array<struct<clause: string, weight: double>>")
+    return docs.select("doc_id", F.inline(listed)).where("weight > 0")
+
+
 def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarray:
-    """Score some texts. Only clauses with an insulting or violent word go through the grammar."""
+    """The scores of some texts."""
+    found = _weigh_clauses(texts, lexicon, grammar)
+    harmless = np.ones(len(texts))
+    np.multiply.at(harmless, found.texts, 1 - found.weights)
+    return 1 - harmless
+
+
+class _Clauses(NamedTuple):
+    """Clauses, each with the number of its text, its words, and its strongest match."""
+
+    texts: np.ndarray
+    words: pa.ListArray
+    weights: np.ndarray
+
+
+def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clauses:
+    """Run the grammar over the clauses that have an insulting or violent word."""
     end, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
     ended = pc.replace_substring(pc.binary_join_element_wise(texts, end, nothing), "\n", " . ")
     words, codes = split_words(ended, MARKS)
@@ -111,10 +143,12 @@ def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarr
     word_counts = codes.lengths() - np.diff(np.searchsorted(clauses.offsets, codes.offsets))
     dilution = spacings[codes.values[places]] / (word_counts[codes.owners(places)] + PADDING_WORDS)
     weights = MATCH_WEIGHT * np.minimum(SPACING_FACTOR * dilution, 1) * grammar.weigh(roles[places])
-    strongest = np.maximum.reduceat(weights, offsets_of(lengths)[:-1])
-    harmless = np.ones(len(texts))
-    np.multiply.at(harmless, codes.owners(starts), 1 - strongest)
-    return 1 - harmless
+    offsets = offsets_of(lengths)
+    return _Clauses(
+        codes.owners(starts),
+        pa.ListArray.from_arrays(offsets, words.take(codes.values[places])),
+        np.maximum.reduceat(weights, offsets[:-1]),
+    )
 
 
 def learn_lexicon(
@@ -126,10 +160,11 @@ def learn_lexicon(
 ) -> Lexicon:
     """Fit a lexicon to at most ``max_examples`` documents with a ``toxic`` label of 0 or 1.
 
-    A term gets the spacing that best parts the toxic from the clean examples that use it. Every
-    toxic example without a seed word then names the one of its stems that does so best. Stems that
-    ``min_documents`` different texts name are learnt, so words that only happen to stand near abuse
-    are not. Null labels are skipped; without labels, the seed lexicon stays as it is.
+    A term gets the spacing that best parts the toxic from the clean examples that use it; a seed
+    word only if ``min_documents`` of them are clean. Every toxic example without a seed word then
+    names the one of its stems that parts them best. Stems that ``min_documents`` different texts
+    name are learnt, so words that only happen to stand near abuse are not. Null labels are skipped;
+    without labels, the seed lexicon stays as it is.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
     texts = sample.groupBy("text").agg(F.expr("min(doc_id) doc_id"), F.expr("max(label) toxic"))
@@ -145,7 +180,8 @@ def learn_lexicon(
             F.explode("counts").alias("term", "uses"),
         )
         fitted = _best_spacings(uses.where(F.array_contains(listed, F.col("term"))), math.inf)
-        words = dict(fitted.select("term", "spacing").collect())
+        doubted = fitted.where(F.col("clean") >= min_documents)
+        words = dict(doubted.select("term", "spacing").collect())
         stems = _learn_stems(uses.where("toxic = 0 OR NOT has_seed"), min_documents)
     return replace(seed, words={**seed.words, **words}, stems={**seed.stems, **stems})
 
@@ -175,7 +211,9 @@ def _best_spacings(uses: DataFrame, unseen_steps: float) -> DataFrame:
     """
     step = F.expr(f"floor(log({SPACING_STEP}, (words + {PADDING_WORDS}) / uses)) AS step")
     steps = uses.groupBy("term", step).agg(
-        F.expr("sum(2 * toxic - 1) AS lead"), F.expr("sum(uses * (2 * toxic - 1)) AS excess")
+        F.expr("sum(2 * toxic - 1) AS lead"),
+        F.expr("sum(uses * (2 * toxic - 1)) AS excess"),
+        F.expr("sum(1 - toxic) AS clean"),
     )
     widening = "OVER (PARTITION BY term ORDER BY step)"
     following = f"coalesce(lead(step) {widening}, step + double('{unseen_steps}'))"
@@ -184,9 +222,10 @@ def _best_spacings(uses: DataFrame, unseen_steps: float) -> DataFrame:
         f"sum(lead) {widening} AS margin",
         f"power({SPACING_STEP}, (step + 1 + {following}) / 2) AS spacing",
     )
-    best = cuts.groupBy("term").agg(F.expr("max(struct(margin, spacing)) AS cut"), *sums("excess"))
+    best_cut = F.expr("max(struct(margin, spacing)) AS cut")
+    best = cuts.groupBy("term").agg(best_cut, *sums("excess", "clean"))
     spacing = "if(cut.margin > 0, cut.spacing, 0) AS spacing"
-    return best.selectExpr("term", "excess", "cut.margin", spacing)
+    return best.selectExpr("term", "excess", "clean", "cut.margin", spacing)
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:

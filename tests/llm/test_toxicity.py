@@ -15,7 +15,7 @@ from tallyhouse.llm import plans, toxicity
 from tallyhouse.llm.grammar import ABUSE, Grammar, Role, Token
 from tallyhouse.llm.toxicity import THRESHOLD, Lexicon
 from tests.llm.support import documents, frame, odd_documents, prose, with_clashes
-from tests.support.checks import query
+from tests.support.checks import assert_same_rows, query
 
 GRAMMAR = Grammar()
 LABELS = "doc_id long, toxic int"
@@ -89,6 +89,12 @@ def test_odd_rows_are_judged_by_their_whole_text(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(odd_documents())
 
 
+def test_the_matched_clauses_are_listed_with_their_weights(spark):
+    rows = [(1, "Hello. You IDIOT! Kill the job; you are no fool."), *odd_documents()]
+    clauses = toxicity.matched_clauses(with_clashes(documents(spark, rows)), Lexicon())
+    assert_same_rows(clauses, [(1, "you idiot !", 0.9), (1, "you are no fool .", 0.135)])
+
+
 def test_labels_teach_new_stems_and_clear_harmless_words(spark):
     draw = random.Random(13)
     clean = [f"{prose(draw, 30)} take out the trash" for _ in range(60)]
