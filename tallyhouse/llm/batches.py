@@ -35,6 +35,12 @@ class Ragged(NamedTuple):
         """Lay lists end to end."""
         return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of all the parts in turn."""
+        lengths = np.concatenate([part.lengths() for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def lengths(self) -> np.ndarray:
         """The length of each row."""
         return np.diff(self.offsets)

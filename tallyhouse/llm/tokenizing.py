@@ -21,9 +21,14 @@ from tallyhouse.llm.batches import (
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, at about 40 bytes each, and then starts afresh.
-REMEMBERED_WORDS = 2_000_000
-TEXTS_PER_CALL = 1000
+# A worker remembers words and their ids up to this size, and then starts afresh.
+REMEMBERED_BYTES = 96 * 1024 * 1024
+
+# Each text costs the tokenizer as much as several words, so new words are encoded in short runs,
+# with a rare word between them whose id shows where each one ends.
+WORDS_PER_CALL = 1000
+WORDS_PER_TEXT = 20
+SEPARATOR = "^"
 
 # A tokenizer that gives this text the ids of its single words pays no heed to white space.
 SPACING_PROBE = " It's  one\ttext,\nof 12 3 words. \r\n\x0b\x0cÉ ?! "
@@ -57,34 +62,36 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
     texts = docs.select("doc_id", readable_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    pieces = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, pieces)
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids."""
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
+        self._remembered_bytes = remembered_bytes
         self._forget()
-        whole, parted = pa.array([SPACING_PROBE]), pa.array(SPACING_PROBE.split())
-        self._by_word = np.array_equal(self._run(whole).values, self._run(parted).values)
+        self._separator = self._run([SEPARATOR]).values
+        whole, parted = self._run([SPACING_PROBE]), self._run(SPACING_PROBE.split())
+        self._by_word = len(self._separator) == 1 and np.array_equal(whole.values, parted.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens."""
         if not self._by_word:
-            return self._run(texts)
+            return self._run(texts.to_pylist())
         words, codes = split_tokens(texts)
         places = self._remember(words.cast(pa.string()))
         return Ragged(places[codes.values], codes.offsets).substitute(self._ids)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the words not seen before; return each word's place among the remembered ones."""
-        if len(self._words) > self._remembered_words:
+        if sum(array.nbytes for array in (self._words, *self._ids)) > self._remembered_bytes:
             self._forget()
         seen = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -93,26 +100,29 @@ class Encoder:
         places[unseen] = len(self._words) + np.arange(len(unseen))
 
         new_words = words.take(unseen)
-        old, new = self._ids, self._run(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(
-            np.append(old.values, new.values),
-            np.append(old.offsets, new.offsets[1:] + len(old.values)),
-        )
+        calls = _runs(new_words.to_numpy(zero_copy_only=False).tolist(), WORDS_PER_CALL)
+        self._ids = Ragged.stacked([self._ids, *map(self._run_words, calls)])
         return places
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), Ragged.of([], ID_TYPE)
 
-    def _run(self, texts: pa.Array) -> Ragged:
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts.slice(first, TEXTS_PER_CALL).to_pylist(), add_special_tokens=False
-            )
-        ]
-        return Ragged.of(ids, ID_TYPE)
+    def _run_words(self, words: list[str]) -> Ragged:
+        texts = [f" {SEPARATOR} ".join([*run, ""]) for run in _runs(words, WORDS_PER_TEXT)]
+        ids = self._run(texts).values
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._run(words)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _run(self, texts: list[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.of([encoding.ids for encoding in encodings], ID_TYPE)
+
+
+def _runs(words: list[str], length: int) -> Iterator[list[str]]:
+    return (words[first : first + length] for first in range(0, len(words), length))
 
 
 def _pieces(doc_ids: pa.Array, encoded: Ragged, max_tokens: int, end_id: int) -> pa.RecordBatch:

@@ -53,8 +53,9 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 
 def test_an_encoder_that_forgets_its_words_gives_the_same_ids():
     tokenizer = Tokenizer.from_file(tokenizing.tokenizer_file(plans.TOKENIZER))
-    encoder, draw = tokenizing.Encoder(tokenizer.to_str(), remembered_words=500), random.Random(1)
-    for text in (prose(draw, 300) for _ in range(6)):
+    encoder = tokenizing.Encoder(tokenizer.to_str(), remembered_bytes=15_000)
+    draw = random.Random(1)
+    for text in [*(prose(draw, 300) for _ in range(6)), f"a{tokenizing.SEPARATOR} ^^ ^ b"]:
         assert encoder.encode(pa.array([text])).values.tolist() == tokenizer.encode(text).ids
 
 
@@ -76,7 +77,8 @@ def test_underfull_bins_of_many_partitions_are_merged_over_several_levels(spark)
 
 def test_pieces_that_cannot_share_a_bin_are_not_gathered_further(spark):
     pieces = frame(spark, [(60,)] * 200, "length long")
-    assert count_gapless_sequences(packing.pack(pieces, 100, partition_items=10).collect(), 100) == 200
+    packed = packing.pack(pieces, 100, partition_items=10)
+    assert count_gapless_sequences(packed.collect(), 100) == 200
 
 
 def test_odd_pieces_are_placed_and_keep_their_columns(spark):
@@ -84,7 +86,8 @@ def test_odd_pieces_are_placed_and_keep_their_columns(spark):
     pieces = with_clashes(frame(spark, rows, "doc_id long, length int, offset string"))
     packed = packing.pack(pieces, 10)
     assert count_gapless_sequences(packed.collect(), 10) == 3
-    assert Counter(tuples(packed.drop("sequence_id", "offset"))) == Counter(tuples(pieces.drop("offset")))
+    untouched = packed.drop("sequence_id", "offset")
+    assert Counter(tuples(untouched)) == Counter(tuples(pieces.drop("offset")))
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack(pieces, 9)
 
@@ -101,6 +104,7 @@ def test_sequences_hold_their_pieces_ids_in_order(spark):
 def test_the_sample_corpus_is_packed_almost_without_waste(spark, sample_dir):
     rows = plans.packed_pieces(spark, sample_dir).collect()
     texts = query(sample_dir, "SELECT doc_id, text FROM documents")
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(texts, plans.TOKENIZER, 2048)]
+    pieces = expected_pieces(texts, plans.TOKENIZER, 2048)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_gapless_sequences(rows, 2048) <= 1.005 * sum(row.length for row in rows) / 2048 + 1
