@@ -22,7 +22,7 @@ EVENT_FIELDS = """
     sparkPlanInfo struct<nodeName: string>,
     jobTags array<string>,
     errorMessage string,
-    Properties struct<`spark.sql.execution.id`: string>,
+    Properties struct<`spark.sql.execution.id`: string, `spark.job.tags`: string>,
     `Job ID` int,
     `Stage IDs` array<int>,
     `Stage Info` struct<`Stage ID`: int, `Number of Tasks`: int>,
@@ -88,13 +88,14 @@ def query_log(lines: DataFrame) -> DataFrame:
 
 
 def require_complete(spark: SparkSession, event_log_dir: str) -> None:
-    """Raise :class:`IncompleteLog` if a stage that began or ran has no record of all its tasks."""
+    """Raise :class:`IncompleteLog` if a stage of a :func:`tagged` statement lacks a task."""
     events = _events(_log_lines(spark, event_log_dir))
     stages = events.where(F.col("Event").isin(STAGE_START, TASK_END))
     counted = stages.groupBy("log_id", F.expr(STAGE)).agg(
-        F.expr("max(`Stage Info`.`Number of Tasks`) <= count(`Stage ID`) AS is_complete")
+        F.expr("max(`Stage Info`.`Number of Tasks`) <= count(`Stage ID`) AS is_complete"),
+        F.expr("any(contains(Properties.`spark.job.tags`, 'query_name=')) AS is_tagged"),
     )
-    if lacking := counted.where("is_complete IS NOT TRUE").count():
+    if lacking := counted.where("is_tagged AND NOT is_complete").count():
         raise IncompleteLog(f"{lacking} stages lack records in {event_log_dir}")
 
 

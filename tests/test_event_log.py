@@ -98,7 +98,7 @@ def test_nested_untagged_and_refused_statements(spark, tmp_path):
 
 
 def test_a_log_that_has_lost_a_task_is_noticed(spark, tmp_path):
-    with event_log.recording(spark, str(tmp_path / "whole")):
+    with event_log.recording(spark, str(tmp_path / "whole")), event_log.tagged(spark, "numbers"):
         spark.range(10, numPartitions=2).collect()
     event_log.require_complete(spark, str(tmp_path / "whole"))
 

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.plans import expected_sql
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.storage import files
 from tallyhouse.streaming import summaries
 from tallyhouse.streaming.drill import stop_before_recording
 from tallyhouse.streaming.job import catch_up
@@ -45,6 +46,20 @@ def test_summary_of_one_stream(spark, messy_dir, tmp_path, scattered, summary, s
     assert_same_rows(job.read(), query(messy_dir, expected_sql(statement)))
 
 
+def test_state_survives_a_restart_under_the_settings_of_a_cluster(
+    spark, messy_dir, tmp_path, scattered, monkeypatch
+):
+    monkeypatch.setattr(files, "is_local", lambda spark, path: False)
+    try:
+        job = interrupted(
+            lambda: summaries.BucketSummary(spark, str(tmp_path)), scattered("event_feed")
+        )
+    finally:
+        # With these settings the stores stay open, and must not be when the JVM exits.
+        spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+    assert_same_rows(job.read(), query(messy_dir, expected_sql("stream_bucket_summary")))
+
+
 def test_word_counts(spark, messy_dir, tmp_path):
     texts = Replay.of_texts(read_table(spark, messy_dir, "documents"), "text")
     job = interrupted(lambda: summaries.WordCounts(spark, str(tmp_path)), texts)
