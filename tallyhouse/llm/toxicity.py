@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Ragged, map_texts, offsets_of, ranges, split_words
 from tallyhouse.llm.corpus import labelled_sample
 from tallyhouse.llm.grammar import Grammar, Role
-from tallyhouse.operators.joins import skew_join, sums
+from tallyhouse.operators.joins import collapse, skew_join, sums
 from tallyhouse.storage.scratch import TemporaryFolder, materialize_in
 
 # English cue words by role. Words part at apostrophes, so "I'll" has "ll" and "don't" has "t".
@@ -157,6 +157,7 @@ def learn_lexicon(
     seed: Lexicon = Lexicon(),
     max_examples: int = 20_000,
     min_documents: int = 2,
+    max_stems: int = 200_000,
 ) -> Lexicon:
     """Fit a lexicon to at most ``max_examples`` documents with a ``toxic`` label of 0 or 1.
 
@@ -164,7 +165,8 @@ def learn_lexicon(
     word only if ``min_documents`` of them are clean. Every toxic example without a seed word then
     names the one of its stems that parts them best. Stems that ``min_documents`` different texts
     name are learnt, so words that only happen to stand near abuse are not. Null labels are skipped;
-    without labels, the seed lexicon stays as it is.
+    without labels, the seed lexicon stays as it is. ``max_stems`` bounds the model's vocabulary:
+    the most widespread stems of the toxic examples, which are broadcast to the clean ones.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
     texts = sample.groupBy("text").agg(F.expr("min(doc_id) doc_id"), F.expr("max(label) toxic"))
@@ -172,31 +174,37 @@ def learn_lexicon(
     with TemporaryFolder(docs.sparkSession, "labelled_words") as folder:
         examples = materialize_in(texts.select("doc_id", "toxic", counted), folder)
         listed = F.lit(list(seed.words)).cast("array<string>")
-        uses = examples.select(
-            "doc_id",
-            "toxic",
+        described = examples.repartition("doc_id").select(
+            "*",
             F.expr("aggregate(map_values(counts), 0L, (total, uses) -> total + uses) AS words"),
             F.arrays_overlap(F.map_keys("counts"), listed).alias("has_seed"),
-            F.explode("counts").alias("term", "uses"),
         )
+        uses = described.select("*", F.explode("counts").alias("term", "uses")).drop("counts")
         fitted = _best_spacings(uses.where(F.array_contains(listed, F.col("term"))), math.inf)
         doubted = fitted.where(F.col("clean") >= min_documents)
         words = dict(doubted.select("term", "spacing").collect())
-        stems = _learn_stems(uses.where("toxic = 0 OR NOT has_seed"), min_documents)
+        stems = _learn_stems(uses.where("toxic = 0 OR NOT has_seed"), min_documents, max_stems)
     return replace(seed, words={**seed.words, **words}, stems={**seed.stems, **stems})
 
 
-def _learn_stems(uses: DataFrame, min_documents: int) -> dict[str, float]:
+def _learn_stems(uses: DataFrame, min_documents: int, max_stems: int) -> dict[str, float]:
     """Stems with their spacings; there are fewer of them than examples."""
     lengths = f"sequence({SHORTEST_STEM}, least(length(term), {LONGEST_STEM}))"
     stems = (
         uses.where(F.length("term") >= SHORTEST_STEM)
         .withColumn("length", F.explode(F.expr(lengths)))
-        .groupBy("doc_id", "toxic", "words", F.expr("left(term, length) AS term"))
-        .agg(F.sum("uses").alias("uses"))
+        .withColumn("term", F.left("term", "length"))
     )
-    telling = _best_spacings(stems, UNSEEN_STEPS).where(F.col("margin") >= min_documents)
-    offered = skew_join(stems.where("toxic = 1"), telling, "term")
+
+    def per_example(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id", "toxic", "words", "term").agg(*sums("uses"))
+
+    toxic = per_example(stems.where("toxic = 1"))
+    spread = collapse(toxic, "term", name="examples").where(F.col("examples") >= min_documents)
+    vocabulary = spread.orderBy(F.desc("examples"), "term").limit(max_stems)
+    clean = per_example(stems.where("toxic = 0").join(F.broadcast(vocabulary), "term", "left_semi"))
+    telling = _best_spacings(toxic.union(clean), UNSEEN_STEPS).where(f"margin >= {min_documents}")
+    offered = skew_join(toxic, telling, "term")
     named = offered.groupBy("doc_id").agg(F.expr("max(struct(margin, excess, term, spacing)) best"))
     votes = named.groupBy("best.term", "best.spacing").count()
     return dict(votes.where(F.col("count") >= min_documents).drop("count").collect())
