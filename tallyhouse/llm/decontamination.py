@@ -49,6 +49,10 @@ class LeakSearch:
     part_bytes: int = 8 * 1024 * 1024
     seed: int = 42
 
+    def __post_init__(self):
+        if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1):
+            raise ValueError("the edit rate must be below 0.5, and the recall between 0 and 1")
+
     def max_edits(self, words: int) -> int:
         """The most edits allowed in so many words."""
         return math.floor(round(self.max_edit_rate * words, 9))
