@@ -25,7 +25,7 @@ def write_export_files(
     names: Mapping[str, str] | None = None,
     lines_per_part: int = 500_000,
 ) -> None:
-    """Add an export's files to a folder, as ``target=<table>/file=<file_id>``.
+    """Add files that a folder does not have yet, as ``target=<table>/file=<file_id>``.
 
     Each is a folder of parts, which readers take as one file, so a long file is not left to one
     task. A file without a header gets the declared one. ``names`` gives tables other names.

@@ -73,7 +73,10 @@ class ExportTables:
         self.load(found.withColumn("target", F.lit(table)))
 
     def load(self, offered: DataFrame) -> None:
-        """Load the unclaimed files among rows of ``source_file``, ``target`` and ``length``."""
+        """Load the unclaimed files among rows of ``source_file``, ``target`` and ``length``.
+
+        A file that is gone by now is not claimed, so that it cannot hold up later loads.
+        """
         self._complete_claimed_load()
         budget = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         while True:
@@ -81,11 +84,16 @@ class ExportTables:
             waiting = new.select(CLAIMS.names[:3]).orderBy("source_file").take(FILES_PER_LOAD + 1)
             totals = accumulate(file.length for file in waiting[:FILES_PER_LOAD])
             fitting = max(1, sum(total <= budget for total in totals))
-            if waiting:
-                claims = [Row(*CLAIMS.names)(*file, *self._reading) for file in waiting[:fitting]]
+            claims = [
+                Row(*CLAIMS.names)(*file, *self._reading)
+                for file in waiting[:fitting]
+                if files.exists(self.spark, unquote(file.source_file))
+            ]
+            if claims:
                 self._load_claims(claims, self._claim(claims))
             if len(waiting) <= fitting:
                 return
+            offered = offered.where(F.col("source_file") >= waiting[fitting].source_file)
 
     def start_from(self, rows: Mapping[str, DataFrame]) -> None:
         """Make typed rows that come from no file the first load, unless there has been one."""

@@ -109,6 +109,16 @@ def test_a_file_that_matches_no_table_is_reported_and_loaded_once_it_does(inbox,
     assert warehouse.unmatched_files().isEmpty()
 
 
+def test_an_unmatched_file_that_is_gone_stays_reported_and_blocks_nothing(inbox, warehouse):
+    inbox.land("merchants/gone.csv", "s1")
+    warehouse.load(inbox.path)
+    Path(inbox.path, "merchants/gone.csv").unlink()
+    inbox.land("merchants/new.csv", "s2")
+    warehouse.load(inbox.path, aliases={"merchants": "sellers"})
+    assert loaded(warehouse) == {"sellers": 1}
+    assert warehouse.unmatched_files().count() == 1
+
+
 def test_a_named_file_is_loaded_alone_and_by_neither_route_again(inbox, warehouse, monkeypatch):
     monkeypatch.setattr(export_load, "FILES_PER_LOAD", 1)
     for name in ("a [1], 100%.csv", "b.csv", "c.csv"):
