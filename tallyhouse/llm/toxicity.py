@@ -142,12 +142,13 @@ def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clau
 
     word_counts = codes.lengths() - np.diff(np.searchsorted(clauses.offsets, codes.offsets))
     dilution = spacings[codes.values[places]] / (word_counts[codes.owners(places)] + PADDING_WORDS)
-    weights = MATCH_WEIGHT * np.minimum(SPACING_FACTOR * dilution, 1) * grammar.weigh(roles[places])
-    offsets = offsets_of(lengths)
+    weights, offsets = MATCH_WEIGHT * grammar.weigh(roles[places]), offsets_of(lengths)
+    # Diluted matches add up within a clause, but never beyond its strongest match undiluted.
+    diluted = np.add.reduceat(weights * np.minimum(SPACING_FACTOR * dilution, 1), offsets[:-1])
     return _Clauses(
         codes.owners(starts),
         pa.ListArray.from_arrays(offsets, words.take(codes.values[places])),
-        np.maximum.reduceat(weights, offsets[:-1]),
+        np.minimum(diluted, np.maximum.reduceat(weights, offsets[:-1])),
     )
 
 

@@ -64,9 +64,9 @@ def test_a_target_and_further_clauses_raise_the_score_but_further_words_do_not()
 
 def test_a_term_with_innocent_uses_counts_only_where_it_is_frequent():
     filler = "and so on. " * 100
-    texts = pa.array([f"{filler} grobl", f"{filler} {'grobl. ' * 6}", f"{filler} idiot"])
+    texts = pa.array([filler + end for end in ("grobl", "grobl. " * 6, "grobl " * 6, "idiot")])
     scores = toxicity.score_texts(texts, Lexicon(stems={"grob": 100}), GRAMMAR)
-    assert (scores >= THRESHOLD).tolist() == [False, True, True]
+    assert (scores >= THRESHOLD).tolist() == [False, True, True, True]
 
 
 def test_the_composed_machine_equals_its_transducers_run_in_turn():
