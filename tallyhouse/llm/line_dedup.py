@@ -15,6 +15,7 @@ rewritten; single tokens are shuffled only for the distinct lines of frequent cl
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,49 +107,57 @@ def _document() -> Column:
 
 def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """All lines that are in a cluster of ``min_documents`` lines or more, and a few others."""
-    line = F.col("line")
-    spaced = F.regexp_replace(line, r"\s", " ")
-    with_fields = F.regexp_replace(spaced, TOKEN_WITH_DIGIT, FIELD)
-    # A row of bare figures is data, and is compared as it stands.
-    masked = F.when(line.rlike(TOKEN_WITHOUT_DIGIT), with_fields).otherwise(spaced)
-    plain = F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line)
     lines = (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
-        .select("document", "line_no", F.array_remove(F.split(plain, " "), "").alias("tokens"))
+        .where(F.col("line").rlike(r"\S"))
+        .select("document", "line_no", _wording(F.col("line")).alias("wording"))
     )
     slot = F.shiftrightunsigned("leaf", 64 - tree.sieve_bits)
-    parsed = _with_clusters(lines, tree).withColumn("slot", slot)
+    parsed = _with_leaf(lines, tree).withColumn("slot", slot)
 
     # A Bloom filter of the large clusters: the leaf picks a word, and the cluster a bit in it.
-    members = parsed.select("slot", F.explode_outer("clusters").alias("cluster"))
+    members = parsed.select("slot", F.explode(_clusters(tree)).alias("cluster"))
     large = collapse(members, "slot", "cluster").where(F.col("copies") >= tree.min_documents)
     sieve = large.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, int(cluster & 63))) AS bits"))
-    suspects = parsed.join(F.broadcast(materialize(sieve, "sieve")), "slot").where(
-        "exists(clusters, cluster -> bit_get(bits, int(cluster & 63)) = 1)"
-    )
-    worded = suspects.select("document", "line_no", F.array_join("tokens", " ").alias("wording"))
-    return materialize(worded.withColumn("wording_id", F.unhex(F.md5("wording"))), "suspect_lines")
+    passes = F.exists(_clusters(tree), lambda cluster: F.bit_get("bits", F.pmod(cluster, 64)) == 1)
+    suspects = parsed.join(F.broadcast(materialize(sieve, "sieve")), "slot").where(passes)
+    wording_id = F.unhex(F.md5("wording")).alias("wording_id")
+    return materialize(suspects.select(*lines.columns, wording_id), "suspect_lines")
+
+
+def _wording(line: Column) -> Column:
+    """A line's tokens with one space between them, and a field for each that has a digit."""
+    spaced = F.regexp_replace(line, r"\s+", " ")
+    with_fields = F.regexp_replace(spaced, TOKEN_WITH_DIGIT, FIELD)
+    # A row of bare figures is data, and is compared as it stands.
+    masked = F.when(line.rlike(TOKEN_WITHOUT_DIGIT), with_fields).otherwise(spaced)
+    return F.trim(F.when(line.rlike(r"[0-9\t-\r]") | line.contains("  "), masked).otherwise(line))
+
+
+def _with_leaf(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add the number of ``tokens`` in each ``wording``, and the ``leaf`` that it leads to."""
+    spaces = "octet_length(wording) - octet_length(replace(wording, ' '))"
+    leaf = f"xxhash64(tokens, substring_index(wording, ' ', {tree.leading_tokens}))"
+    return lines.withColumn("tokens", F.expr(spaces) + 1).withColumn("leaf", F.expr(leaf))
 
 
-def _with_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add the ``leaf`` that a line's ``tokens`` lead to, and its ``clusters`` there."""
+def _clusters(tree: TemplateTree) -> Column:
+    """A line's cluster for each of its stretches. They are cut out without splitting the line."""
     lead, parts = tree.leading_tokens, tree.stretches
-    cuts = [f"int(greatest(size(tokens) - {lead}, 0) * {n}L div {parts})" for n in range(parts + 1)]
-    clusters = [
-        f"xxhash64(leaf, {n}, slice(tokens, {lead + 1} + {cuts[n]}, {cuts[n + 1]} - {cuts[n]}))"
-        for n in range(parts)
+    cuts = [f"int(greatest(tokens - {lead}, 0) * {n}L div {parts})" for n in range(parts + 1)]
+    stretches = [
+        f"substring_index(substring_index(wording, ' ', {lead} + {end}), ' ', {start} - {end})"
+        for start, end in pairwise(cuts)
     ]
-    leaves = lines.withColumn("leaf", F.expr(f"xxhash64(size(tokens), slice(tokens, 1, {lead}))"))
-    return leaves.withColumn("clusters", F.array(*map(F.expr, clusters)))
+    return F.array([F.expr(f"xxhash64(leaf, {n}, {text})") for n, text in enumerate(stretches)])
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each distinct ``wording_id`` with every ``template`` that it is an instance of."""
     wordings = materialize(collapse(lines, "wording_id", "wording", name="lines"), "wordings")
-    parsed = _with_clusters(wordings.withColumn("tokens", F.split("wording", " ")), tree)
-    members = parsed.select(*wordings.columns, F.explode_outer("clusters").alias("cluster"))
+    parsed = _with_leaf(wordings, tree)
+    members = parsed.select(*wordings.columns, F.explode(_clusters(tree)).alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("lines").alias("all"))
     varied = sizes.where(f"size > 1 AND all >= {tree.min_documents}").drop("all")
     members = materialize(skew_join(members, varied, "cluster"), "cluster_members")
