@@ -48,22 +48,29 @@ class TemplateTree:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), count_column: str = "lines_dropped"
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    count_column: str = "lines_dropped",
+    copy_share: float | None = None,
 ) -> DataFrame:
     """Remove every instance of a recurring template from ``text``, and add how many there were.
 
     Lines end at line feeds; the others keep their order and exact wording. Blank lines stay, null
     and empty texts stay as they are, and a text that loses all its lines becomes empty. Every row
     is returned with its other columns, whatever its id; an earlier ``count_column`` is replaced.
+
+    In a large group of near copies every line recurs, so nothing would be left of their text.
+    ``copy_share`` prevents that. A text counts as a copy if recurring lines make up at least that
+    share of its bytes, and a template that mostly copies hold stays in the most typical of them.
     """
     key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
     instances = _instances(docs, tree)
     recurring = _recurring(instances, tree).select("template_id")
-    numbers = (
-        skew_join(instances, recurring, "template_id", "left_semi")
-        .groupBy(F.col("document").alias(key))
-        .agg(F.collect_set("line_no").alias(dropped))
-    )
+    instances = skew_join(instances, recurring, "template_id", "left_semi")
+    if copy_share is not None:
+        instances = _sparing_one_copy(instances, copy_share)
+    by_document = instances.groupBy(F.col("document").alias(key))
+    numbers = by_document.agg(F.collect_set("line_no").alias(dropped))
     keyed = docs.withColumn(key, _document())
     marked = skew_join(keyed, materialize(numbers, "dropped_lines"), key, "left")
 
@@ -101,6 +108,22 @@ def _recurring(instances: DataFrame, tree: TemplateTree) -> DataFrame:
     return counts.where(F.col("documents") >= tree.min_documents)
 
 
+def _sparing_one_copy(instances: DataFrame, copy_share: float) -> DataFrame:
+    """The instances of recurring templates, but for those in the text that keeps a copied one.
+
+    All templates rank their texts in the same order, so one text of a group keeps all its lines.
+    """
+    instances = materialize(instances.distinct(), "recurring_lines")
+    lines = instances.drop("template_id").distinct()
+    shares = lines.groupBy("document").agg(F.expr("sum(line_bytes) / max(text_bytes) AS share"))
+    holders = skew_join(instances.select("template_id", "document").distinct(), shares, "document")
+    keepers = holders.groupBy("template_id").agg(
+        F.expr("max(struct(share, document)).document AS document"),
+        F.expr(f"2 * count_if(share >= {copy_share}) > count(*) AS copied"),
+    )
+    return instances.join(keepers.where("copied"), ["template_id", "document"], "left_anti")
+
+
 def _document() -> Column:
     return F.unhex(F.md5("text"))
 
@@ -108,10 +131,16 @@ def _document() -> Column:
 def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """All lines that are in a cluster of ``min_documents`` lines or more, and a few others."""
     lines = (
-        docs.select(_document().alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select(_document().alias("document"), F.octet_length("text").alias("bytes"), "text")
+        .select("document", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .select("document", "line_no", _wording(F.col("line")).alias("wording"))
+        .select(
+            "document",
+            "line_no",
+            _wording(F.col("line")).alias("wording"),
+            F.expr("octet_length(line) + 1 AS line_bytes"),
+            F.expr("bytes + 1 AS text_bytes"),
+        )
     )
     slot = F.shiftrightunsigned("leaf", 64 - tree.sieve_bits)
     parsed = _with_leaf(lines, tree).withColumn("slot", slot)

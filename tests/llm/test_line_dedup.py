@@ -43,15 +43,33 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     return rows + rows[:1], expected + expected[:1]
 
 
-@pytest.mark.parametrize("sieve_bits", [20, 1])
-def test_instances_of_recurring_templates_are_dropped(spark, sieve_bits):
+@pytest.mark.parametrize(("sieve_bits", "copy_share"), [(20, None), (1, None), (20, 0.8)])
+def test_instances_of_recurring_templates_are_dropped(spark, sieve_bits, copy_share):
     rows, expected = corpus()
-    docs = with_clashes(documents(spark, rows))
-    cleaned = line_dedup.drop_recurring_lines(docs, TemplateTree(sieve_bits=sieve_bits))
+    docs, tree = with_clashes(documents(spark, rows)), TemplateTree(sieve_bits=sieve_bits)
+    cleaned = line_dedup.drop_recurring_lines(docs, tree, copy_share=copy_share)
     assert cleaned.columns == [*docs.columns, "lines_dropped"]
     assert Counter(tuples(cleaned.select("doc_id", "text", "lines_dropped"))) == Counter(expected)
 
 
+@pytest.mark.parametrize(("copy_share", "whole_copies"), [(None, 0), (0.5, 1)])
+def test_one_of_many_near_copies_can_keep_its_text(spark, copy_share, whole_copies):
+    draw, footer = random.Random(4), "All rights reserved."
+    story = [words(draw, 20) for _ in range(6)]
+    bodies = {doc_id: prose(draw, 30) for doc_id in range(100, 140)}
+    for doc_id in range(30):
+        edited = [line.copy() for line in story]
+        edited[doc_id % 6][draw.randrange(20)] = prose(draw, 1)
+        bodies[doc_id] = "\n".join(map(" ".join, edited))
+    docs = documents(spark, [(doc_id, f"{body}\n{footer}") for doc_id, body in bodies.items()])
+
+    cleaned = line_dedup.drop_recurring_lines(docs, copy_share=copy_share)
+    left = dict(tuples(cleaned.select("doc_id", "text")))
+    assert sum(left[doc_id] == bodies[doc_id] for doc_id in range(30)) == whole_copies
+    assert sum("\n" in text for text in left.values()) == whole_copies
+    assert all(left[doc_id] == bodies[doc_id] for doc_id in range(100, 140))
+
+
 def test_templates_show_their_variable_fields(spark):
     templates = dict(tuples(line_dedup.recurring_templates(documents(spark, corpus()[0]))))
     assert len(templates) == 4
