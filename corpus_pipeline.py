@@ -19,6 +19,9 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.tables import spread
 from tallyhouse.storage.scratch import TemporaryFolder
 
+# A text is taken for a copy, and not for a page with boilerplate, if this much of it recurs.
+COPY_SHARE = 0.5
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the lexicon to the labelled documents, and drop all that the grammar rejects."""
@@ -27,9 +30,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, and documents that had nothing else; keep ``n_chars`` true."""
+    """Remove recurring lines, and documents that had nothing else; keep ``n_chars`` true.
+
+    One text of a large group of near copies keeps its lines, so that their content is not lost.
+    """
     dropped = unused_name(docs, "lines_dropped")
-    cleaned = line_dedup.drop_recurring_lines(spread(docs), count_column=dropped)
+    cleaned = line_dedup.drop_recurring_lines(
+        spread(docs), count_column=dropped, copy_share=COPY_SHARE
+    )
     changed = F.col(dropped) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
