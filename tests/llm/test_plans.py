@@ -54,6 +54,17 @@ def test_the_command_line_stores_every_documents_shard(spark, sample_dir, tmp_pa
     assert sorted(row.slot * 40 + row.shard for row in rows) == list(range(len(texts)))
 
 
+def test_a_much_copied_text_survives_the_loss_of_recurring_lines_once(spark, tmp_path):
+    draw = random.Random(16)
+    story = "\n".join(prose(draw, 30) for _ in range(8))
+    texts = [f"{story} {prose(draw, 1)}" for _ in range(25)]
+    docs = documents(spark, enumerate(texts * 2))
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_copies):
+        docs = materialize(stage(spark, docs, str(tmp_path)), "stage")
+    (kept,) = docs.collect()
+    assert kept.text == texts[kept.doc_id]
+
+
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     draw, footer = random.Random(15), "Printed on page {} of the archive"
     item, long_text = prose(draw, 30), prose(draw, 3000)
