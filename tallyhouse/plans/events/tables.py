@@ -1,4 +1,4 @@
-"""Generating, compacting and measuring stored event tables."""
+"""Generating, compacting, cleaning up and measuring stored event tables."""
 
 from functools import partial
 
@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.event_table import EVENT_LAYOUT, fill_event_table
-from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.ranking import equal_shares, number_rows
 from tallyhouse.plans import AS_OF, SEED
 from tallyhouse.reports import table_files
 from tallyhouse.session import run_together
 from tallyhouse.sources.footers import read_footers
-from tallyhouse.sources.schemas import EVENT_FEED
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.schemas import EVENT_FEED, LONG, TEXT, schema_of
+from tallyhouse.sources.tables import constant_rows, read_table
 from tallyhouse.storage.catalog import scratch_database
+from tallyhouse.storage.cleanup import SelfCleaningTable
 from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.storage.table import StoredTable
 
 # Direct ingest leaves a file per batch, and buffered ingest one for about this many batches.
 BATCHES_PER_FLUSH = 20
 
+CLEANUP_READING = schema_of(
+    stage=TEXT, live_rows=LONG, total_int=LONG, superseded_rows=LONG, superseded_bytes=LONG
+)
+
 
 def event_table_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a sorted table with as many random events as the feed has rows."""
@@ -47,6 +52,30 @@ def event_files_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_files.files_by_state({"merge_small": small, "merge_large": large})
 
 
+def event_superseded_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append and compact twice, then free what each compaction superseded, and measure the rest."""
+    feed = read_table(spark, data_dir, "event_feed")
+    half = equal_shares(feed.select("batch_id").distinct(), "batch_id", 2)
+    table = SelfCleaningTable(spark, scratch_folder(spark, "events"), EVENT_FEED, EVENT_LAYOUT)
+
+    def append_and_compact(number: int) -> float:
+        table.append(feed.where(half == number))
+        table.compact()
+        return table.committed_at(table.live_segments()[0])
+
+    def reading(stage: str) -> tuple:
+        live = table.read().selectExpr("count(*)", "coalesce(sum(int_col), 0)").first()
+        superseded = table.superseded_segments()
+        return stage, *live, table.read(superseded).count(), table.stored_bytes(superseded)
+
+    first, second = append_and_compact(0), append_and_compact(1)
+    readings = [reading("before")]
+    for stage, cut_off in (("partial", (first + second) / 2), ("full", second + 1)):
+        table.remove_superseded(before=cut_off)
+        readings.append(reading(stage))
+    return constant_rows(spark, readings, CLEANUP_READING)
+
+
 def column_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compressed and uncompressed bytes of each column of the stored event table."""
     events = read_table(spark, data_dir, "event_feed").drop("batch_id")
