@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.table import Condenser, Segment, StoredTable
 
 # After this many upserts, the table is rewritten with only the newest row of each key.
 MAX_SEGMENTS = 16
@@ -16,7 +16,7 @@ class KeyedTable:
     """An upsert writes only the keys that changed, and a read takes each key's newest row.
 
     Null is a key value like any other. A step that was stored before is ignored, so a stream
-    can replay a batch after a restart.
+    can replay a batch after a restart. Consecutive steps do not list the table's history.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
@@ -24,39 +24,48 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self._versions = StoredTable(spark, path, StructType.fromDDL(f"{columns}, _step bigint"))
+        self._writer = Condenser(self._versions)
         self._values = [name for name in self._versions.schema.names[:-1] if name not in keys]
 
     def next_step(self) -> int:
         """The step after the last one stored."""
         return self._versions.next_step()
 
+    def holds(self, step: int) -> bool:
+        """Whether a step was stored before."""
+        return self._writer.holds(step)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._versions.live_segments()
-        versions = self._versions.read(live)
-        return (self._newest(versions) if len(live) > 1 else versions).drop("_step")
+        return self._current(self._versions.live_segments())
 
     def upsert(self, rows: DataFrame, step: int) -> bool:
         """Store one new row for each changed key. Returns False if the step was stored before."""
-        if step < self.next_step():
+        if self.holds(step):
             return False
-        live = self._versions.live_segments()
-        if len(live) >= MAX_SEGMENTS:
-            self._versions.condense(live, self._newest)
-        return self._versions.append(rows.withColumn("_step", F.lit(step)), step)
+        if len(self._writer.live) >= MAX_SEGMENTS:
+            self._writer.condense(self._writer.live, self._newest)
+        self._writer.append(rows.withColumn("_step", F.lit(step)), step)
+        return True
 
     def merge(self, changes: DataFrame, step: int, **aggregates: Column) -> bool:
         """Upsert the keys in ``changes``, combining their new rows with the stored ones.
 
         Values are summed, except those for which another aggregate is named.
         """
+        if self.holds(step):
+            return False
         combined = [aggregates.get(name, F.sum(name)).alias(name) for name in self._values]
-        old_and_new = self.read().unionByName(
+        old_and_new = self._current(self._writer.live).unionByName(
             changes.withColumn("_changed", F.lit(True)), allowMissingColumns=True
         )
         merged = old_and_new.groupBy(self.keys).agg(*combined, F.max("_changed").alias("_changed"))
         return self.upsert(merged.where("_changed").drop("_changed"), step)
 
+    def _current(self, live: Sequence[Segment]) -> DataFrame:
+        versions = self._versions.read(live)
+        return (self._newest(versions) if len(live) > 1 else versions).drop("_step")
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "_step").alias(name) for name in self._values]
         return versions.groupBy(self.keys).agg(*newest, F.max("_step").alias("_step"))

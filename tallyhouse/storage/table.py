@@ -182,9 +182,11 @@ class StoredTable:
         ordered = self.layout.sort_as_one_run(rows, file_count)
         self._write(ordered, Segment.in_place_of(old), expected_rows=rows.count())
 
-    def condense(self, old: Sequence[Segment], reduce: Callable[[DataFrame], DataFrame]) -> None:
+    def condense(self, old: Sequence[Segment], reduce: Callable[[DataFrame], DataFrame]) -> Segment:
         """Replace consecutive live segments by what ``reduce`` keeps of their rows."""
-        self._write(self.layout.sort_as_one_run(reduce(self.read(old))), Segment.in_place_of(old))
+        merged = Segment.in_place_of(old)
+        self._write(self.layout.sort_as_one_run(reduce(self.read(old))), merged)
+        return merged
 
     def take_over(self, source: "StoredTable", segments: Sequence[Segment]) -> Segment:
         """Append consecutive segments of another table as one sorted run, under their steps."""
@@ -202,6 +204,11 @@ class StoredTable:
         copy._write(ordered, Segment(0, copy.next_step()), expected_rows=rows.count())
         return copy
 
+    def _write_step(self, rows: DataFrame, step: int) -> Segment:
+        segment = Segment(step, step)
+        self._write(self.layout.sort_each_file(rows.to(self.schema)), segment)
+        return segment
+
     def _write(
         self,
         rows: DataFrame,
@@ -234,12 +241,36 @@ class Appender:
         if step < self.next_step:
             log.info("%s holds step %d already", table.path, step)
             return None
-        segment = Segment(step, step)
-        table._write(table.layout.sort_each_file(rows.to(table.schema)), segment)
+        segment = table._write_step(rows, step)
         self.next_step = step + 1
         return segment
 
 
+class Condenser:
+    """The only writer of a table that it keeps down to a few ``live`` segments.
+
+    It remembers them, and lists the commits only when it meets a step that is not its next one.
+    """
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+        self.live: list[Segment] = []
+
+    def holds(self, step: int) -> bool:
+        """Whether a step was stored before. Ask this ahead of any other work on that step."""
+        if not self.live or step != self.live[-1].last + 1:
+            self.live = self.table.live_segments()
+        return bool(self.live) and step <= self.live[-1].last
+
+    def append(self, rows: DataFrame, step: int) -> None:
+        """Add the rows of a step that the table does not hold yet."""
+        self.live = [*self.live, self.table._write_step(rows, step)]
+
+    def condense(self, old: Sequence[Segment], reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace consecutive live segments by what ``reduce`` keeps of their rows."""
+        self.live = live_among([*self.live, self.table.condense(old, reduce)])
+
+
 def live_among(segments: Sequence[Segment]) -> list[Segment]:
     """The segments whose steps no wider or later rewrite holds, in step order."""
     live: list[Segment] = []

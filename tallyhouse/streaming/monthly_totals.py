@@ -16,7 +16,7 @@ from tallyhouse.reports.shop.facts import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import DATE, LONG, TEXT, schema_of
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.table import Condenser, StoredTable
 
 AMOUNT = DecimalType(21, 2)
 ORDER_MONTHS = schema_of(order_id=TEXT, month=DATE, copies=LONG)
@@ -40,8 +40,8 @@ class MonthlyTotals:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._spark = spark
-        self._orders = StoredTable(spark, f"{folder}/order_months", ORDER_MONTHS)
-        self._items = StoredTable(spark, f"{folder}/item_totals", ITEM_TOTALS)
+        self._orders = Condenser(StoredTable(spark, f"{folder}/order_months", ORDER_MONTHS))
+        self._items = Condenser(StoredTable(spark, f"{folder}/item_totals", ITEM_TOTALS))
         self._months = KeyedTable(spark, f"{folder}/months", MONTH_TOTALS, ["month"])
 
     def next_step(self) -> int:
@@ -50,7 +50,7 @@ class MonthlyTotals:
 
     def merge(self, orders: DataFrame, items: DataFrame, step: int) -> bool:
         """Add a delivery. They are numbered in order from 0. Returns False for a repeat."""
-        if step < self.next_step():
+        if self._months.holds(step):
             return False
         run_together(
             self._spark,
@@ -83,18 +83,22 @@ class MonthlyTotals:
         )
 
 
-def _extend(history: StoredTable, summary: DataFrame, step: int) -> None:
+def _extend(history: Condenser, summary: DataFrame, step: int) -> None:
     """Condense the summaries of the earlier deliveries where that is due, and add a new one."""
-    keys = [name for name in history.schema.names if name in ("order_id", "month")]
-    totals = sums(*(name for name in history.schema.names if name not in keys))
+    if history.holds(step):
+        return
+    schema = history.table.schema
+    keys = [name for name in schema.names if name in ("order_id", "month")]
+    totals = sums(*(name for name in schema.names if name not in keys))
     while True:
-        latest = [each for each in history.live_segments() if each.last < step][-MERGE_FACTOR:]
+        latest = history.live[-MERGE_FACTOR:]
         if len(latest) < MERGE_FACTOR or latest[0].rewrites != latest[-1].rewrites:
             break
-        history.condense(latest, lambda rows: rows.groupBy(keys).agg(*totals).to(history.schema))
+        history.condense(latest, lambda rows: rows.groupBy(keys).agg(*totals).to(schema))
     history.append(summary, step)
 
 
-def _before_and_at(table: StoredTable, step: int) -> tuple[DataFrame, DataFrame]:
-    before = [segment for segment in table.live_segments() if segment.last < step]
-    return table.read(before), table.read_step(step)
+def _before_and_at(history: Condenser, step: int) -> tuple[DataFrame, DataFrame]:
+    before = [segment for segment in history.live if segment.last < step]
+    at = [segment for segment in history.live if segment.first == step]
+    return history.table.read(before), history.table.read(at)

@@ -52,7 +52,7 @@ class Summary(StreamJob):
         return self.table.next_step()
 
     def store(self, batch: DataFrame, step: int) -> None:
-        if step >= self.next_step():
+        if not self.table.holds(step):
             self.apply(batch, step)
         else:
             # The table has this step already, but Spark's state moves on only if the batch is run.

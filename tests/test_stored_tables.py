@@ -150,6 +150,21 @@ def test_upserts_keep_the_newest_row_through_repeats_and_rewrites(spark, tmp_pat
     assert_same_rows(table.read(), [("a", 1), ("b", None), ("c", 4), (None, 33)])
 
 
+def test_consecutive_merges_do_not_list_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SEGMENTS", 2)
+    columns = "key string, total bigint"
+    table, other = (KeyedTable(spark, str(tmp_path), columns, ["key"]) for _ in range(2))
+    one = frame(spark, columns, [("a", 1)])
+    table.merge(one, step=0)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "segments", lambda self: pytest.fail("the commits were listed"))
+        assert all(table.merge(one, step) for step in (1, 2, 3))
+
+    # A writer that comes back after another has had the table takes up that one's steps.
+    assert other.merge(one, step=4) and table.merge(one, step=5)
+    assert_same_rows(table.read(), [("a", 6)])
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     folders = {Path(scratch_folder(spark, "work")) for _ in range(2)}
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
