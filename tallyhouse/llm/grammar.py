@@ -27,6 +27,17 @@ class Role(IntEnum):
     NEGATION = 6
     REPORT = 7
     QUOTE = 8
+    PAUSE = 9
+    SPEAKER = 10
+
+
+class Voice(IntEnum):
+    """Whose words are being read. ``FIRST_PERSON`` is the writer's own, just after "I" or "we"."""
+
+    OWN = 0
+    FIRST_PERSON = 1
+    REPORTING = 2
+    QUOTING = 3
 
 
 class Token(NamedTuple):
@@ -46,7 +57,7 @@ class Transducer(NamedTuple):
     step: Callable[[Hashable, Token], tuple[Hashable, Token]]
 
 
-# How many words each kind of cue reaches ahead.
+# How many words each kind of cue reaches ahead. A pause, such as a comma, is no word.
 INTENT_REACH = 3
 HARM_REACH = 2
 TARGET_REACH = 5
@@ -66,6 +77,8 @@ def _insult(state: None, token: Token) -> tuple[None, Token]:
 def _threat(state: tuple[int, int], token: Token) -> tuple[tuple[int, int], Token]:
     """Match intent, then harm, then its target: "we will hurt you"."""
     intent, harm = state
+    if token.role is Role.PAUSE:
+        return state, token
     if harm and token.role is Role.TARGET:
         return (0, 0), Token(token.role, 1.0)
     harm = _count_down(harm, HARM_REACH, intent > 0 and token.role is Role.HARM)
@@ -74,22 +87,33 @@ def _threat(state: tuple[int, int], token: Token) -> tuple[tuple[int, int], Toke
 
 def _target(reach: int, token: Token) -> tuple[int, Token]:
     """Weaken a match that is aimed at nobody: "what a stupid plan"."""
+    if token.role is Role.PAUSE:
+        return reach, token
     aimed = reach > 0 or token.role is Role.TARGET
     reach = _count_down(reach, TARGET_REACH, token.role is Role.TARGET)
     return reach, token if aimed else token.scaled(UNTARGETED)
 
 
 def _negation(reach: int, token: Token) -> tuple[int, Token]:
-    """Weaken a match that is denied: "you are not an idiot"."""
+    """Weaken a match that is denied: "you are not an idiot", unlike "no, you idiot"."""
+    if token.role is Role.PAUSE:
+        return 0, token
     output = token.scaled(NEGATED) if reach else token
     return _count_down(reach, NEGATION_REACH, token.role is Role.NEGATION), output
 
 
-def _reported_speech(state: tuple[bool, bool], token: Token) -> tuple[tuple[bool, bool], Token]:
-    """Weaken a match that is quoted or follows a verb of saying: "they called you a loser"."""
-    reported, quoted = state
-    output = token.scaled(REPORTED) if reported or quoted else token
-    return (reported or token.role is Role.REPORT, quoted != (token.role is Role.QUOTE)), output
+def _reported_speech(voice: Voice, token: Token) -> tuple[Voice, Token]:
+    """Weaken a match that is quoted or put in another's mouth: "they called you a loser".
+
+    A report ends with its quotation, and "I said" reports nobody but the writer.
+    """
+    if token.role is Role.QUOTE:
+        return Voice.OWN if voice is Voice.QUOTING else Voice.QUOTING, token
+    if voice in (Voice.REPORTING, Voice.QUOTING):
+        return voice, token.scaled(REPORTED)
+    if token.role is Role.REPORT and voice is not Voice.FIRST_PERSON:
+        return Voice.REPORTING, token
+    return Voice.FIRST_PERSON if token.role is Role.SPEAKER else Voice.OWN, token
 
 
 def _count_down(words_left: int, reach: int, cued: bool) -> int:
@@ -101,7 +125,7 @@ ABUSE = (
     Transducer((0, 0), _threat),
     Transducer(0, _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer(Voice.OWN, _reported_speech),
 )
 
 

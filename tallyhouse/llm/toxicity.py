@@ -32,12 +32,15 @@ ENGLISH_CUES = {
     Role.NEGATION: "not t no never nobody neither nor hardly",
     Role.REPORT: "said says told tells wrote writes called calls calling claimed shouted quoted",
     Role.QUOTE: '" “ ” „ « »',
+    Role.PAUSE: ", : – —",
+    Role.SPEAKER: "i we",
 }
 ENGLISH_INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots imbecile jerk "
     "loser losers moron morons pathetic scum scumbag stupid trash worthless"
 )
-MARKS = '.!?;"“”„«»'
+LINE_END = "¶"
+MARKS = '.!?;,:–—"“”„«»' + LINE_END
 
 THRESHOLD = 0.3
 
@@ -101,6 +104,7 @@ def matched_clauses(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def list_clauses(texts: pa.Array) -> pa.Array:
         found = _weigh_clauses(texts, lexicon, grammar)
         spelt = pc.binary_join(found.words, pa.scalar(" ", texts.type))
+        spelt = pc.utf8_rtrim(spelt, f" {LINE_END}")
         entries = pa.StructArray.from_arrays([spelt, found.weights], ["clause", "weight"])
         offsets = np.searchsorted(found.texts, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, entries)
@@ -128,11 +132,13 @@ class _Clauses(NamedTuple):
 def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clauses:
     """Run the grammar over the clauses that have an insulting or violent word."""
     end, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
-    ended = pc.replace_substring(pc.binary_join_element_wise(texts, end, nothing), "\n", " . ")
-    words, codes = split_words(ended, MARKS)
+    ended = pc.binary_join_element_wise(texts, end, nothing)
+    words, codes = split_words(pc.replace_substring(ended, "\n", f" {LINE_END} "), MARKS)
     word_roles, spacings = lexicon.look_up(words)
-    word_roles[words.index(".").as_py()] = Role.BREAK
+    line_end = words.index(LINE_END).as_py()
+    word_roles[line_end] = Role.BREAK
     roles = word_roles[codes.values]
+    _join_quotations(roles, np.flatnonzero(codes.values == line_end))
 
     clauses = Ragged(roles, np.append(0, np.flatnonzero(roles == Role.BREAK) + 1))
     triggers = np.flatnonzero((roles == Role.INSULT) | (roles == Role.HARM))
@@ -140,7 +146,9 @@ def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clau
     starts, lengths = clauses.offsets[chosen], clauses.lengths()[chosen]
     places = ranges(starts, lengths)
 
-    word_counts = codes.lengths() - np.diff(np.searchsorted(clauses.offsets, codes.offsets))
+    is_mark = _values_of(words, dict.fromkeys(MARKS, 1)) > 0
+    marks = np.flatnonzero(is_mark[codes.values])
+    word_counts = codes.lengths() - np.diff(np.searchsorted(marks, codes.offsets))
     dilution = spacings[codes.values[places]] / (word_counts[codes.owners(places)] + PADDING_WORDS)
     weights, offsets = MATCH_WEIGHT * grammar.weigh(roles[places]), offsets_of(lengths)
     # Diluted matches add up within a clause, but never beyond its strongest match undiluted.
@@ -152,6 +160,20 @@ def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clau
     )
 
 
+def _join_quotations(roles: np.ndarray, line_ends: np.ndarray) -> None:
+    """Keep each quotation within one clause, by making the breaks inside it mere pauses.
+
+    Quotation marks pair up within their line. One that is left over quotes nothing.
+    """
+    marks = np.flatnonzero(roles == Role.QUOTE)
+    ends = np.searchsorted(marks, line_ends)
+    left_over = ends[np.diff(ends, prepend=0) % 2 == 1] - 1
+    roles[marks[left_over]] = Role.OTHER
+    opening, closing = np.delete(marks, left_over).reshape(-1, 2).T
+    quoted = ranges(opening, closing - opening)
+    roles[quoted[roles[quoted] == Role.BREAK]] = Role.PAUSE
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,

@@ -34,6 +34,14 @@ def score(text: str) -> float:
         "I am not angry, but you are a moron!",
         "They said nothing\nyou loser",
         'You wrote. "Hello" you clown',
+        'They said "hello." You are an idiot.',
+        'They said "hello" and you are an idiot',
+        'A 27" screen and you are still an idiot',
+        'An open "quote\nyou idiot\nand" another',
+        "No, you are an idiot",
+        "I don't care, you moron",
+        "I said you are an idiot",
+        "We will, one day, hurt you",
     ],
 )
 def test_abusive_clauses_are_rejected(text):
@@ -48,6 +56,10 @@ def test_abusive_clauses_are_rejected(text):
         "I will never hurt you.",
         "Someone called you a loser.",
         'The note read "we will hurt you".',
+        'The note read "Go away. You idiot. We will hurt you." and was unsigned.',
+        "“Stop! You moron!” shouted the neighbour.",
+        "They said, you are an idiot",
+        "I heard they called you a loser",
         "This will kill the process.",
         "We will go. Hurt you",
         "Their scummy idiom",
@@ -69,6 +81,12 @@ def test_a_term_with_innocent_uses_counts_only_where_it_is_frequent():
     assert (scores >= THRESHOLD).tolist() == [False, True, True, True]
 
 
+def test_punctuation_does_not_make_a_term_rarer():
+    texts = pa.array([filler * 100 + "grobl" for filler in ("and so on ", '"and", so: on. ')])
+    plain, punctuated = toxicity.score_texts(texts, Lexicon(stems={"grob": 100}), GRAMMAR)
+    assert plain == punctuated > 0
+
+
 def test_the_composed_machine_equals_its_transducers_run_in_turn():
     draw, in_clauses = random.Random(12), [role for role in Role if role is not Role.BREAK]
     for _ in range(500):
