@@ -5,6 +5,7 @@ reach them through PyArrow, and need its access to the file system.
 """
 
 import io
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -25,11 +26,13 @@ from tallyhouse.storage.task_files import locate
 
 MEBIBYTE = 1024 * 1024
 BATCH_BYTES = 4 * MEBIBYTE
+TASK_BYTES = 128 * MEBIBYTE
 EXTENSION = ".warc.zst"
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
+SPLIT = pa.schema({"archive": pa.string(), **dict.fromkeys(warc_format.Split._fields, pa.int64())})
 RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -95,7 +98,10 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, max_record_bytes: int = 256 * MEBIBYTE
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = 256 * MEBIBYTE,
+    split_bytes: int = 1024 * MEBIBYTE,
 ) -> DataFrame:
     """A row per record of the ``.warc.zst`` files that a file, folder or pattern names.
 
@@ -104,15 +110,32 @@ def read_archives(
     lengths, digests and frame checksums are checked. Whatever fails, or is larger than
     ``max_record_bytes``, gives a row with an ``error`` and no fields or payload, and reading goes
     on.
+
+    An archive is decoded in splits of about ``split_bytes``, which go to different tasks. Finding
+    their bounds takes one more pass over the frame headers, up to where the last split begins.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+
+    def cut(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in (name for listing in listings for name in listing["path"].to_pylist()):
+            with _open(archive) as stream:
+                found = warc_format.find_splits(stream, split_bytes, max_record_bytes)
+                rows = [{"archive": archive, **split._asdict()} for split in found]
+            yield pa.RecordBatch.from_pylist(rows, SPLIT)
 
-    def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listing in listings:
-            for archive in listing["path"].to_pylist():
-                yield from _read_archive(archive, max_record_bytes)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            archive = row.pop("archive")
+            yield from _read_split(archive, warc_format.Split(**row), max_record_bytes)
 
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{EXTENSION}")
-    return listing.select("path").mapInArrow(read, from_arrow_schema(RECORD))
+    size = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = math.ceil(size / min(split_bytes, TASK_BYTES))
+    splits = listing.select("path").mapInArrow(cut, from_arrow_schema(SPLIT))
+    # The rows are tiny, so without a count adaptive execution would hand them all to one task.
+    dealt = splits.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+    return dealt.mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -165,11 +188,15 @@ def _up_to(limit: int, records: Iterable[bytes]) -> Iterator[bytes]:
             return
 
 
-def _read_archive(archive: str, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _open(archive: str) -> io.BufferedReader:
     file_system, path = locate(archive)
+    return io.BufferedReader(file_system.open_input_file(path), BATCH_BYTES)
+
+
+def _read_split(archive: str, split: warc_format.Split, max_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    with io.BufferedReader(file_system.open_input_file(path), BATCH_BYTES) as stream:
-        for offset, length, content, error in warc_format.read_frames(stream, max_record_bytes):
+    with _open(archive) as stream:
+        for offset, length, content, error in warc_format.read_frames(stream, split, max_bytes):
             row = {"archive": archive, "offset": offset, "frame_bytes": length, "error": error}
             if content is not None:
                 try:

@@ -10,6 +10,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -19,6 +20,7 @@ import zstandard
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SKIPPABLE_MAGIC = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
+RESUMING_MAGIC = re.compile(b"|".join(map(re.escape, (FRAME_MAGIC, DICTIONARY_MAGIC))))
 
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
@@ -31,6 +33,7 @@ MAX_DICTIONARY_BYTES = 8 * 1024 * 1024
 TRAINING_BYTES = 2 * 1024 * 1024
 SEARCH_BYTES = 64 * 1024
 MAX_FRAME_HEADER_BYTES = 18
+SKIPPABLE_HEADER_BYTES = 8
 RUN_LENGTH_BLOCK = 1
 
 
@@ -47,6 +50,14 @@ class Frame(NamedTuple):
     error: str | None = None
 
 
+class Split(NamedTuple):
+    """A run of whole frames, and where the dictionary lies that is in force at its start."""
+
+    start: int
+    end: int
+    dictionary_at: int | None = None
+
+
 def digest(content: bytes) -> str:
     """The labelled base32 SHA-1 that WARC fields carry."""
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
@@ -100,26 +111,47 @@ def write_frames(stream: BinaryIO, records: Iterable[bytes], level: int) -> None
         stream.write(compressor.compress(record))
 
 
-def read_frames(stream: BinaryIO, max_record_bytes: int) -> Iterator[Frame]:
-    """Decode an archive frame by frame. After damage, reading resumes at the next frame's magic."""
-    decompressor, size, offset = zstandard.ZstdDecompressor(), stream.seek(0, 2), 0
-    while offset < size:
-        stream.seek(offset)
+def find_splits(stream: BinaryIO, split_bytes: int, max_record_bytes: int) -> Iterator[Split]:
+    """Cut an archive between frames, about every ``split_bytes``, without decoding any of them.
+
+    Frames are followed from the start. A search for their magic could land inside a record, since
+    an archive that was stored as a payload does not compress, and so lies there as it is.
+    """
+    size, offset, dictionary_at = stream.seek(0, 2), 0, None
+    rest = Split(0, size)
+    while offset < size and size - rest.start > split_bytes:
+        try:
+            magic, length = _measure_frame(stream, offset, size, max_record_bytes)
+        except (Damaged, zstandard.ZstdError):
+            offset = _next_frame(stream, offset + 1, size)
+            continue
+        if offset - rest.start >= split_bytes:
+            yield rest._replace(end=offset)
+            rest = Split(offset, size, dictionary_at)
+        if magic == DICTIONARY_MAGIC:
+            dictionary_at = offset
+        offset += length
+    yield rest
+
+
+def read_frames(stream: BinaryIO, split: Split, max_record_bytes: int) -> Iterator[Frame]:
+    """Decode a split frame by frame. After damage, reading resumes at the next frame's magic."""
+    decompressor, size, offset = zstandard.ZstdDecompressor(), stream.seek(0, 2), split.start
+    if split.dictionary_at is not None:
+        # A damaged dictionary is reported by the split that holds it.
+        with suppress(Damaged, zstandard.ZstdError):
+            decompressor = _load_dictionary(stream, split.dictionary_at)
+    while offset < split.end:
         try:
-            magic = _read_exactly(stream, 4)
-            if not SKIPPABLE_MAGIC.match(magic):
-                stream.seek(offset)
-                frame = _read_frame(stream, max_record_bytes)
-                yield Frame(offset, len(frame), _decode(frame, decompressor, max_record_bytes))
-            elif (length := struct.unpack("<I", _read_exactly(stream, 4))[0]) > size - offset - 8:
-                raise Damaged("a skippable frame runs past the end of the archive")
-            elif magic == DICTIONARY_MAGIC:
-                decompressor = _load_dictionary(stream, length)
-            else:
-                stream.seek(length, 1)
-            offset = stream.tell()
+            magic, length = _measure_frame(stream, offset, size, max_record_bytes)
+            if magic == DICTIONARY_MAGIC:
+                decompressor = _load_dictionary(stream, offset)
+            elif magic == FRAME_MAGIC:
+                frame = _read_at(stream, offset, length)
+                yield Frame(offset, length, _decode(frame, decompressor, max_record_bytes))
+            offset += length
         except (Damaged, zstandard.ZstdError) as error:
-            start, offset = offset, _next_frame(stream, offset + 1, size)
+            start, offset = offset, _next_frame(stream, offset + 1, split.end)
             yield Frame(start, offset - start, None, str(error))
 
 
@@ -150,29 +182,44 @@ def _check_digest(fields: Mapping[str, str], name: str, content: bytes) -> None:
             raise Damaged(f"{name} does not match the content")
 
 
-def _load_dictionary(stream: BinaryIO, length: int) -> zstandard.ZstdDecompressor:
-    if length > MAX_DICTIONARY_BYTES:
+def _load_dictionary(stream: BinaryIO, offset: int) -> zstandard.ZstdDecompressor:
+    if (length := _skipped_bytes(stream, offset)) > MAX_DICTIONARY_BYTES:
         raise Damaged(f"the dictionary has {length} bytes")
-    content = _read_exactly(stream, length)
+    content = _read_at(stream, offset + SKIPPABLE_HEADER_BYTES, length)
     if content.startswith(FRAME_MAGIC):
         content = _decode(content, zstandard.ZstdDecompressor(), MAX_DICTIONARY_BYTES)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _read_frame(stream: BinaryIO, max_bytes: int) -> bytes:
-    """One whole frame. Its end is found from the headers of its blocks, without decoding them."""
-    start, head = stream.tell(), stream.read(MAX_FRAME_HEADER_BYTES)
+def _measure_frame(stream: BinaryIO, offset: int, size: int, max_bytes: int) -> tuple[bytes, int]:
+    """The magic and the length of a frame that has to end within ``size``."""
+    magic = _read_at(stream, offset, 4)
+    if SKIPPABLE_MAGIC.match(magic):
+        length = SKIPPABLE_HEADER_BYTES + _skipped_bytes(stream, offset)
+    else:
+        length = _data_frame_bytes(stream, offset, max_bytes)
+    if offset + length > size:
+        raise Damaged("the archive ends inside a frame")
+    return magic, length
+
+
+def _skipped_bytes(stream: BinaryIO, offset: int) -> int:
+    return int.from_bytes(_read_at(stream, offset + 4, 4), "little")
+
+
+def _data_frame_bytes(stream: BinaryIO, offset: int, max_bytes: int) -> int:
+    """A frame's length, found from the headers of its blocks, without decoding them."""
+    stream.seek(offset)
+    head = stream.read(MAX_FRAME_HEADER_BYTES)
     has_checksum = zstandard.get_frame_parameters(head).has_checksum
     length, is_last = zstandard.frame_header_size(head), False
     while not is_last:
-        stream.seek(start + length)
-        header = int.from_bytes(_read_exactly(stream, 3), "little")
+        header = int.from_bytes(_read_at(stream, offset + length, 3), "little")
         is_last, kind, block_bytes = header & 1, header >> 1 & 3, header >> 3
         length += 3 + (1 if kind == RUN_LENGTH_BLOCK else block_bytes)
         if length > 2 * max_bytes:
             raise Damaged(f"the frame holds more than {max_bytes} bytes")
-    stream.seek(start)
-    return _read_exactly(stream, length + 4 * has_checksum)
+    return length + 4 * has_checksum
 
 
 def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
@@ -181,16 +228,18 @@ def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: i
     return decompressor.decompress(frame, max_output_size=max_bytes)
 
 
-def _read_exactly(stream: BinaryIO, length: int) -> bytes:
+def _read_at(stream: BinaryIO, offset: int, length: int) -> bytes:
+    stream.seek(offset)
     content = stream.read(length)
     if len(content) < length:
         raise Damaged("the archive ends inside a frame")
     return content
 
 
-def _next_frame(stream: BinaryIO, start: int, size: int) -> int:
-    for offset in range(start, size, SEARCH_BYTES):
+def _next_frame(stream: BinaryIO, start: int, end: int) -> int:
+    """Where the next record or dictionary seems to begin, or ``end`` if none does before it."""
+    for offset in range(start, end, SEARCH_BYTES):
         stream.seek(offset)
-        if (found := stream.read(SEARCH_BYTES + len(FRAME_MAGIC) - 1).find(FRAME_MAGIC)) >= 0:
-            return offset + found
-    return size
+        if found := RESUMING_MAGIC.search(stream.read(SEARCH_BYTES + len(FRAME_MAGIC) - 1)):
+            return min(offset + found.start(), end)
+    return end

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import random
 import struct
 from collections import Counter
@@ -9,8 +10,9 @@ from datetime import datetime
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import plans, warc
+from tallyhouse.llm import plans, warc, warc_format
 from tests.llm.support import frame, prose, with_clashes
 from tests.support.checks import tuples
 
@@ -43,6 +45,18 @@ def skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
+def archive_of(payloads: list[bytes]) -> bytes:
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:made-up:2>", "WARC-Date": "2025"}
+    stream = io.BytesIO()
+    warc_format.write_frames(stream, (warc_format.format_record(fields, p) for p in payloads), 3)
+    return stream.getvalue()
+
+
+def prose_payloads(seed: int) -> list[bytes]:
+    draw = random.Random(seed)
+    return [prose(draw, 100).encode() for _ in range(200)]
+
+
 def test_every_page_is_described_as_the_archives_hold_it(spark, tmp_path):
     rows = pages()
     with_clashes(frame(spark, rows, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
@@ -80,7 +94,29 @@ def test_payloads_survive_and_any_frame_decodes_with_the_dictionary_alone(spark,
         warc.write_archives(table, folder, CAPTURED)
 
 
-def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
+def test_many_tasks_read_one_archive_without_entering_an_archive_inside_it(spark, tmp_path):
+    draw = random.Random(17)
+    inner = b"".join(archive_of([draw.randbytes(5000)]) for _ in range(60))
+    first, second = prose_payloads(1), [*prose_payloads(2), inner, *prose_payloads(3)]
+    joined = archive_of(first) + archive_of(second)
+    assert joined.count(warc_format.FRAME_MAGIC) > len(first + second) + 10
+    (tmp_path / "joined.warc.zst").write_bytes(joined)
+
+    records = warc.read_archives(spark, str(tmp_path), split_bytes=40_000)
+    rows = sorted(records.select("offset", "payload", F.spark_partition_id()).collect())
+    assert [payload for _, payload, _ in rows] == first + second
+    assert len({task for *_, task in rows}) >= 5
+
+
+def test_an_archive_that_follows_a_cut_one_is_read_with_its_own_dictionary(spark, tmp_path):
+    first, second = prose_payloads(1), prose_payloads(2)
+    (tmp_path / "joined.warc.zst").write_bytes(archive_of(first)[:-50] + archive_of(second))
+    rows = sorted(warc.read_archives(spark, str(tmp_path)).select("offset", "payload").collect())
+    assert [row.payload for row in rows] == [*first[:-1], None, *second]
+
+
+@pytest.mark.parametrize("split_bytes", [10**9, 2000])
+def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path, split_bytes):
     samples = [RECORD + prose(random.Random(seed), 40).encode() for seed in range(200)]
     dictionary = zstandard.train_dictionary(2048, samples)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
@@ -103,7 +139,7 @@ def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
         (tmp_path / f"{number:02}.warc.zst").write_bytes(start + damaged + good + good[:-9])
     (tmp_path / ".unfinished.warc.zst").write_bytes(start)
 
-    records = warc.read_archives(spark, str(tmp_path), max_record_bytes=10_000)
+    records = warc.read_archives(spark, str(tmp_path), 10_000, split_bytes)
     rows = sorted(records.collect(), key=lambda row: row[:2])
     assert [row.payload for row in rows] == [b"hello", None, b"hello", None] * len(damages)
     assert rows[0].fields["note"] == "folded line"
