@@ -30,6 +30,7 @@ from tallyhouse.storage.scratch import TemporaryFolder
 # so nothing is lost, and the whole item is verified.
 MAX_WINDOW_WORDS = 64
 
+ITEM_OVERHEAD_BYTES = 16
 PAIR_TABLE_BITS = 22
 WINDOWS_AT_ONCE = 2048
 
@@ -41,7 +42,8 @@ class LeakSearch:
     A passage leaks an item of ``n`` words if at most ``max_edit_rate * n`` words must be inserted,
     removed or replaced. ``recall`` is the share of passages to find at that full distance, with
     edits at random places; nearer ones are found more often, and verbatim ones always. The corpus
-    is read once for every ``part_bytes`` of benchmark text.
+    is read once for every part of the benchmark, which holds at most ``part_bytes`` of text beside
+    its longest item.
     """
 
     max_edit_rate: float = 0.2
@@ -97,6 +99,22 @@ def with_single_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
     return benchmark.select("item_id", "text").union(telling)
 
 
+def benchmark_parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items, in parts that each hold at most ``part_bytes`` beside their longest one.
+
+    Items are dealt by their hash, to ever more parts until all are measured to fit. An empty
+    benchmark is one empty part.
+    """
+    items = benchmark.select("item_id", readable_text().alias("text")).distinct()
+    size, count = F.octet_length("text") + ITEM_OVERHEAD_BYTES, 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+        loads = dict(items.groupBy(part).agg(F.sum(size) - F.max(size)).collect()) or {0: 0}
+        if (heaviest := max(loads.values())) <= part_bytes:
+            return [items.where(part == number) for number in sorted(loads)]
+        count = math.ceil(count * heaviest / part_bytes)
+
+
 def substring_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The fewest edits that turn some passage of ``text`` into ``item``."""
     ramp = np.arange(len(text) + 1)
@@ -110,18 +128,14 @@ def substring_distance(item: np.ndarray, text: np.ndarray) -> int:
 
 def _leaks_by_part(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
     """For each part of the benchmark, a column that lists the items of it that ``text`` leaks."""
-    items = benchmark.select("item_id", readable_text().alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    parts = math.ceil(size / search.part_bytes)
-    id_type = items.schema["item_id"].dataType.simpleString()
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
     result = f"array<struct<item_id: {id_type}, edit_distance: long, item_words: long>>"
     repetitions = repetitions_for(
         search.recall, MAX_WINDOW_WORDS, search.max_edit_rate, search.seed
     )
     build_index = partial(_ItemIndex, search=search, repetitions=repetitions)
-    for part in range(parts):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").distinct()
-        table = chosen.toArrow().sort_by("text")
+    for part in benchmark_parts(benchmark, search.part_bytes):
+        table = part.toArrow().sort_by("text")
         index = PerWorker(benchmark.sparkSession, build_index, table)
         yield map_texts(lambda texts, index=index: index.get().leaks(texts), result)
 

@@ -83,6 +83,17 @@ def test_odd_rows_on_both_sides_in_any_number_of_parts(spark, part_bytes):
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+def test_no_part_of_a_benchmark_exceeds_its_bound(spark):
+    draw = random.Random(18)
+    items = [(number, prose(draw, draw.choice([1, 5, 40]))) for number in range(60)]
+    items.append((60, prose(draw, 2000)))
+    parts = decontamination.benchmark_parts(frame(spark, items + items[:1] * 500, ITEMS), 2000)
+    parts = [tuples(part) for part in parts]
+    assert sorted(item for part in parts for item in part) == items
+    for part in parts:
+        assert sum(sorted(len(text.encode()) for _, text in part)[:-1]) <= 2000
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     docs = documents(spark, odd_documents())
     assert decontamination.find_leaks(docs, frame(spark, [], ITEMS)).isEmpty()
