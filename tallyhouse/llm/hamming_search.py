@@ -25,6 +25,7 @@ from tallyhouse.operators.joins import collapse, skew_join, stack
 from tallyhouse.storage.scratch import materialize
 
 WORD_BITS = 64
+SEGMENT_WIDTHS = (8, 16, 32)
 MAX_PREFIX_BITS = 16
 
 # Queries are probed a few at a time, so that they cannot reach more codes than this together.
@@ -71,24 +72,32 @@ def sign_code(vector: str, dimensions: int) -> Column:
     return F.expr(f"if({vector} IS NULL, NULL, {words})")
 
 
+def segment_bits_for(rows: int) -> int:
+    """The segment width that comes closest to one row per bucket.
+
+    With a fixed width, buckets would grow with the table, and so would the work for every query.
+    """
+    return min(SEGMENT_WIDTHS, key=lambda bits: abs(bits - rows.bit_length()))
+
+
 def nearest_codes(
     queries: DataFrame,
     rows: DataFrame,
     k: int,
-    segment_bits: int = 16,
+    segment_bits: int | None = None,
     block_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest ``rows`` of each query by Hamming distance, ties going to the smaller id.
 
     Both sides have an integer ``id`` and a ``code``, an array of equally many 64-bit words. Returns
     ``query_id``, ``rank`` from 1, ``neighbor_id`` and ``distance``. A query that is among the rows
-    finds itself. ``segment_bits`` is 8, 16 or 32, and best near the logarithm of the row count;
+    finds itself. ``segment_bits`` is 8, 16 or 32, by default as :func:`segment_bits_for` advises;
     neither it nor ``block_rows`` changes the result.
 
     A row without a code neither asks nor is found. Repeated rows count each time, and a null id
     loses ties. With fewer than ``k`` rows, all are returned. Other columns are ignored.
     """
-    if k < 1 or segment_bits not in (8, 16, 32):
+    if k < 1 or segment_bits not in (None, *SEGMENT_WIDTHS):
         raise ValueError("k must be positive, and segment_bits 8, 16 or 32")
     queries, rows = (
         side.where("code IS NOT NULL").selectExpr("bigint(id) AS id", "code")
@@ -99,6 +108,7 @@ def nearest_codes(
     rows = materialize(rows.withColumn("turn", turn).where(f"turn <= {k}").drop("turn"), "codes")
     queries, count = materialize(queries, "queries"), rows.count()
 
+    segment_bits = segment_bits or segment_bits_for(count)
     prefix_bits = math.ceil(math.log2(max(count / block_rows, 1)))
     prefix_bits = min(prefix_bits, segment_bits, MAX_PREFIX_BITS)
     tables = _Tables(_code_words(queries.union(rows)), segment_bits, prefix_bits)

@@ -49,6 +49,11 @@ def test_the_radius_grows_until_even_the_farthest_code_is_found(spark):
     assert sorted(tuples(found)) == [(1, 1, 3, 1), (1, 2, 2, 64)]
 
 
+def test_segments_widen_with_the_table():
+    widths = map(hamming_search.segment_bits_for, [0, 1000, 10**4, 10**7, 10**8, 10**12])
+    assert list(widths) == [8, 8, 16, 16, 32, 32]
+
+
 def test_an_empty_side_gives_nothing_and_unequal_codes_are_refused(spark):
     one, none = frame(spark, [(1, [0])], CODED), frame(spark, [], CODED)
     assert hamming_search.nearest_codes(one, none, 3).isEmpty()
