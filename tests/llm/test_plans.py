@@ -12,7 +12,7 @@ from tallyhouse.llm import __main__ as command_line
 from tallyhouse.llm import plans
 from tallyhouse.storage.scratch import materialize
 from tests.llm.support import documents, frame, odd_documents, prose, with_clashes
-from tests.support.checks import final_plan, query
+from tests.support.checks import assert_same_rows, final_plan, query
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -44,6 +44,15 @@ def test_runs_of_built_in_functions_have_no_python_step(spark, sample_root, run)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("run", [plans.packed_pieces, plans.shuffled_shards, plans.archived_pages])
+def test_places_stay_the_same_when_all_shuffle_outputs_are_lost(spark, sample_root, configure, run):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = run(spark, str(sample_root / "sf0.001"))
+    before = rows.collect()
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert_same_rows(rows, before)
+
+
 def test_the_command_line_stores_every_documents_shard(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
     command_line.main(["shuffled_shards", sample_dir, str(tmp_path / "shards")])
