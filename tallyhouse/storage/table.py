@@ -245,6 +245,11 @@ class Appender:
         self.next_step = step + 1
         return segment
 
+    def store(self, rows: DataFrame, step: int) -> DataFrame:
+        """Append, and return the rows that the table holds under ``step``, new or not."""
+        segment = self.append(rows, step)
+        return self._table.read([segment]) if segment else self._table.read_step(step)
+
 
 class Condenser:
     """The only writer of a table that it keeps down to a few ``live`` segments.
@@ -256,6 +261,11 @@ class Condenser:
         self.table = table
         self.live: list[Segment] = []
 
+    def next_step(self) -> int:
+        """The step after the last one stored."""
+        self.live = self.live or self.table.live_segments()
+        return self.live[-1].last + 1 if self.live else 0
+
     def holds(self, step: int) -> bool:
         """Whether a step was stored before. Ask this ahead of any other work on that step."""
         if not self.live or step != self.live[-1].last + 1:
@@ -270,6 +280,11 @@ class Condenser:
         """Replace consecutive live segments by what ``reduce`` keeps of their rows."""
         self.live = live_among([*self.live, self.table.condense(old, reduce)])
 
+    def condense_in_tiers(self, factor: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Condense the last ``factor`` segments, for as long as they have equally many rewrites."""
+        while len(self.live) >= factor and self.live[-factor].rewrites == self.live[-1].rewrites:
+            self.condense(self.live[-factor:], reduce)
+
 
 def live_among(segments: Sequence[Segment]) -> list[Segment]:
     """The segments whose steps no wider or later rewrite holds, in step order."""

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -19,7 +19,7 @@ from tallyhouse.sources.schemas import LONG, SHOP_SCHEMAS, TEXT, schema_of
 from tallyhouse.sources.tables import constant_rows
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import TemporaryFolder, cached, materialize_in
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.table import Appender, Condenser, StoredTable
 from tallyhouse.streaming.job import StreamJob, watch_folder
 
 AUDIT = schema_of(source_file=TEXT, target=TEXT, row_count=LONG, complete_rows=LONG)
@@ -31,6 +31,9 @@ LISTING = "path string, modificationTime timestamp, length long, content binary"
 BYTES_PER_CORE = 512 * 1024 * 1024
 FILES_PER_LOAD = 10_000
 
+# Every load reads all claims, so this many lists of equally many loads are merged into one.
+MERGE_FACTOR = 8
+
 
 class UnknownTable(ValueError):
     """A file was directed to a table that the shop does not have."""
@@ -42,6 +45,9 @@ class ExportTables:
     A load first claims its files, then writes the tables, and last the audit, all under one step. A
     file is claimed only once, and a load that stopped midway is completed before the next begins.
     Each row records its ``source_file``. By default a line ends at LF, CR or CR LF.
+
+    Only one load may run at a time. Each lists the commits of the claims; those of the tables are
+    listed again only if another job has loaded files in between.
     """
 
     def __init__(
@@ -54,7 +60,8 @@ class ExportTables:
         delimited.require_dialect(dialect)
         self.spark, self.folder = spark, folder
         self._reading = (dialect, line_ending)
-        self._claims = StoredTable(spark, f"{folder}/load_claims", CLAIMS)
+        self._claims = Condenser(StoredTable(spark, f"{folder}/load_claims", CLAIMS))
+        self._writers: dict[str, Appender] = {}
         self.audit = StoredTable(spark, f"{folder}/load_audit", AUDIT)
         lineage = StructField("source_file", TEXT)
         self.tables = {
@@ -77,10 +84,13 @@ class ExportTables:
 
         A file that is gone by now is not claimed, so that it cannot hold up later loads.
         """
+        if (live := self._claims.table.live_segments()) != self._claims.live:
+            self._claims.live, self._writers = live, {}
         self._complete_claimed_load()
         budget = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         while True:
-            new = offered.join(self._claims.read(), "source_file", "left_anti")
+            claimed = self._claims.table.read(self._claims.live)
+            new = offered.join(claimed, "source_file", "left_anti")
             waiting = new.select(CLAIMS.names[:3]).orderBy("source_file").take(FILES_PER_LOAD + 1)
             totals = accumulate(file.length for file in waiting[:FILES_PER_LOAD])
             fitting = max(1, sum(total <= budget for total in totals))
@@ -107,17 +117,23 @@ class ExportTables:
 
     def not_loaded(self, listed: DataFrame) -> DataFrame:
         """Those of some files that were not loaded, or not at their present ``length``."""
-        return listed.join(self._claims.read(), ["source_file", "length"], "left_anti")
+        return listed.join(self._claims.table.read(), ["source_file", "length"], "left_anti")
+
+    def _writer(self, table: StoredTable) -> Appender:
+        if table.path not in self._writers:
+            self._writers[table.path] = Appender(table)
+        return self._writers[table.path]
 
     def _claim(self, claims: Sequence[Row]) -> int:
         step = self._claims.next_step()
+        self._claims.condense_in_tiers(MERGE_FACTOR, lambda rows: rows.hint("rebalance"))
         self._claims.append(constant_rows(self.spark, claims, CLAIMS).coalesce(1), step)
         return step
 
     def _complete_claimed_load(self) -> None:
-        step, claimed = self.audit.next_step(), self._claims.next_step()
+        step, claimed = self._writer(self.audit).next_step, self._claims.next_step()
         if claimed > step:
-            self._load_claims(self._claims.read_step(step).collect(), step)
+            self._load_claims(self._claims.table.read_step(step).collect(), step)
         elif claimed == 0 and any(table.next_step() for table in self.tables.values()):
             raise RuntimeError(f"the first rows of {self.folder} are incomplete; give them again")
 
@@ -147,13 +163,12 @@ class ExportTables:
         no_rows = claims.selectExpr("source_file", "target", "0 AS row_count", "0 AS complete_rows")
         counted = stack([no_rows, *run_together(self.spark, appends)])
         per_file = counted.groupBy("source_file", "target")
-        self.audit.append(per_file.agg(*sums("row_count", "complete_rows")), step)
+        self._writer(self.audit).append(per_file.agg(*sums("row_count", "complete_rows")), step)
 
     def _append(self, target: str, rows: DataFrame, step: int) -> DataFrame:
         """Append to one table, and return what each stored row adds to the audit."""
-        table = self.tables[target]
-        table.append(rows, step)
-        return table.read_step(step).selectExpr(
+        stored = self._writer(self.tables[target]).store(rows, step)
+        return stored.selectExpr(
             "source_file",
             f"'{target}' AS target",
             "1 AS row_count",
@@ -197,8 +212,11 @@ class ExportLoad(StreamJob):
             self._load(self._arrivals.read())
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self._arrivals.append(batch, step)
-        self._load(self._arrivals.read_step(step))
+        self._load(self._recorder.store(batch, step))
+
+    @cached_property
+    def _recorder(self) -> Appender:
+        return Appender(self._arrivals)
 
     def _load(self, arrivals: DataFrame) -> None:
         named = _whole_files(arrivals).withColumnRenamed("name", "target")

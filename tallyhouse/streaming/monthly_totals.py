@@ -90,11 +90,7 @@ def _extend(history: Condenser, summary: DataFrame, step: int) -> None:
     schema = history.table.schema
     keys = [name for name in schema.names if name in ("order_id", "month")]
     totals = sums(*(name for name in schema.names if name not in keys))
-    while True:
-        latest = history.live[-MERGE_FACTOR:]
-        if len(latest) < MERGE_FACTOR or latest[0].rewrites != latest[-1].rewrites:
-            break
-        history.condense(latest, lambda rows: rows.groupBy(keys).agg(*totals).to(schema))
+    history.condense_in_tiers(MERGE_FACTOR, lambda rows: rows.groupBy(keys).agg(*totals).to(schema))
     history.append(summary, step)
 
 

@@ -68,20 +68,46 @@ def test_each_file_is_loaded_once_and_equal_files_are_both_loaded(spark, inbox,
 def test_a_load_that_fails_on_one_table_is_finished_by_the_next(inbox, warehouse, monkeypatch):
     inbox.land("sellers.csv", "s1")
     inbox.land("products.csv", "p1", "p2")
-    append = StoredTable.append
+    write_step = StoredTable._write_step
 
     def fail_on_products(stored, rows, step):
         if stored.path.endswith("products"):
             raise OSError("disk full")
-        return append(stored, rows, step)
+        return write_step(stored, rows, step)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(StoredTable, "append", fail_on_products)
+        patch.setattr(StoredTable, "_write_step", fail_on_products)
         warehouse.load(inbox.path)
     warehouse.load(inbox.path)
     assert loaded(warehouse) == {"sellers": 1, "products": 2}
 
 
+def test_later_loads_list_only_the_claims_and_notice_other_loaders(spark, inbox, monkeypatch):
+    monkeypatch.setattr(export_load, "MERGE_FACTOR", 2)
+    ours, theirs = (export_load.ExportTables(spark, f"{inbox.path} tables") for _ in range(2))
+    segments, listed = StoredTable.segments, []
+
+    def load(tables, *sellers):
+        for seller in sellers:
+            inbox.land(seller, seller)
+            tables.load_file(f"{inbox.path}/{seller}", "sellers")
+
+    def noting(stored):
+        listed.append(Path(stored.path).name)
+        return segments(stored)
+
+    load(ours, "a")
+    monkeypatch.setattr(StoredTable, "segments", noting)
+    load(ours, "b", "c")
+    assert listed == ["load_claims"] * 2
+
+    load(theirs, "d")
+    load(ours, "a", "d", "e")
+    assert sorted(row.seller_id for row in ours.tables["sellers"].read().collect()) == [*"abcde"]
+    assert ours.audit.read().count() == 5
+    assert len(StoredTable.open(spark, f"{ours.folder}/load_claims").live_segments()) == 2
+
+
 def test_files_can_be_quoted_and_go_by_other_names(inbox, warehouse):
     inbox.land("merchants_2025.csv", 's1,01001,"Vale,', 'Sul",KQ')
     warehouse.load(inbox.path, dialect="quoted", aliases={"merchants_2025": "sellers"})
