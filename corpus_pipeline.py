@@ -32,7 +32,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and documents that had nothing else; keep ``n_chars`` true.
 
-    One text of a large group of near copies keeps its lines, so that their content is not lost.
+    Near copies count as one holder of a line. Where other texts consist mostly of the same lines,
+    one of them keeps those, so that their content is not lost.
     """
     dropped = unused_name(docs, "lines_dropped")
     cleaned = line_dedup.drop_recurring_lines(

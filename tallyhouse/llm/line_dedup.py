@@ -9,9 +9,11 @@ Depth Tree" (2017), but by grouping, so that their order plays no part:
    stretch form a cluster. Its template keeps each token that most of its distinct lines have in
    that place, and has a variable field elsewhere.
 4. A line is an instance of the templates that it is similar to, and of its own wording.
+5. A template recurs if it has enough holders for its length. Near copies count as one holder.
 
-Only built-in functions run. The corpus is read three times and its text is shuffled once, to be
-rewritten; single tokens are shuffled only for the distinct lines of frequent clusters.
+Only built-in functions run. The corpus is read four times and its text is shuffled once, to be
+rewritten. Single tokens are shuffled only for the distinct lines of clusters, and hashed word
+pairs only for texts of about the same size that share a template.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import unused_name
-from tallyhouse.operators.joins import collapse, skew_join
+from tallyhouse.operators.joins import collapse, shared, skew_join
 from tallyhouse.storage.scratch import materialize
 
 FIELD = "<*>"
@@ -33,11 +35,15 @@ TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 class TemplateTree:
     """How lines are parsed, and how widespread a template must be to count as boilerplate.
 
-    ``min_documents`` counts different texts, so exact copies of a document do not erase one
-    another. ``min_similarity`` is the share of the tokens after the leading ones that must agree
-    with the template. One of the ``stretches`` must be free of variable words, as it always is if
-    there are fewer such words than stretches. A broadcast filter of at most ``2 ** sieve_bits``
-    rows saves work, and never changes the result.
+    A line of ``passage_tokens`` or more recurs from ``passage_documents`` holders on, and one of
+    ``sentence_tokens`` or more from ``sentence_documents``. Shorter lines often agree by chance,
+    and need ``min_documents``. Copies count as one holder, so they do not erase one another. Two
+    texts are near copies if each has ``copy_similarity`` of the other's size and word pairs.
+
+    ``min_similarity`` is the share of the tokens after the leading ones that must agree with the
+    template. One of the ``stretches`` must be free of variable words, as it always is if there are
+    fewer such words than stretches. A broadcast filter of at most ``2 ** sieve_bits`` rows saves
+    work, and never changes the result.
     """
 
     min_documents: int = 10
@@ -45,6 +51,19 @@ class TemplateTree:
     min_similarity: float = 0.6
     stretches: int = 4
     sieve_bits: int = 20
+    sentence_tokens: int = 5
+    sentence_documents: int = 3
+    passage_tokens: int = 20
+    passage_documents: int = 2
+    copy_similarity: float = 0.75
+
+    def holders_needed(self) -> Column:
+        """From how many holders on a line of so many ``tokens`` recurs."""
+        return F.least(
+            F.lit(self.min_documents),
+            F.when(F.col("tokens") >= self.sentence_tokens, self.sentence_documents),
+            F.when(F.col("tokens") >= self.passage_tokens, self.passage_documents),
+        )
 
 
 def drop_recurring_lines(
@@ -59,13 +78,13 @@ def drop_recurring_lines(
     and empty texts stay as they are, and a text that loses all its lines becomes empty. Every row
     is returned with its other columns, whatever its id; an earlier ``count_column`` is replaced.
 
-    In a large group of near copies every line recurs, so nothing would be left of their text.
+    Texts that share most of their lines, yet are not all near copies, would each lose those lines.
     ``copy_share`` prevents that. A text counts as a copy if recurring lines make up at least that
     share of its bytes, and a template that mostly copies hold stays in the most typical of them.
     """
     key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
     instances = _instances(docs, tree)
-    recurring = _recurring(instances, tree).select("template_id")
+    recurring = _recurring(docs, instances, tree).select("template_id")
     instances = skew_join(instances, recurring, "template_id", "left_semi")
     if copy_share is not None:
         instances = _sparing_one_copy(instances, copy_share)
@@ -93,19 +112,70 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     templates = materialize(_templates(lines, tree), "templates")
     instances = skew_join(lines.drop("wording"), templates.drop("template"), "wording_id")
     texts = templates.select("template_id", "template").distinct()
-    return texts.join(_recurring(instances, tree), "template_id").drop("template_id")
+    return texts.join(_recurring(docs, instances, tree), "template_id").drop("template_id")
 
 
 def _instances(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """``document``, ``line_no`` and ``template_id`` for the lines that may be boilerplate."""
     lines = _suspect_lines(docs, tree)
     templates = materialize(_templates(lines, tree).drop("template"), "templates")
-    return skew_join(lines.drop("wording"), templates, "wording_id").drop("wording_id")
+    instances = skew_join(lines.drop("wording"), templates, "wording_id").drop("wording_id")
+    return materialize(instances, "instances")
+
+
+def _recurring(docs: DataFrame, instances: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``template_id`` that enough ``documents`` hold.
+
+    A holder is not counted if it is a near copy of an earlier holder of the same template.
+    """
+
+    def widespread(holders: DataFrame) -> DataFrame:
+        counts = holders.groupBy("template_id", "tokens").agg(
+            F.expr("count(*) AS documents"), F.expr("min(struct(document, text_bytes)) AS earliest")
+        )
+        return counts.where(F.col("documents") >= tree.holders_needed()).drop("tokens")
+
+    holders = shared(instances.select("template_id", "tokens", "document", "text_bytes").distinct())
+    holders = materialize(skew_join(holders, widespread(holders), "template_id"), "holders")
+    copies = skew_join(holders, _near_copies(docs, holders, tree), "document")
+    originals = holders.selectExpr("template_id", "document AS original")
+    repeats = copies.join(originals, ["template_id", "original"], "left_semi")
+    unrelated = holders.join(repeats, ["template_id", "document"], "left_anti")
+    return materialize(widespread(unrelated).drop("earliest"), "recurring")
 
 
-def _recurring(instances: DataFrame, tree: TemplateTree) -> DataFrame:
-    counts = instances.groupBy("template_id").agg(F.count_distinct("document").alias("documents"))
-    return counts.where(F.col("documents") >= tree.min_documents)
+def _near_copies(docs: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``document`` with the earlier holders, as ``original``, that it is a near copy of.
+
+    The holders of a rare template are all compared with one another. Those of a widespread one are
+    each compared with the earliest, so that the work grows only in step with their number.
+    """
+    rare = F.col("documents") <= tree.min_documents
+    others = holders.where(rare).selectExpr("template_id", "struct(document, text_bytes) AS other")
+    with_each = skew_join(holders.where(rare), others, "template_id")
+    with_earliest = holders.where(~rare).withColumn("other", F.col("earliest"))
+    sizes = "text_bytes, other.text_bytes"
+    pairs = (
+        with_each.unionByName(with_earliest)
+        .where("other.document < document")
+        .where(f"least({sizes}) >= {tree.copy_similarity} * greatest({sizes})")
+        .selectExpr("document", "other.document AS original")
+    )
+    pairs = materialize(pairs.distinct(), "holder_pairs")
+    wanted = pairs.selectExpr("explode(array(document, original)) AS document")
+    texts = docs.select(_document().alias("document"), "text")
+    hashes = "transform(words, (word, at) -> hash(word, get(words, at + 1)))"
+    hashed = (
+        skew_join(texts, wanted, "document", "left_semi")
+        .distinct()
+        .select("document", F.explode(F.array(F.split("text", r"\s+"))).alias("words"))
+        .selectExpr("document", f"array_distinct({hashes}) AS own")
+    )
+    own = materialize(hashed, "word_pairs")
+    both = skew_join(skew_join(pairs, own, "document"), own.toDF("original", "theirs"), "original")
+    enough = f"{tree.copy_similarity} * greatest(size(own), size(theirs))"
+    alike = both.where(f"size(array_intersect(own, theirs)) >= {enough}")
+    return materialize(alike.select("document", "original"), "near_copies")
 
 
 def _sparing_one_copy(instances: DataFrame, copy_share: float) -> DataFrame:
@@ -129,7 +199,7 @@ def _document() -> Column:
 
 
 def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """All lines that are in a cluster of ``min_documents`` lines or more, and a few others."""
+    """All lines that are in a cluster with enough lines to recur, and a few others."""
     lines = (
         docs.select(_document().alias("document"), F.octet_length("text").alias("bytes"), "text")
         .select("document", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -146,13 +216,13 @@ def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     parsed = _with_leaf(lines, tree).withColumn("slot", slot)
 
     # A Bloom filter of the large clusters: the leaf picks a word, and the cluster a bit in it.
-    members = parsed.select("slot", F.explode(_clusters(tree)).alias("cluster"))
-    large = collapse(members, "slot", "cluster").where(F.col("copies") >= tree.min_documents)
+    members = parsed.select("slot", "tokens", F.explode(_clusters(tree)).alias("cluster"))
+    large = collapse(members, *members.columns).where(F.col("copies") >= tree.holders_needed())
     sieve = large.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, int(cluster & 63))) AS bits"))
     passes = F.exists(_clusters(tree), lambda cluster: F.bit_get("bits", F.pmod(cluster, 64)) == 1)
     suspects = parsed.join(F.broadcast(materialize(sieve, "sieve")), "slot").where(passes)
     wording_id = F.unhex(F.md5("wording")).alias("wording_id")
-    return materialize(suspects.select(*lines.columns, wording_id), "suspect_lines")
+    return materialize(suspects.select(*lines.columns, "tokens", wording_id), "suspect_lines")
 
 
 def _wording(line: Column) -> Column:
@@ -186,9 +256,11 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each distinct ``wording_id`` with every ``template`` that it is an instance of."""
     wordings = materialize(collapse(lines, "wording_id", "wording", name="lines"), "wordings")
     parsed = _with_leaf(wordings, tree)
-    members = parsed.select(*wordings.columns, F.explode(_clusters(tree)).alias("cluster"))
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("lines").alias("all"))
-    varied = sizes.where(f"size > 1 AND all >= {tree.min_documents}").drop("all")
+    members = parsed.select(*wordings.columns, "tokens", F.explode(_clusters(tree)).alias("cluster"))
+    by_cluster = members.groupBy("cluster", "tokens")
+    sizes = by_cluster.agg(F.count("*").alias("size"), F.sum("lines").alias("all"))
+    varied = sizes.where("size > 1").where(F.col("all") >= tree.holders_needed())
+    varied = varied.select("cluster", "size")
     members = materialize(skew_join(members, varied, "cluster"), "cluster_members")
 
     lead = tree.leading_tokens

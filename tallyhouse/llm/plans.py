@@ -146,7 +146,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template ten or more different documents have."""
+    """Every document without the lines whose template recurs in unrelated documents."""
     return line_dedup.drop_recurring_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 

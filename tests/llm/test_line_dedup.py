@@ -22,6 +22,7 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
             f"Page {doc_id} of {doc_id * 7}",
             f"Posted by {name} on 2024-01-{doc_id:02} in the {place} forum of this site",
             " ".join([*notice[:30], name, *notice[30:]]),
+            *(["only nine documents have this line"] * 3 if doc_id < 9 else []),
         ]
         own = [
             prose(draw, 20),
@@ -30,11 +31,12 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
             f"Posted by {prose(draw, 10)}",
             f"It was {prose(draw, 2)}",
             f"{doc_id} {doc_id + 1}.5 {doc_id * 3}",
-            *(["only nine documents have this line"] * 3 if doc_id < 9 else []),
+            *(["nine have this one"] * 3 if doc_id < 9 else []),
         ]
         lines = draw.sample(boilerplate + own, len(boilerplate + own))
         rows.append((doc_id, "\n".join(lines)))
-        expected.append((doc_id, "\n".join(line for line in lines if line in own), 4))
+        kept = [line for line in lines if line in own]
+        expected.append((doc_id, "\n".join(kept), len(boilerplate)))
 
     untouched = [*odd_documents(), *((100 + copy, "a text\nthat is copied") for copy in range(30))]
     many = [prose(draw, 5) for _ in range(5000)]
@@ -52,8 +54,36 @@ def test_instances_of_recurring_templates_are_dropped(spark, sieve_bits, copy_sh
     assert Counter(tuples(cleaned.select("doc_id", "text", "lines_dropped"))) == Counter(expected)
 
 
+def cleaned_texts(spark, texts: list[str], **options) -> list[str]:
+    cleaned = line_dedup.drop_recurring_lines(documents(spark, enumerate(texts)), **options)
+    return [text for _, text in sorted(tuples(cleaned.select("doc_id", "text")))]
+
+
+def test_longer_lines_need_fewer_holders_and_near_copies_are_one(spark):
+    draw, texts, expected = random.Random(5), [], []
+    for tokens, needed in [(4, 10), (5, 3), (19, 3), (20, 2), (55, 2)]:
+        for holders in (needed - 1, needed):
+            line = prose(draw, tokens)
+            bodies = [prose(draw, 80) for _ in range(holders)]
+            bodies += [f"{prose(draw, added)} {bodies[0]}" for added in (1, 2)]
+            whole = [f"{body}\n{line}" for body in bodies]
+            texts += whole
+            expected += bodies if holders == needed else whole
+    assert cleaned_texts(spark, texts) == expected
+
+
 @pytest.mark.parametrize(("copy_share", "whole_copies"), [(None, 0), (0.5, 1)])
-def test_one_of_many_near_copies_can_keep_its_text(spark, copy_share, whole_copies):
+def test_one_of_many_loose_copies_can_keep_its_text(spark, copy_share, whole_copies):
+    draw = random.Random(6)
+    story = "\n".join(prose(draw, 20) for _ in range(6))
+    remarks = [prose(draw, 70) for _ in range(30)]
+    left = cleaned_texts(spark, [f"{story}\n{own}" for own in remarks], copy_share=copy_share)
+    assert sum(story in text for text in left) == whole_copies
+    assert [text.removeprefix(f"{story}\n") for text in left] == remarks
+
+
+@pytest.mark.parametrize("copy_share", [None, 0.5])
+def test_many_near_copies_lose_only_their_boilerplate(spark, copy_share):
     draw, footer = random.Random(4), "All rights reserved."
     story = [words(draw, 20) for _ in range(6)]
     bodies = {doc_id: prose(draw, 30) for doc_id in range(100, 140)}
@@ -65,14 +95,13 @@ def test_one_of_many_near_copies_can_keep_its_text(spark, copy_share, whole_copi
 
     cleaned = line_dedup.drop_recurring_lines(docs, copy_share=copy_share)
     left = dict(tuples(cleaned.select("doc_id", "text")))
-    assert sum(left[doc_id] == bodies[doc_id] for doc_id in range(30)) == whole_copies
-    assert sum("\n" in text for text in left.values()) == whole_copies
-    assert all(left[doc_id] == bodies[doc_id] for doc_id in range(100, 140))
+    assert left == bodies
 
 
 def test_templates_show_their_variable_fields(spark):
     templates = dict(tuples(line_dedup.recurring_templates(documents(spark, corpus()[0]))))
-    assert len(templates) == 4
+    assert len(templates) == 5
+    assert templates["only nine documents have this line"] == 9
     assert templates["All rights reserved."] == 12
     assert templates["Page <*> of <*>"] == 14
     assert templates["Posted by <*> on <*> in the <*> forum of this site"] == 12
