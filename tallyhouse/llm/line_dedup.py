@@ -5,19 +5,18 @@ Depth Tree" (2017), but by grouping, so that their order plays no part:
 
 1. Tokens with a digit become the variable field ``<*>``.
 2. A tree of fixed depth leads by token count, then by leading tokens, to a leaf.
-3. The rest of a line is cut into a few stretches. In a leaf, the lines that agree on a whole
-   stretch form a cluster. Its template keeps each token that most of its distinct lines have in
-   that place, and has a variable field elsewhere.
+3. The rest of a line is cut into stretches, one more than it may have variable words. In a leaf,
+   the lines that agree on a whole stretch form a cluster. Its template keeps each token that most
+   of its distinct lines have in that place, and has a variable field elsewhere.
 4. A line is an instance of the templates that it is similar to, and of its own wording.
 5. A template recurs if it has enough holders for its length. Near copies count as one holder.
 
 Only built-in functions run. The corpus is read four times and its text is shuffled once, to be
-rewritten. Single tokens are shuffled only for the distinct lines of clusters, and hashed word
-pairs only for texts of about the same size that share a template.
+rewritten. Single tokens are shuffled only for the distinct lines of clusters. Texts of about the
+same size that share a template are shuffled once more, to compare their word pairs.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +40,13 @@ class TemplateTree:
     texts are near copies if each has ``copy_similarity`` of the other's size and word pairs.
 
     ``min_similarity`` is the share of the tokens after the leading ones that must agree with the
-    template. One of the ``stretches`` must be free of variable words, as it always is if there are
-    fewer such words than stretches. A broadcast filter of at most ``2 ** sieve_bits`` rows saves
-    work, and never changes the result.
+    template, wherever the others stand. A broadcast filter of at most ``2 ** sieve_bits`` rows
+    saves work, and never changes the result.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     min_similarity: float = 0.6
-    stretches: int = 4
     sieve_bits: int = 20
     sentence_tokens: int = 5
     sentence_documents: int = 3
@@ -166,7 +163,7 @@ def _near_copies(docs: DataFrame, holders: DataFrame, tree: TemplateTree) -> Dat
     texts = docs.select(_document().alias("document"), "text")
     hashes = "transform(words, (word, at) -> hash(word, get(words, at + 1)))"
     hashed = (
-        skew_join(texts, wanted, "document", "left_semi")
+        _sieved(texts, wanted, F.xxhash64("document"), tree)
         .distinct()
         .select("document", F.explode(F.array(F.split("text", r"\s+"))).alias("words"))
         .selectExpr("document", f"array_distinct({hashes}) AS own")
@@ -199,7 +196,7 @@ def _document() -> Column:
 
 
 def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """All lines that are in a cluster with enough lines to recur, and a few others."""
+    """All lines that are in a leaf with enough lines to recur, and a few others."""
     lines = (
         docs.select(_document().alias("document"), F.octet_length("text").alias("bytes"), "text")
         .select("document", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -212,19 +209,29 @@ def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
             F.expr("bytes + 1 AS text_bytes"),
         )
     )
-    slot = F.shiftrightunsigned("leaf", 64 - tree.sieve_bits)
-    parsed = _with_leaf(lines, tree).withColumn("slot", slot)
-
-    # A Bloom filter of the large clusters: the leaf picks a word, and the cluster a bit in it.
-    members = parsed.select("slot", "tokens", F.explode(_clusters(tree)).alias("cluster"))
-    large = collapse(members, *members.columns).where(F.col("copies") >= tree.holders_needed())
-    sieve = large.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, int(cluster & 63))) AS bits"))
-    passes = F.exists(_clusters(tree), lambda cluster: F.bit_get("bits", F.pmod(cluster, 64)) == 1)
-    suspects = parsed.join(F.broadcast(materialize(sieve, "sieve")), "slot").where(passes)
+    parsed = _with_leaf(lines, tree)
+    leaves = parsed.groupBy("leaf", "tokens").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(xxhash64(document)) < max(xxhash64(document)) AS mixed"),
+    )
+    large = leaves.where(F.expr("if(mixed, lines, 1)") >= tree.holders_needed())
+    suspects = _sieved(parsed, large, F.col("leaf"), tree)
     wording_id = F.unhex(F.md5("wording")).alias("wording_id")
     return materialize(suspects.select(*lines.columns, "tokens", wording_id), "suspect_lines")
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, code: Column, tree: TemplateTree) -> DataFrame:
+    """All rows with the hash ``code`` of a wanted row, and a few others, without a shuffle.
+
+    This is a Bloom filter: the code's high bits pick a word, and its low ones a bit in it.
+    """
+    slot, bit = F.shiftrightunsigned(code, 64 - tree.sieve_bits), F.pmod(code, 64).cast("int")
+    places = wanted.select(slot.alias("slot"), bit.alias("bit"))
+    sieve = places.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+    near = rows.withColumn("slot", slot).join(F.broadcast(materialize(sieve, "sieve")), "slot")
+    return near.where(F.bit_get("bits", bit) == 1).select(*rows.columns)
+
+
 def _wording(line: Column) -> Column:
     """A line's tokens with one space between them, and a field for each that has a digit."""
     spaced = F.regexp_replace(line, r"\s+", " ")
@@ -241,38 +248,75 @@ def _with_leaf(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.withColumn("tokens", F.expr(spaces) + 1).withColumn("leaf", F.expr(leaf))
 
 
-def _clusters(tree: TemplateTree) -> Column:
-    """A line's cluster for each of its stretches. They are cut out without splitting the line."""
-    lead, parts = tree.leading_tokens, tree.stretches
-    cuts = [f"int(greatest(tokens - {lead}, 0) * {n}L div {parts})" for n in range(parts + 1)]
-    stretches = [
-        f"substring_index(substring_index(wording, ' ', {lead} + {end}), ' ', {start} - {end})"
-        for start, end in pairwise(cuts)
-    ]
-    return F.array([F.expr(f"xxhash64(leaf, {n}, {text})") for n, text in enumerate(stretches)])
+def _stretches(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``wording_id`` with the ``cluster`` of every one of its stretches.
+
+    A line has more stretches than it may have variable words, so one is always free of them.
+    """
+    lead = tree.leading_tokens
+    rest = f"bigint(greatest(tokens - {lead}, 0))"
+    start, end = (f"int({rest} * {part} div parts)" for part in ("part", "(part + 1)"))
+    cluster = f"xxhash64(leaf, part, slice(words, {lead + 1} + {start}, {end} - {start}))"
+    return (
+        _with_leaf(wordings, tree)
+        .withColumn("parts", F.expr(f"int(floor((1 - {tree.min_similarity}) * {rest})) + 1"))
+        .withColumn("words", F.explode(F.array(F.split("wording", " "))))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .selectExpr("wording_id", "lines", "tokens", f"{cluster} AS cluster")
+    )
+
+
+def _cluster_members(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``wording_id``, ``cluster`` and its ``size``, for clusters of varied lines that may recur.
+
+    Clusters with the same members have the same template, so one of them stands for all.
+    """
+    stretches = _stretches(wordings, tree)
+    clusters = stretches.groupBy("cluster", "tokens").agg(
+        F.expr("count(*) AS size"),
+        F.expr("sum(lines) AS lines"),
+        F.expr("bit_xor(xxhash64(wording_id)) AS members"),
+    )
+    varied = clusters.where("size > 1").where(F.col("lines") >= tree.holders_needed())
+    distinct = varied.groupBy("members", "size").agg(F.expr("min(cluster) AS cluster"))
+    members = skew_join(stretches, materialize(distinct.drop("members"), "clusters"), "cluster")
+    return materialize(members.select("wording_id", "cluster", "size"), "cluster_members")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each distinct ``wording_id`` with every ``template`` that it is an instance of."""
+    """Each distinct ``wording_id`` with every ``template`` that it is an instance of.
+
+    The many clusters of a long line mostly yield one template. So each line's largest cluster goes
+    first, and then all others follow whose members have no template in common yet.
+    """
     wordings = materialize(collapse(lines, "wording_id", "wording", name="lines"), "wordings")
-    parsed = _with_leaf(wordings, tree)
-    members = parsed.select(*wordings.columns, "tokens", F.explode(_clusters(tree)).alias("cluster"))
-    by_cluster = members.groupBy("cluster", "tokens")
-    sizes = by_cluster.agg(F.count("*").alias("size"), F.sum("lines").alias("all"))
-    varied = sizes.where("size > 1").where(F.col("all") >= tree.holders_needed())
-    varied = varied.select("cluster", "size")
-    members = materialize(skew_join(members, varied, "cluster"), "cluster_members")
+    members = _cluster_members(wordings, tree)
+    choices = members.groupBy("wording_id").agg(F.expr("max(struct(size, cluster)) AS choice"))
+    largest = choices.select("choice.cluster").distinct()
+    first = _generalised(skew_join(members, largest, "cluster", "left_semi"), wordings, tree)
+
+    best = first.groupBy("wording_id").agg(F.expr("max(struct(size, md5(template) id)).id AS best"))
+    others = skew_join(members, largest, "cluster", "left_anti")
+    by_cluster = skew_join(others, best, "wording_id", "left").groupBy("cluster")
+    states = by_cluster.agg(F.expr("count(best) = count(*) AND min(best) = max(best) AS settled"))
+    unsettled = skew_join(members, states.where("NOT settled"), "cluster", "left_semi")
+
+    generalised = first.union(_generalised(unsettled, wordings, tree)).drop("size").distinct()
+    templates = generalised.union(wordings.select("wording_id", "wording"))
+    return templates.withColumn("template_id", F.unhex(F.md5("template")))
 
-    lead = tree.leading_tokens
+
+def _generalised(members: DataFrame, wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The members of whole clusters that are similar to their cluster's ``template``."""
+    worded = skew_join(wordings.drop("lines"), members, "wording_id")
+    members, lead = materialize(worded, "worded_members"), tree.leading_tokens
     agreeing = "size(filter(zip_with(split(wording, ' '), fields, (a, b) -> a = b), same -> same))"
-    generalised = (
+    similar = (
         skew_join(members, _majority_fields(members), "cluster")
         .where(f"{agreeing} - {lead} >= {tree.min_similarity} * (size(fields) - {lead})")
-        .select("wording_id", F.array_join("fields", " ", FIELD).alias("template"))
-        .distinct()
+        .select("wording_id", "size", F.array_join("fields", " ", FIELD).alias("template"))
     )
-    templates = generalised.union(wordings.select("wording_id", "wording"))
-    return templates.withColumn("template_id", F.unhex(F.md5("template")))
+    return materialize(similar, "generalised")
 
 
 def _majority_fields(members: DataFrame) -> DataFrame:

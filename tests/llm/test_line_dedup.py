@@ -98,6 +98,30 @@ def test_many_near_copies_lose_only_their_boilerplate(spark, copy_share):
     assert left == bodies
 
 
+def test_variable_words_may_stand_all_over_a_long_line(spark):
+    draw, texts, expected = random.Random(7), [], []
+    # After the two leading tokens, 23 of 58 may vary and 24 may not.
+    evenly = [2 + number * 58 // 24 for number in range(24)]
+    for places, goes in [([8, 23, 38, 53], True), (evenly[1:], True), (evenly, False)]:
+        notice = words(draw, 60)
+        for number in range(12):
+            name, body = "x" * (number + 1), prose(draw, 40)
+            line = " ".join(name if at in places else word for at, word in enumerate(notice))
+            texts.append(f"{body}\n{line}")
+            expected.append(body if goes else texts[-1])
+    assert cleaned_texts(spark, texts) == expected
+
+
+def test_a_larger_cluster_of_unrelated_lines_hides_no_template(spark):
+    draw = random.Random(8)
+    passage = prose(draw, 24)
+    openings = ["It was one fine day here", "It was a dark night there"]
+    unrelated = [f"{opening} {prose(draw, 24)}" for opening in openings * 5]
+    bodies = [prose(draw, 40) for _ in openings]
+    texts = [f"{body}\n{opening} {passage}" for body, opening in zip(bodies, openings, strict=True)]
+    assert cleaned_texts(spark, texts + unrelated) == bodies + unrelated
+
+
 def test_templates_show_their_variable_fields(spark):
     templates = dict(tuples(line_dedup.recurring_templates(documents(spark, corpus()[0]))))
     assert len(templates) == 5
