@@ -7,7 +7,7 @@ grammar over to other languages, and show which terms also have innocent uses.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -53,6 +53,9 @@ SPACING_FACTOR = 0.6
 # Every text counts as so many words longer, since one use in a short text tells little of a rate.
 PADDING_WORDS = 100
 
+# A long text is also judged by its windows of so many words, which start a stride apart.
+WINDOW_WORDS, WINDOW_STRIDE = 400, 100
+
 SHORTEST_STEM, LONGEST_STEM = 4, 10
 
 # Spacings are compared in steps of this ratio. A learnt stem is trusted to twice the widest seen.
@@ -64,8 +67,9 @@ UNSEEN_STEPS = 8
 class Lexicon:
     """Cue words by role, and insulting whole ``words`` and word ``stems``, each with its spacing.
 
-    A term marks a text as abusive when it comes about once per *spacing* words or more often. The
-    spacing of a term that has no innocent use is infinite: once is enough in a text of any length.
+    A term marks a text as abusive when it comes about once per *spacing* words or more often, in
+    the whole text or in any window of it. The spacing of a term that has no innocent use is
+    infinite: once is enough in a text of any length.
     """
 
     cues: Mapping[Role, str] = field(default_factory=ENGLISH_CUES.copy)
@@ -114,19 +118,20 @@ def matched_clauses(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def score_texts(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> np.ndarray:
-    """The scores of some texts."""
-    found = _weigh_clauses(texts, lexicon, grammar)
-    harmless = np.ones(len(texts))
-    np.multiply.at(harmless, found.texts, 1 - found.weights)
-    return 1 - harmless
+    """The scores of some texts: each that of the whole text or of its worst window, if higher."""
+    return _weigh_clauses(texts, lexicon, grammar).scores
 
 
 class _Clauses(NamedTuple):
-    """Clauses, each with the number of its text, its words, and its strongest match."""
+    """Clauses, each with the number of its text, its words, and the most it weighs in any window.
+
+    ``scores`` has one entry for every text.
+    """
 
     texts: np.ndarray
     words: pa.ListArray
     weights: np.ndarray
+    scores: np.ndarray
 
 
 def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clauses:
@@ -148,16 +153,40 @@ def _weigh_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Grammar) -> _Clau
 
     is_mark = _values_of(words, dict.fromkeys(MARKS, 1)) > 0
     marks = np.flatnonzero(is_mark[codes.values])
-    word_counts = codes.lengths() - np.diff(np.searchsorted(marks, codes.offsets))
-    dilution = spacings[codes.values[places]] / (word_counts[codes.owners(places)] + PADDING_WORDS)
-    weights, offsets = MATCH_WEIGHT * grammar.weigh(roles[places]), offsets_of(lengths)
-    # Diluted matches add up within a clause, but never beyond its strongest match undiluted.
-    diluted = np.add.reduceat(weights * np.minimum(SPACING_FACTOR * dilution, 1), offsets[:-1])
-    return _Clauses(
-        codes.owners(starts),
-        pa.ListArray.from_arrays(offsets, words.take(codes.values[places])),
-        np.minimum(diluted, np.maximum.reduceat(weights, offsets[:-1])),
-    )
+    first_words = codes.offsets - np.searchsorted(marks, codes.offsets)
+    weights = MATCH_WEIGHT * grammar.weigh(roles[places])
+    matches, weights = places[weights > 0], weights[weights > 0]
+    in_text, in_clause = codes.owners(matches), np.searchsorted(chosen, clauses.owners(matches))
+    word_numbers = matches - np.searchsorted(marks, matches) - first_words[in_text]
+    reach = SPACING_FACTOR * spacings[codes.values[matches]]
+
+    clause_weights, scores = np.zeros(len(chosen)), np.zeros(len(texts))
+    for window, size in _windows(word_numbers, np.diff(first_words)[in_text]):
+        diluted = weights * np.minimum(reach / (size + PADDING_WORDS), 1)
+        # Diluted matches add up within a clause, but never beyond its strongest match undiluted.
+        parts = _run_starts(in_clause, window)
+        weighed = np.minimum(np.add.reduceat(diluted, parts), np.maximum.reduceat(weights, parts))
+        np.maximum.at(clause_weights, in_clause[parts], weighed)
+        firsts = _run_starts(in_text[parts], window[parts])
+        np.maximum.at(scores, in_text[parts[firsts]], 1 - np.multiply.reduceat(1 - weighed, firsts))
+    spelt = pa.ListArray.from_arrays(offsets_of(lengths), words.take(codes.values[places]))
+    return _Clauses(codes.owners(starts), spelt, clause_weights, scores)
+
+
+def _windows(numbers: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each way of cutting texts into windows, the window of some words and its size.
+
+    The words have these ``numbers`` in texts of ``totals`` words. First comes the whole text. A
+    window that juts out of its text counts as a full one, so the ends are judged like the rest.
+    """
+    yield np.zeros_like(numbers), totals
+    for shift in range(0, WINDOW_WORDS, WINDOW_STRIDE):
+        yield (numbers + shift) // WINDOW_WORDS, np.minimum(totals, WINDOW_WORDS)
+
+
+def _run_starts(owners: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Where each run of the same owner and window starts."""
+    return np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(windows, prepend=-1))
 
 
 def _join_quotations(roles: np.ndarray, line_ends: np.ndarray) -> None:

@@ -81,6 +81,15 @@ def test_a_term_with_innocent_uses_counts_only_where_it_is_frequent():
     assert (scores >= THRESHOLD).tolist() == [False, True, True, True]
 
 
+@pytest.mark.parametrize("filler", ["and so on. ", "and so on "])
+def test_a_dense_passage_counts_wherever_it_stands_in_a_long_text(filler):
+    passage = f"grobl {filler * 10}" * 6
+    dense = [filler * before + passage + filler * (3000 - before) for before in (0, 110, 777, 3000)]
+    sparse = f"grobl {filler * 500}" * 6
+    scores = toxicity.score_texts(pa.array([*dense, sparse]), Lexicon(stems={"grob": 100}), GRAMMAR)
+    assert (scores >= THRESHOLD).tolist() == [True, True, True, True, False]
+
+
 def test_punctuation_does_not_make_a_term_rarer():
     texts = pa.array([filler * 100 + "grobl" for filler in ("and so on ", '"and", so: on. ')])
     plain, punctuated = toxicity.score_texts(texts, Lexicon(stems={"grob": 100}), GRAMMAR)
