@@ -62,6 +62,9 @@ SHORTEST_STEM, LONGEST_STEM = 4, 10
 SPACING_STEP = 2**0.25
 UNSEEN_STEPS = 8
 
+# About how likely it may be that any stem of the vocabulary is learnt as a further one by chance.
+CHANCE_LEVEL = 0.01
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -216,9 +219,11 @@ def learn_lexicon(
     A term gets the spacing that best parts the toxic from the clean examples that use it; a seed
     word only if ``min_documents`` of them are clean. Every toxic example without a seed word then
     names the one of its stems that parts them best. Stems that ``min_documents`` different texts
-    name are learnt, so words that only happen to stand near abuse are not. Null labels are skipped;
-    without labels, the seed lexicon stays as it is. ``max_stems`` bounds the model's vocabulary:
-    the most widespread stems of the toxic examples, which are broadcast to the clean ones.
+    name are learnt. With those set aside, the examples name further stems, until none is left whose
+    margin is beyond chance; so words that only happen to stand near abuse are not learnt. Null
+    labels are skipped; without labels, the seed lexicon stays as it is. ``max_stems`` bounds the
+    model's vocabulary: the most widespread stems of the toxic examples, which are broadcast to the
+    clean ones.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
     texts = sample.groupBy("text").agg(F.expr("min(doc_id) doc_id"), F.expr("max(label) toxic"))
@@ -235,12 +240,16 @@ def learn_lexicon(
         fitted = _best_spacings(uses.where(F.array_contains(listed, F.col("term"))), math.inf)
         doubted = fitted.where(F.col("clean") >= min_documents)
         words = dict(doubted.select("term", "spacing").collect())
-        stems = _learn_stems(uses.where("toxic = 0 OR NOT has_seed"), min_documents, max_stems)
+        toxic_share = examples.agg(F.expr("(count_if(toxic = 1) + 1) / (count(*) + 2)")).first()[0]
+        unexplained = uses.where("toxic = 0 OR NOT has_seed")
+        stems = _learn_stems(unexplained, toxic_share, min_documents, max_stems)
     return replace(seed, words={**seed.words, **words}, stems={**seed.stems, **stems})
 
 
-def _learn_stems(uses: DataFrame, min_documents: int, max_stems: int) -> dict[str, float]:
-    """Stems with their spacings; there are fewer of them than examples."""
+def _learn_stems(
+    uses: DataFrame, toxic_share: float, min_documents: int, max_stems: int
+) -> dict[str, float]:
+    """Stems with their spacings; there are at most ``max_stems`` of them."""
     lengths = f"sequence({SHORTEST_STEM}, least(length(term), {LONGEST_STEM}))"
     stems = (
         uses.where(F.length("term") >= SHORTEST_STEM)
@@ -256,7 +265,28 @@ def _learn_stems(uses: DataFrame, min_documents: int, max_stems: int) -> dict[st
     vocabulary = spread.orderBy(F.desc("examples"), "term").limit(max_stems)
     clean = per_example(stems.where("toxic = 0").join(F.broadcast(vocabulary), "term", "left_semi"))
     telling = _best_spacings(toxic.union(clean), UNSEEN_STEPS).where(f"margin >= {min_documents}")
-    offered = skew_join(toxic, telling, "term")
+    with TemporaryFolder(uses.sparkSession, "offered_stems") as folder:
+        offered = materialize_in(skew_join(toxic, telling, "term"), folder)
+        # By chance, the first m examples of a stem are all toxic in toxic_share ** m of the cases.
+        beyond_chance = math.log(CHANCE_LEVEL / max(vocabulary.count(), 1), toxic_share)
+        further = offered.where(F.col("margin") >= beyond_chance)
+        named = learnt = _named_stems(offered, min_documents)
+        # A further stem is known from examples of earlier ones, so it is trusted no further.
+        widest = max(learnt.values(), default=0)
+        while named:
+            left = further.where(~F.exists(F.lit(list(learnt)), _shares_words))
+            named = _named_stems(left, min_documents)
+            learnt |= {stem: min(spacing, widest) for stem, spacing in named.items()}
+    return learnt
+
+
+def _shares_words(stem: Column) -> Column:
+    """Whether a word can start with both ``term`` and this stem."""
+    return F.col("term").startswith(stem) | stem.startswith(F.col("term"))
+
+
+def _named_stems(offered: DataFrame, min_documents: int) -> dict[str, float]:
+    """The stems that are the best on offer in ``min_documents`` examples, with their spacings."""
     named = offered.groupBy("doc_id").agg(F.expr("max(struct(margin, excess, term, spacing)) best"))
     votes = named.groupBy("best.term", "best.spacing").count()
     return dict(votes.where(F.col("count") >= min_documents).drop("count").collect())

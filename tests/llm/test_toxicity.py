@@ -138,6 +138,19 @@ def test_labels_teach_new_stems_and_clear_harmless_words(spark):
     assert toxicity.learn_lexicon(docs, frame(spark, [], LABELS)) == Lexicon()
 
 
+def test_insults_that_only_come_with_a_commoner_one_are_learnt_too(spark):
+    draw = random.Random(14)
+    clean = [prose(draw, 30) for _ in range(200)]
+    spread = {"grobl": 30, "snarf": 20, "quimp": 12, "bystander": 3}
+    abusive = [
+        " ".join([prose(draw, 30), *(word for word, texts in spread.items() if number < texts)])
+        for number in range(30)
+    ]
+    labels = frame(spark, enumerate([0] * len(clean) + [1] * len(abusive)), LABELS)
+    lexicon = toxicity.learn_lexicon(documents(spark, enumerate(clean + abusive)), labels)
+    assert set(lexicon.stems) == {"grobl", "snarf", "quimp"}
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     rows = {row.doc_id: row for row in plans.toxicity_scores(spark, data_dir).collect()}
