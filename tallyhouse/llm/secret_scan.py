@@ -24,16 +24,18 @@ class Rule:
 
     The secret is the match's ``group``, which must reach to the end of the match; state what has to
     follow it as a lookahead. Matches whose secret is shorter than ``min_length`` are dropped. The
-    pattern must not match the empty text.
+    pattern must not match the empty text. A span covers the secret, or with ``whole_match`` also
+    what the match holds before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
-# A value given to a telling name, a cloud access key, and a long run of hexadecimal digits.
+# A telling name with its value, a cloud access key, and a long run of hexadecimal digits.
 BASE_RULES = (
     Rule(
         "assign",
@@ -41,6 +43,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -140,17 +143,24 @@ def _intersect(query: Query) -> Column:
 def _spans(rule: Rule, number: int) -> Column:
     """A rule's spans. A match ends where the lengths of all matches and gaps so far add up to."""
     pattern = F.lit(rule.pattern)
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all("text", pattern, group), F.length)
+
     strides = F.zip_with(
-        F.split("text", pattern),
-        F.regexp_extract_all("text", pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split("text", pattern), lengths(0), lambda gap, length: F.length(gap) + length
     )
     spans = F.zip_with(
         _running_sums(strides),
-        F.regexp_extract_all("text", pattern, rule.group),
-        lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end),
+        lengths(0 if rule.whole_match else rule.group),
+        lambda end, length: F.struct(end - length, F.lit(number), end),
+    )
+    long_enough = F.zip_with(
+        spans.cast(SPANS),
+        lengths(rule.group),
+        lambda span, length: F.when(length >= rule.min_length, span),
     )
-    return F.filter(spans.cast(SPANS), lambda span: span.end - span.start >= rule.min_length)
+    return F.filter(long_enough, lambda span: span.isNotNull())
 
 
 def _running_sums(numbers: Column) -> Column:

@@ -49,7 +49,7 @@ PATTERNS = [
 
 def plain_spans(text, rules):
     spans = [
-        (match.start(rule.group), number, match.end(), rule.kind)
+        (match.start(0 if rule.whole_match else rule.group), number, match.end(), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -107,6 +107,20 @@ def test_a_full_index_serves_later_rules_and_decides_what_is_verified(spark):
     assert_scanned(secret_scan.find_secrets(docs, rules, without_access), rows, rules[:2])
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_measured(spark, tmp_path):
+    cases = {
+        "😀 Token = 'abcdefghijkl'": (1, 0, 0, "assign:2:23"),
+        "password = 'abcdefghijk'": (0, 0, 0, ""),
+        "api_key:0123456789abcdef": (1, 0, 1, "assign:0:24,hex:8:24"),
+        "AKIAXXXXXXXXXTOKEN=abcdefghijkl": (1, 1, 0, "access:0:18,assign:13:31"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(tuples(plans.secret_spans(spark, str(tmp_path)))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     def spelt_out(spans):
         return ",".join(":".join(map(str, span)) for span in spans)
