@@ -14,6 +14,9 @@ Depth Tree" (2017), but by grouping, so that their order plays no part:
 Only built-in functions run. The corpus is read four times and its text is shuffled once, to be
 rewritten. Single tokens are shuffled only for the distinct lines of clusters. Texts of about the
 same size that share a template are shuffled once more, to compare their word pairs.
+
+Each step removes its working tables when it ends, and hands its result on through the caller's
+``keep``. Only the numbers of the lines to drop are still on disk when the text is rewritten.
 """
 
 from dataclasses import dataclass
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import unused_name
 from tallyhouse.operators.joins import collapse, shared, skew_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Store, materialize, working_tables
 
 FIELD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
@@ -80,15 +83,16 @@ def drop_recurring_lines(
     share of its bytes, and a template that mostly copies hold stays in the most typical of them.
     """
     key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
-    instances = _instances(docs, tree)
-    recurring = _recurring(docs, instances, tree).select("template_id")
-    instances = skew_join(instances, recurring, "template_id", "left_semi")
-    if copy_share is not None:
-        instances = _sparing_one_copy(instances, copy_share)
-    by_document = instances.groupBy(F.col("document").alias(key))
-    numbers = by_document.agg(F.collect_set("line_no").alias(dropped))
-    keyed = docs.withColumn(key, _document())
-    marked = skew_join(keyed, materialize(numbers, "dropped_lines"), key, "left")
+    with working_tables() as store:
+        instances = _instances(docs, tree, store)
+        recurring = _recurring(docs, instances, tree, store).select("template_id")
+        instances = skew_join(instances, recurring, "template_id", "left_semi")
+        if copy_share is not None:
+            instances = _sparing_one_copy(instances, copy_share, store)
+        by_document = instances.groupBy(F.col("document").alias(key))
+        numbers = by_document.agg(F.collect_set("line_no").alias(dropped))
+        numbers = materialize(numbers, "dropped_lines")
+    marked = skew_join(docs.withColumn(key, _document()), numbers, key, "left")
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
@@ -105,22 +109,24 @@ def drop_recurring_lines(
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each ``template`` whose instances would be dropped, and how many ``documents`` hold one."""
-    lines = _suspect_lines(docs, tree)
-    templates = materialize(_templates(lines, tree), "templates")
-    instances = skew_join(lines.drop("wording"), templates.drop("template"), "wording_id")
-    texts = templates.select("template_id", "template").distinct()
-    return texts.join(_recurring(docs, instances, tree), "template_id").drop("template_id")
+    with working_tables() as store:
+        lines, wordings = _suspect_lines(docs, tree, store)
+        templates = store(_templates(wordings, tree, store), "templates")
+        instances = skew_join(lines, templates.drop("template"), "wording_id")
+        texts = templates.select("template_id", "template").distinct()
+        recurring = texts.join(_recurring(docs, instances, tree, store), "template_id")
+        return materialize(recurring.drop("template_id"), "recurring_templates")
 
 
-def _instances(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _instances(docs: DataFrame, tree: TemplateTree, keep: Store) -> DataFrame:
     """``document``, ``line_no`` and ``template_id`` for the lines that may be boilerplate."""
-    lines = _suspect_lines(docs, tree)
-    templates = materialize(_templates(lines, tree).drop("template"), "templates")
-    instances = skew_join(lines.drop("wording"), templates, "wording_id").drop("wording_id")
-    return materialize(instances, "instances")
+    with working_tables() as store:
+        lines, wordings = _suspect_lines(docs, tree, store)
+        templates = store(_templates(wordings, tree, store).drop("template"), "templates")
+        return keep(skew_join(lines, templates, "wording_id").drop("wording_id"), "instances")
 
 
-def _recurring(docs: DataFrame, instances: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(docs: DataFrame, instances: DataFrame, tree: TemplateTree, keep: Store) -> DataFrame:
     """Each ``template_id`` that enough ``documents`` hold.
 
     A holder is not counted if it is a near copy of an earlier holder of the same template.
@@ -133,15 +139,16 @@ def _recurring(docs: DataFrame, instances: DataFrame, tree: TemplateTree) -> Dat
         return counts.where(F.col("documents") >= tree.holders_needed()).drop("tokens")
 
     holders = shared(instances.select("template_id", "tokens", "document", "text_bytes").distinct())
-    holders = materialize(skew_join(holders, widespread(holders), "template_id"), "holders")
-    copies = skew_join(holders, _near_copies(docs, holders, tree), "document")
-    originals = holders.selectExpr("template_id", "document AS original")
-    repeats = copies.join(originals, ["template_id", "original"], "left_semi")
-    unrelated = holders.join(repeats, ["template_id", "document"], "left_anti")
-    return materialize(widespread(unrelated).drop("earliest"), "recurring")
+    with working_tables() as store:
+        holders = store(skew_join(holders, widespread(holders), "template_id"), "holders")
+        copies = skew_join(holders, _near_copies(docs, holders, tree, store), "document")
+        originals = holders.selectExpr("template_id", "document AS original")
+        repeats = copies.join(originals, ["template_id", "original"], "left_semi")
+        unrelated = holders.join(repeats, ["template_id", "document"], "left_anti")
+        return keep(widespread(unrelated).drop("earliest"), "recurring")
 
 
-def _near_copies(docs: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+def _near_copies(docs: DataFrame, holders: DataFrame, tree: TemplateTree, keep: Store) -> DataFrame:
     """Each ``document`` with the earlier holders, as ``original``, that it is a near copy of.
 
     The holders of a rare template are all compared with one another. Those of a widespread one are
@@ -158,29 +165,31 @@ def _near_copies(docs: DataFrame, holders: DataFrame, tree: TemplateTree) -> Dat
         .where(f"least({sizes}) >= {tree.copy_similarity} * greatest({sizes})")
         .selectExpr("document", "other.document AS original")
     )
-    pairs = materialize(pairs.distinct(), "holder_pairs")
-    wanted = pairs.selectExpr("explode(array(document, original)) AS document")
     texts = docs.select(_document().alias("document"), "text")
     hashes = "transform(words, (word, at) -> hash(word, get(words, at + 1)))"
-    hashed = (
-        _sieved(texts, wanted, F.xxhash64("document"), tree)
-        .distinct()
-        .select("document", F.explode(F.array(F.split("text", r"\s+"))).alias("words"))
-        .selectExpr("document", f"array_distinct({hashes}) AS own")
-    )
-    own = materialize(hashed, "word_pairs")
-    both = skew_join(skew_join(pairs, own, "document"), own.toDF("original", "theirs"), "original")
     enough = f"{tree.copy_similarity} * greatest(size(own), size(theirs))"
-    alike = both.where(f"size(array_intersect(own, theirs)) >= {enough}")
-    return materialize(alike.select("document", "original"), "near_copies")
+    with working_tables() as store:
+        pairs = store(pairs.distinct(), "holder_pairs")
+        wanted = pairs.selectExpr("explode(array(document, original)) AS document")
+        hashed = (
+            _sieved(texts, wanted, F.xxhash64("document"), tree, store)
+            .distinct()
+            .select("document", F.explode(F.array(F.split("text", r"\s+"))).alias("words"))
+            .selectExpr("document", f"array_distinct({hashes}) AS own")
+        )
+        own = store(hashed, "word_pairs")
+        theirs = own.toDF("original", "theirs")
+        both = skew_join(skew_join(pairs, own, "document"), theirs, "original")
+        alike = both.where(f"size(array_intersect(own, theirs)) >= {enough}")
+        return keep(alike.select("document", "original"), "near_copies")
 
 
-def _sparing_one_copy(instances: DataFrame, copy_share: float) -> DataFrame:
+def _sparing_one_copy(instances: DataFrame, copy_share: float, keep: Store) -> DataFrame:
     """The instances of recurring templates, but for those in the text that keeps a copied one.
 
     All templates rank their texts in the same order, so one text of a group keeps all its lines.
     """
-    instances = materialize(instances.distinct(), "recurring_lines")
+    instances = keep(instances.distinct(), "recurring_lines")
     lines = instances.drop("template_id").distinct()
     shares = lines.groupBy("document").agg(F.expr("sum(line_bytes) / max(text_bytes) AS share"))
     holders = skew_join(instances.select("template_id", "document").distinct(), shares, "document")
@@ -195,8 +204,11 @@ def _document() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """All lines that are in a leaf with enough lines to recur, and a few others."""
+def _suspect_lines(docs: DataFrame, tree: TemplateTree, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """All lines that are in a leaf with enough lines to recur, and a few others.
+
+    The first table has their places, the second each distinct ``wording`` and its ``lines``.
+    """
     lines = (
         docs.select(_document().alias("document"), F.octet_length("text").alias("bytes"), "text")
         .select("document", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -215,12 +227,17 @@ def _suspect_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         F.expr("min(xxhash64(document)) < max(xxhash64(document)) AS mixed"),
     )
     large = leaves.where(F.expr("if(mixed, lines, 1)") >= tree.holders_needed())
-    suspects = _sieved(parsed, large, F.col("leaf"), tree)
     wording_id = F.unhex(F.md5("wording")).alias("wording_id")
-    return materialize(suspects.select(*lines.columns, "tokens", wording_id), "suspect_lines")
+    with working_tables() as store:
+        suspects = _sieved(parsed, large, F.col("leaf"), tree, store)
+        suspects = store(suspects.select(*lines.columns, "tokens", wording_id), "suspect_lines")
+        wordings = keep(collapse(suspects, "wording_id", "wording", name="lines"), "wordings")
+        return keep(suspects.drop("wording"), "line_places"), wordings
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame, code: Column, tree: TemplateTree) -> DataFrame:
+def _sieved(
+    rows: DataFrame, wanted: DataFrame, code: Column, tree: TemplateTree, keep: Store
+) -> DataFrame:
     """All rows with the hash ``code`` of a wanted row, and a few others, without a shuffle.
 
     This is a Bloom filter: the code's high bits pick a word, and its low ones a bit in it.
@@ -228,7 +245,7 @@ def _sieved(rows: DataFrame, wanted: DataFrame, code: Column, tree: TemplateTree
     slot, bit = F.shiftrightunsigned(code, 64 - tree.sieve_bits), F.pmod(code, 64).cast("int")
     places = wanted.select(slot.alias("slot"), bit.alias("bit"))
     sieve = places.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
-    near = rows.withColumn("slot", slot).join(F.broadcast(materialize(sieve, "sieve")), "slot")
+    near = rows.withColumn("slot", slot).join(F.broadcast(keep(sieve, "sieve")), "slot")
     return near.where(F.bit_get("bits", bit) == 1).select(*rows.columns)
 
 
@@ -266,7 +283,7 @@ def _stretches(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _cluster_members(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+def _cluster_members(wordings: DataFrame, tree: TemplateTree, keep: Store) -> DataFrame:
     """``wording_id``, ``cluster`` and its ``size``, for clusters of varied lines that may recur.
 
     Clusters with the same members have the same template, so one of them stands for all.
@@ -279,21 +296,23 @@ def _cluster_members(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     varied = clusters.where("size > 1").where(F.col("lines") >= tree.holders_needed())
     distinct = varied.groupBy("members", "size").agg(F.expr("min(cluster) AS cluster"))
-    members = skew_join(stretches, materialize(distinct.drop("members"), "clusters"), "cluster")
-    return materialize(members.select("wording_id", "cluster", "size"), "cluster_members")
+    with working_tables() as store:
+        chosen = store(distinct.drop("members"), "clusters")
+        likely = _sieved(stretches, chosen, F.xxhash64("cluster"), tree, store)
+        members = skew_join(likely, chosen, "cluster")
+        return keep(members.select("wording_id", "cluster", "size"), "cluster_members")
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _templates(wordings: DataFrame, tree: TemplateTree, keep: Store) -> DataFrame:
     """Each distinct ``wording_id`` with every ``template`` that it is an instance of.
 
     The many clusters of a long line mostly yield one template. So each line's largest cluster goes
     first, and then all others follow whose members have no template in common yet.
     """
-    wordings = materialize(collapse(lines, "wording_id", "wording", name="lines"), "wordings")
-    members = _cluster_members(wordings, tree)
+    members = _cluster_members(wordings, tree, keep)
     choices = members.groupBy("wording_id").agg(F.expr("max(struct(size, cluster)) AS choice"))
     largest = choices.select("choice.cluster").distinct()
-    first = _generalised(skew_join(members, largest, "cluster", "left_semi"), wordings, tree)
+    first = _generalised(skew_join(members, largest, "cluster", "left_semi"), wordings, tree, keep)
 
     best = first.groupBy("wording_id").agg(F.expr("max(struct(size, md5(template) id)).id AS best"))
     others = skew_join(members, largest, "cluster", "left_anti")
@@ -301,22 +320,27 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     states = by_cluster.agg(F.expr("count(best) = count(*) AND min(best) = max(best) AS settled"))
     unsettled = skew_join(members, states.where("NOT settled"), "cluster", "left_semi")
 
-    generalised = first.union(_generalised(unsettled, wordings, tree)).drop("size").distinct()
+    generalised = first.union(_generalised(unsettled, wordings, tree, keep)).drop("size").distinct()
     templates = generalised.union(wordings.select("wording_id", "wording"))
     return templates.withColumn("template_id", F.unhex(F.md5("template")))
 
 
-def _generalised(members: DataFrame, wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalised(
+    members: DataFrame, wordings: DataFrame, tree: TemplateTree, keep: Store
+) -> DataFrame:
     """The members of whole clusters that are similar to their cluster's ``template``."""
-    worded = skew_join(wordings.drop("lines"), members, "wording_id")
-    members, lead = materialize(worded, "worded_members"), tree.leading_tokens
+    lead = tree.leading_tokens
     agreeing = "size(filter(zip_with(split(wording, ' '), fields, (a, b) -> a = b), same -> same))"
-    similar = (
-        skew_join(members, _majority_fields(members), "cluster")
-        .where(f"{agreeing} - {lead} >= {tree.min_similarity} * (size(fields) - {lead})")
-        .select("wording_id", "size", F.array_join("fields", " ", FIELD).alias("template"))
-    )
-    return materialize(similar, "generalised")
+    with working_tables() as store:
+        members = store(members, "members")
+        likely = _sieved(wordings.drop("lines"), members, F.xxhash64("wording_id"), tree, store)
+        members = store(skew_join(likely, members, "wording_id"), "worded_members")
+        similar = (
+            skew_join(members, _majority_fields(members), "cluster")
+            .where(f"{agreeing} - {lead} >= {tree.min_similarity} * (size(fields) - {lead})")
+            .select("wording_id", "size", F.array_join("fields", " ", FIELD).alias("template"))
+        )
+        return keep(similar, "generalised")
 
 
 def _majority_fields(members: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage import files
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def unique_name(prefix: str) -> str:
     """A name for a folder or database that no other run uses."""
@@ -62,6 +64,22 @@ def materialize_in(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """A stand-in for :func:`materialize` whose tables are packed tightly, and go with the block.
+
+    Whatever reads them must have been computed by then.
+    """
+    with ExitStack() as folders:
+
+        def store(rows: DataFrame, purpose: str) -> DataFrame:
+            folder = folders.enter_context(TemporaryFolder(rows.sparkSession, purpose))
+            rows.write.parquet(folder, compression="zstd")
+            return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -122,6 +123,18 @@ def test_a_larger_cluster_of_unrelated_lines_hides_no_template(spark):
     assert cleaned_texts(spark, texts + unrelated) == bodies + unrelated
 
 
+@pytest.mark.parametrize("copy_share", [None, 0.8])
+def test_only_the_line_numbers_stay_on_disk_for_the_rewrite(spark, copy_share):
+    rows, expected = corpus()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    cleaned = line_dedup.drop_recurring_lines(documents(spark, rows), copy_share=copy_share)
+    after = set(shared.iterdir())
+    assert before <= after
+    assert [folder.name.rpartition("_")[0] for folder in after - before] == ["dropped_lines"]
+    assert Counter(tuples(cleaned)) == Counter(expected)
+
+
 def test_templates_show_their_variable_fields(spark):
     templates = dict(tuples(line_dedup.recurring_templates(documents(spark, corpus()[0]))))
     assert len(templates) == 5
